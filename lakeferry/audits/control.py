@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lakeferry.functions.predicates import is_replicated
 from lakeferry.model import ACTIVE, FULL, INCREMENTAL_MODES, SLICE, SUCCESS
 from lakeferry.operators.outcomes import FILE_KEY, journal_updates
-from lakeferry.plans.pending import active_configurations
+from lakeferry.plans.pending import active_configurations, pending_rows
 from lakeferry.plans.routes import active_mappings, choose_routes
+from lakeferry.sources.control import ControlTables
 
 # The mapping columns that change what a load does.
 _STEERING_COLUMNS = (
@@ -105,3 +106,17 @@ def journal_findings(load_results: DataFrame, journal: DataFrame) -> DataFrame:
         .where(finding.isNotNull())
         .select(*outcomes.columns, finding.alias("finding"), F.coalesce("journal_rows", F.lit(0)).alias("journal_rows"))
     )
+
+
+def files_never_cleared(control: ControlTables) -> DataFrame:
+    """Pending files with a journal row that does not name their source system, per name that it gives.
+
+    Runs find files through the file log but update the journal by `data_source`. Such a row is never
+    updated, so every run of the batch loads the file's tables again.
+    """
+    return (
+        pending_rows(control, "data_source")
+        .where(~F.col("data_source").eqNullSafe(F.col("source_system")))
+        .groupBy("source_system", F.col("parent_batch_id").alias("batch_id"), "file_id", "data_source")
+        .agg(F.count_distinct("publish_tablename").alias("reloaded_tables"))
+    )

@@ -9,7 +9,7 @@ from lakeferry.functions.predicates import in_slices
 from lakeferry.model import FULL, SLICE
 from lakeferry.plans.pending import pending_rows
 from lakeferry.plans.routes import choose_routes, dataset_routes, routes_between, slices_of
-from lakeferry.runtime import scratch_folder
+from lakeferry.runtime import broadcast_if_small, scratch_folder
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.schemas import ACCOUNT_KEY, LINEAGE_COLUMNS, SHIPMENT_KEY
 
@@ -34,6 +34,14 @@ def reconcile_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.compare_contents(*Dataset(spark, folder).pair("accounts"))
 
 
+def reconcile_mapped_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and batch, whether the visits target equals the published visits as mapped."""
+    dataset = Dataset(spark, folder)
+    published, target = dataset.pair("visits")
+    routes = routes_between(dataset_routes(dataset), "pub_visits", "tgt_visits").where("usable")
+    return reconcile.compare_through_mappings(published.alias("pub_visits"), target, broadcast_if_small(routes))
+
+
 def full_load_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts, updates and deletes that the next full loads of accounts amount to."""
     dataset = Dataset(spark, folder)
@@ -121,3 +129,8 @@ def journal_outcome_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose journal entry contradicts their last logged outcome."""
     dataset = Dataset(spark, folder)
     return control.journal_findings(dataset["load_results"], dataset["ingestion_log"])
+
+
+def unmarkable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending files whose journal row no run of their source can update."""
+    return control.files_never_cleared(Dataset(spark, folder).control())

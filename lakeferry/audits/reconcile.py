@@ -18,6 +18,7 @@ from lakeferry.operators.compare import (
     digests,
     on_side,
 )
+from lakeferry.operators.projection import mapped_rows
 
 # Subject -> (published table, target table).
 Pairs = Mapping[str, tuple[DataFrame, DataFrame]]
@@ -53,6 +54,19 @@ def compare_contents(published: DataFrame, target: DataFrame) -> DataFrame:
     return compare_digests(digests(published, cell), digests(target.select(published.columns), cell), cell)
 
 
+def compare_through_mappings(published: DataFrame, target: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per source and batch, whether the target holds what the source's select list makes of its slice.
+
+    This is the check for a target whose columns differ from the published ones. `routes` are the
+    usable routes between the two tables. Marked rows are left out, since purges remove them.
+    """
+    keys = ("source_system", SLICE, BATCH)
+    expected = mapped_rows(published, routes, target.schema, keep=["source_system"])
+    held = target.join(routes.select("source_system", SLICE), SLICE).select(expected.columns)
+    sides = (digests(rows.where(~is_marked()), keys) for rows in (expected, held))
+    return compare_digests(*sides, keys).drop("published_digest", "target_digest")
+
+
 def differing_rows(published: DataFrame, target: DataFrame) -> DataFrame:
     """Each distinct unmarked row of which the two sides hold different numbers of copies."""
     copies = copies_per_row(published.where(~is_marked()), target.where(~is_marked()))

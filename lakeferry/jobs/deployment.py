@@ -1,7 +1,7 @@
 """The three places that replication works with."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +20,8 @@ class Deployment:
     spark: SparkSession
     control: ControlStore
     lake: Tables
-    open_database: Callable[[str], Warehouse]
+    # Kept out of the printed form because it may hold credentials.
+    open_database: Callable[[str], Warehouse] = field(repr=False)
     base_database: str = BASE_DATABASE
 
     def warehouse(self, environment: str) -> Warehouse:

@@ -3,29 +3,28 @@
 In every round each source replicates its oldest pending batch. A batch that stays pending blocks its
 source, because a later batch must not overtake it.
 
-Writing the targets once per round would make a month's backlog cost thirty runs. Which batch blocks
-a source follows from which loads fail, so the loads are rehearsed, the rounds are worked out from
-file counts, and everything up to the blocking batches is then written in one go.
+Writing the targets once per round would make a month's backlog cost thirty runs. But which batch
+blocks a source follows from which loads fail. So the loads are rehearsed, the rounds are computed
+from the pending files, and everything up to the blocking batches is written in one go.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from itertools import count
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.functions.predicates import holds
 from lakeferry.jobs.deployment import Deployment
-from lakeferry.jobs.loader import LoadResult, raise_on_failure
-from lakeferry.jobs.replicate import RunReport, journal_run, plan_run
+from lakeferry.jobs.loader import Loader, LoadResult, raise_on_failure
+from lakeferry.jobs.replicate import RunPlan, RunReport, journal_run, plan_run
 from lakeferry.model import FAILED, Load
-from lakeferry.plans.parameters import require
+from lakeferry.plans.loads import LOAD_KEY
 from lakeferry.runtime import collect_bounded, local_frame
 
-DRAIN_SCHEMA = (
-    "source_system string, round_no int, batch_id string, files bigint, files_left bigint, blocked boolean"
-)
+BATCH_RUN_SCHEMA = """
+    source_system string, round_no int, batch_id string, files bigint, files_left bigint, blocked boolean"""
 
 
 class BatchRun(NamedTuple):
@@ -39,96 +38,104 @@ class BatchRun(NamedTuple):
     blocked: bool
 
 
-def drain_backlog(deployment: Deployment, environment: str) -> tuple[list[BatchRun], RunReport]:
+def drain_backlog(deployment: Deployment, environment: str) -> tuple[list[BatchRun], list[RunReport]]:
     """Replicate every source's pending batches in order, up to and including the first that blocks it.
 
-    If the warehouse refuses a write that passed its rehearsal, the job fails and journals nothing.
+    Returns the turns taken, and a report for each time the tables were written. If the warehouse
+    refuses a write that passed its rehearsal, the job fails without journalling that write's files.
     """
-    require(environment=environment)
     loader = deployment.loader(environment)
-    plan = plan_run(deployment.control)
+    done, reports = [], []
+    while True:
+        plan = plan_run(deployment.control)
+        upcoming, failed = _rehearse(loader, plan, done)
+        runs = _until_files_are_shared(upcoming, plan.pending)
+
+        loads = _loads_of(runs, plan.loads)
+        results = loader.run([load for load in loads if load not in failed])
+        raise_on_failure(results)
+        results += [failed[load] for load in loads if load in failed]
+
+        ran = local_frame(deployment.spark, runs, BATCH_RUN_SCHEMA).withColumnRenamed("batch_id", "parent_batch_id")
+        covered = plan.pending.join(ran, ["source_system", "parent_batch_id"], "semi")
+        reports.append(journal_run(deployment.control, covered, results))
+        done += runs
+        if runs == upcoming:
+            return done, reports
+
+
+def _rehearse(
+    loader: Loader, plan: RunPlan, done: Sequence[BatchRun]
+) -> tuple[list[BatchRun], dict[Load, LoadResult]]:
+    """The turns still to come and the loads that are going to fail. Each failure found cuts turns off."""
     failed = {
-        load: LoadResult(load, FAILED, problem)
-        for load in plan.loads
-        if (problem := loader.problem(load)) is not None
+        load: LoadResult(load, FAILED, problem) for load in plan.loads if (problem := loader.problem(load)) is not None
     }
     while True:
-        runs = _take_turns(_waiting_files(plan.pending, set(plan.loads) - set(failed)))
-        loads = _loads_of(runs, plan.loads)
-        sound = [load for load in loads if load not in failed]
-        failures = loader.rehearse(sound)
+        upcoming = _upcoming_runs(plan.pending, (load for load in plan.loads if load not in failed), done)
+        failures = loader.rehearse([load for load in _loads_of(upcoming, plan.loads) if load not in failed])
         if not failures:
-            break
+            return upcoming, failed
         failed |= {result.load: result for result in failures}
 
-    results = loader.run(sound)
-    raise_on_failure(results)
-    scope = ["source_system", "parent_batch_id"]
-    ran = local_frame(deployment.spark, runs, DRAIN_SCHEMA).withColumnRenamed("batch_id", "parent_batch_id")
-    results += [failed[load] for load in loads if load in failed]
-    return runs, journal_run(deployment.control, plan.pending.join(ran, scope, "semi"), results)
-
-
-def _waiting_files(pending: DataFrame, sound: Collection[Load]) -> DataFrame:
-    """Pending files per source and batch, by the sources that must run the batch to clear them.
 
-    Only the source named in a journal row can clear that row, and only if all its loads for the file
-    succeed. `cleared_by` is null for files that no run can clear.
-    """
-    key = ["source_system", "parent_batch_id", "publish_tablename"]
+def _upcoming_runs(pending: DataFrame, sound: Iterable[Load], done: Sequence[BatchRun]) -> list[BatchRun]:
+    """Each source's pending batches up to the first that blocks it, in the order of their turns."""
+    spark = pending.sparkSession
     succeeding = local_frame(
-        pending.sparkSession,
+        spark,
         [(load.source_system, load.batch_id, load.feed.source.name, True) for load in sound],
-        "source_system string, parent_batch_id string, publish_tablename string, succeeds boolean",
+        "source_system string, batch_id string, publish_tablename string, succeeds boolean",
     )
-    files = (
-        pending.join(succeeding, key, "left")
-        .groupBy("parent_batch_id", "file_id")
+    # A run updates only the journal rows that name its source.
+    is_cleared = holds(F.col("succeeds") & (F.col("data_source") == F.col("source_system")))
+    batches = (
+        pending.withColumnRenamed("parent_batch_id", "batch_id")
+        .join(succeeding, list(LOAD_KEY), "left")
+        .groupBy("source_system", "batch_id")
         .agg(
-            F.collect_set("source_system").alias("waiting"),
-            F.collect_set(F.when(F.col("succeeds").isNull(), F.col("source_system"))).alias("failing"),
-            F.collect_set("data_source").alias("named"),
-            F.bool_and(F.col("data_source").isNotNull()).alias("always_named"),
+            F.count_distinct("file_id").alias("files"),
+            F.count_distinct(F.when(~is_cleared, F.col("file_id"))).alias("files_left"),
         )
+        .withColumn("blocked", F.col("files_left") > 0)
     )
-    clearable = F.col("always_named") & (F.size(F.array_except("named", F.array_except("waiting", "failing"))) == 0)
-    return (
-        files.select(
-            F.explode("waiting").alias("source_system"),
-            "parent_batch_id",
-            F.when(clearable, F.sort_array("named")).alias("cleared_by"),
-        )
-        .groupBy("source_system", "parent_batch_id", "cleared_by")
-        .count()
+    turns = Window.partitionBy("source_system").orderBy(F.asc_nulls_last("round_no"), "batch_id")
+    blocked_earlier = holds(F.bool_or("blocked").over(turns.rowsBetween(Window.unboundedPreceding, -1)))
+    upcoming = (
+        batches.unionByName(local_frame(spark, done, BATCH_RUN_SCHEMA), allowMissingColumns=True)
+        .withColumns({"due": F.col("round_no").isNull() & ~blocked_earlier, "round_no": F.row_number().over(turns)})
+        .where("due")
+        .select(*BatchRun._fields)
     )
+    runs = [BatchRun(*row) for row in collect_bounded(upcoming, "pending batches")]
+    return sorted(runs, key=lambda run: (run.round_no, run.source_system))
 
 
-def _take_turns(waiting_files: DataFrame) -> list[BatchRun]:
-    backlog = defaultdict(lambda: defaultdict(list))
-    for source, batch_id, cleared_by, files in collect_bounded(waiting_files, "pending batches"):
-        backlog[source][batch_id].append((cleared_by, files))
-    ran = defaultdict(set)
+def _until_files_are_shared(upcoming: Sequence[BatchRun], pending: DataFrame) -> list[BatchRun]:
+    """The leading turns that cannot affect each other; normally all of them.
 
-    def pending(source: str, batch_id: str) -> int:
-        groups = backlog[source][batch_id]
-        return sum(files for needed, files in groups if needed is None or not ran[batch_id].issuperset(needed))
-
-    runs, sources = [], sorted(backlog)
-    for round_no in count(1):
-        unblocked = []
+    Where two sources have logged the same file, the first one's run may clear it for the second. The
+    second one's turn then has to be worked out afresh from the journal.
+    """
+    shared = (
+        pending.groupBy("parent_batch_id", "file_id")
+        .agg(F.sort_array(F.collect_set("source_system")).alias("sources"))
+        .where(F.size("sources") > 1)
+        .select("parent_batch_id", "sources")
+        .distinct()
+    )
+    partners = defaultdict(set)
+    for batch_id, sources in collect_bounded(shared, "groups of sources that share files"):
         for source in sources:
-            batch_id = min((batch for batch in backlog[source] if pending(source, batch)), default=None)
-            if batch_id is None:
-                continue
-            files = pending(source, batch_id)
-            ran[batch_id].add(source)
-            files_left = pending(source, batch_id)
-            runs.append(BatchRun(source, round_no, batch_id, files, files_left, files_left > 0))
-            if not files_left:
-                unblocked.append(source)
-        if not unblocked:
-            return runs
-        sources = unblocked
+            partners[source, batch_id].update((other, batch_id) for other in sources)
+
+    runs, disturbed = [], set()
+    for run in upcoming:
+        if (run.source_system, run.batch_id) in disturbed:
+            break
+        runs.append(run)
+        disturbed |= partners[run.source_system, run.batch_id]
+    return runs
 
 
 def _loads_of(runs: Sequence[BatchRun], loads: Sequence[Load]) -> list[Load]:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.predicates import in_slices, is_marked
 from lakeferry.jobs import replicate
-from lakeferry.jobs.drain import DRAIN_SCHEMA, drain_backlog
+from lakeferry.jobs.drain import BATCH_RUN_SCHEMA, drain_backlog
 from lakeferry.jobs.initial_load import load_all_history
 from lakeferry.jobs.loader import Loader, raise_on_failure, results_frame
 from lakeferry.jobs.merge import merge_batch
 from lakeferry.jobs.repair import repair_drift
 from lakeferry.jobs.rollback import roll_back
-from lakeferry.jobs.sandbox import JOURNAL, Sandbox
+from lakeferry.jobs.sandbox import Sandbox
+from lakeferry.jobs.setup import JOURNAL
 from lakeferry.jobs.validated_load import LOADED, load_validated
 from lakeferry.model import BATCH, DELETE_FLAG, FULL, INCR, INCR_PURGE, SLICE, Feed, Load, TableRef
 from lakeferry.operators.combine import stack
@@ -60,7 +61,7 @@ def _target_summary(sandbox: Sandbox) -> DataFrame:
 
 
 def _target_after(spark: SparkSession, folder: str, load: Load) -> DataFrame:
-    loader = Sandbox(spark, folder, copy=[load.feed.target.name]).deployment().loader(PRODUCTION)
+    loader = Sandbox(spark, folder, [load.feed.target.name]).deployment().loader(PRODUCTION)
     raise_on_failure(loader.run([load]))
     return loader.warehouse.read(load.feed.target)
 
@@ -100,7 +101,7 @@ def replicate_concurrent_runs(spark: SparkSession, folder: str) -> DataFrame:
 def replicate_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate one batch for every source system and report each table load."""
     report = replicate.replicate_all_sources(Sandbox(spark, folder).deployment(), BATCH_ID, PRODUCTION)
-    return results_frame(spark, report.results).drop("write_seconds", "message")
+    return results_frame(spark, report.results).drop("batch_id", "write_seconds", "message")
 
 
 def replicate_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +114,7 @@ def replicate_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def drain_backlog_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate each source's backlog oldest first until a batch blocks it, and list the batches run."""
     runs, _ = drain_backlog(Sandbox(spark, folder).deployment(), PRODUCTION)
-    return local_frame(spark, runs, DRAIN_SCHEMA)
+    return local_frame(spark, runs, BATCH_RUN_SCHEMA)
 
 
 def load_full_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,9 +134,7 @@ def load_incremental_purge(spark: SparkSession, folder: str) -> DataFrame:
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the empty targets of a new environment with all history and summarise each slice."""
-    sandbox = Sandbox(spark, folder, copy=(), environment=DEVELOPMENT)
-    for name in TARGETS:
-        sandbox.create_target(name)
+    sandbox = Sandbox(spark, folder, TARGETS, DEVELOPMENT, empty_targets=True)
     load_all_history(sandbox.deployment(), DEVELOPMENT)
     return (
         cell_counts(_stored_targets(sandbox), "target_table")
@@ -152,7 +151,7 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def journal_writeback(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all logged outcomes into the journal and return it."""
-    sandbox = Sandbox(spark, folder, copy=[JOURNAL])
+    sandbox = Sandbox(spark, folder, [JOURNAL])
     replicate.write_back(sandbox.deployment().control, sandbox.dataset["load_results"])
     return _journal_entries(sandbox.journal.read())
 
@@ -186,7 +185,7 @@ def warehouse_connector_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_drifted_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the shipment batches that differ from the lake and list them."""
-    sandbox = Sandbox(spark, folder, copy=["tgt_shipments"])
+    sandbox = Sandbox(spark, folder, ["tgt_shipments"])
     slices = mapped_slices(sandbox.dataset["replicate_map"], "pub_shipments")
     return repair_drift(sandbox.deployment().loader(PRODUCTION), _SHIPMENTS, slices)
 
@@ -210,7 +209,7 @@ def rollback_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_by_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert one batch of shipments by business key and return the target."""
-    sandbox = Sandbox(spark, folder, copy=["tgt_shipments"])
+    sandbox = Sandbox(spark, folder, ["tgt_shipments"])
     target = sandbox.warehouse.table("tgt_shipments")
     merge_batch(sandbox.dataset["pub_shipments"], target, SHIPMENT_KEY, BATCH_ID)
     return target.read()
@@ -218,7 +217,7 @@ def merge_by_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def validated_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load a batch's good shipment rows, quarantine the rest, and return both with their verdicts."""
-    sandbox = Sandbox(spark, folder, copy=["tgt_shipments"])
+    sandbox = Sandbox(spark, folder, ["tgt_shipments"])
     dataset, target = sandbox.dataset, sandbox.warehouse.table("tgt_shipments")
     slices = mapped_slices(dataset["replicate_map"], "pub_shipments")
     quarantine = load_validated(
@@ -247,6 +246,4 @@ def account_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store one validity period per account state and return the history table."""
     tracked = ("account_name", "account_type", "credit_limit")
     periods = validity_periods(Dataset(spark, folder)["pub_accounts"], (SLICE, *ACCOUNT_KEY), tracked)
-    history = ParquetTable.create(spark, scratch_folder(spark, "history"), periods.schema)
-    history.overwrite(periods)
-    return history.read()
+    return ParquetTable(spark, scratch_folder(spark, "history")).create(periods).read()

@@ -6,50 +6,34 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from lakeferry.jobs.deployment import Deployment
+from lakeferry.jobs.setup import JOURNAL, STORED_TABLES, set_up
 from lakeferry.plans.parameters import PRODUCTION, target_database
-from lakeferry.runtime import in_parallel, scratch_folder
-from lakeferry.sinks.lake_control import LakeControl, store_journal
+from lakeferry.runtime import scratch_folder
+from lakeferry.sinks.lake_control import LakeControl
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sinks.warehouse import ParquetWarehouse
 from lakeferry.sources.dataset import Dataset
-from lakeferry.sources.files import Folder
-from lakeferry.sources.schemas import TARGETS
-
-JOURNAL = "ingestion_log"
-
-# Below this size, a folder per slice and batch would hold only tiny files.
-BY_BATCH_FROM_BYTES = 8 * 1024**3
 
 
 class Sandbox:
-    """A deployment under the shared folder that starts with copies of the tables named in `copy`."""
+    """A deployment under the shared folder that starts with copies of the dataset's `tables`."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        copy: Collection[str] = (*TARGETS, JOURNAL),
+        tables: Collection[str] = STORED_TABLES,
         environment: str = PRODUCTION,
+        empty_targets: bool = False,
     ):
         self.dataset = Dataset(spark, folder)
         self.root = scratch_folder(spark, "sandbox")
         self.warehouse = ParquetWarehouse(spark, self.root, target_database(environment))
         self.journal = ParquetTable(spark, f"{self.root}/{JOURNAL}")
-        in_parallel(spark, [partial(self._copy, name) for name in copy])
+        set_up(self.deployment(), self.dataset, environment, tables, empty_targets)
 
     def deployment(self) -> Deployment:
         """A fresh view of the stored tables, as a newly started job would have it."""
         spark = self.dataset.spark
         control = LakeControl(self.dataset, self.journal)
         return Deployment(spark, control, self.dataset.lake(), partial(ParquetWarehouse, spark, self.root))
-
-    def create_target(self, name: str) -> ParquetTable:
-        """An empty target with the dataset's schema for it, laid out for the size it has there."""
-        size = Folder(self.dataset.spark, self.dataset.folder).size_in_bytes(f"{name}.parquet")
-        return self.warehouse.create(name, self.dataset[name].schema, by_batch=size >= BY_BATCH_FROM_BYTES)
-
-    def _copy(self, name: str) -> None:
-        if name == JOURNAL:
-            store_journal(self.dataset[name], f"{self.root}/{JOURNAL}")
-        else:
-            self.create_target(name).overwrite(self.dataset[name])

@@ -50,7 +50,7 @@ def load_validated(
     judged = freeze(with_verdicts(published.where(in_batch), journal.where(in_batch), slices, business_key))
     good = F.col("verdict") == LOADED
 
-    quarantine = ParquetTable.create(target.spark, quarantine_path, judged.schema, partition_by=[BATCH])
+    quarantine = ParquetTable(target.spark, quarantine_path).create(judged.schema, partition_by=[BATCH])
     quarantine.rewrite(lambda held: judged.where(~good), [batch_id])
     replaced = in_cells([Cell(slice_name, batch_id) for slice_name in slices])
     target.replace_where(replaced, judged.where(good).drop("verdict"), slices)

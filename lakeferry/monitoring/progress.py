@@ -103,3 +103,29 @@ def watermarks(control: ControlTables) -> DataFrame:
             F.min("waiting_since").alias("waiting_since"),
         )
     )
+
+
+def open_batches(control: ControlTables, workflow_runs: DataFrame, environment: str) -> DataFrame:
+    """Each batch with waiting files, the runs started for it, and the `action` that the last one calls for.
+
+    START if none was started, RESTART if the last did not complete, and INVESTIGATE if files are still
+    waiting after a completed run.
+    """
+    runs = (
+        workflow_runs.where(F.col("environment") == environment)
+        .groupBy("source_system", "batch_id")
+        .agg(
+            F.count("*").alias("runs"),
+            F.max("run_id").alias("last_run_id"),
+            F.max_by("run_state", "run_id").alias("last_run_state"),
+        )
+    )
+    state = F.col("last_run_state")
+    action = F.when(state.isNull(), "START").when(state != "COMPLETED", "RESTART").otherwise("INVESTIGATE")
+    return (
+        backlog_per_batch(control)
+        .where(F.col("waiting_files") > 0)
+        .join(runs, ["source_system", "batch_id"], "left")
+        .fillna({"runs": 0})
+        .withColumn("action", action)
+    )

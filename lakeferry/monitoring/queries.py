@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.monitoring import deliveries, error_clusters, failures, progress
 from lakeferry.operators.outcomes import records_per_status, status_per_run_and_file
+from lakeferry.plans.parameters import PRODUCTION
 from lakeferry.sources.dataset import Dataset
 
 
@@ -23,6 +24,12 @@ def source_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     return progress.watermarks(Dataset(spark, folder).control())
 
 
+def stalled_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches with waiting files, and whether production has to start, restart or investigate each."""
+    dataset = Dataset(spark, folder)
+    return progress.open_batches(dataset.control(), dataset["workflow_runs"], PRODUCTION)
+
+
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files that a source delivered again under a new id."""
     dataset = Dataset(spark, folder)

@@ -23,11 +23,11 @@ TARGET_COLUMNS = (*OUTCOME_COLUMNS, "target_completed_at")
 _LEAD_ORDER = ("conf_id", "target_table", "message", "publish_count")
 
 
-def outcome_records(pending: DataFrame, load_outcomes: DataFrame, on: Sequence[str]) -> DataFrame:
+def outcome_records(pending: DataFrame, load_outcomes: DataFrame, on: Sequence[str], *extra_columns: str) -> DataFrame:
     """One record per pending row, carrying the outcome of the table load that it waited for.
 
-    Beside the `on` columns, `load_outcomes` has status, publish_count, message and target_table.
-    A row without a load has no mapping: it fails with an empty message and an empty target.
+    Beside the `on` columns, `load_outcomes` has status, publish_count, message, target_table and the
+    `extra_columns`. A row without a load has no mapping: it fails with an empty message and target.
     """
     unmapped = F.col("status").isNull()
     return (
@@ -44,6 +44,7 @@ def outcome_records(pending: DataFrame, load_outcomes: DataFrame, on: Sequence[s
             F.lit("").alias("s3_path"),
             F.coalesce("message", F.lit("")).alias("message"),
             F.when(unmapped, "").otherwise(F.col("target_table")).alias("target_table"),
+            *extra_columns,
         )
     )
 

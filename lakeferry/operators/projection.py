@@ -38,8 +38,8 @@ def select_list_problem(spark: SparkSession, feed: Feed, source: StructType, tar
     no_rows = local_frame(spark, [], source).alias(feed.source.name)
     literal_list = feed.select_list.replace("{", "{{").replace("}", "}}")
     try:
-        # A WHERE clause accepts no aggregate, window or generator: exactly what is not row-wise.
-        no_rows.where(_as_struct(feed.select_list).isNull())
+        # In this position Spark accepts no aggregate, window, generator or subquery: all that is not row-wise.
+        no_rows.where(F.exists(F.array(_as_struct(feed.select_list)), lambda row: row.isNull()))
         selected = spark.sql(f"SELECT {literal_list}\nFROM {{rows}} AS `{feed.source.name}`", rows=no_rows)
     except PySparkException as error:
         return f"The select list cannot be applied row by row: {str(error).strip().splitlines()[0]}"

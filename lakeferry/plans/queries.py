@@ -1,7 +1,6 @@
 """What the next runs would do, read from a dataset's control tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeferry.model import SLICE
 from lakeferry.operators.projection import mapped_rows
@@ -11,6 +10,7 @@ from lakeferry.plans.parameters import resolve_runs, target_database
 from lakeferry.plans.pending import pending_rows, published_files, ranked_configurations
 from lakeferry.plans.routes import choose_routes, dataset_routes, routes_between
 from lakeferry.plans.statements import planned_deletes
+from lakeferry.runtime import broadcast_if_small
 from lakeferry.scenario import BATCH_ID, DEVELOPMENT, SOURCE_SYSTEM
 from lakeferry.sinks.database_control import DatabaseControl
 from lakeferry.sources.dataset import Dataset
@@ -87,9 +87,9 @@ def delete_statements(spark: SparkSession, folder: str) -> DataFrame:
 def mapped_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Every source's visits as its mapping's select list shapes them for the target."""
     dataset = Dataset(spark, folder)
-    routes = routes_between(dataset_routes(dataset), "pub_visits", "tgt_visits").where(F.col("usable"))
+    routes = routes_between(dataset_routes(dataset), "pub_visits", "tgt_visits").where("usable")
     visits = dataset["pub_visits"].alias("pub_visits")
-    return mapped_rows(visits, routes, dataset["tgt_visits"].schema, keep=["source_system"])
+    return mapped_rows(visits, broadcast_if_small(routes), dataset["tgt_visits"].schema, keep=["source_system"])
 
 
 def file_outcomes(spark: SparkSession, folder: str) -> DataFrame:

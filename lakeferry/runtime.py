@@ -75,6 +75,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
+
+    def run(task: Callable[[], T]) -> T:
+        # A new thread has no active session, and Spark looks up registered data sources through it.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return task()
+
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), task) for task in tasks]
         return [future.result() for future in futures]

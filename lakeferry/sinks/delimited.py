@@ -18,8 +18,8 @@ from lakeferry.sinks.parquet_table import ParquetTable, folder_key
 
 DELIMITER = "\t"
 NULL = r"\N"
-# Characters that would end a field or a row, and how they are written.
-ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
+# Characters that would end a field, end a row or be dropped as a byte order mark, and how they are written.
+ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\ufeff": "\\\ufeff"}
 
 MANIFEST_SCHEMA = f"{SLICE} string, row_count bigint, folder string"
 
@@ -64,7 +64,7 @@ class StagedExport:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder.rstrip("/")
-        self._manifest = ParquetTable.create(spark, f"{self._folder}/manifest", StructType.fromDDL(MANIFEST_SCHEMA))
+        self._manifest = ParquetTable(spark, f"{self._folder}/manifest").create(StructType.fromDDL(MANIFEST_SCHEMA))
 
     def write(self, rows: DataFrame) -> None:
         """Export `rows`, with separate files per slice, in place of any earlier export.

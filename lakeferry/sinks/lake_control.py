@@ -13,16 +13,12 @@ from lakeferry.sources.control import ControlTables, matching
 from lakeferry.sources.dataset import Dataset
 
 
-def store_journal(rows: DataFrame, path: str) -> ParquetTable:
-    """Store `rows` as the journal, by batch, so that a run reads and rewrites only its own batch."""
-    journal = ParquetTable.create(rows.sparkSession, path, rows.schema, partition_by=["batch_id"])
-    journal.overwrite(rows)
-    return journal
-
-
 @dataclass(frozen=True)
 class LakeControl:
-    """A control store that takes the file log, configurations and mappings from `tables`."""
+    """A control store that takes the file log, configurations and mappings from `tables`.
+
+    `journal` is partitioned by batch.
+    """
 
     tables: Dataset
     journal: ParquetTable

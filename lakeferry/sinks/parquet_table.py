@@ -16,7 +16,8 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class _Version:
     number: int
     schema: StructType
     partition_by: list[str]
-    folders: frozenset[str]
+    folders: frozenset[str] = frozenset()
 
     def folders_of(self, partitions: Partitions) -> frozenset[str]:
         if partitions is None:
@@ -67,15 +68,16 @@ class ParquetTable:
         self.spark = spark
         self._root = Folder(spark, path)
 
-    @classmethod
-    def create(
-        cls, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> "ParquetTable":
-        """Open the table, first creating it empty if need be. Partition columns must hold text."""
-        table = cls(spark, path)
-        if not table.exists():
-            table._publish(_Version(0, schema.toNullable(), list(partition_by), frozenset()))
-        return table
+    def create(self, content: DataFrame | StructType, partition_by: Sequence[str] = ()) -> Self:
+        """Unless it exists, create the table with the given rows, or empty with the given schema.
+
+        Partition columns must hold text.
+        """
+        if not self.exists():
+            has_rows = isinstance(content, DataFrame)
+            first = _Version(0, (content.schema if has_rows else content).toNullable(), list(partition_by))
+            self._publish(replace(first, folders=self._write(first, content, None)) if has_rows else first)
+        return self
 
     def exists(self) -> bool:
         return self._root.exists(_version_file(0))
@@ -100,10 +102,6 @@ class ParquetTable:
         """Replace the whole table by `rows`."""
         self.rewrite(lambda held: rows)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` without touching any that are there."""
-        self.rewrite(lambda held: rows, partitions=())
-
     def replace_where(self, condition: Column, rows: DataFrame, partitions: Partitions = None) -> None:
         """Delete the rows of `partitions` for which `condition` is true, and add `rows`."""
         self.rewrite(
@@ -182,8 +180,7 @@ class ParquetTable:
         """Publish `new` in place of `old`, unless the claimed partitions have changed since `base`."""
         latest = base
         while latest.folders_of(claimed) == base.folders_of(claimed):
-            folders = (latest.folders - old) | new
-            if self._publish(_Version(latest.number + 1, latest.schema, latest.partition_by, folders)):
+            if self._publish(replace(latest, number=latest.number + 1, folders=(latest.folders - old) | new)):
                 return True
             latest = self._latest()
         return False

@@ -43,17 +43,18 @@ class ParquetWarehouse:
         self._database = database
         self._folder = f"{root.rstrip('/')}/{quote(database, safe='')}"
 
-    def create(self, name: str, schema: StructType, by_batch: bool = True) -> ParquetTable:
-        """Create a target if it is absent.
+    def create(self, name: str, content: DataFrame | StructType, by_batch: bool = True) -> ParquetTable:
+        """Create a target with the given rows or schema, unless it exists.
 
         It gets a folder per slice and batch, so that an incremental load leaves older batches alone.
         Turn `by_batch` off for a table whose batches would make tiny files.
         """
-        partition_by = (SLICE, BATCH) if by_batch else (SLICE,)
-        return ParquetTable.create(self._spark, self._path(name), schema, partition_by)
+        return self.table(name).create(content, partition_by=(SLICE, BATCH) if by_batch else (SLICE,))
 
     def table(self, name: str) -> ParquetTable:
-        return ParquetTable(self._spark, self._path(name))
+        if not is_plain_name(name):
+            raise ValueError(f"Not a table name: {name!r}")
+        return ParquetTable(self._spark, f"{self._folder}/{name}")
 
     def schema(self, table: TableRef) -> StructType | None:
         if is_plain_name(table.name) and (stored := self.table(table.name)).exists():
@@ -68,8 +69,3 @@ class ParquetWarehouse:
 
     def replace(self, table: TableRef, loads: Sequence[Load], incoming: DataFrame) -> None:
         replace_in_table(self.table(table.name), loads, incoming)
-
-    def _path(self, name: str) -> str:
-        if not is_plain_name(name):
-            raise ValueError(f"Not a table name: {name!r}")
-        return f"{self._folder}/{name}"

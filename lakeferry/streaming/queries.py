@@ -68,8 +68,8 @@ def stream_replicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of each shipment line, from the stream of inserts, corrections and deletes."""
-    sandbox = Sandbox(spark, folder, copy=())
-    target = sandbox.create_target("tgt_shipments")
+    sandbox = Sandbox(spark, folder, ["tgt_shipments"], empty_targets=True)
+    target = sandbox.warehouse.table("tgt_shipments")
     shipments = stream_table(spark, folder, "pub_shipments")
     catch_up(keep_current(shipments, SHIPMENT_KEY, target, f"{sandbox.root}/checkpoint"))
     return target.read()
@@ -77,7 +77,7 @@ def stream_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_triggered_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The visits target after every production workflow run has triggered the load of its batch."""
-    sandbox = Sandbox(spark, folder, copy=["tgt_visits"])
+    sandbox = Sandbox(spark, folder, ["tgt_visits"])
     runs = stream_table(spark, folder, "workflow_runs")
     catch_up(load_on_announcement(runs, sandbox.deployment(), PRODUCTION, f"{sandbox.root}/checkpoint"))
     return sandbox.warehouse.table("tgt_visits").read()

@@ -37,7 +37,7 @@ def keep_current(
     which makes a replayed micro-batch harmless.
     """
     key = [SLICE, *business_key]
-    deletions = ParquetTable.create(target.spark, f"{checkpoint}/deletions", published.schema)
+    deletions = ParquetTable(target.spark, f"{checkpoint}/deletions").create(published.schema)
 
     def merge(arrived: DataFrame, _: int) -> None:
         keys = arrived.select(key).distinct()
@@ -66,7 +66,7 @@ def load_on_announcement(
     """
     batch = ["source_system", BATCH]
     announced = workflow_runs.where(F.col("environment") == environment).select(*batch, "run_id").dropna()
-    served = ParquetTable.create(deployment.spark, f"{checkpoint}/announcements", announced.schema)
+    served = ParquetTable(deployment.spark, f"{checkpoint}/announcements").create(announced.schema)
 
     def serve(arrived: DataFrame, _: int) -> None:
         # Of repeated announcements of one batch only the last leaves a trace in the target.

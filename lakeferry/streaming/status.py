@@ -45,14 +45,14 @@ def work_queue(
         .select(BATCH, "file_id", F.inline("loads"))
         .select(*FILE_KEY, "publish_tablename")
     )
-    queue = ParquetTable.create(file_log.sparkSession, path, queued.schema, partition_by=[BATCH])
+    queue = ParquetTable(file_log.sparkSession, path).create(queued.schema, partition_by=[BATCH])
     return upserting(queued, queue, [BATCH, "file_id"], checkpoint)
 
 
 def file_status(load_results: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Keep one row per file with the outcome of its newest run, in whatever order the records come."""
     statuses = journal_updates(load_results)
-    table = ParquetTable.create(load_results.sparkSession, path, statuses.schema, partition_by=[BATCH])
+    table = ParquetTable(load_results.sparkSession, path).create(statuses.schema, partition_by=[BATCH])
     return upserting(statuses, table, FILE_KEY, checkpoint)
 
 
@@ -68,5 +68,5 @@ def hourly_volume(published: Mapping[str, DataFrame], path: str, checkpoint: str
             F.min(BATCH).alias("oldest_batch"),
         )
     )
-    table = ParquetTable.create(hours.sparkSession, path, hours.schema, partition_by=["source_table"])
+    table = ParquetTable(hours.sparkSession, path).create(hours.schema, partition_by=["source_table"])
     return upserting(hours, table, ["source_table", SLICE, "hour_start"], checkpoint)
