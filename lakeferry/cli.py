@@ -15,7 +15,7 @@ from lakeferry.jobs.drain import drain_backlog
 from lakeferry.jobs.initial_load import load_all_history
 from lakeferry.jobs.loader import LoadResult
 from lakeferry.jobs.rollback import roll_back
-from lakeferry.jobs.setup import set_up
+from lakeferry.jobs.setup import Start, set_up
 from lakeferry.registry import AREAS, all_queries, queries_of
 from lakeferry.session import build_session, local_settings
 from lakeferry.sources.dataset import Dataset
@@ -74,7 +74,7 @@ def _drain(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
 def _setup(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
     """create the Parquet journal and targets that do not exist yet, from the tables of a dataset"""
     deployment, dataset = open_deployment(spark, settings), Dataset(spark, args.tables)
-    set_up(deployment, dataset, args.environment, empty_targets=args.empty_targets)
+    set_up(deployment, dataset, args.environment, start=args.start)
     return 0
 
 
@@ -166,7 +166,11 @@ def _parser() -> argparse.ArgumentParser:
         )
     add("rollback", _rollback, *job, "--source-system", "--batch")
     add("setup", _setup, *job, "--tables").add_argument(
-        "--empty-targets", action="store_true", help="take only the targets' schemas, not their rows"
+        "--start",
+        type=Start,
+        choices=Start,
+        default=Start.COPY,
+        help="copy the dataset's rows (the default), adopt them where they lie, or create empty tables",
     )
     add("initial-load", _initial_load, *job)
     add("follow", _follow, *job, "--tables", "--checkpoint").add_argument(

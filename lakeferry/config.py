@@ -8,11 +8,13 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.model import BASE_DATABASE
+from lakeferry.sinks.bulk_load import BulkLoadConnector
 from lakeferry.sinks.database_control import DatabaseControl
-from lakeferry.sinks.external import ConnectorWarehouse, JdbcWarehouse, connection_options
+from lakeferry.sinks.external import ConnectorWarehouse, SparkConnector, connection_options
 from lakeferry.sinks.lake_control import LakeControl
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sinks.warehouse import ParquetWarehouse, Warehouse
@@ -20,6 +22,7 @@ from lakeferry.sources.control import ControlStore
 from lakeferry.sources.database import Database
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.lake import CatalogLake, FolderLake
+from lakeferry.sources.schemas import TARGETS
 
 Settings = Mapping[str, Any]
 
@@ -47,13 +50,14 @@ def _secret(section: Settings) -> dict[str, str]:
     return json.loads(Path(section["secret_file"]).read_text(encoding="utf-8"))
 
 
-def _database(spark: SparkSession, section: Settings, url: str) -> Database:
-    return Database(spark, url, section.get("options", {}) | _secret(section))
+def _jdbc_properties(section: Settings) -> dict[str, str]:
+    return section.get("options", {}) | _secret(section)
 
 
 def _control_store(spark: SparkSession, section: Settings) -> ControlStore:
     if "url" in section:
-        return DatabaseControl(_database(spark, section, section["url"]), **section.get("tables", {}))
+        database = Database(spark, section["url"], _jdbc_properties(section))
+        return DatabaseControl(database, **section.get("tables", {}))
     if "folder" in section and "journal" in section:
         return LakeControl(Dataset(spark, section["folder"]), ParquetTable(spark, section["journal"]))
     raise ValueError("[control] needs either url, or folder and journal")
@@ -62,9 +66,12 @@ def _control_store(spark: SparkSession, section: Settings) -> ControlStore:
 def _database_opener(spark: SparkSession, section: Settings) -> Callable[[str], Warehouse]:
     if "connector" in section:
         options = section.get("options", {}) | connection_options(_secret(section))
-        return partial(ConnectorWarehouse, spark, section["connector"], options)
-    if "url" in section:
-        return lambda name: JdbcWarehouse(_database(spark, section, section["url"].replace("{database}", name)))
+        return partial(ConnectorWarehouse, SparkConnector(spark, section["connector"]), options)
+    if "url" in section and "copy_statement" in section:
+        schemas = {name: StructType.fromDDL(columns) for name, columns in TARGETS.items()}
+        connector = BulkLoadConnector(spark, section["copy_statement"], schemas)
+        options, url = _jdbc_properties(section), section["url"]
+        return lambda name: ConnectorWarehouse(connector, options | {"url": url.replace("{database}", name)})
     if "folder" in section:
         return partial(ParquetWarehouse, spark, section["folder"])
-    raise ValueError("[warehouse] needs one of connector, url and folder")
+    raise ValueError("[warehouse] needs a connector, a url with a copy_statement, or a folder")

@@ -43,9 +43,16 @@ def is_pending() -> Column:
     return is_ready() & ~is_replicated()
 
 
+def is_one_of(column: str, values: Collection[str | None]) -> Column:
+    """The column holds one of `values`, among which None stands for null. The test reaches the scan."""
+    texts = sorted(set(values) - {None})
+    listed = F.col(column).isin(texts) if texts else F.lit(False)
+    return listed | F.col(column).isNull() if None in values else listed
+
+
 def in_slices(slices: Collection[str]) -> Column:
     """The row belongs to one of `slices`."""
-    return F.col(SLICE).isin(sorted(set(slices))) if slices else F.lit(False)
+    return is_one_of(SLICE, slices)
 
 
 def in_cells(cells: Collection[Cell]) -> Column:

@@ -4,6 +4,7 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StructField
 
 # Options under which a nested value loses nothing as JSON text.
 EXACT_JSON = {
@@ -16,6 +17,24 @@ EXACT_JSON = {
 _WHITE = r"\p{IsWhite_Space}"
 
 
+def as_text(field: StructField) -> Column:
+    """The column's value as text that loses nothing: bytes in hexadecimal, nested values as JSON."""
+    if isinstance(field.dataType, BinaryType):
+        return F.hex(field.name)
+    if isinstance(field.dataType, AtomicType):
+        return F.col(field.name).cast("string")
+    return F.to_json(field.name, EXACT_JSON)
+
+
+def from_text(text: Column, data_type: DataType) -> Column:
+    """The value that `as_text` wrote."""
+    if isinstance(data_type, BinaryType):
+        return F.unhex(text)
+    if isinstance(data_type, AtomicType):
+        return text.cast(data_type)
+    return F.from_json(text, data_type, EXACT_JSON)
+
+
 def strip_white_space(text: Column | str) -> Column:
     """Remove all Unicode white space at both ends, where `trim` removes only plain spaces."""
     return F.regexp_replace(text, rf"\A{_WHITE}++|(?<!{_WHITE}){_WHITE}++\z", "")

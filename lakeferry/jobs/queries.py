@@ -14,7 +14,7 @@ from lakeferry.jobs.merge import merge_batch
 from lakeferry.jobs.repair import repair_drift
 from lakeferry.jobs.rollback import roll_back
 from lakeferry.jobs.sandbox import Sandbox
-from lakeferry.jobs.setup import JOURNAL
+from lakeferry.jobs.setup import JOURNAL, Start
 from lakeferry.jobs.validated_load import LOADED, load_validated
 from lakeferry.model import BATCH, DELETE_FLAG, FULL, INCR, INCR_PURGE, SLICE, Feed, Load, TableRef
 from lakeferry.operators.combine import stack
@@ -23,16 +23,17 @@ from lakeferry.operators.versions import validity_periods
 from lakeferry.plans.effects import cell_counts
 from lakeferry.plans.loads import collect_loads
 from lakeferry.plans.parameters import PRODUCTION
-from lakeferry.plans.routes import dataset_routes, mapped_slices
+from lakeferry.plans.routes import choose_routes, mapped_slices
 from lakeferry.runtime import freeze, in_parallel, local_frame, scratch_folder
 from lakeferry.scenario import BATCH_ID, DEVELOPMENT, SECOND_SOURCE_SYSTEM, SLICE_NAME, SOURCE_SYSTEM
+from lakeferry.sinks.bulk_load import BulkLoadConnector
 from lakeferry.sinks.database_control import DatabaseControl
 from lakeferry.sinks.delimited import StagedExport
-from lakeferry.sinks.external import JdbcWarehouse
+from lakeferry.sinks.external import ConnectorWarehouse
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.control import matching
 from lakeferry.sources.dataset import Dataset
-from lakeferry.sources.embedded import embedded_database
+from lakeferry.sources.embedded import COPY_STATEMENT, embedded_database
 from lakeferry.sources.lake import is_plain_name
 from lakeferry.sources.schemas import ACCOUNT_KEY, SHIPMENT_KEY, TARGETS
 
@@ -134,7 +135,7 @@ def load_incremental_purge(spark: SparkSession, folder: str) -> DataFrame:
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the empty targets of a new environment with all history and summarise each slice."""
-    sandbox = Sandbox(spark, folder, TARGETS, DEVELOPMENT, empty_targets=True)
+    sandbox = Sandbox(spark, folder, TARGETS, DEVELOPMENT, Start.EMPTY)
     load_all_history(sandbox.deployment(), DEVELOPMENT)
     return (
         cell_counts(_stored_targets(sandbox), "target_table")
@@ -161,26 +162,37 @@ def journal_update_in_database(spark: SparkSession, folder: str) -> DataFrame:
     dataset = Dataset(spark, folder)
     records = matching(dataset["load_results"], source_system=SOURCE_SYSTEM, batch_id=BATCH_ID)
     with embedded_database(spark) as database:
-        database.store(JOURNAL, dataset[JOURNAL])
+        database.store({JOURNAL: dataset[JOURNAL]})
         replicate.write_back(DatabaseControl(database), records)
         return freeze(_journal_entries(database.query(f"select * from {JOURNAL}")))
 
 
 def warehouse_connector_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load one batch of every usable mapping into an embedded SQL warehouse and count what it holds."""
+    """Append one source's batch to an SQL warehouse, each load after its delete, and report the loads.
+
+    An embedded database stands in for the warehouse. `stored_rows` is what it counts in the table afterwards.
+    """
     dataset = Dataset(spark, folder)
-    routes = dataset_routes(dataset)
-    loads = collect_loads(routes.where("usable").withColumn("batch_id", F.lit(BATCH_ID)))
-    loads = [load for load in loads if is_plain_name(load.feed.target.schema)]
-    schemas = {load.feed.target.schema for load in loads} or {"APP"}
-    targets = [TableRef(schema, name) for schema in sorted(schemas) for name in TARGETS]
+    schemas = {name: dataset[name].schema for name in TARGETS}
+    routes = choose_routes(matching(dataset["replicate_map"], source_system=SOURCE_SYSTEM))
+    loads = collect_loads(routes.withColumn("batch_id", F.lit(BATCH_ID)))
     with embedded_database(spark) as database:
-        warehouse = JdbcWarehouse(database, {name: dataset[name].schema for name in TARGETS})
-        for target in targets:
-            database.create_table(warehouse.qualified_name(target), dataset[target.name].schema)
-        raise_on_failure(Loader(spark, dataset.lake(), warehouse).run(loads))
-        stored = {warehouse.qualified_name(target): warehouse.read(target) for target in targets}
-        return freeze(cell_counts(stored, "qualified_target"))
+        warehouse = ConnectorWarehouse(BulkLoadConnector(spark, COPY_STATEMENT, schemas), {"url": database.url})
+        for target in {load.feed.target for load in loads}:
+            if target.name in schemas and is_plain_name(target.schema):
+                database.create_table(warehouse.qualified_name(target), schemas[target.name])
+
+        results = Loader(spark, dataset.lake(), warehouse).run(loads)
+
+        appends = []
+        for load in (result.load for result in results if result.succeeded):
+            options = warehouse.write_options(load.feed.target, [load])
+            with database.transaction() as transaction:
+                (stored,) = transaction.numbers(f"select count(*) from {options['dbtable']}")
+            appends.append((load.feed.source.name, options["dbtable"], options["preactions"], stored))
+    details = "publish_tablename string, qualified_target string, pre_action string, stored_rows bigint"
+    report = results_frame(spark, results).drop("deleted_rows", "write_seconds")
+    return report.join(local_frame(spark, appends, details), "publish_tablename", "left")
 
 
 def repair_drifted_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from lakeferry.jobs.deployment import Deployment
-from lakeferry.jobs.setup import JOURNAL, STORED_TABLES, set_up
+from lakeferry.jobs.setup import JOURNAL, STORED_TABLES, Start, set_up
 from lakeferry.plans.parameters import PRODUCTION, target_database
 from lakeferry.runtime import scratch_folder
 from lakeferry.sinks.lake_control import LakeControl
@@ -16,7 +16,10 @@ from lakeferry.sources.dataset import Dataset
 
 
 class Sandbox:
-    """A deployment under the shared folder that starts with copies of the dataset's `tables`."""
+    """A deployment under the shared folder that starts with the rows of the dataset's `tables`.
+
+    By default it adopts them, so a job writes only the slices and batches that it changes.
+    """
 
     def __init__(
         self,
@@ -24,13 +27,13 @@ class Sandbox:
         folder: str,
         tables: Collection[str] = STORED_TABLES,
         environment: str = PRODUCTION,
-        empty_targets: bool = False,
+        start: Start = Start.ADOPT,
     ):
         self.dataset = Dataset(spark, folder)
         self.root = scratch_folder(spark, "sandbox")
         self.warehouse = ParquetWarehouse(spark, self.root, target_database(environment))
         self.journal = ParquetTable(spark, f"{self.root}/{JOURNAL}")
-        set_up(self.deployment(), self.dataset, environment, tables, empty_targets)
+        set_up(self.deployment(), self.dataset, environment, tables, start)
 
     def deployment(self) -> Deployment:
         """A fresh view of the stored tables, as a newly started job would have it."""

@@ -1,13 +1,15 @@
 """Creating a deployment's Parquet journal and targets from the tables of an existing dataset."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from enum import StrEnum
 from functools import partial
 
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.model import BATCH
 from lakeferry.runtime import in_parallel
 from lakeferry.sinks.lake_control import LakeControl
-from lakeferry.sinks.warehouse import ParquetWarehouse
+from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.sinks.warehouse import BY_BATCH, BY_SLICE, ParquetWarehouse
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.files import Folder
 from lakeferry.sources.schemas import TARGETS
@@ -19,25 +21,41 @@ STORED_TABLES = (*TARGETS, JOURNAL)
 BY_BATCH_FROM_BYTES = 8 * 1024**3
 
 
+class Start(StrEnum):
+    """What a new table starts with: a copy of the dataset's rows, those rows where they lie, or none."""
+
+    COPY = "copy"
+    ADOPT = "adopt"
+    EMPTY = "empty"
+
+
 def set_up(
     deployment: Deployment,
     dataset: Dataset,
     environment: str,
     tables: Collection[str] = STORED_TABLES,
-    empty_targets: bool = False,
+    start: Start = Start.COPY,
 ) -> None:
-    """Copy those of `tables` that the deployment keeps as Parquet and does not have yet.
+    """Create those of `tables` that the deployment keeps as Parquet and does not have yet.
 
     Existing tables are left alone, as are those in a database or an external warehouse.
     """
     control, warehouse = deployment.control, deployment.warehouse(environment)
-    copies = []
+    create = partial(_create, dataset, start)
+    tasks = []
     if JOURNAL in tables and isinstance(control, LakeControl):
         # Stored by batch, so that a run reads and rewrites only its own.
-        copies.append(partial(control.journal.create, dataset[JOURNAL], partition_by=[BATCH]))
+        tasks.append(partial(create, JOURNAL, control.journal, [BATCH]))
     if isinstance(warehouse, ParquetWarehouse):
         for name in TARGETS.keys() & tables:
-            size = Folder(dataset.spark, dataset.folder).size_in_bytes(f"{name}.parquet")
-            content = dataset[name].schema if empty_targets else dataset[name]
-            copies.append(partial(warehouse.create, name, content, by_batch=size >= BY_BATCH_FROM_BYTES))
-    in_parallel(deployment.spark, copies)
+            is_large = Folder(dataset.spark, dataset.path(name)).size_in_bytes() >= BY_BATCH_FROM_BYTES
+            tasks.append(partial(create, name, warehouse.table(name), BY_BATCH if is_large else BY_SLICE))
+    in_parallel(deployment.spark, tasks)
+
+
+def _create(dataset: Dataset, start: Start, name: str, table: ParquetTable, partition_by: Sequence[str]) -> None:
+    rows = dataset[name]
+    if start == Start.ADOPT:
+        table.adopt(dataset.path(name), rows.schema, partition_by)
+    else:
+        table.create(rows if start == Start.COPY else rows.schema, partition_by)

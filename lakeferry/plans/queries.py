@@ -38,8 +38,7 @@ def pending_files_from_database(spark: SparkSession, folder: str) -> DataFrame:
     """One run's pending files and their targets, read from control tables in an embedded database."""
     dataset = Dataset(spark, folder)
     with embedded_database(spark) as database:
-        for name in CONTROL:
-            database.store(name, dataset[name])
+        database.store({name: dataset[name] for name in CONTROL})
         control = DatabaseControl(database).read(SOURCE_SYSTEM, BATCH_ID)
     return with_routes(pending_rows(control), choose_routes(control.replicate_map)).select(
         "file_id",

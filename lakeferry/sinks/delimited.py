@@ -9,9 +9,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StructField, StructType
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
-from lakeferry.functions.text import EXACT_JSON
+from lakeferry.functions.text import as_text, from_text
 from lakeferry.model import SLICE
 from lakeferry.runtime import collect_bounded, local_frame
 from lakeferry.sinks.parquet_table import ParquetTable, folder_key
@@ -33,14 +33,15 @@ def _replace_all(text: Column, pairs: list[tuple[str, str]]) -> Column:
     return text
 
 
+def _may_need_escapes(field: StructField) -> bool:
+    return isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
+
+
 def _encode(field: StructField) -> Column:
-    if isinstance(field.dataType, BinaryType):
-        text = F.hex(field.name)
-    elif isinstance(field.dataType, AtomicType):
-        text = F.col(field.name).cast("string")
-    else:
-        text = F.to_json(field.name, EXACT_JSON)
-    return F.coalesce(_replace_all(text, [(_BACKSLASH, 2 * _BACKSLASH), *ESCAPES.items()]), F.lit(NULL))
+    text = as_text(field)
+    if _may_need_escapes(field):
+        text = _replace_all(text, [(_BACKSLASH, 2 * _BACKSLASH), *ESCAPES.items()])
+    return F.coalesce(text, F.lit(NULL))
 
 
 def _decode(written: Column, field: StructField) -> Column:
@@ -50,12 +51,8 @@ def _decode(written: Column, field: StructField) -> Column:
         *((escape, character) for character, escape in ESCAPES.items()),
         (_OCTAL_BACKSLASH, _BACKSLASH),
     ]
-    text = _replace_all(F.nullif(written, F.lit(NULL)), steps)
-    if isinstance(field.dataType, BinaryType):
-        return F.unhex(text)
-    if isinstance(field.dataType, AtomicType):
-        return text.cast(field.dataType)
-    return F.from_json(text, field.dataType, EXACT_JSON)
+    text = F.nullif(written, F.lit(NULL))
+    return from_text(_replace_all(text, steps) if _may_need_escapes(field) else text, field.dataType)
 
 
 class StagedExport:

@@ -1,16 +1,14 @@
-"""Warehouses outside Spark: the warehouse runs each load's delete, then the executors append."""
+"""Warehouses outside Spark: a connector runs each load's delete as a pre-action, then appends the rows."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from lakeferry.functions.text import EXACT_JSON
 from lakeferry.model import Load, LoadError, TableRef
-from lakeferry.operators.replace import superseded
 from lakeferry.plans.statements import delete_statement
-from lakeferry.sources.database import Database
 from lakeferry.sources.lake import is_plain_name
 
 # The connector's connection options, and the field of the stored secret that supplies each.
@@ -37,86 +35,62 @@ def connection_options(secret: Mapping[str, str]) -> dict[str, str]:
     return {option: secret[field] for field, option in OPTION_FOR_SECRET_FIELD.items() if secret.get(field)}
 
 
-def _checked_name(*parts: str | None) -> str:
-    if not all(map(is_plain_name, parts)):
-        raise LoadError(f"Not a table name that can be used in SQL: {parts}")
-    return ".".join(parts)
+class Connector(Protocol):
+    """Moves rows between Spark and the warehouse table that the option `dbtable` names."""
 
+    def read(self, options: Mapping[str, str]) -> DataFrame:
+        """The table's rows."""
 
-def _deletes(qualified_table: str, loads: Sequence[Load]) -> list[str]:
-    """Deletes that all precede one append can run in any order, and each needs to run only once."""
-    return sorted({delete_statement(qualified_table, load) for load in loads if load.slice_name is not None})
+    def append(self, rows: DataFrame, options: Mapping[str, str]) -> None:
+        """Run the statements in the option `preactions`, then add `rows`."""
+
+
+@dataclass(frozen=True)
+class SparkConnector:
+    """A warehouse's own Spark data source, found on the class path by its format name."""
+
+    spark: SparkSession
+    format_name: str
+
+    def read(self, options: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.format(self.format_name).options(**options).load()
+
+    def append(self, rows: DataFrame, options: Mapping[str, str]) -> None:
+        rows.write.format(self.format_name).options(**options).mode("append").save()
 
 
 class ConnectorWarehouse:
-    """A warehouse behind a Spark connector that runs `preactions` before it appends."""
+    """The tables that `connector` reaches with the caller's connection `options`.
+
+    Tables are named `<database>.<schema>.<table>`. Leave `database` out where the connection selects it.
+    """
 
-    def __init__(self, spark: SparkSession, connector: str, options: Mapping[str, str], database: str):
-        self._spark = spark
+    def __init__(self, connector: Connector, options: Mapping[str, str], database: str | None = None):
         self._connector = connector
         self._options = dict(options)
-        self._database = database
+        self._database = () if database is None else (database,)
 
     def qualified_name(self, table: TableRef) -> str:
-        return _checked_name(self._database, *table)
+        parts = (*self._database, *table)
+        if not all(map(is_plain_name, parts)):
+            raise LoadError(f"Not a table name that can be used in SQL: {parts}")
+        return ".".join(parts)
 
     def schema(self, table: TableRef) -> StructType:
         return self.read(table).schema
 
     def read(self, table: TableRef) -> DataFrame:
-        options = self._options | {"dbtable": self.qualified_name(table)}
-        return self._spark.read.format(self._connector).options(**options).load()
+        return self._connector.read(self._options | {"dbtable": self.qualified_name(table)})
 
     def write_options(self, table: TableRef, loads: Sequence[Load]) -> dict[str, str]:
         """All options of the append. Delete and append name the same fully qualified table."""
         name = self.qualified_name(table)
-        deletes = _deletes(name, loads)
+        # Deletes that all precede one append can run in any order, and each needs to run only once.
+        deletes = sorted({delete_statement(name, load) for load in loads if load.slice_name is not None})
         for statement in deletes:
             if not _UNSAFE_IN_PRE_ACTIONS.isdisjoint(statement):
                 raise LoadError(f"A slice or batch name cannot be passed safely as a pre-action: {statement}")
         return self._options | APPEND_OPTIONS | {"dbtable": name, "preactions": ";".join(deletes)}
 
     def replace(self, table: TableRef, loads: Sequence[Load], incoming: DataFrame) -> None:
-        incoming.write.format(self._connector).options(**self.write_options(table, loads)).mode("append").save()
-
-
-class JdbcWarehouse:
-    """A warehouse reached over plain JDBC, whose URL already selects the database.
-
-    Plain JDBC cannot join the delete and the append in one transaction. A load that stops between
-    them is not journalled, so the next run repeats both.
-
-    JDBC has no structs, arrays or maps either. Columns to which `nested` gives such a type, per table
-    name, are kept in the warehouse as JSON text.
-    """
-
-    def __init__(self, database: Database, nested: Mapping[str, StructType] | None = None):
-        self._database = database
-        self._nested = nested or {}
-
-    def qualified_name(self, table: TableRef) -> str:
-        return _checked_name(*table)
-
-    def schema(self, table: TableRef) -> StructType:
-        return self.read(table).schema
-
-    def read(self, table: TableRef) -> DataFrame:
-        rows = self._database.query(f"select * from {self.qualified_name(table)}")
-        return rows.withColumns(
-            {field.name: F.from_json(field.name, field.dataType, EXACT_JSON) for field in self._as_json(table)}
-        )
-
-    def replace(self, table: TableRef, loads: Sequence[Load], incoming: DataFrame) -> None:
-        name = self.qualified_name(table)
-        with self._database.transaction() as transaction:
-            for statement in _deletes(name, loads):
-                transaction.execute(statement)
-        as_text = {field.name: F.to_json(field.name, EXACT_JSON) for field in self._as_json(table)}
-        self._database.append(incoming.withColumns(as_text), name)
-        # An executor lost just after its commit has its task run again, which doubles that task's rows.
-        sent, stored = (rows.where(superseded(loads)).count() for rows in (incoming, self.read(table)))
-        if stored != sent:
-            raise LoadError(f"{name} holds {stored} rows where {sent} were sent; the load must be repeated")
-
-    def _as_json(self, table: TableRef) -> list[StructField]:
-        return [field for field in self._nested.get(table.name, ()) if not isinstance(field.dataType, AtomicType)]
+        self._connector.append(incoming, self.write_options(table, loads))

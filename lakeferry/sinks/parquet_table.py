@@ -12,20 +12,20 @@ was read earlier keeps its rows. Publishing relies on the atomic rename of a fol
 """
 
 import hashlib
-import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.predicates import holds
-from lakeferry.operators.combine import join_null_safe
+from lakeferry.functions.predicates import holds, is_one_of
+from lakeferry.operators.combine import join_null_safe, union_all
 from lakeferry.runtime import collect_bounded, local_frame
+from lakeferry.sinks.table_versions import Version, VersionLog
 from lakeferry.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -38,27 +38,25 @@ Partitions = Collection[str | None] | None
 _NULL_KEY = "none"
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    schema: StructType
-    partition_by: list[str]
-    folders: frozenset[str] = frozenset()
-
-    def folders_of(self, partitions: Partitions) -> frozenset[str]:
-        if partitions is None:
-            return self.folders
-        wanted = {f"{self.partition_by[0]}_key={_folder_key_of(value)}" for value in partitions}
-        return frozenset(folder for folder in self.folders if wanted.intersection(folder.split("/")))
-
-
 def folder_key(column: str) -> Column:
     """A folder name for a text. It is a digest because '', '0042' or 'Süd' do not survive in every path."""
     return F.coalesce(F.md5(column), F.lit(_NULL_KEY))
 
 
-def _folder_key_of(value: str | None) -> str:
-    return _NULL_KEY if value is None else hashlib.md5(value.encode(), usedforsecurity=False).hexdigest()
+def _partition_folder(column: str, value: str | None) -> str:
+    key = _NULL_KEY if value is None else hashlib.md5(value.encode(), usedforsecurity=False).hexdigest()
+    return f"{column}_key={key}"
+
+
+def _folders_of(version: Version, partitions: Partitions) -> frozenset[str]:
+    if partitions is None:
+        return version.folders
+    wanted = {_partition_folder(version.partition_by[0], value) for value in partitions}
+    return frozenset(folder for folder in version.folders if wanted.intersection(folder.split("/")))
+
+
+def _values_of(rows: DataFrame, column: str) -> list[str | None]:
+    return [row[0] for row in collect_bounded(rows.select(column).distinct(), "partitions")]
 
 
 class ParquetTable:
@@ -67,6 +65,7 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Folder(spark, path)
+        self._versions = VersionLog(self._root)
 
     def create(self, content: DataFrame | StructType, partition_by: Sequence[str] = ()) -> Self:
         """Unless it exists, create the table with the given rows, or empty with the given schema.
@@ -75,28 +74,40 @@ class ParquetTable:
         """
         if not self.exists():
             has_rows = isinstance(content, DataFrame)
-            first = _Version(0, (content.schema if has_rows else content).toNullable(), list(partition_by))
-            self._publish(replace(first, folders=self._write(first, content, None)) if has_rows else first)
+            first = Version(0, (content.schema if has_rows else content).toNullable(), list(partition_by))
+            self._versions.publish(replace(first, folders=self._write(first, content, None)) if has_rows else first)
+        return self
+
+    def adopt(self, origin: str, schema: StructType, partition_by: Sequence[str]) -> Self:
+        """Unless it exists, create the table from the Parquet data at `origin` without copying it.
+
+        A partition is read from there until a change to its rows moves it into the table's own
+        folders. The table never writes to `origin`, and from now on nothing else may.
+        """
+        if not self.exists():
+            origin, column = Folder(self.spark, origin).uri, partition_by[0]
+            values = _values_of(self.spark.read.schema(schema).parquet(origin), column)
+            adopted = {f"origin/{_partition_folder(column, value)}": value for value in values}
+            first = Version(0, schema.toNullable(), list(partition_by), frozenset(adopted), origin, adopted)
+            self._versions.publish(first)
         return self
 
     def exists(self) -> bool:
-        return self._root.exists(_version_file(0))
+        return self._versions.exists()
 
     @property
     def schema(self) -> StructType:
-        return self._latest().schema
+        return self._versions.latest().schema
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of `partitions`. Folders of other partitions are not even listed."""
-        version = self._latest()
-        return self._scan(version, version.folders_of(partitions))
+        version = self._versions.latest()
+        return self._scan(version, _folders_of(version, partitions))
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions into which `rows` fall."""
-        leading = self._latest().partition_by[:1]
-        if not leading:
-            return None
-        return [row[0] for row in collect_bounded(rows.select(leading).distinct(), "partitions")]
+        partition_by = self._versions.latest().partition_by
+        return _values_of(rows, partition_by[0]) if partition_by else None
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by `rows`."""
@@ -134,11 +145,11 @@ class ParquetTable:
         """
         claimed = None if partitions is None else {*partitions, *discard}
         while True:
-            base = self._latest()
-            dropped = base.folders_of(discard)
-            stale = base.folders_of(partitions) - dropped
+            base = self._versions.latest()
+            dropped = _folders_of(base, discard)
+            stale = _folders_of(base, partitions) - dropped
             if affected is not None and stale:
-                stale = self._folders_holding(base, stale, affected)
+                stale = frozenset(_values_of(affected(self._scan(base, stale, with_folder=True)), "_folder"))
             written = self._write(base, change(self._scan(base, stale)), claimed)
             if self._swap(base, claimed, stale | dropped, written):
                 return
@@ -146,69 +157,48 @@ class ParquetTable:
 
     def unused_folders(self) -> list[str]:
         """Folders outside the latest version. Those that no running job still uses can be removed."""
-        version = self._latest()
+        version = self._versions.latest()
         stored = self._root.glob("data/*" + "/*=*" * len(version.partition_by))
         return [f"{self._root.path}/{folder}" for folder in stored if folder not in version.folders]
 
-    def _scan(self, version: _Version, folders: Collection[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, version: Version, folders: frozenset[str], with_folder: bool = False) -> DataFrame:
+        """The rows in `folders`, on request with the `_folder` that holds each."""
+        scans = []
+        if own := sorted(folders - version.adopted.keys()):
+            reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
+            depth = 2 + len(version.partition_by)
+            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
+            scans.append((reader.parquet(*(f"{self._root.path}/{name}" for name in own)), folder))
+        if values := [value for name, value in version.adopted.items() if name in folders]:
+            column = version.partition_by[0]
+            rows = self.spark.read.schema(version.schema).parquet(version.origin).where(is_one_of(column, values))
+            scans.append((rows, F.concat(F.lit(f"origin/{column}_key="), folder_key(column))))
+        if not scans:
             return local_frame(self.spark, [], version.schema)
-        reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in sorted(folders)))
+        if with_folder:
+            return union_all(rows.withColumn("_folder", folder) for rows, folder in scans)
+        # Spark moves the partition columns of a partitioned origin to the end.
+        return union_all(rows for rows, _ in scans).select(version.schema.names)
 
-    def _folders_holding(self, version: _Version, folders: Collection[str], rows: Transform) -> frozenset[str]:
-        depth = 2 + len(version.partition_by)
-        located = self._scan(version, folders).withColumn("_file", F.col("_metadata.file_path"))
-        folder = F.substring_index(F.substring_index("_file", "/", -depth - 1), "/", depth)
-        return frozenset(row[0] for row in collect_bounded(rows(located).select(folder).distinct(), "folders"))
-
-    def _write(self, version: _Version, rows: DataFrame, partitions: Partitions) -> frozenset[str]:
+    def _write(self, version: Version, rows: DataFrame, partitions: Partitions) -> frozenset[str]:
         rows = rows.select(version.schema.names)
         given, wanted = rows.schema.simpleString(), version.schema.simpleString()
         if given.lower() != wanted.lower():
             raise TypeError(f"Cannot store {given} in {self._root.path}, which holds {wanted}")
-        keys = {f"{name}_key": folder_key(name) for name in version.partition_by}
-        rows = rows.withColumns(keys)
-        if keys and (partitions is None or len(partitions) != 1):
+        levels = version.partition_by
+        if len(levels) > 1 or (levels and (partitions is None or len(partitions) > 1)):
             # Gathers small partitions into few files and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *keys)
+            rows = rows.hint("rebalance", *levels)
+        keys = {f"{name}_key": folder_key(name) for name in levels}
         destination = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*keys).parquet(f"{self._root.path}/{destination}")
+        rows.withColumns(keys).write.partitionBy(*keys).parquet(f"{self._root.path}/{destination}")
         return frozenset(self._root.glob(destination + "/*=*" * len(keys)))
 
-    def _swap(self, base: _Version, claimed: Partitions, old: frozenset[str], new: frozenset[str]) -> bool:
+    def _swap(self, base: Version, claimed: Partitions, old: frozenset[str], new: frozenset[str]) -> bool:
         """Publish `new` in place of `old`, unless the claimed partitions have changed since `base`."""
         latest = base
-        while latest.folders_of(claimed) == base.folders_of(claimed):
-            if self._publish(replace(latest, number=latest.number + 1, folders=(latest.folders - old) | new)):
+        while _folders_of(latest, claimed) == _folders_of(base, claimed):
+            if self._versions.publish(replace(latest, number=latest.number + 1, folders=(latest.folders - old) | new)):
                 return True
-            latest = self._latest()
+            latest = self._versions.latest()
         return False
-
-    def _publish(self, version: _Version) -> bool:
-        """Take the version's number. Of several writers renaming a folder to one name, one succeeds."""
-        draft = f"drafts/{uuid.uuid4().hex}"
-        text = json.dumps(
-            {
-                "draft": draft,
-                "schema": version.schema.jsonValue(),
-                "partition_by": version.partition_by,
-                "folders": sorted(version.folders),
-            }
-        )
-        if not self._root.exists(_version_file(version.number)):
-            self._root.write_text(f"versions/{draft}/table.json", text)
-            self._root.rename(f"versions/{draft}", f"versions/{version.number}")
-        return self._root.read_text(_version_file(version.number)) == text
-
-    def _latest(self) -> _Version:
-        numbers = [int(folder.split("/")[1]) for folder in self._root.glob("versions/[0-9]*")]
-        if not numbers:
-            raise FileNotFoundError(f"No table at {self._root.path}")
-        stored = json.loads(self._root.read_text(_version_file(max(numbers))))
-        schema = StructType.fromJson(stored["schema"])
-        return _Version(max(numbers), schema, stored["partition_by"], frozenset(stored["folders"]))
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number}/table.json"

@@ -1,0 +1,75 @@
+"""The numbered files that say which folders make up a `ParquetTable`."""
+
+import json
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql.types import StructType
+
+from lakeferry.sources.files import Folder
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table.
+
+    The folders named in `adopted` do not exist. Each stands for the rows at `origin` that have the
+    given value in the first partition column.
+    """
+
+    number: int
+    schema: StructType
+    partition_by: list[str]
+    folders: frozenset[str] = frozenset()
+    origin: str | None = None
+    adopted: Mapping[str, str | None] = field(default_factory=dict)
+
+
+class VersionLog:
+    """The versions of the table at `root`, numbered from 0 without gaps."""
+
+    def __init__(self, root: Folder):
+        self._root = root
+
+    def exists(self, number: int = 0) -> bool:
+        return self._root.exists(_file_of(number))
+
+    def latest(self) -> Version:
+        """The newest version, found in a few probes however long the table's history is."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table at {self._root.path}")
+        number, step = 0, 1
+        while step:
+            number, step = (number + step, 2 * step) if self.exists(number + step) else (number, step // 2)
+        stored = json.loads(self._root.read_text(_file_of(number)))
+        return Version(
+            number,
+            StructType.fromJson(stored["schema"]),
+            stored["partition_by"],
+            frozenset(stored["folders"]),
+            stored["origin"],
+            stored["adopted"],
+        )
+
+    def publish(self, version: Version) -> bool:
+        """Take the version's number. Of several writers renaming a folder to one name, one succeeds."""
+        draft = f"versions/drafts/{uuid.uuid4().hex}"
+        text = json.dumps(
+            {
+                "draft": draft,
+                "schema": version.schema.jsonValue(),
+                "partition_by": version.partition_by,
+                "folders": sorted(version.folders),
+                "origin": version.origin,
+                "adopted": version.adopted,
+            }
+        )
+        if not self.exists(version.number):
+            self._root.write_text(f"{draft}/table.json", text)
+            self._root.rename(draft, f"versions/{version.number}")
+        return self._root.read_text(_file_of(version.number)) == text
+
+
+def _file_of(number: int) -> str:
+    return f"versions/{number}/table.json"

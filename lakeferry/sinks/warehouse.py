@@ -12,6 +12,11 @@ from lakeferry.operators.replace import replace_rows, superseded
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.lake import Tables, is_plain_name
 
+# A folder per slice and batch lets an incremental load leave older batches alone. A folder per slice
+# suits a table whose batches would make tiny files.
+BY_BATCH = (SLICE, BATCH)
+BY_SLICE = (SLICE,)
+
 
 class Warehouse(Tables, Protocol):
     """The target tables of one database."""
@@ -43,13 +48,9 @@ class ParquetWarehouse:
         self._database = database
         self._folder = f"{root.rstrip('/')}/{quote(database, safe='')}"
 
-    def create(self, name: str, content: DataFrame | StructType, by_batch: bool = True) -> ParquetTable:
-        """Create a target with the given rows or schema, unless it exists.
-
-        It gets a folder per slice and batch, so that an incremental load leaves older batches alone.
-        Turn `by_batch` off for a table whose batches would make tiny files.
-        """
-        return self.table(name).create(content, partition_by=(SLICE, BATCH) if by_batch else (SLICE,))
+    def create(self, name: str, content: DataFrame | StructType, layout: Sequence[str] = BY_BATCH) -> ParquetTable:
+        """Create a target with the given rows or schema, unless it exists."""
+        return self.table(name).create(content, layout)
 
     def table(self, name: str) -> ParquetTable:
         if not is_plain_name(name):

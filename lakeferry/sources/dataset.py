@@ -17,7 +17,10 @@ class Dataset:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
     def control(self) -> ControlTables:
         return ControlTables(**{name: self[name] for name in schemas.CONTROL})

@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -7,11 +11,17 @@ class Folder:
     """A folder on the cluster's storage. Method arguments are paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same to a job started anywhere else."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, relative: str) -> bool:
         return self._fs.exists(self._at(relative))
 
@@ -39,8 +49,17 @@ class Folder:
     def rename(self, source: str, destination: str) -> bool:
         return self._fs.rename(self._at(source), self._at(destination))
 
-    def size_in_bytes(self, relative: str) -> int:
-        return self._fs.getContentSummary(self._at(relative)).getLength()
+    def size_in_bytes(self) -> int:
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator["Folder"]:
+        """A subfolder under a new name, removed when the block ends. No other path is ever removed."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        try:
+            yield Folder(self._spark, f"{self.path}/{name}")
+        finally:
+            self._fs.delete(self._at(name), True)
 
     def _at(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.predicates import holds
 from lakeferry.jobs.sandbox import Sandbox
+from lakeferry.jobs.setup import Start
 from lakeferry.model import BATCH, SLICE
 from lakeferry.plans.parameters import PRODUCTION
 from lakeferry.plans.routes import mapped_slices
@@ -68,7 +69,7 @@ def stream_replicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of each shipment line, from the stream of inserts, corrections and deletes."""
-    sandbox = Sandbox(spark, folder, ["tgt_shipments"], empty_targets=True)
+    sandbox = Sandbox(spark, folder, ["tgt_shipments"], start=Start.EMPTY)
     target = sandbox.warehouse.table("tgt_shipments")
     shipments = stream_table(spark, folder, "pub_shipments")
     catch_up(keep_current(shipments, SHIPMENT_KEY, target, f"{sandbox.root}/checkpoint"))

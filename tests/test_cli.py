@@ -88,6 +88,18 @@ def test_settings_for_a_catalog_a_control_database_and_a_connector(spark, tmp_pa
     assert "not-a-password" not in repr(deployment)
 
 
+def test_settings_for_a_bulk_load_over_jdbc(spark, odd_folder):
+    deployment = open_deployment(
+        spark,
+        {
+            "control": {"folder": odd_folder, "journal": "unused"},
+            "warehouse": {"url": "jdbc:postgresql://warehouse.invalid/{database}", "copy_statement": "copy"},
+        },
+    )
+    options = deployment.warehouse("qa").write_options(TableRef("S", "t"), [])
+    assert (options["url"], options["dbtable"]) == ("jdbc:postgresql://warehouse.invalid/BASE_QA", "S.t")
+
+
 def test_the_example_settings_can_be_read():
     settings = read_settings(str(Path(__file__).parents[1] / "lakeferry.example.toml"))
     assert {"lake", "control", "warehouse"} <= settings.keys()

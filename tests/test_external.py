@@ -4,22 +4,28 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
 
 from lakeferry.equivalent_sql import equivalent_sql
 from lakeferry.jobs.loader import Loader, raise_on_failure
 from lakeferry.jobs.queries import warehouse_connector_load
 from lakeferry.model import FULL, INCR, INCR_PURGE, Feed, Load, LoadError, TableRef
 from lakeferry.operators.replace import incoming_rows
+from lakeferry.plans.loads import collect_loads
 from lakeferry.plans.parameters import target_database
-from lakeferry.scenario import BATCH_ID, SLICE_NAME
-from lakeferry.sinks.external import ConnectorWarehouse, JdbcWarehouse, connection_options
+from lakeferry.plans.routes import dataset_routes
+from lakeferry.runtime import shared_folder
+from lakeferry.scenario import BATCH_ID, SLICE_NAME, SOURCE_SYSTEM
+from lakeferry.sinks.bulk_load import BulkLoadConnector
+from lakeferry.sinks.external import ConnectorWarehouse, SparkConnector, connection_options
 from lakeferry.sources.dataset import Dataset
-from lakeferry.sources.embedded import EmbeddedDatabase, embedded_database
+from lakeferry.sources.embedded import COPY_STATEMENT, embedded_database
 from lakeferry.sources.lake import CatalogLake, FolderLake
 from lakeferry.sources.schemas import TARGETS
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, connect, executed_plan, frame, pick
+from tests.support import assert_same_rows, connect, executed_plan, frame, pick, rows_of
 
 FEED = Feed(TableRef("lake", "pub_shipments"), TableRef("SALES", "tgt_shipments"))
 PURGE = Load(FEED, INCR_PURGE, SLICE_NAME, BATCH_ID)
@@ -66,7 +72,7 @@ def test_the_connector_gets_rows_options_and_a_working_delete(spark, odd_folder,
     # These credentials are made up for the test.
     secret = {"username": "loader", "password": "not-a-password", "url": "warehouse.invalid", "role": None}
     options = connection_options(secret) | {"record": str(tmp_path / "record.json")}
-    warehouse = ConnectorWarehouse(spark, "Recording", options, "BASE_DEV")
+    warehouse = ConnectorWarehouse(SparkConnector(spark, "Recording"), options, "BASE_DEV")
 
     (result,) = Loader(spark, FolderLake(spark, odd_folder), warehouse).run([PURGE])
 
@@ -93,7 +99,8 @@ def test_the_connector_gets_rows_options_and_a_working_delete(spark, odd_folder,
 
 def test_pre_actions_quote_values_and_run_each_delete_once(spark):
     loads = [Load(FEED, FULL, "it's", "1"), Load(FEED, FULL, "it's", "2"), Load(FEED, INCR, "a", "B'1")]
-    options = ConnectorWarehouse(spark, "any", {}, "BASE").write_options(FEED.target, [*loads, Load(FEED, FULL, None)])
+    warehouse = ConnectorWarehouse(SparkConnector(spark, "any"), {}, "BASE")
+    options = warehouse.write_options(FEED.target, [*loads, Load(FEED, FULL, None)])
     assert options["preactions"].split(";") == [
         "delete from BASE.SALES.tgt_shipments where batch_id='B''1' and data_src_nm='a'",
         "delete from BASE.SALES.tgt_shipments where data_src_nm='it''s'",
@@ -105,45 +112,92 @@ def test_pre_actions_quote_values_and_run_each_delete_once(spark):
     [(FEED.target, "a;b"), (FEED.target, "a\\"), (TableRef("SALES", "t --"), "a"), (TableRef(None, "t"), "a")],
 )
 def test_names_that_could_change_the_delete_are_refused(spark, table, slice_name):
+    warehouse = ConnectorWarehouse(SparkConnector(spark, "any"), {}, "BASE")
     with pytest.raises(LoadError):
-        ConnectorWarehouse(spark, "any", {}, "BASE").write_options(table, [Load(FEED, FULL, slice_name)])
+        warehouse.write_options(table, [Load(FEED, FULL, slice_name)])
 
 
-def test_jdbc_loads_delete_first_and_notice_doubled_rows(spark, tmp_path, monkeypatch):
-    def rows(*values: tuple):
-        columns = ("file_id", "data_src_nm", "batch_id", "del_flg")
-        return frame(spark, "tgt_shipments", [dict(zip(columns, row, strict=True)) for row in values])
+def shipments(spark, *values: tuple):
+    columns = ("file_id", "data_src_nm", "batch_id", "del_flg")
+    return frame(spark, "tgt_shipments", [dict(zip(columns, row, strict=True)) for row in values])
+
+
+def staged_folders(spark) -> list[Path]:
+    return list(Path(shared_folder(spark)).glob("stage-*"))
+
+
+@pytest.fixture
+def sql_warehouse(spark):
+    """An embedded database with the three targets, and a function that opens it as a warehouse."""
+    schemas = {name: StructType.fromDDL(columns) for name, columns in TARGETS.items()}
+
+    def opened(copy_statement: str = COPY_STATEMENT) -> ConnectorWarehouse:
+        return ConnectorWarehouse(BulkLoadConnector(spark, copy_statement, schemas), {"url": database.url})
 
-    rows((10, "it's", "2", "1"), (11, "it's", "1", "0")).write.parquet(f"{tmp_path}/pub_shipments.parquet")
-    held = rows((1, "it's", "1", None), (2, "it's", None, "1"), (3, "it's", "2", "0"), (4, None, "2", "1"))
-    loads = [Load(FEED, INCR_PURGE, "it's", "2")]
     with embedded_database(spark) as database:
-        database.create_table("SALES.tgt_shipments", held.schema)
-        database.append(held, "SALES.tgt_shipments")
-        loader = Loader(spark, FolderLake(spark, str(tmp_path)), JdbcWarehouse(database))
+        for name, schema in schemas.items():
+            database.create_table(f"SALES.{name}", schema)
+        yield opened
+
+
+def test_a_bulk_load_deletes_first_can_be_repeated_and_purges_its_files(spark, tmp_path, sql_warehouse):
+    shipments(spark, (10, "it's", "2", "1"), (11, "it's", "1", "0")).write.parquet(f"{tmp_path}/pub_shipments.parquet")
+    held = shipments(spark, (1, "it's", "1", None), (2, "it's", None, "1"), (3, "it's", "2", "0"), (4, None, "2", "1"))
+    loader = Loader(spark, FolderLake(spark, str(tmp_path)), sql_warehouse())
+    loader.warehouse.replace(FEED.target, [], held)
+
+    def after(load: Load) -> list[int]:
+        raise_on_failure(loader.run([load]))
+        return sorted(row.file_id for row in loader.warehouse.read(FEED.target).collect())
+
+    assert after(Load(FEED, INCR_PURGE, "it's", "2")) == [1, 4, 10]
+    assert after(Load(FEED, INCR_PURGE, "it's", "2")) == [1, 4, 10]
+    assert after(Load(FEED, INCR_PURGE, "it's", "a batch without rows")) == [1, 4]
+    assert staged_folders(spark) == []
+
 
-        append = EmbeddedDatabase.append
-        with monkeypatch.context() as patch:
-            patch.setattr(EmbeddedDatabase, "append", lambda self, sent, table: append(self, sent.union(sent), table))
-            assert "must be repeated" in loader.run(loads)[0].message
+def test_a_refused_copy_takes_the_delete_back(spark, tmp_path, sql_warehouse):
+    rows = shipments(spark, (1, "a", "1", None))
+    rows.write.parquet(f"{tmp_path}/pub_shipments.parquet")
+    sql_warehouse().replace(FEED.target, [], rows)
+    loader = Loader(spark, FolderLake(spark, str(tmp_path)), sql_warehouse("no such statement '{folder}'"))
 
-        raise_on_failure(loader.run(loads))
-        assert sorted(row.file_id for row in loader.warehouse.read(FEED.target).collect()) == [1, 4, 10]
+    (result,) = loader.run([Load(FEED, FULL, "a")])
 
+    assert not result.succeeded and "Syntax error" in result.message
+    assert_same_rows(loader.warehouse.read(FEED.target), rows)
+    assert staged_folders(spark) == []
 
-def test_every_usable_mapping_reaches_the_sql_warehouse(spark, folder):
+
+def test_every_usable_mapping_reaches_the_sql_warehouse_unchanged(spark, folder, sql_warehouse):
     model = BruteForce(folder)
     model.tables |= {name: [] for name in TARGETS}
-    expected = []
-    for schema in {route["target_schema"] for route in model.routes.values()} - {None}:
-        for (source, table), route in sorted(model.routes.items()):
-            if route["target_schema"] == schema:
-                model.load(source, table, BATCH_ID)
-        expected += [cell | {"qualified_target": f"{schema}.{cell['target_table']}"} for cell in model.summary()]
-        model.tables |= {name: [] for name in TARGETS}
-
-    result = warehouse_connector_load(spark, folder)
-    assert_same_rows(result, pick(expected, *result.columns))
+    for source, table in sorted(model.routes):
+        model.load(source, table, BATCH_ID)
+    dataset, warehouse = Dataset(spark, folder), sql_warehouse()
+    routes = dataset_routes(dataset).where("usable")
+    loads = collect_loads(routes.withColumns({"batch_id": F.lit(BATCH_ID), "target_schema": F.lit("SALES")}))
+
+    raise_on_failure(Loader(spark, dataset.lake(), warehouse).run(loads))
+
+    for name in TARGETS:
+        assert_same_rows(warehouse.read(TableRef("SALES", name)), model.tables[name])
+
+
+def test_the_report_of_a_connector_load(spark, folder):
+    model = BruteForce(folder)
+    model.tables |= {name: [] for name in TARGETS}
+    expected = [model.load(source, table, BATCH_ID) for source, table in model.routes if source == SOURCE_SYSTEM]
+
+    report = rows_of(warehouse_connector_load(spark, folder))
+
+    columns = ("publish_tablename", "load_mode", "status", "publish_count", "appended_rows")
+    assert_same_rows(pick(report, *columns), pick(expected, *columns))
+    loaded = [row for row in report if row["status"] == "SUCCESS"]
+    assert any(row["stored_rows"] for row in loaded)
+    for row in loaded:
+        assert row["stored_rows"] == len(model.tables[row["target_table"]])
+        assert row["pre_action"].startswith(f"delete from {row['qualified_target']} where ")
 
 
 def test_catalog_tables_are_found_by_schema_and_pruned_by_partition(spark, tmp_path):

@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeferry.runtime import in_parallel, local_frame
 from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.sinks.table_versions import Version, VersionLog
+from lakeferry.sources.files import Folder
 
 SCHEMA = "name string, batch string, n int"
 ROWS = [("a", "1", 1), ("a", "2", 2), ("b", "1", 3), (None, None, 4)]
@@ -32,6 +35,45 @@ def test_awkward_partition_values_stay_apart(spark, tmp_path):
     assert [[tuple(row) for row in table.read([name]).collect()] for name in names] == [[row] for row in rows]
 
 
+@pytest.fixture
+def origin(spark, tmp_path) -> str:
+    local_frame(spark, ROWS, SCHEMA).write.partitionBy("name").parquet(f"{tmp_path}/origin")
+    return f"{tmp_path}/origin"
+
+
+@pytest.fixture
+def adopted(spark, tmp_path, origin) -> ParquetTable:
+    return ParquetTable(spark, f"{tmp_path}/adopted").adopt(origin, StructType.fromDDL(SCHEMA), ["name", "batch"])
+
+
+def test_adopting_copies_nothing(adopted, tmp_path):
+    assert sorted(map(tuple, adopted.read().collect()), key=lambda row: row[2]) == ROWS
+    assert (numbers(adopted.read([None])), numbers(adopted.read(["a", "c"]))) == ([4], [1, 2])
+    assert not Path(tmp_path, "adopted/data").exists()
+
+
+def test_an_adopted_partition_moves_only_when_its_rows_change(spark, adopted, origin, tmp_path):
+    def written() -> list[int]:
+        return numbers(spark.read.parquet(f"{tmp_path}/adopted/data", recursiveFileLookup=True))
+
+    adopted.replace_where(F.col("batch") == "3", local_frame(spark, [("a", "3", 5)], SCHEMA), ["a", "b"])
+    assert (numbers(adopted.read()), written()) == ([1, 2, 3, 4, 5], [5])
+
+    adopted.replace_where(F.col("n").isin(2, 4), local_frame(spark, [], SCHEMA))
+    assert (numbers(adopted.read()), written()) == ([1, 3, 5], [1, 5])
+
+    adopted.rewrite(lambda held: held, partitions=[], discard=["b"])
+    assert (numbers(adopted.read()), written()) == ([1, 5], [1, 5])
+    assert numbers(spark.read.parquet(origin)) == [1, 2, 3, 4]
+
+
+def test_the_latest_of_many_versions_is_found(spark, tmp_path):
+    versions = VersionLog(Folder(spark, str(tmp_path)))
+    for number in range(20):
+        assert versions.publish(Version(number, StructType(), []))
+        assert versions.latest().number == number
+
+
 def test_creating_again_keeps_the_rows(spark, table):
     table.create(local_frame(spark, [("z", "9", 9)], SCHEMA))
     assert numbers(table.read()) == [1, 2, 3, 4]
@@ -97,16 +139,13 @@ def test_simultaneous_writers_lose_no_update(spark, table):
 
 
 def test_the_loser_of_a_race_for_a_version_does_not_replace_the_winner(table, tmp_path, monkeypatch):
-    calls = []
-
-    def overtaken(rows):
-        if not calls:
-            table.rewrite(lambda held: held.limit(0), ["b"])
-            monkeypatch.setattr("lakeferry.sources.files.Folder.exists", lambda *_: False)
-        calls.append(rows)
-        return rows.limit(0)
+    def rename_after_being_overtaken(folder, source, destination):
+        monkeypatch.undo()
+        table.rewrite(lambda held: held.limit(0), ["b"])
+        return folder.rename(source, destination)
 
-    table.rewrite(overtaken, ["a"])
+    monkeypatch.setattr(Folder, "rename", rename_after_being_overtaken)
+    table.rewrite(lambda held: held.limit(0), ["a"])
     assert numbers(table.read()) == [4]
     assert Path(tmp_path, "a table/versions/2/table.json").exists()
 
