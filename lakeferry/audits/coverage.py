@@ -1,12 +1,14 @@
-"""Published rows that the regular runs will never bring over."""
+"""Rows that the regular runs miss: published ones they never bring over, and target ones they leave or let in."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.predicates import is_published, is_ready
 from lakeferry.model import BATCH, FULL, INCREMENTAL_MODES, SLICE, SUCCESS
 from lakeferry.operators.combine import stack
+from lakeferry.plans.effects import cell_counts
 from lakeferry.runtime import broadcast_if_small
 
 
@@ -53,3 +55,58 @@ def rows_out_of_reach(published: Mapping[str, DataFrame], routes: DataFrame) ->
         .groupBy("source_table", SLICE, reason.alias("reason"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("file_id").alias("files"))
     )
+
+
+def rows_left_behind(
+    published: Mapping[str, DataFrame], targets: Mapping[str, DataFrame], routes: DataFrame
+) -> DataFrame:
+    """Target batches that no load under the checked `routes` will bring up to date, with the reason.
+
+    NO_MAPPING if no usable route writes the slice. If only incremental routes do: NO_BATCH for rows
+    without a batch, and NOT_IN_LAKE if none of the routes' published tables holds the batch.
+    """
+    place = ["target_table", SLICE]
+    usable = routes.where("usable")
+    writers = usable.groupBy(place).agg(F.bool_or(F.col("load_mode") == FULL).alias("loaded_whole"))
+    supplied = (
+        cell_counts(published, "source_table")
+        .join(usable, ["source_table", SLICE])
+        .groupBy(*place, BATCH)
+        .agg(F.lit(True).alias("in_lake"))
+    )
+    reason = (
+        F.when(F.col("loaded_whole").isNull(), "NO_MAPPING")
+        .when(F.col("loaded_whole"), None)
+        .when(F.col(BATCH).isNull(), "NO_BATCH")
+        .when(F.col("in_lake").isNull(), "NOT_IN_LAKE")
+    )
+    return (
+        cell_counts(targets, "target_table")
+        .join(writers, place, "left")
+        .join(supplied, [*place, BATCH], "left")
+        .where(reason.isNotNull())
+        .select(*place, BATCH, reason.alias("reason"), "row_count", "marked_rows")
+    )
+
+
+def rows_of_unready_files(targets: Mapping[str, DataFrame], journal: DataFrame) -> DataFrame:
+    """Target rows per slice and batch whose file never passed the upstream stages, by the stage it missed.
+
+    A load copies a whole batch as soon as one of its files is ready, so such rows travel along.
+    """
+    cell, file_key = ["target_table", SLICE, BATCH], ["file_id", BATCH]
+    files = stack(targets, "target_table", SLICE, BATCH, "file_id").groupBy(*cell, "file_id").count()
+    stages = journal.groupBy(file_key).agg(
+        F.count_if(is_published()).alias("published"), F.count_if(is_ready()).alias("ready")
+    )
+    reason = (
+        F.when(F.col("published").isNull(), "NOT_JOURNALLED")
+        .when(F.col("published") == 0, "NOT_PUBLISHED")
+        .when(F.col("ready") == 0, "NOT_CURATED")
+    )
+    return (
+        files.join(stages, file_key, "left")
+        .where(reason.isNotNull())
+        .groupBy(*cell, reason.alias("reason"))
+        .agg(F.count("file_id").alias("files"), F.sum("count").alias("row_count"))
+    )

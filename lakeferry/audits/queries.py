@@ -7,11 +7,12 @@ from lakeferry.audits import control, coverage, estimates, integrity, reconcile
 from lakeferry.audits.key_screen import KeySummary
 from lakeferry.functions.predicates import in_slices
 from lakeferry.model import FULL, SLICE
+from lakeferry.operators.combine import stack
 from lakeferry.plans.pending import pending_rows
 from lakeferry.plans.routes import choose_routes, dataset_routes, routes_between, slices_of
-from lakeferry.runtime import broadcast_if_small, scratch_folder
+from lakeferry.runtime import broadcast_if_small, freeze, scratch_folder
 from lakeferry.sources.dataset import Dataset
-from lakeferry.sources.schemas import ACCOUNT_KEY, LINEAGE_COLUMNS, SHIPMENT_KEY
+from lakeferry.sources.schemas import ACCOUNT_KEY, LINEAGE_COLUMNS, SHIPMENT_KEY, SUBJECTS
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,12 +35,24 @@ def reconcile_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.compare_contents(*Dataset(spark, folder).pair("accounts"))
 
 
+def _compared_as_mapped(dataset: Dataset, routes: DataFrame, subject: str) -> DataFrame:
+    published, target = dataset.pair(subject)
+    routes = broadcast_if_small(routes_between(routes, f"pub_{subject}", f"tgt_{subject}").where("usable"))
+    return reconcile.compare_through_mappings(published.alias(f"pub_{subject}"), target, routes)
+
+
 def reconcile_mapped_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Per source and batch, whether the visits target equals the published visits as mapped."""
     dataset = Dataset(spark, folder)
-    published, target = dataset.pair("visits")
-    routes = routes_between(dataset_routes(dataset), "pub_visits", "tgt_visits").where("usable")
-    return reconcile.compare_through_mappings(published.alias("pub_visits"), target, broadcast_if_small(routes))
+    return _compared_as_mapped(dataset, dataset_routes(dataset), "visits")
+
+
+def full_load_waste(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fully loaded slice, the share that the target already holds and an incremental load could skip."""
+    dataset = Dataset(spark, folder)
+    routes = freeze(dataset_routes(dataset).where(F.col("load_mode") == FULL))
+    shares = {name: reconcile.unchanged_share(_compared_as_mapped(dataset, routes, name)) for name in SUBJECTS}
+    return stack(shares, "subject", "*")
 
 
 def full_load_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +106,18 @@ def unreachable_rows(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.rows_out_of_reach(dataset.published(), dataset_routes(dataset))
 
 
+def stranded_target_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Target rows that no run will bring up to date under today's mappings, and why."""
+    dataset = Dataset(spark, folder)
+    return coverage.rows_left_behind(dataset.published(), dataset.targets(), dataset_routes(dataset))
+
+
+def unready_rows_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    """Target rows whose file was never journalled as curated and published."""
+    dataset = Dataset(spark, folder)
+    return coverage.rows_of_unready_files(dataset.targets(), dataset["ingestion_log"])
+
+
 def surviving_deleted_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Shipment lines that the source deleted but that still look alive in the target."""
     return integrity.undead_keys(*Dataset(spark, folder).pair("shipments"), SHIPMENT_KEY, "net_amount")

@@ -1,6 +1,6 @@
 """Exact comparisons of published tables with their targets, from counts down to single values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from lakeferry.model import BATCH, DELETE_FLAG, SLICE
 from lakeferry.operators.combine import union_all
 from lakeferry.operators.compare import (
     SIDES,
+    Pairs,
     both_sides,
     compare_digests,
     compare_groups,
@@ -20,9 +21,6 @@ from lakeferry.operators.compare import (
 )
 from lakeferry.operators.projection import mapped_rows
 
-# Subject -> (published table, target table).
-Pairs = Mapping[str, tuple[DataFrame, DataFrame]]
-
 
 def _all_subjects(pairs: Pairs, *columns: str) -> DataFrame:
     return union_all(
@@ -61,12 +59,29 @@ def compare_through_mappings(published: DataFrame, target: DataFrame, routes: Da
     usable routes between the two tables. Marked rows are left out, since purges remove them.
     """
     keys = ("source_system", SLICE, BATCH)
-    expected = mapped_rows(published, routes, target.schema, keep=["source_system"])
+    expected = mapped_rows(published, routes, target.schema)
     held = target.join(routes.select("source_system", SLICE), SLICE).select(expected.columns)
     sides = (digests(rows.where(~is_marked()), keys) for rows in (expected, held))
     return compare_digests(*sides, keys).drop("published_digest", "target_digest")
 
 
+def unchanged_share(comparison: DataFrame) -> DataFrame:
+    """From `compare_through_mappings`: how much of each source's slice a full load would copy for nothing.
+
+    Rows count as unchanged if their whole batch is, since an incremental load could skip only those.
+    """
+    unchanged = F.when(F.col("identical"), F.col("published_rows")).otherwise(0)
+    return (
+        comparison.groupBy("source_system", SLICE)
+        .agg(
+            F.sum("published_rows").alias("published_rows"),
+            F.sum(unchanged).alias("unchanged_rows"),
+            F.count_if(~F.col("identical")).alias("changed_batches"),
+        )
+        .withColumn("unchanged_share", F.try_divide("unchanged_rows", "published_rows"))
+    )
+
+
 def differing_rows(published: DataFrame, target: DataFrame) -> DataFrame:
     """Each distinct unmarked row of which the two sides hold different numbers of copies."""
     copies = copies_per_row(published.where(~is_marked()), target.where(~is_marked()))

@@ -40,6 +40,7 @@ def open_deployment(spark: SparkSession, settings: Settings) -> Deployment:
         FolderLake(spark, lake_folder) if lake_folder else CatalogLake(spark),
         _database_opener(spark, settings.get("warehouse", {})),
         settings.get("base_database", BASE_DATABASE),
+        settings.get("max_shrink"),
     )
 
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.model import SUCCESS
+from lakeferry.model import SLICE, SUCCESS
 
 
 def fit_load_times(load_results: DataFrame) -> DataFrame:
@@ -32,3 +32,25 @@ def fit_load_times(load_results: DataFrame) -> DataFrame:
         )
         .withColumn("seconds_at_double", F.col("base_seconds") + 2 * F.col("seconds_per_row") * F.col("max_rows"))
     )
+
+
+def catch_up_times(plan: DataFrame, slice_sizes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per source and target, how long its pending loads will take when each runs by itself.
+
+    `plan` is a checked plan and `lines` come from `fit_load_times`. Without a line the time is null.
+    """
+    table = ["source_system", "target_table"]
+    seconds = F.col("base_seconds") + F.col("seconds_per_row") * F.col("publish_count")
+    return (
+        plan.where("usable")
+        .join(slice_sizes, ["source_table", SLICE], "left")
+        .fillna({"publish_count": 0})
+        .join(lines, table, "left")
+        .groupBy(table)
+        .agg(
+            F.count("*").alias("pending_loads"),
+            F.max("publish_count").alias("publish_count"),
+            F.sum(F.when(seconds < 0, 0.0).otherwise(seconds)).alias("estimated_seconds"),
+            F.bool_or(F.col("publish_count") > F.col("max_rows")).alias("extrapolated"),
+        )
+    )

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from lakeferry.forecasts.failure_risk import first_attempts, train_risk_model, with_features, with_risk
 from lakeferry.forecasts.file_rows import measured_files, train_row_model, with_expected_rows
-from lakeferry.forecasts.load_time import fit_load_times
+from lakeferry.forecasts.load_time import catch_up_times, fit_load_times
 from lakeferry.operators.outcomes import FILE_KEY
+from lakeferry.plans.effects import slice_sizes
+from lakeferry.plans.loads import plan_loads
+from lakeferry.plans.pending import pending_rows
+from lakeferry.plans.routes import dataset_routes
 from lakeferry.runtime import freeze, scratch_folder
 from lakeferry.scenario import FIRST_UNSEEN_BATCH
 from lakeferry.sources.dataset import Dataset
@@ -17,6 +21,13 @@ def load_time_model(spark: SparkSession, folder: str) -> DataFrame:
     return fit_load_times(Dataset(spark, folder)["load_results"])
 
 
+def backlog_time_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each source's pending loads of each target will take, going by its logged write times."""
+    dataset = Dataset(spark, folder)
+    plan = plan_loads(pending_rows(dataset.control()), dataset_routes(dataset))
+    return catch_up_times(plan, slice_sizes(dataset.published()), fit_load_times(dataset["load_results"]))
+
+
 def file_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each later file's learned risk of failing its first attempt, beside whether it did."""
     dataset = Dataset(spark, folder)

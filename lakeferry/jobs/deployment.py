@@ -15,7 +15,10 @@ from lakeferry.sources.lake import Tables
 
 @dataclass(frozen=True)
 class Deployment:
-    """Control tables, published tables, and a way to open the warehouse database of a given name."""
+    """Control tables, published tables, and a way to open the warehouse database of a given name.
+
+    `max_shrink` is the share by which a load may make its slice smaller; None allows any.
+    """
 
     spark: SparkSession
     control: ControlStore
@@ -23,10 +26,11 @@ class Deployment:
     # Kept out of the printed form because it may hold credentials.
     open_database: Callable[[str], Warehouse] = field(repr=False)
     base_database: str = BASE_DATABASE
+    max_shrink: float | None = None
 
     def warehouse(self, environment: str) -> Warehouse:
         require(environment=environment)
         return self.open_database(target_database(environment, self.base_database))
 
     def loader(self, environment: str) -> Loader:
-        return Loader(self.spark, self.lake, self.warehouse(environment))
+        return Loader(self.spark, self.lake, self.warehouse(environment), self.max_shrink)

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.predicates import in_slices
+from lakeferry.jobs.guard import shrinking_loads
 from lakeferry.model import (
     BATCH,
     FAILED,
@@ -96,12 +97,16 @@ _Attempt = Callable[[Sequence[Load]], list[LoadResult]]
 
 
 class Loader:
-    """Carries out loads from `lake` to `warehouse`."""
+    """Carries out loads from `lake` to `warehouse`.
 
-    def __init__(self, spark: SparkSession, lake: Tables, warehouse: Warehouse):
+    With `max_shrink`, a load fails instead of making its slice smaller by more than that share.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Tables, warehouse: Warehouse, max_shrink: float | None = None):
         self.spark = spark
         self.lake = lake
         self.warehouse = warehouse
+        self._max_shrink = max_shrink
         self._feed_problems: dict[Feed, str | None] = {}
 
     def problem(self, load: Load) -> str | None:
@@ -140,15 +145,23 @@ class Loader:
         """Compute the rows that `run` would append, write nothing, and return the loads that fail."""
         return [result for result in self._attempt_all(self._evaluate, loads) if not result.succeeded]
 
+    def _refusals(self, loads: Sequence[Load]) -> dict[Load, str]:
+        refusals = {load: problem for load in loads if (problem := self.problem(load)) is not None}
+        if self._max_shrink is not None:
+            sound = [load for load in loads if load not in refusals]
+            refusals |= shrinking_loads(self.spark, self.lake, self.warehouse, sound, self._max_shrink)
+        return refusals
+
     def _attempt_all(self, attempt: _Attempt, loads: Sequence[Load]) -> list[LoadResult]:
+        results = {load: LoadResult(load, FAILED, reason) for load, reason in self._refusals(loads).items()}
         # Slices are independent, so this keeps the outcome and puts the loads of a faulty mapping together.
         by_target = defaultdict(list)
         for load in sorted(loads, key=lambda load: load.slice_name or ""):
-            if self.problem(load) is None:
+            if load not in results:
                 by_target[self.warehouse.qualified_name(load.feed.target)].append(load)
         tasks = [partial(_isolate_failures, attempt, group) for group in by_target.values()]
-        results = {result.load: result for group in in_parallel(self.spark, tasks) for result in group}
-        return [results.get(load) or LoadResult(load, FAILED, self.problem(load)) for load in loads]
+        results |= {result.load: result for group in in_parallel(self.spark, tasks) for result in group}
+        return [results[load] for load in loads]
 
     def _incoming(self, loads: Sequence[Load]) -> DataFrame:
         return incoming_rows(self.lake, loads, self.warehouse.schema(loads[0].feed.target))

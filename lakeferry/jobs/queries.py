@@ -1,5 +1,6 @@
 """Each job run from start to end on working copies of a dataset, returning what it stored."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from lakeferry.plans.loads import collect_loads
 from lakeferry.plans.parameters import PRODUCTION
 from lakeferry.plans.routes import choose_routes, mapped_slices
 from lakeferry.runtime import freeze, in_parallel, local_frame, scratch_folder
-from lakeferry.scenario import BATCH_ID, DEVELOPMENT, SECOND_SOURCE_SYSTEM, SLICE_NAME, SOURCE_SYSTEM
+from lakeferry.scenario import BATCH_ID, DEVELOPMENT, MAX_SHRINK, SECOND_SOURCE_SYSTEM, SLICE_NAME, SOURCE_SYSTEM
 from lakeferry.sinks.bulk_load import BulkLoadConnector
 from lakeferry.sinks.database_control import DatabaseControl
 from lakeferry.sinks.delimited import StagedExport
@@ -105,6 +106,13 @@ def replicate_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     return results_frame(spark, report.results).drop("batch_id", "write_seconds", "message")
 
 
+def replicate_guarded(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicate one batch for every source system, refusing each load that would wipe out much of its slice."""
+    deployment = replace(Sandbox(spark, folder).deployment(), max_shrink=MAX_SHRINK)
+    report = replicate.replicate_all_sources(deployment, BATCH_ID, PRODUCTION)
+    return results_frame(spark, report.results).drop("batch_id", "write_seconds")
+
+
 def replicate_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate every pending batch of every source system and summarise the targets."""
     sandbox = Sandbox(spark, folder)

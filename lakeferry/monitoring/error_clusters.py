@@ -81,10 +81,10 @@ def failure_causes(load_results: DataFrame) -> DataFrame:
         F.max("run_id").alias("last_run"),
         F.max(F.when(F.col("status") == SUCCESS, F.col("run_id"))).alias("last_good_run"),
     )
-    failed = load_results.where(F.col("status") == FAILED).withColumn("wording", wording("message"))
-    per_source = freeze(
-        look_up(failed, fates, load)
-        .groupBy("wording", "source_system")
+    # A load logs the same text for all its files, so the texts are counted first and masked afterwards.
+    per_message = freeze(
+        look_up(load_results.where(F.col("status") == FAILED), fates, load)
+        .groupBy("message", "source_system")
         .agg(
             F.count("*").alias("failures"),
             F.count_if(F.col("last_run") > F.col("run_id")).alias("retried"),
@@ -92,12 +92,14 @@ def failure_causes(load_results: DataFrame) -> DataFrame:
             F.min("finished_at").alias("first_seen"),
             F.max("finished_at").alias("last_seen"),
         )
+        .withColumn("wording", wording("message"))
+        .drop("message")
     )
-    causes = group_wordings(per_source.groupBy("wording").agg(F.sum("failures").alias("failures")))
+    causes = group_wordings(per_message.groupBy("wording").agg(F.sum("failures").alias("failures")))
     rate = F.try_divide("recovered", "retried")
     verdict = F.when(rate.isNull(), "NOT_RETRIED").when(rate >= PASSING_RECOVERY_RATE, "PASSING").otherwise("NEEDS_FIX")
     return (
-        per_source.join(causes, "wording")
+        look_up(per_message, causes, ["wording"], "inner")
         .groupBy("cause")
         .agg(
             F.count_distinct("wording").alias("wordings"),

@@ -11,23 +11,22 @@ from lakeferry.runtime import local_frame
 from lakeferry.sources.control import ControlTables
 
 _FILE = ["file_id", "batch_id"]
+_OBJECT = ["source_system", "pattern_name"]
+
+
+def _configured_objects(load_config: DataFrame) -> DataFrame:
+    objects = active_configurations(load_config).withColumnRenamed("source_object_name", "pattern_name")
+    return objects.groupBy(_OBJECT).agg(F.lit(True).alias("configured"))
 
 
 def file_states(control: ControlTables) -> DataFrame:
-    """Each received file with when it first came and the `reason` why a run would or would not take it."""
-    files = control.file_log.groupBy(
-        "file_id", F.col("parent_batch_id").alias("batch_id"), "source_system", "pattern_name"
-    ).agg(F.min("received_at").alias("received_at"))
+    """Each received file with the `reason` why a run would or would not take it."""
+    files = control.file_log.select("file_id", F.col("parent_batch_id").alias("batch_id"), *_OBJECT).distinct()
     entries = control.ingestion_log.groupBy(_FILE).agg(
         F.count_if(is_published()).alias("published"),
         F.count_if(is_ready()).alias("ready"),
         F.count_if(is_pending()).alias("pending"),
     )
-    objects = (
-        active_configurations(control.load_config)
-        .select("source_system", F.col("source_object_name").alias("pattern_name"), F.lit(True).alias("configured"))
-        .distinct()
-    )
     reason = (
         F.when(F.col("batch_id").isNull() | F.col("source_system").isNull(), "NO_SCOPE")
         .when(F.col("published").isNull(), "NOT_JOURNALLED")
@@ -39,7 +38,7 @@ def file_states(control: ControlTables) -> DataFrame:
     )
     return (
         look_up(files, entries, _FILE)
-        .join(objects, ["source_system", "pattern_name"], "left")
+        .join(_configured_objects(control.load_config), _OBJECT, "left")
         .select(*files.columns, reason.alias("reason"))
     )
 
@@ -74,13 +73,19 @@ def stage_counts(file_log: DataFrame, journal: DataFrame) -> DataFrame:
 
 def backlog_per_batch(control: ControlTables) -> DataFrame:
     """Every batch of every source with its number of `waiting_files` and when the first of them came."""
-    waits = F.col("reason") == "PENDING"
+    files = (
+        control.file_log.dropna(subset=["source_system", "parent_batch_id"])
+        .join(_configured_objects(control.load_config), _OBJECT, "left")
+        .groupBy("source_system", F.col("parent_batch_id").alias("batch_id"), "file_id")
+        .agg(F.bool_or("configured").alias("configured"), F.min("received_at").alias("received_at"))
+    )
+    pending = control.ingestion_log.where(is_pending()).groupBy(_FILE).agg(F.lit(True).alias("pending"))
+    waits = F.col("configured") & F.col("pending")
     return (
-        file_states(control)
-        .where(F.col("reason") != "NO_SCOPE")
+        look_up(files, pending, _FILE)
         .groupBy("source_system", "batch_id")
         .agg(
-            F.count_distinct(F.when(waits, F.col("file_id"))).alias("waiting_files"),
+            F.count_if(waits).alias("waiting_files"),
             F.min(F.when(waits, F.col("received_at"))).alias("waiting_since"),
         )
     )

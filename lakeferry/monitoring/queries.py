@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.monitoring import deliveries, error_clusters, failures, progress
+from lakeferry.monitoring import deliveries, error_clusters, failures, freshness, progress
 from lakeferry.operators.outcomes import records_per_status, status_per_run_and_file
 from lakeferry.plans.parameters import PRODUCTION
 from lakeferry.sources.dataset import Dataset
@@ -10,7 +10,7 @@ from lakeferry.sources.dataset import Dataset
 
 def skipped_file_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """For every received file, why a run would or would not pick it up."""
-    return progress.file_states(Dataset(spark, folder).control()).drop("received_at")
+    return progress.file_states(Dataset(spark, folder).control())
 
 
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +30,11 @@ def stalled_batches(spark: SparkSession, folder: str) -> DataFrame:
     return progress.open_batches(dataset.control(), dataset["workflow_runs"], PRODUCTION)
 
 
+def target_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows and seconds each target slice is behind its published slice."""
+    return freshness.slice_lag(Dataset(spark, folder).pairs())
+
+
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files that a source delivered again under a new id."""
     dataset = Dataset(spark, folder)

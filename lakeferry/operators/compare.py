@@ -4,7 +4,7 @@ The two sides are unioned and aggregated, not joined: one shuffle, nulls equal t
 of copies of a row collapse before they move.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,12 @@ from lakeferry.functions.text import EXACT_JSON
 
 SIDES = ("published", "target")
 
+# Subject -> (published table, target table).
+Pairs = Mapping[str, tuple[DataFrame, DataFrame]]
+
 _HASH_SEEDS = (1, 2)
+# Hashes are summed in pieces of this width, so a bigint holds the sum over two trillion rows.
+_SUMMED_BITS = 22
 
 
 def both_sides(published: DataFrame, target: DataFrame, *columns: str) -> DataFrame:
@@ -61,12 +66,18 @@ def digests(rows: DataFrame, keys: Sequence[str], covered: Column | None = None)
     The digest adds up 128 bits of hash per row. Sums ignore row order, count every copy (which XOR
     would not) and are taken before the shuffle, so no row leaves the task that read it.
     """
-    covered = F.lit(True) if covered is None else covered
     inputs = [column for field in rows.schema for column in _hash_inputs(field)]
-    sums = [F.sum(F.when(covered, F.xxhash64(F.lit(seed), *inputs)).cast("decimal(28,0)")) for seed in _HASH_SEEDS]
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("rows"),
-        F.sha2(F.concat_ws(":", F.count_if(covered), *sums), 256).alias("digest"),
+    covered = F.lit(True) if covered is None else covered
+    hashes = {f"_hash{seed}": F.when(covered, F.xxhash64(F.lit(seed), *inputs)) for seed in _HASH_SEEDS}
+    sums = [
+        F.sum(F.shiftrightunsigned(name, offset).bitwiseAND(2**_SUMMED_BITS - 1))
+        for name in hashes
+        for offset in range(0, 64, _SUMMED_BITS)
+    ]
+    return (
+        rows.withColumns(hashes)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("rows"), F.sha2(F.concat_ws(":", F.count_if(covered), *sums), 256).alias("digest"))
     )
 
 

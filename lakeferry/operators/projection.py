@@ -6,14 +6,16 @@ FROM, WHERE or UNION of its own.
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from lakeferry.functions.predicates import in_slices
 from lakeferry.model import SLICE, Feed, TableRef
 from lakeferry.runtime import collect_bounded, local_frame
 from lakeferry.sources.lake import Tables
@@ -49,10 +51,8 @@ def select_list_problem(spark: SparkSession, feed: Feed, source: StructType, tar
     return None
 
 
-def _target_columns(rows_by_list: Mapping[str, Column], target: StructType) -> Column:
-    shape = target.toNullable()
-    choices = [F.when(rows, _as_struct(text).cast(shape)) for text, rows in rows_by_list.items()]
-    return F.inline(F.array(F.coalesce(*choices, F.lit(None).cast(shape))))
+def _shaped(select_list: str, rows: Column, target: StructType) -> Column:
+    return F.when(rows, _as_struct(select_list).cast(target.toNullable()))
 
 
 def project(lake: Tables, source: TableRef, rows_by_list: Mapping[str, Column], target: StructType) -> DataFrame:
@@ -61,18 +61,32 @@ def project(lake: Tables, source: TableRef, rows_by_list: Mapping[str, Column],
     However many lists there are, the table is scanned once.
     """
     wanted = reduce(operator.or_, rows_by_list.values(), F.lit(False))
-    return lake.read(source).alias(source.name).where(wanted).select(_target_columns(rows_by_list, target))
+    choices = [_shaped(text, rows, target) for text, rows in rows_by_list.items()]
+    row = F.coalesce(*choices, F.lit(None).cast(target.toNullable()))
+    return lake.read(source).alias(source.name).where(wanted).select(F.inline(F.array(row)))
 
 
-def mapped_rows(published: DataFrame, routes: DataFrame, target: StructType, keep: Sequence[str]) -> DataFrame:
-    """One target row per route and published row of its slice, after the route's `keep` columns.
+def mapped_rows(published: DataFrame, routes: DataFrame, target: StructType) -> DataFrame:
+    """One target row per route and published row of its slice, after the route's `source_system`.
 
-    `routes` are usable routes from this published table to one target. Alias `published` with its
-    table name if select lists may qualify their columns.
+    `routes` are usable routes from this published table to one target; several may share a slice.
+    Alias `published` with its table name if select lists may qualify their columns.
     """
-    lists = [row[0] for row in collect_bounded(routes.select("source_columns").distinct(), "select lists")]
-    route = routes.select(F.col(SLICE).alias("_slice"), F.struct("source_columns", *keep).alias("_route"))
-    return published.join(route, F.col(SLICE) == F.col("_slice")).select(
-        *(f"_route.{name}" for name in keep),
-        _target_columns({text: F.col("_route.source_columns") == text for text in lists}, target),
+    chosen = collect_bounded(routes.select("source_system", SLICE, "source_columns").dropna(), "routes")
+    slices_by_list = defaultdict(set)
+    for route in chosen:
+        slices_by_list[route.source_columns].add(route[SLICE])
+    position = {text: index for index, text in enumerate(slices_by_list)}
+    takers = local_frame(
+        published.sparkSession,
+        [(route.source_system, route[SLICE], position[route.source_columns]) for route in chosen],
+        f"source_system string, {SLICE} string, select_list int",
+    )
+    # Shaping comes before the join, so that `*` in a list means the published columns and no others.
+    shapes = F.array(*(_shaped(text, in_slices(slices), target) for text, slices in slices_by_list.items()))
+    return (
+        published.where(in_slices({route[SLICE] for route in chosen}))
+        .select(SLICE, F.posexplode(shapes.cast(ArrayType(target.toNullable()))).alias("select_list", "shaped"))
+        .join(takers, [SLICE, "select_list"])
+        .select("source_system", "shaped.*")
     )

@@ -24,9 +24,9 @@ def superseded(loads: Sequence[Load]) -> Column:
     return in_slices(_slices(loads, FULL)) | in_cells(_cells(loads)) | purged
 
 
-def replace_rows(target: DataFrame, incoming: DataFrame, loads: Sequence[Load]) -> DataFrame:
-    """`target` after the loads. As with SQL DELETE, a row stays where the condition is unknown."""
-    return target.where(~holds(superseded(loads))).unionByName(incoming)
+def replace_rows(target: DataFrame, deleted: Column, incoming: DataFrame) -> DataFrame:
+    """`target` after the delete and the append. As with SQL DELETE, a row stays where `deleted` is unknown."""
+    return target.where(~holds(deleted)).unionByName(incoming)
 
 
 def incoming_rows(lake: Tables, loads: Sequence[Load], target: StructType) -> DataFrame:

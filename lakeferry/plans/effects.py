@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.predicates import is_marked
 from lakeferry.model import BATCH, DELETE_FLAG, FAILED, FULL, INCR, SLICE, SUCCESS, SUCCESS_MESSAGE
-from lakeferry.operators.combine import stack
+from lakeferry.operators.combine import stack, union_all
 from lakeferry.operators.outcomes import outcome_records
 from lakeferry.plans.loads import LOAD_KEY
 from lakeferry.runtime import broadcast_if_small, freeze
@@ -22,35 +22,43 @@ def cell_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
-def expected_outcomes(pending: DataFrame, routes: DataFrame, published: Mapping[str, DataFrame]) -> DataFrame:
-    """The outcome record that each pending row gets if no write fails. `routes` are checked routes.
+def slice_sizes(published: Mapping[str, DataFrame]) -> DataFrame:
+    """Each slice's `publish_count`: its rows over all batches, which a load reports even if it takes one batch."""
+    slices = stack(published, "source_table", SLICE).groupBy("source_table", SLICE)
+    return slices.agg(F.count("*").alias("publish_count"))
 
-    `publish_count` is the size of the whole published slice, even where one batch of it is loaded.
-    """
-    slice_sizes = stack(published, "source_table", SLICE).groupBy("source_table", SLICE).count()
+
+def expected_outcomes(pending: DataFrame, routes: DataFrame, published: Mapping[str, DataFrame]) -> DataFrame:
+    """The outcome record that each pending row gets if no write fails. `routes` are checked routes."""
     usable = F.col("usable")
-    load_outcomes = routes.join(slice_sizes, ["source_table", SLICE], "left").select(
+    load_outcomes = routes.join(slice_sizes(published), ["source_table", SLICE], "left").select(
         "source_system",
         F.col("source_table").alias("publish_tablename"),
         F.when(usable, SUCCESS).otherwise(FAILED).alias("status"),
-        F.coalesce(F.when(usable, F.col("count")), F.lit(0)).alias("publish_count"),
+        F.coalesce(F.when(usable, F.col("publish_count")), F.lit(0)).alias("publish_count"),
         F.coalesce("problem", F.lit(SUCCESS_MESSAGE)).alias("message"),
         "target_table",
     )
     return outcome_records(pending, broadcast_if_small(load_outcomes), ["source_system", "publish_tablename"])
 
 
-def dry_run(plan: DataFrame, published: Mapping[str, DataFrame], targets: Mapping[str, DataFrame]) -> DataFrame:
-    """What each usable load of a checked plan would delete and append if it alone ran now."""
-    cells = freeze(cell_counts({**published, **targets}, "table"))
-    loads = plan.where("usable")
-    for side in ("source", "target"):
-        of_side = cells.withColumnRenamed("table", f"{side}_table")
+def load_effects(loads: DataFrame, published: Mapping[str, DataFrame], targets: Mapping[str, DataFrame]) -> DataFrame:
+    """`loads` with what each would delete and append if it alone ran now.
+
+    A load names its `source_table` in `published`, its `target_table` in `targets`, its mode, slice and batch.
+    """
+    sides = {"source": published, "target": targets}
+    cells = freeze(
+        union_all(cell_counts(tables, "table").withColumn("side", F.lit(side)) for side, tables in sides.items())
+    )
+    counted = loads
+    for side in sides:
+        of_side = cells.where(F.col("side") == side).withColumnRenamed("table", f"{side}_table")
         for grain, keys in (("slice", [f"{side}_table", SLICE]), ("batch", [f"{side}_table", SLICE, BATCH])):
             totals = of_side.groupBy(*keys).agg(
                 F.sum("row_count").alias(f"{side}_{grain}"), F.sum("marked_rows").alias(f"{side}_{grain}_marked")
             )
-            loads = loads.join(totals, keys, "left")
+            counted = counted.join(totals, keys, "left")
 
     mode = F.col("load_mode")
     before = F.col("target_slice")
@@ -61,15 +69,21 @@ def dry_run(plan: DataFrame, published: Mapping[str, DataFrame], targets: Mappin
         .otherwise(F.col("target_batch") + marked_elsewhere)
     )
     appended = F.when(mode == FULL, F.col("source_slice")).otherwise(F.col("source_batch"))
-    after = before - deleted + appended
-    return loads.fillna(0).select(
-        *LOAD_KEY,
-        "target_table",
-        "load_mode",
+    return counted.fillna(0).select(
+        *loads.columns,
         before.alias("rows_before"),
         deleted.alias("deleted_rows"),
         F.col("source_slice").alias("publish_count"),
         appended.alias("appended_rows"),
-        after.alias("rows_after"),
-        ((before > 0) & (after == 0)).alias("empties_slice"),
+        (before - deleted + appended).alias("rows_after"),
+    )
+
+
+def dry_run(plan: DataFrame, published: Mapping[str, DataFrame], targets: Mapping[str, DataFrame]) -> DataFrame:
+    """The effects of each usable load of a checked plan, and whether it would leave its slice empty."""
+    loads = plan.where("usable").select(*LOAD_KEY, "source_table", "target_table", SLICE, "load_mode")
+    return (
+        load_effects(loads, published, targets)
+        .withColumn("empties_slice", (F.col("rows_before") > 0) & (F.col("rows_after") == 0))
+        .drop("source_table", SLICE)
     )

@@ -10,7 +10,6 @@ from lakeferry.plans.parameters import resolve_runs, target_database
 from lakeferry.plans.pending import pending_rows, published_files, ranked_configurations
 from lakeferry.plans.routes import choose_routes, dataset_routes, routes_between
 from lakeferry.plans.statements import planned_deletes
-from lakeferry.runtime import broadcast_if_small
 from lakeferry.scenario import BATCH_ID, DEVELOPMENT, SOURCE_SYSTEM
 from lakeferry.sinks.database_control import DatabaseControl
 from lakeferry.sources.dataset import Dataset
@@ -88,7 +87,7 @@ def mapped_projection(spark: SparkSession, folder: str) -> DataFrame:
     dataset = Dataset(spark, folder)
     routes = routes_between(dataset_routes(dataset), "pub_visits", "tgt_visits").where("usable")
     visits = dataset["pub_visits"].alias("pub_visits")
-    return mapped_rows(visits, broadcast_if_small(routes), dataset["tgt_visits"].schema, keep=["source_system"])
+    return mapped_rows(visits, routes, dataset["tgt_visits"].schema)
 
 
 def file_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,5 +6,8 @@ SLICE_NAME = "erp_north_feed"
 BATCH_ID = "B20240328"
 DEVELOPMENT = "dev"
 
+# The share by which a guarded load may make its slice smaller.
+MAX_SHRINK = 0.5
+
 # Models learn from the batches before this one and are applied to the others.
 FIRST_UNSEEN_BATCH = "B20240322"

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.predicates import holds, is_one_of
+from lakeferry.functions.predicates import is_one_of
 from lakeferry.operators.combine import join_null_safe, union_all
+from lakeferry.operators.replace import replace_rows
 from lakeferry.runtime import collect_bounded, local_frame
 from lakeferry.sinks.table_versions import Version, VersionLog
 from lakeferry.sources.files import Folder
@@ -113,12 +114,12 @@ class ParquetTable:
         """Replace the whole table by `rows`."""
         self.rewrite(lambda held: rows)
 
-    def replace_where(self, condition: Column, rows: DataFrame, partitions: Partitions = None) -> None:
-        """Delete the rows of `partitions` for which `condition` is true, and add `rows`."""
+    def replace_where(
+        self, condition: Column, rows: DataFrame, partitions: Partitions = None, discard: Collection[str] = ()
+    ) -> None:
+        """Delete the rows of `partitions` for which `condition` is true and all those of `discard`; add `rows`."""
         self.rewrite(
-            lambda held: held.where(~holds(condition)).unionByName(rows),
-            partitions,
-            affected=lambda held: held.where(condition),
+            lambda held: replace_rows(held, condition, rows), partitions, lambda held: held.where(condition), discard
         )
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:

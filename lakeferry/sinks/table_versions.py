@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,8 @@ class VersionLog:
 
     def __init__(self, root: Folder):
         self._root = root
+        # A published version never changes.
+        self._stored = lru_cache(maxsize=1)(lambda number: json.loads(root.read_text(_file_of(number))))
 
     def exists(self, number: int = 0) -> bool:
         return self._root.exists(_file_of(number))
@@ -42,7 +45,7 @@ class VersionLog:
         number, step = 0, 1
         while step:
             number, step = (number + step, 2 * step) if self.exists(number + step) else (number, step // 2)
-        stored = json.loads(self._root.read_text(_file_of(number)))
+        stored = self._stored(number)
         return Version(
             number,
             StructType.fromJson(stored["schema"]),
@@ -68,7 +71,7 @@ class VersionLog:
         if not self.exists(version.number):
             self._root.write_text(f"{draft}/table.json", text)
             self._root.rename(draft, f"versions/{version.number}")
-        return self._root.read_text(_file_of(version.number)) == text
+        return self._stored(version.number)["draft"] == draft
 
 
 def _file_of(number: int) -> str:

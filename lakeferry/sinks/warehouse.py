@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeferry.model import BATCH, FULL, SLICE, Load, TableRef
-from lakeferry.operators.replace import replace_rows, superseded
+from lakeferry.operators.replace import superseded
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.lake import Tables, is_plain_name
 
@@ -28,18 +28,6 @@ class Warehouse(Tables, Protocol):
         """Delete the rows that `loads` supersede, then append `incoming`, even if that is empty."""
 
 
-def replace_in_table(table: ParquetTable, loads: Sequence[Load], incoming: DataFrame) -> None:
-    """Delete and append in one step, rewriting only the folders that hold superseded rows."""
-    loads = [load for load in loads if load.slice_name is not None]
-    incremental = [load for load in loads if load.mode != FULL]
-    table.rewrite(
-        lambda held: replace_rows(held, incoming, incremental),
-        partitions={load.slice_name for load in incremental},
-        affected=lambda held: held.where(superseded(incremental)),
-        discard={load.slice_name for load in loads if load.mode == FULL},
-    )
-
-
 class ParquetWarehouse:
     """Targets stored as `<root>/<database>/<table>` and found by name alone."""
 
@@ -47,6 +35,7 @@ class ParquetWarehouse:
         self._spark = spark
         self._database = database
         self._folder = f"{root.rstrip('/')}/{quote(database, safe='')}"
+        self._tables: dict[str, ParquetTable] = {}
 
     def create(self, name: str, content: DataFrame | StructType, layout: Sequence[str] = BY_BATCH) -> ParquetTable:
         """Create a target with the given rows or schema, unless it exists."""
@@ -55,7 +44,9 @@ class ParquetWarehouse:
     def table(self, name: str) -> ParquetTable:
         if not is_plain_name(name):
             raise ValueError(f"Not a table name: {name!r}")
-        return ParquetTable(self._spark, f"{self._folder}/{name}")
+        if name not in self._tables:
+            self._tables[name] = ParquetTable(self._spark, f"{self._folder}/{name}")
+        return self._tables[name]
 
     def schema(self, table: TableRef) -> StructType | None:
         if is_plain_name(table.name) and (stored := self.table(table.name)).exists():
@@ -69,4 +60,12 @@ class ParquetWarehouse:
         return f"{self._database}.{table.name}"
 
     def replace(self, table: TableRef, loads: Sequence[Load], incoming: DataFrame) -> None:
-        replace_in_table(self.table(table.name), loads, incoming)
+        """Delete and append in one step, rewriting only the folders that hold superseded rows."""
+        loads = [load for load in loads if load.slice_name is not None]
+        incremental = [load for load in loads if load.mode != FULL]
+        self.table(table.name).replace_where(
+            superseded(incremental),
+            incoming,
+            partitions={load.slice_name for load in incremental},
+            discard={load.slice_name for load in loads if load.mode == FULL},
+        )

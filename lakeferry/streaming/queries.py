@@ -80,5 +80,5 @@ def stream_triggered_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The visits target after every production workflow run has triggered the load of its batch."""
     sandbox = Sandbox(spark, folder, ["tgt_visits"])
     runs = stream_table(spark, folder, "workflow_runs")
-    catch_up(load_on_announcement(runs, sandbox.deployment(), PRODUCTION, f"{sandbox.root}/checkpoint"))
+    catch_up(load_on_announcement(runs, sandbox.deployment(), PRODUCTION, f"{sandbox.root}/checkpoint", "pub_visits"))
     return sandbox.warehouse.table("tgt_visits").read()

@@ -15,6 +15,7 @@ from lakeferry.plans.loads import collect_loads
 from lakeferry.plans.routes import checked_routes
 from lakeferry.runtime import freeze
 from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.sources.control import matching
 
 
 def append_rows(published: DataFrame, slices: Collection[str], path: str, checkpoint: str) -> DataStreamWriter:
@@ -56,9 +57,15 @@ def keep_current(
 
 
 def load_on_announcement(
-    workflow_runs: DataFrame, deployment: Deployment, environment: str, checkpoint: str
+    workflow_runs: DataFrame,
+    deployment: Deployment,
+    environment: str,
+    checkpoint: str,
+    source_table: str | None = None,
 ) -> DataStreamWriter:
-    """Load a source's batch through all its usable mappings whenever a run of `environment` announces it.
+    """Load a source's batch whenever a run of `environment` announces it.
+
+    It goes through all the source's usable mappings, or only through that of `source_table`.
 
     The targets end as if the announcements had been served in the order of their run ids. They are
     remembered beside the checkpoint, so when one arrives late, the newer loads on the same slices are
@@ -73,7 +80,8 @@ def load_on_announcement(
         served.rewrite(lambda held: held.unionByName(arrived).groupBy(batch).agg(F.max("run_id").alias("run_id")))
 
         loader = deployment.loader(environment)
-        routes = freeze(checked_routes(deployment.control.mappings(), loader.lake, loader.warehouse).where("usable"))
+        mappings = matching(deployment.control.mappings(), source_table=source_table)
+        routes = freeze(checked_routes(mappings, loader.lake, loader.warehouse).where("usable"))
         place = ["target_table", SLICE]
         oldest_new = routes.join(arrived, "source_system").groupBy(place).agg(F.min("run_id").alias("from_run"))
         due = served.read().join(routes, "source_system").join(oldest_new, place).where("run_id >= from_run")

@@ -19,6 +19,7 @@ class BruteForce:
     """A dataset in memory. `load` and `run` change its targets and its journal."""
 
     def __init__(self, folder: str):
+        self.max_shrink: float | None = None
         self._duck = connect(folder)
         self.tables = {name: self._rows(f"select * from {name}") for name in SCHEMAS}
 
@@ -72,12 +73,17 @@ class BruteForce:
             "target_table": route["target_table"],
             "load_mode": route["load_mode"],
         }
+        failure = report | {"status": "FAILED", "publish_count": 0, "deleted_rows": 0, "appended_rows": 0}
         if not route["usable"]:
-            return report | {"status": "FAILED", "publish_count": 0, "deleted_rows": 0, "appended_rows": 0}
+            return failure
         route = route | {"load_mode": mode or route["load_mode"]}
         before = self.tables[route["target_table"]]
         kept = [row for row in before if not self.is_deleted(row, route, batch_id)]
         appended = self.selected(route, None if route["load_mode"] == "FULL" else batch_id)
+        if self.max_shrink is not None:
+            slice_size = sum(row["data_src_nm"] == route["data_src_nm"] for row in before)
+            if len(before) - len(kept) - len(appended) > self.max_shrink * slice_size:
+                return failure
         self.tables[route["target_table"]] = kept + appended
         count = f"select count(*) as n from {route['source_table']} where data_src_nm = ?"
         return report | {

@@ -1,5 +1,6 @@
 """How runs behave when something goes wrong. Every test builds its own few rows."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -90,6 +91,18 @@ def test_a_bad_row_fails_only_its_own_load(spark, tmp_path):
     assert {row.file_id: row.message for row in logged.collect()}[1] == bad.message
 
 
+@pytest.mark.parametrize(("held", "status", "files"), [(2, "SUCCESS", [0]), (3, "FAILED", [99, 99, 99])])
+def test_a_guarded_load_may_shrink_its_slice_only_so_far(spark, tmp_path, held, status, files):
+    tables = tables_with([("a", "1", "5")])
+    tables["tgt_shipments"] = [{"file_id": 99, "data_src_nm": "a", "batch_id": "1"}] * held
+    sandbox = sandbox_of(spark, tmp_path, tables)
+
+    (result,) = replicate_batch(replace(sandbox.deployment(), max_shrink=0.5), "a", "1", "prod").results
+
+    assert result.succeeded or "from 3 to 1 rows" in result.message
+    assert (statuses(sandbox), loaded_files(sandbox)) == ([status], files)
+
+
 def test_nothing_pending_writes_nothing(spark, tmp_path):
     sandbox = sandbox_of(spark, tmp_path, tables_with([("a", "1", "5")]))
     files = sandbox.journal.read().inputFiles()

@@ -4,11 +4,19 @@ from collections import Counter
 
 import pytest
 
-from lakeferry.audits.queries import primary_key_violations, reconcile_mapped_visits, unreachable_rows
+from lakeferry.audits.queries import (
+    full_load_waste,
+    primary_key_violations,
+    reconcile_mapped_visits,
+    stranded_target_rows,
+    unreachable_rows,
+)
+from lakeferry.equivalent_sql import equivalent_sql
+from lakeferry.forecasts.queries import backlog_time_estimate
 from lakeferry.plans import queries
 from lakeferry.sources.schemas import PUBLISHED, TARGETS
 from tests.brute_force import BruteForce
-from tests.support import arrow_schema, assert_same_rows, bag, grouped, live, rows_of
+from tests.support import arrow_schema, assert_same_rows, bag, connect, grouped, live, pick, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -173,3 +181,68 @@ def test_reconcile_mapped_visits(spark, folder, model):
             for batch in published | held
         ]
     assert_same_rows(reconcile_mapped_visits(spark, folder), expected)
+
+
+def test_full_load_waste(spark, folder, model):
+    rows_in, expected = slices(model), []
+    for route in model.routes.values():
+        subject = route["source_table"].removeprefix("pub_")
+        if not route["usable"] or route["load_mode"] != "FULL" or route["target_table"] != f"tgt_{subject}":
+            continue
+        published = grouped(live(model.selected(route)), "batch_id")
+        held = grouped(live(rows_in.get((route["target_table"], route["data_src_nm"]), [])), "batch_id")
+        same = [batch for batch in published if bag(published[batch]) == bag(held.get(batch, []))]
+        total, unchanged = (sum(len(published[batch]) for batch in batches) for batches in (published, same))
+        if published or held:
+            expected.append(
+                {"subject": subject, "source_system": route["source_system"], "data_src_nm": route["data_src_nm"]}
+                | {"published_rows": total, "unchanged_rows": unchanged}
+                | {"changed_batches": len(published | held) - len(same)}
+                | {"unchanged_share": unchanged / total if total else None}
+            )
+    assert expected
+    assert_same_rows(full_load_waste(spark, folder), expected)
+
+
+def test_stranded_target_rows(spark, folder, model):
+    rows_in = slices(model)
+    writers = grouped((route for route in model.routes.values() if route["usable"]), "target_table", "data_src_nm")
+
+    def reason(table: str, slice_name: str | None, batch_id: str | None) -> str | None:
+        routes = [] if slice_name is None else writers.get((table, slice_name), [])
+        if not routes or any(route["load_mode"] == "FULL" for route in routes):
+            return None if routes else "NO_MAPPING"
+        if batch_id is None:
+            return "NO_BATCH"
+        published = (row for route in routes for row in rows_in.get((route["source_table"], slice_name), []))
+        return None if any(row["batch_id"] == batch_id for row in published) else "NOT_IN_LAKE"
+
+    cells = pick(model.summary(), "target_table", "data_src_nm", "batch_id", "row_count", "marked_rows")
+    judged = [cell | {"reason": reason(cell["target_table"], cell["data_src_nm"], cell["batch_id"])} for cell in cells]
+    expected = [cell for cell in judged if cell["reason"]]
+    assert {cell["reason"] for cell in expected} == {"NO_MAPPING", "NO_BATCH", "NOT_IN_LAKE"}
+    assert_same_rows(stranded_target_rows(spark, folder), expected)
+
+
+def test_backlog_time_estimate(spark, folder, model):
+    rows_in, loads = slices(model), []
+    fitted = rows_of(connect(folder).sql(equivalent_sql("load_time_model")).to_arrow_table())
+    lines = grouped(fitted, "source_system", "target_table")
+    for source, _, table in grouped(model.pending(), "source_system", "parent_batch_id", "publish_tablename"):
+        if (route := model.routes.get((source, table))) and route["usable"]:
+            loads.append(route | {"rows": len(rows_in.get((table, route["data_src_nm"]), []))})
+
+    expected = []
+    for (source, target), of_target in grouped(loads, "source_system", "target_table").items():
+        sizes = [load["rows"] for load in of_target]
+        (line,) = lines.get((source, target), [{"base_seconds": None, "max_rows": None}])
+        seconds = None
+        if line["base_seconds"] is not None:
+            seconds = sum(max(0.0, line["base_seconds"] + line["seconds_per_row"] * size) for size in sizes)
+        expected.append(
+            {"source_system": source, "target_table": target, "pending_loads": len(sizes)}
+            | {"publish_count": max(sizes), "estimated_seconds": seconds}
+            | {"extrapolated": None if line["max_rows"] is None else max(sizes) > line["max_rows"]}
+        )
+    assert any(row["estimated_seconds"] for row in expected)
+    assert_same_rows(backlog_time_estimate(spark, folder), expected)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from lakeferry.functions.predicates import in_cells
 from lakeferry.model import FULL, INCR, INCR_PURGE, Cell, Feed, Load
-from lakeferry.operators.replace import incoming_rows, replace_rows
+from lakeferry.operators.replace import incoming_rows, replace_rows, superseded
 from lakeferry.runtime import local_frame
 
 SCHEMA = "data_src_nm string, batch_id string, del_flg string, origin string"
@@ -65,7 +65,7 @@ def test_net_effect_equals_running_the_loads_in_turn(spark, loads):
     target = local_frame(spark, held, SCHEMA)
 
     incoming = incoming_rows(OneTable(local_frame(spark, published, SCHEMA)), loads, target.schema)
-    result = [tuple(row) for row in replace_rows(target, incoming, loads).collect()]
+    result = [tuple(row) for row in replace_rows(target, superseded(loads), incoming).collect()]
 
     assert sorted(result, key=repr) == sorted(one_after_another(held, published, loads), key=repr)
 

@@ -4,7 +4,17 @@ import pytest
 from pyspark.sql.types import StructType
 
 from lakeferry.model import Feed
-from lakeferry.operators.projection import select_list_problem
+from lakeferry.operators.projection import mapped_rows, select_list_problem
+from lakeferry.runtime import local_frame
+
+ACCEPTED = [
+    "*",
+    "pub.*",
+    "ID, pub.note",
+    "id + 1 id,\n concat_ws(', ', note, ')', '{x}') AS `NOTE` -- a comment",
+    "CAST(id AS BIGINT), note",
+    "* EXCEPT (note), array_join(transform(array(1, 2), x -> x + id), ',') AS note",
+]
 
 
 def problem(spark, select_list: str | None) -> str | None:
@@ -12,21 +22,22 @@ def problem(spark, select_list: str | None) -> str | None:
     return select_list_problem(spark, Feed.between("pub", "tgt", select_list), columns, columns)
 
 
-@pytest.mark.parametrize(
-    "select_list",
-    [
-        "*",
-        "pub.*",
-        "ID, pub.note",
-        "id + 1 id,\n concat_ws(', ', note, ')', '{x}') AS `NOTE` -- a comment",
-        "CAST(id AS BIGINT), note",
-        "* EXCEPT (note), array_join(transform(array(1, 2), x -> x + id), ',') AS note",
-    ],
-)
+@pytest.mark.parametrize("select_list", ACCEPTED)
 def test_accepted(spark, select_list):
     assert problem(spark, select_list) is None
 
 
+def test_sources_that_share_a_slice_each_get_their_own_list_applied(spark):
+    published = local_frame(spark, [("a", 1), ("b", 2), (None, 3)], "data_src_nm string, n int").alias("pub")
+    routes = local_frame(
+        spark,
+        [("x", "a", "*"), ("y", "a", "* EXCEPT (n), -n AS n"), ("z", "b", "pub.*"), ("none", None, "*")],
+        "source_system string, data_src_nm string, source_columns string",
+    )
+    rows = mapped_rows(published, routes, published.schema).collect()
+    assert sorted(map(tuple, rows)) == [("x", "a", 1), ("y", "a", -1), ("z", "b", 2)]
+
+
 @pytest.mark.parametrize(
     "select_list",
     [
