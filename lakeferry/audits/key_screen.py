@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.predicates import holds, is_marked
 from lakeferry.model import BATCH
+from lakeferry.runtime import BROADCAST_ROW_LIMIT
 from lakeferry.sources.files import Folder
 
 # At this density about one missing key in 500 is mistaken for a present one.
@@ -55,18 +56,21 @@ class KeySummary:
         Folder(target.sparkSession, path).write_text("summary.json", json.dumps({"key": key, "blocks": blocks}))
         return cls(target.sparkSession, path)
 
-    def missing_keys(self, published: DataFrame) -> DataFrame:
+    def missing_keys(self, published: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
         """Keys with unmarked rows in `published` that the target certainly lacked.
 
-        Rows are screened first and grouped afterwards, so only those of missing keys are aggregated.
+        A summary of at most `broadcast_limit` blocks goes to the rows, and only those of missing keys
+        are shuffled. For a larger one the rows are counted first, so a hot key probes it only once.
         """
+        rows = published.where(~is_marked()).dropna(subset=self.key)
+        if self._block_count <= broadcast_limit:
+            return self._per_key(self._absent(rows, F.broadcast(self._blocks)))
+        return self._absent(self._per_key(rows), self._blocks)
+
+    def _absent(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
         all_bits_set = F.least(*(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(self.key).items()))
-        return (
-            published.where(~is_marked())
-            .dropna(subset=self.key)
-            .withColumn("_block", _block(self.key, self._block_count))
-            .join(self._blocks, "_block", "left")
-            .where(~holds(all_bits_set))
-            .groupBy(*self.key)
-            .agg(F.count("*").alias("published_rows"), F.min(BATCH).alias("first_batch"))
-        )
+        probed = rows.withColumn("_block", _block(self.key, self._block_count)).join(blocks, "_block", "left")
+        return probed.where(~holds(all_bits_set)).select(rows.columns)
+
+    def _per_key(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(F.count("*").alias("published_rows"), F.min(BATCH).alias("first_batch"))

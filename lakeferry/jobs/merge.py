@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeferry.model import BATCH, SLICE
 from lakeferry.operators.combine import look_up
 from lakeferry.operators.versions import merge_versions, newest_versions
-from lakeferry.runtime import freeze
+from lakeferry.runtime import broadcast_if_small, freeze
 from lakeferry.sinks.parquet_table import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -23,10 +23,12 @@ def merge_batch(published: DataFrame, target: ParquetTable, business_key: Sequen
     key = [SLICE, *business_key]
     batch = published.where(F.col(BATCH) == batch_id)
     versions = freeze(newest_versions(batch, key))
+    keys = broadcast_if_small(versions.select(*key))
     target.rewrite(
         lambda held: merge_versions(held, versions, key, batch_id),
         partitions=target.partitions_of(versions),
-        affected=lambda held: look_up(held, versions.select(*key), key, "semi"),
+        affected=lambda held: look_up(held, keys, key, "semi"),
+        added=versions,
     )
     keyless = batch.where(F.greatest(*(F.col(name).isNull() for name in key))).count()
     log.log(logging.WARNING if keyless else logging.INFO, "%d rows of %s have a null key", keyless, batch_id)

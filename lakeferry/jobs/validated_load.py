@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.predicates import holds, in_cells, in_slices, is_ready
 from lakeferry.model import BATCH, DELETE_FLAG, MARKED, Cell
 from lakeferry.operators.combine import look_up
-from lakeferry.runtime import freeze
+from lakeferry.runtime import broadcast_if_small, freeze
 from lakeferry.sinks.parquet_table import ParquetTable
 
 LOADED = "LOADED"
@@ -28,7 +28,7 @@ def with_verdicts(
         .when(F.col("_ready").isNull(), "FILE_NOT_READY")
         .otherwise(LOADED)
     )
-    return look_up(rows, ready_files, file_key).select(*rows.columns, verdict.alias("verdict"))
+    return look_up(rows, broadcast_if_small(ready_files), file_key).select(*rows.columns, verdict.alias("verdict"))
 
 
 def load_validated(

@@ -81,16 +81,25 @@ def failure_causes(load_results: DataFrame) -> DataFrame:
         F.max("run_id").alias("last_run"),
         F.max(F.when(F.col("status") == SUCCESS, F.col("run_id"))).alias("last_good_run"),
     )
+    failed = (
+        load_results.where(F.col("status") == FAILED)
+        .groupBy(*load, "run_id", "message")
+        .agg(F.count("*").alias("records"), F.min("finished_at").alias("first"), F.max("finished_at").alias("last"))
+    )
+
+    def records_before(run: str) -> Column:
+        return F.sum(F.when(F.col("run_id") < F.col(run), F.col("records")).otherwise(0))
+
     # A load logs the same text for all its files, so the texts are counted first and masked afterwards.
     per_message = freeze(
-        look_up(load_results.where(F.col("status") == FAILED), fates, load)
+        look_up(failed, fates, load)
         .groupBy("message", "source_system")
         .agg(
-            F.count("*").alias("failures"),
-            F.count_if(F.col("last_run") > F.col("run_id")).alias("retried"),
-            F.count_if(F.col("last_good_run") > F.col("run_id")).alias("recovered"),
-            F.min("finished_at").alias("first_seen"),
-            F.max("finished_at").alias("last_seen"),
+            F.sum("records").alias("failures"),
+            records_before("last_run").alias("retried"),
+            records_before("last_good_run").alias("recovered"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
         .withColumn("wording", wording("message"))
         .drop("message")

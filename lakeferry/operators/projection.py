@@ -58,12 +58,16 @@ def _shaped(select_list: str, rows: Column, target: StructType) -> Column:
 def project(lake: Tables, source: TableRef, rows_by_list: Mapping[str, Column], target: StructType) -> DataFrame:
     """The published rows that meet a select list's condition, each shaped by that list.
 
-    However many lists there are, the table is scanned once.
+    However many lists there are, the table is scanned once. If they all mean the same, the result is
+    a plain projection, through which Spark can prune columns and push filters.
     """
     wanted = reduce(operator.or_, rows_by_list.values(), F.lit(False))
+    published = lake.read(source).alias(source.name).where(wanted)
+    plain = [published.select(_as_struct(text).alias("row")).select("row.*") for text in rows_by_list]
+    if plain and all(map(plain[0].sameSemantics, plain)):
+        return plain[0].to(target.toNullable())
     choices = [_shaped(text, rows, target) for text, rows in rows_by_list.items()]
-    row = F.coalesce(*choices, F.lit(None).cast(target.toNullable()))
-    return lake.read(source).alias(source.name).where(wanted).select(F.inline(F.array(row)))
+    return published.select(F.inline(F.array(F.coalesce(*choices, F.lit(None).cast(target.toNullable())))))
 
 
 def mapped_rows(published: DataFrame, routes: DataFrame, target: StructType) -> DataFrame:

@@ -9,6 +9,7 @@ from lakeferry.functions.aggregates import greatest_row
 from lakeferry.functions.predicates import is_marked
 from lakeferry.model import BATCH, DELETE_FLAG
 from lakeferry.operators.combine import look_up
+from lakeferry.runtime import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 
 def newest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -21,16 +22,23 @@ def newest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return newest.select(*key, "newest.*").select(rows.columns)
 
 
-def merge_versions(target: DataFrame, versions: DataFrame, key: Sequence[str], batch_id: str) -> DataFrame:
+def merge_versions(
+    target: DataFrame,
+    versions: DataFrame,
+    key: Sequence[str],
+    batch_id: str,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
     """`target` with each key of `versions` replaced by its version, or removed if that one is marked.
 
     `versions` holds one row per key, from batch `batch_id`. A key that the target already holds from
-    a later batch is left alone, so replaying an old batch cannot undo a correction.
+    a later batch is left alone, so replaying an old batch cannot undo a correction. The target is
+    shuffled only if more than `broadcast_limit` keys change.
     """
     held_later = target.where(F.col(BATCH) > batch_id).select(*key).distinct()
-    applied = versions.join(held_later, list(key), "anti")
-    kept = look_up(target, applied.select(*key), key, "anti")
-    return kept.unionByName(applied.where(~is_marked())).select(target.columns)
+    changing = broadcast_if_small(versions.select(*key).join(held_later, list(key), "anti"), broadcast_limit)
+    inserted = versions.where(~is_marked()).join(changing, list(key), "semi")
+    return look_up(target, changing, key, "anti").unionByName(inserted).select(target.columns)
 
 
 def validity_periods(rows: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:

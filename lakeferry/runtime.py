@@ -17,6 +17,8 @@ T = TypeVar("T")
 
 # Frames with one row per mapping, load or batch stay far below this, whatever the data volume.
 CONTROL_ROW_LIMIT = 500_000
+# This many rows of a few short columns take about 100 MB on each executor.
+BROADCAST_ROW_LIMIT = 1_000_000
 PARALLEL_JOBS = 8
 
 
@@ -55,7 +57,7 @@ def collect_bounded(frame: DataFrame, what: str, limit: int = CONTROL_ROW_LIMIT)
     return rows
 
 
-def broadcast_if_small(frame: DataFrame, limit: int = CONTROL_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Freeze a narrow summary and mark it for broadcast only if its counted size allows that.
 
     Spark cannot tell that an aggregate of a large table is small, and would shuffle the other side

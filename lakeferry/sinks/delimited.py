@@ -13,6 +13,7 @@ from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from lakeferry.functions.text import as_text, from_text
 from lakeferry.model import SLICE
+from lakeferry.operators.layout import gather_partitions
 from lakeferry.runtime import collect_bounded, local_frame
 from lakeferry.sinks.parquet_table import ParquetTable, folder_key
 
@@ -71,8 +72,8 @@ class StagedExport:
         """
         files = f"{self._folder}/files/{uuid.uuid4().hex}"
         line = F.concat_ws(DELIMITER, *map(_encode, rows.schema))
-        lines = rows.select(line.alias("value"), folder_key(SLICE).alias("slice"))
-        lines.hint("rebalance", "slice").write.partitionBy("slice").text(files)
+        lines = gather_partitions(rows, [SLICE]).select(line.alias("value"), folder_key(SLICE).alias("slice"))
+        lines.write.partitionBy("slice").text(files)
 
         counts = rows.groupBy(SLICE).agg(F.count("*").alias("row_count"))
         self._manifest.overwrite(counts.withColumn("folder", F.concat(F.lit(f"{files}/slice="), folder_key(SLICE))))

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from lakeferry.functions.predicates import is_one_of
 from lakeferry.operators.combine import join_null_safe, union_all
+from lakeferry.operators.layout import gather_partitions
 from lakeferry.operators.replace import replace_rows
 from lakeferry.runtime import collect_bounded, local_frame
 from lakeferry.sinks.table_versions import Version, VersionLog
@@ -76,7 +77,9 @@ class ParquetTable:
         if not self.exists():
             has_rows = isinstance(content, DataFrame)
             first = Version(0, (content.schema if has_rows else content).toNullable(), list(partition_by))
-            self._versions.publish(replace(first, folders=self._write(first, content, None)) if has_rows else first)
+            if has_rows:
+                first = replace(first, folders=self._write(first, content, None, [content]))
+            self._versions.publish(first)
         return self
 
     def adopt(self, origin: str, schema: StructType, partition_by: Sequence[str]) -> Self:
@@ -112,14 +115,18 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by `rows`."""
-        self.rewrite(lambda held: rows)
+        self.rewrite(lambda held: rows, added=rows)
 
     def replace_where(
         self, condition: Column, rows: DataFrame, partitions: Partitions = None, discard: Collection[str] = ()
     ) -> None:
         """Delete the rows of `partitions` for which `condition` is true and all those of `discard`; add `rows`."""
         self.rewrite(
-            lambda held: replace_rows(held, condition, rows), partitions, lambda held: held.where(condition), discard
+            lambda held: replace_rows(held, condition, rows),
+            partitions,
+            affected=lambda held: held.where(condition),
+            discard=discard,
+            added=rows,
         )
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -129,20 +136,26 @@ class ParquetTable:
             lambda held: join_null_safe(held, keys, key, "anti").unionByName(rows),
             self.partitions_of(rows),
             affected=lambda held: join_null_safe(held, keys, key, "semi"),
+            added=rows,
         )
 
     def rewrite(
         self,
         change: Transform,
         partitions: Partitions = None,
+        *,
         affected: Transform | None = None,
         discard: Collection[str] = (),
+        added: DataFrame | None = None,
     ) -> None:
         """Replace the rows of `partitions` by `change(those rows)`, in one step.
 
+        If another writer changes one of these partitions meanwhile, the work is redone on its result,
+        so neither change is lost.
+
         `affected` selects the rows that `change` needs to see; folders without any stay as they are.
-        The partitions in `discard` are dropped unread in the same step. If another writer changes
-        one of these partitions meanwhile, the work is redone on its result, so neither is lost.
+        `discard` names partitions to drop unread in the same step.
+        `added` are the rows that `change` brings in. They are only counted, to find hot partitions.
         """
         claimed = None if partitions is None else {*partitions, *discard}
         while True:
@@ -151,7 +164,8 @@ class ParquetTable:
             stale = _folders_of(base, partitions) - dropped
             if affected is not None and stale:
                 stale = frozenset(_values_of(affected(self._scan(base, stale, with_folder=True)), "_folder"))
-            written = self._write(base, change(self._scan(base, stale)), claimed)
+            held = self._scan(base, stale)
+            written = self._write(base, change(held), claimed, [held] if added is None else [held, added])
             if self._swap(base, claimed, stale | dropped, written):
                 return
             log.info("Another writer changed %s first; applying the change again", self._root.path)
@@ -181,15 +195,16 @@ class ParquetTable:
         # Spark moves the partition columns of a partitioned origin to the end.
         return union_all(rows for rows, _ in scans).select(version.schema.names)
 
-    def _write(self, version: Version, rows: DataFrame, partitions: Partitions) -> frozenset[str]:
+    def _write(
+        self, version: Version, rows: DataFrame, partitions: Partitions, inputs: Sequence[DataFrame]
+    ) -> frozenset[str]:
         rows = rows.select(version.schema.names)
         given, wanted = rows.schema.simpleString(), version.schema.simpleString()
         if given.lower() != wanted.lower():
             raise TypeError(f"Cannot store {given} in {self._root.path}, which holds {wanted}")
         levels = version.partition_by
         if len(levels) > 1 or (levels and (partitions is None or len(partitions) > 1)):
-            # Gathers small partitions into few files and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *levels)
+            rows = gather_partitions(rows, levels, gauge=union_all(part.select(levels[0]) for part in inputs))
         keys = {f"{name}_key": folder_key(name) for name in levels}
         destination = f"data/{uuid.uuid4().hex}"
         rows.withColumns(keys).write.partitionBy(*keys).parquet(f"{self._root.path}/{destination}")

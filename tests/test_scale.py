@@ -12,6 +12,7 @@ from lakeferry.audits.queries import orphan_accounts, reconcile_counts, reconcil
 from lakeferry.jobs.loader import Loader, raise_on_failure
 from lakeferry.model import FULL, INCR, INCR_PURGE, Feed, Load
 from lakeferry.monitoring.queries import status_per_file
+from lakeferry.operators.layout import gather_partitions
 from lakeferry.operators.outcomes import apply_updates, journal_updates
 from lakeferry.operators.replace import incoming_rows
 from lakeferry.operators.versions import merge_versions, newest_versions
@@ -90,12 +91,13 @@ def test_a_hot_file_is_split_when_the_journal_is_updated(spark):
         assert "skew=true" in executed_plan(apply_updates(journal, journal_updates(records), date(2024, 3, 1)))
 
 
-def test_a_hot_key_is_split_when_a_batch_is_merged(spark):
+@pytest.mark.parametrize(("limit", "step"), [(39_999, "skew=true"), (40_001, "BroadcastHashJoin")])
+def test_a_hot_key_is_split_or_never_shuffled_when_a_batch_is_merged(spark, limit, step):
     key = ["data_src_nm", "shipment_id", "line_no"]
     rows = with_hot_key(spark, "tgt_shipments", "shipment_id", data_src_nm="a", line_no=1, batch_id="1")
     rows = freeze(rows.withColumn("lot_number", F.expr("uuid()")))
     with configured(spark, AS_IF_LARGE):
-        assert "skew=true" in executed_plan(merge_versions(rows, newest_versions(rows, key), key, "1"))
+        assert step in executed_plan(merge_versions(rows, newest_versions(rows, key), key, "1", limit))
 
 
 def test_a_hot_slice_is_written_by_many_tasks(spark, tmp_path):
@@ -108,6 +110,27 @@ def test_a_hot_slice_is_written_by_many_tasks(spark, tmp_path):
     assert len(table.read(["small"]).inputFiles()) == 1
 
 
+def test_copies_that_compress_to_nothing_are_salted_over_several_tasks(spark):
+    name = F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 1000).cast("string").alias("name")
+    rows = spark.range(3_000_000, numPartitions=8).select(name)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}):
+        tasks = gather_partitions(rows, ["name"]).groupBy("name", F.spark_partition_id()).count().collect()
+
+    assert max(row["count"] for row in tasks) <= 250_000
+    assert sum(row.name is not None for row in tasks) == 1000
+
+
+def test_select_lists_that_mean_the_same_are_one_prunable_projection(spark, odd_folder):
+    dataset = Dataset(spark, odd_folder)
+    schema = dataset["tgt_shipments"].schema
+    loads = [
+        Load(Feed.between("pub_shipments", "tgt_shipments", select_list), FULL, slice_name)
+        for slice_name, select_list in {"a": "*", "b": ", ".join(schema.names)}.items()
+    ]
+    plan = executed_plan(incoming_rows(dataset.lake(), loads, schema).select("quantity"))
+    assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<quantity:int,data_src_nm:string>"]
+
+
 @pytest.mark.parametrize(("mode", "untouched"), [(INCR, [0, 1, 3]), (INCR_PURGE, [0, 3]), (FULL, [3])])
 def test_a_load_rewrites_only_the_batches_it_deletes_from(spark, tmp_path, mode, untouched):
     cells = [(0, "a", "1", "0"), (1, "a", "2", "1"), (2, "a", "3", "0"), (3, "b", "3", "1")]
