@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.predicates import is_marked, is_replicated
-from lakeferry.model import BATCH, DELETE_FLAG, SLICE
+from lakeferry.model import BATCH, CELL, DELETE_FLAG, SLICE
 from lakeferry.operators.combine import union_all
 from lakeferry.operators.compare import (
     SIDES,
@@ -48,8 +48,7 @@ def compare_counts(pairs: Pairs) -> DataFrame:
 
 def compare_contents(published: DataFrame, target: DataFrame) -> DataFrame:
     """Both sides' digests per slice and batch, marked rows included. Only the digests are shuffled."""
-    cell = (SLICE, BATCH)
-    return compare_digests(digests(published, cell), digests(target.select(published.columns), cell), cell)
+    return compare_digests(digests(published, CELL), digests(target.select(published.columns), CELL), CELL)
 
 
 def compare_through_mappings(published: DataFrame, target: DataFrame, routes: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeferry.model import BATCH, DELETE_FLAG, MARKED, SLICE, SUCCESS, Cell
+from lakeferry.functions.partitions import in_partitions, is_one_of
+from lakeferry.model import CELL, DELETE_FLAG, MARKED, SLICE, SUCCESS, Cell
 
 
 def holds(condition: Column) -> Column:
@@ -43,30 +44,11 @@ def is_pending() -> Column:
     return is_ready() & ~is_replicated()
 
 
-def is_one_of(column: str, values: Collection[str | None]) -> Column:
-    """The column holds one of `values`, among which None stands for null. The test reaches the scan."""
-    texts = sorted(set(values) - {None})
-    listed = F.col(column).isin(texts) if texts else F.lit(False)
-    return listed | F.col(column).isNull() if None in values else listed
-
-
 def in_slices(slices: Collection[str]) -> Column:
     """The row belongs to one of `slices`."""
     return is_one_of(SLICE, slices)
 
 
 def in_cells(cells: Collection[Cell]) -> Column:
-    """The row belongs to one of `cells`.
-
-    The two column lists reach the scan and prune it. Where they admit more combinations than were
-    asked for, one hash lookup per row decides, however many cells there are.
-    """
-    cells = set(cells)
-    if not cells:
-        return F.lit(False)
-    slices, batches = (set(values) for values in zip(*cells, strict=True))
-    within_bounds = in_slices(slices) & F.col(BATCH).isin(sorted(batches))
-    if len(cells) == len(slices) * len(batches):
-        return within_bounds
-    row_key = F.concat(F.length(SLICE).cast("string"), F.lit(":"), SLICE, BATCH)
-    return within_bounds & row_key.isin(sorted(f"{len(name)}:{name}{batch}" for name, batch in cells))
+    """The row belongs to one of `cells`."""
+    return in_partitions(CELL, cells)

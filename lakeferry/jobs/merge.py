@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 def merge_batch(published: DataFrame, target: ParquetTable, business_key: Sequence[str], batch_id: str) -> int:
     """Upsert one batch of all slices into `target`. Returns how many rows had a null in their key.
 
-    Those rows are not loaded. Only the folders that hold one of the batch's keys are rewritten.
+    Those rows are not loaded. Only the stored batches that hold one of the batch's keys are rewritten.
     """
     key = [SLICE, *business_key]
     batch = published.where(F.col(BATCH) == batch_id)
@@ -28,7 +28,6 @@ def merge_batch(published: DataFrame, target: ParquetTable, business_key: Sequen
         lambda held: merge_versions(held, versions, key, batch_id),
         partitions=target.partitions_of(versions),
         affected=lambda held: look_up(held, keys, key, "semi"),
-        added=versions,
     )
     keyless = batch.where(F.greatest(*(F.col(name).isNull() for name in key))).count()
     log.log(logging.WARNING if keyless else logging.INFO, "%d rows of %s have a null key", keyless, batch_id)

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.predicates import in_cells, in_slices, is_marked
 from lakeferry.jobs.loader import Loader, raise_on_failure
-from lakeferry.model import BATCH, INCR, SLICE, Feed, Load
+from lakeferry.model import BATCH, CELL, INCR, SLICE, Feed, Load
 from lakeferry.operators.compare import compare_digests, digests
 from lakeferry.operators.projection import project
 from lakeferry.runtime import collect_bounded, freeze
 
-_CELL = (SLICE, BATCH)
-
 
 def drifted_cells(published: DataFrame, target: DataFrame) -> DataFrame:
     """The batches that both sides hold but whose unmarked rows differ, with their target row count.
@@ -21,11 +19,11 @@ def drifted_cells(published: DataFrame, target: DataFrame) -> DataFrame:
     Marked rows are left out because a purge removes them from the target by design. A batch that
     only one side holds is a matter for a load or a rollback, not for a repair.
     """
-    sides = (digests(rows.dropna(subset=_CELL), _CELL, covered=~is_marked()) for rows in (published, target))
+    sides = (digests(rows.dropna(subset=CELL), CELL, covered=~is_marked()) for rows in (published, target))
     return (
-        compare_digests(*sides, _CELL)
+        compare_digests(*sides, CELL)
         .where((F.col("published_rows") > 0) & (F.col("target_rows") > 0) & ~F.col("identical"))
-        .select(*_CELL, F.col("target_rows").alias("rows_before"))
+        .select(*CELL, F.col("target_rows").alias("rows_before"))
     )
 
 
@@ -39,4 +37,4 @@ def repair_drift(loader: Loader, feed: Feed, slices: Collection[str]) -> DataFra
     raise_on_failure(loader.run(reloads))
 
     stored = loader.warehouse.read(feed.target).where(in_cells([load.cell for load in reloads]))
-    return drifted.join(stored.groupBy(*_CELL).agg(F.count("*").alias("rows_after")), list(_CELL))
+    return drifted.join(stored.groupBy(*CELL).agg(F.count("*").alias("rows_after")), list(CELL))

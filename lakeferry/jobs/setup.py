@@ -5,11 +5,11 @@ from enum import StrEnum
 from functools import partial
 
 from lakeferry.jobs.deployment import Deployment
-from lakeferry.model import BATCH
+from lakeferry.model import BATCH, CELL
 from lakeferry.runtime import in_parallel
 from lakeferry.sinks.lake_control import LakeControl
 from lakeferry.sinks.parquet_table import ParquetTable
-from lakeferry.sinks.warehouse import BY_BATCH, BY_SLICE, ParquetWarehouse
+from lakeferry.sinks.warehouse import ParquetWarehouse
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.files import Folder
 from lakeferry.sources.schemas import TARGETS
@@ -17,8 +17,8 @@ from lakeferry.sources.schemas import TARGETS
 JOURNAL = "ingestion_log"
 STORED_TABLES = (*TARGETS, JOURNAL)
 
-# Below this size, a folder per slice and batch would hold only tiny files.
-BY_BATCH_FROM_BYTES = 8 * 1024**3
+# Below this size, a folder per partition would hold only tiny files.
+FOLDER_PER_PARTITION_FROM_BYTES = 8 * 1024**3
 
 
 class Start(StrEnum):
@@ -47,15 +47,14 @@ def set_up(
         # Stored by batch, so that a run reads and rewrites only its own.
         tasks.append(partial(create, JOURNAL, control.journal, [BATCH]))
     if isinstance(warehouse, ParquetWarehouse):
-        for name in TARGETS.keys() & tables:
-            is_large = Folder(dataset.spark, dataset.path(name)).size_in_bytes() >= BY_BATCH_FROM_BYTES
-            tasks.append(partial(create, name, warehouse.table(name), BY_BATCH if is_large else BY_SLICE))
+        tasks += [partial(create, name, warehouse.table(name), CELL) for name in TARGETS.keys() & tables]
     in_parallel(deployment.spark, tasks)
 
 
 def _create(dataset: Dataset, start: Start, name: str, table: ParquetTable, partition_by: Sequence[str]) -> None:
     rows = dataset[name]
+    is_large = Folder(dataset.spark, dataset.path(name)).size_in_bytes() >= FOLDER_PER_PARTITION_FROM_BYTES
     if start == Start.ADOPT:
-        table.adopt(dataset.path(name), rows.schema, partition_by)
+        table.adopt(dataset.path(name), rows.schema, partition_by, is_large)
     else:
-        table.create(rows if start == Start.COPY else rows.schema, partition_by)
+        table.create(rows if start == Start.COPY else rows.schema, partition_by, is_large)

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.predicates import holds, in_cells, in_slices, is_ready
+from lakeferry.functions.predicates import holds, in_slices, is_ready
 from lakeferry.model import BATCH, DELETE_FLAG, MARKED, Cell
 from lakeferry.operators.combine import look_up
 from lakeferry.runtime import broadcast_if_small, freeze
@@ -51,7 +51,6 @@ def load_validated(
     good = F.col("verdict") == LOADED
 
     quarantine = ParquetTable(target.spark, quarantine_path).create(judged.schema, partition_by=[BATCH])
-    quarantine.rewrite(lambda held: judged.where(~good), [batch_id])
-    replaced = in_cells([Cell(slice_name, batch_id) for slice_name in slices])
-    target.replace_where(replaced, judged.where(good).drop("verdict"), slices)
+    quarantine.overwrite(judged.where(~good), [batch_id])
+    target.overwrite(judged.where(good).drop("verdict"), [Cell(slice_name, batch_id) for slice_name in slices])
     return quarantine

@@ -7,6 +7,7 @@ from typing import NamedTuple
 SLICE = "data_src_nm"
 BATCH = "batch_id"
 DELETE_FLAG = "del_flg"
+CELL = (SLICE, BATCH)
 
 # Values stored in the control tables and in the delete flag.
 ACTIVE = "A"

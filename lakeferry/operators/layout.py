@@ -1,33 +1,36 @@
 """Arranging rows for a partitioned write."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.runtime import collect_bounded
-
 # No writing task should get more than one part in this many of the rows, unless those are few anyway.
 _PARTS = 32
 _FEW_ROWS = 100_000
 
 
-def gather_partitions(rows: DataFrame, columns: Sequence[str], gauge: DataFrame | None = None) -> DataFrame:
-    """`rows` shuffled so that a partition by `columns` makes few files, yet a hot one has many writers.
+def rebalance(rows: DataFrame, *columns: str) -> DataFrame:
+    """`rows` shuffled by `columns`, a large group spread over many tasks if adaptive execution is on."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", *columns)
+    # Spark would ignore the hint, and every task would write a file for every group.
+    return rows.repartition(*columns)
+
+
+def gather_partitions(rows: DataFrame, column: str, sizes: Mapping[str | None, int]) -> DataFrame:
+    """`rows` shuffled so that each value of `column` makes few files, yet a hot one has many writers.
 
-    Hot values of the first column are salted. Spark's own splitting comes on top of that, but it goes
-    by compressed size and so overlooks millions of similar rows. The values are counted in `gauge`,
-    if that is cheaper to compute than `rows` and similarly distributed.
+    `sizes` are the rows per value. Hot values are salted. Spark's own splitting comes on top of that,
+    but it goes by compressed size and so overlooks millions of similar rows.
     """
-    counts = (rows if gauge is None else gauge).groupBy(columns[0]).count()
-    sizes = dict(collect_bounded(counts, "partitions"))
     per_writer = max(_FEW_ROWS, sum(sizes.values()) / _PARTS)
     writers = [
-        F.when(F.col(columns[0]).eqNullSafe(value), math.ceil(size / per_writer))
+        F.when(F.col(column).eqNullSafe(value), math.ceil(size / per_writer))
         for value, size in sizes.items()
         if size > per_writer
     ]
     # Unlike a row's hash, the reading task's number parts equal rows. Unlike a random one, it survives a retry.
-    salt = F.spark_partition_id() % F.coalesce(*writers, F.lit(1))
-    return rows.withColumn("_salt", salt).hint("rebalance", *columns, "_salt").drop("_salt")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % F.coalesce(*writers, F.lit(1)))
+    return rebalance(salted, column, "_salt").drop("_salt")

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
+from lakeferry.functions.partitions import folder_name, row_folder_name
 from lakeferry.functions.text import as_text, from_text
 from lakeferry.model import SLICE
 from lakeferry.operators.layout import gather_partitions
 from lakeferry.runtime import collect_bounded, local_frame
-from lakeferry.sinks.parquet_table import ParquetTable, folder_key
+from lakeferry.sinks.parquet_table import ParquetTable
 
 DELIMITER = "\t"
 NULL = r"\N"
@@ -71,12 +72,13 @@ class StagedExport:
         the manifest never sees half an export or a mixture of two.
         """
         files = f"{self._folder}/files/{uuid.uuid4().hex}"
-        line = F.concat_ws(DELIMITER, *map(_encode, rows.schema))
-        lines = gather_partitions(rows, [SLICE]).select(line.alias("value"), folder_key(SLICE).alias("slice"))
+        sizes = dict(collect_bounded(rows.groupBy(SLICE).count(), "exported slices"))
+        line = F.concat_ws(DELIMITER, *map(_encode, rows.schema)).alias("value")
+        lines = gather_partitions(rows, SLICE, sizes).select(line, row_folder_name([SLICE]).alias("slice"))
         lines.write.partitionBy("slice").text(files)
 
-        counts = rows.groupBy(SLICE).agg(F.count("*").alias("row_count"))
-        self._manifest.overwrite(counts.withColumn("folder", F.concat(F.lit(f"{files}/slice="), folder_key(SLICE))))
+        entries = [(name, size, f"{files}/slice={folder_name((name,))}") for name, size in sizes.items()]
+        self._manifest.overwrite(local_frame(self._spark, entries, MANIFEST_SCHEMA).coalesce(1))
 
     def manifest(self) -> DataFrame:
         return self._manifest.read()

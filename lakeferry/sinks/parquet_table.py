@@ -1,64 +1,40 @@
-"""A partitioned Parquet table whose changes appear all at once.
+"""A Parquet table whose partitions are replaced all at once.
 
 Spark has no DELETE or MERGE for Parquet, and overwriting partitions in place loses rows when a job
-stops half way. So a change is written to a new folder and then published by a small numbered file
-that lists the folders now making up the table::
+stops half way. So Spark writes a change to a new folder, and a small numbered file then says which
+folder each partition is read from::
 
-    <table>/data/<write id>/<partition>/*.parquet
+    <table>/data/<write id>/[partition=<digest>/]*.parquet
     <table>/versions/<number>/table.json
 
 Files are never changed or removed. A stopped writer leaves the table as it was, and a frame that
 was read earlier keeps its rows. Publishing relies on the atomic rename of a folder.
 """
 
-import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence, Set
 from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.predicates import is_one_of
+from lakeferry.functions.partitions import Partition, folder_name, in_partitions, row_folder_name
+from lakeferry.functions.predicates import holds
 from lakeferry.operators.combine import join_null_safe, union_all
-from lakeferry.operators.layout import gather_partitions
+from lakeferry.operators.layout import rebalance
 from lakeferry.operators.replace import replace_rows
 from lakeferry.runtime import collect_bounded, local_frame
-from lakeferry.sinks.table_versions import Version, VersionLog
+from lakeferry.sinks.table_versions import DataFolder, Scope, Version, VersionLog
 from lakeferry.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Values of the first partition column; None in place of the collection stands for all of them.
-Partitions = Collection[str | None] | None
-
-_NULL_KEY = "none"
-
-
-def folder_key(column: str) -> Column:
-    """A folder name for a text. It is a digest because '', '0042' or 'Süd' do not survive in every path."""
-    return F.coalesce(F.md5(column), F.lit(_NULL_KEY))
-
-
-def _partition_folder(column: str, value: str | None) -> str:
-    key = _NULL_KEY if value is None else hashlib.md5(value.encode(), usedforsecurity=False).hexdigest()
-    return f"{column}_key={key}"
-
-
-def _folders_of(version: Version, partitions: Partitions) -> frozenset[str]:
-    if partitions is None:
-        return version.folders
-    wanted = {_partition_folder(version.partition_by[0], value) for value in partitions}
-    return frozenset(folder for folder in version.folders if wanted.intersection(folder.split("/")))
-
-
-def _values_of(rows: DataFrame, column: str) -> list[str | None]:
-    return [row[0] for row in collect_bounded(rows.select(column).distinct(), "partitions")]
+# A partly replaced folder needs a scan of its own. A write that leaves more than this many compacts them.
+MAX_PARTLY_REPLACED = 16
 
 
 class ParquetTable:
@@ -69,31 +45,35 @@ class ParquetTable:
         self._root = Folder(spark, path)
         self._versions = VersionLog(self._root)
 
-    def create(self, content: DataFrame | StructType, partition_by: Sequence[str] = ()) -> Self:
+    def create(
+        self, content: DataFrame | StructType, partition_by: Sequence[str] = (), folder_per_partition: bool = False
+    ) -> Self:
         """Unless it exists, create the table with the given rows, or empty with the given schema.
 
-        Partition columns must hold text.
+        Partition columns must hold text. With `folder_per_partition` a write shuffles its rows into
+        files of one partition each, which suits a large table. Without it a write needs no shuffle,
+        and the partitions that it brings share their files.
         """
         if not self.exists():
             has_rows = isinstance(content, DataFrame)
-            first = Version(0, (content.schema if has_rows else content).toNullable(), list(partition_by))
-            if has_rows:
-                first = replace(first, folders=self._write(first, content, None, [content]))
-            self._versions.publish(first)
+            schema = (content.schema if has_rows else content).toNullable()
+            first = Version(0, schema, partition_by, folder_per_partition)
+            self._versions.publish(replace(first, folders=self._write(first, content)) if has_rows else first)
         return self
 
-    def adopt(self, origin: str, schema: StructType, partition_by: Sequence[str]) -> Self:
+    def adopt(
+        self, origin: str, schema: StructType, partition_by: Sequence[str], folder_per_partition: bool = False
+    ) -> Self:
         """Unless it exists, create the table from the Parquet data at `origin` without copying it.
 
-        A partition is read from there until a change to its rows moves it into the table's own
-        folders. The table never writes to `origin`, and from now on nothing else may.
+        A partition is read from there until it is replaced. The table never writes to `origin`, and
+        from now on nothing else may.
         """
         if not self.exists():
-            origin, column = Folder(self.spark, origin).uri, partition_by[0]
-            values = _values_of(self.spark.read.schema(schema).parquet(origin), column)
-            adopted = {f"origin/{_partition_folder(column, value)}": value for value in values}
-            first = Version(0, schema.toNullable(), list(partition_by), frozenset(adopted), origin, adopted)
-            self._versions.publish(first)
+            origin = Folder(self.spark, origin).uri
+            held = _partitions_in(self.spark.read.schema(schema).parquet(origin), partition_by)
+            folders = [DataFolder(origin, held, adopted=True)]
+            self._versions.publish(Version(0, schema.toNullable(), partition_by, folder_per_partition, folders))
         return self
 
     def exists(self) -> bool:
@@ -103,30 +83,27 @@ class ParquetTable:
     def schema(self) -> StructType:
         return self._versions.latest().schema
 
-    def read(self, partitions: Partitions = None) -> DataFrame:
-        """The rows of `partitions`. Folders of other partitions are not even listed."""
+    def read(self, partitions: Scope = None) -> DataFrame:
+        """The rows of `partitions`. Folders that hold only other partitions are not even listed."""
         version = self._versions.latest()
-        return self._scan(version, _folders_of(version, partitions))
+        return self._scan(version, version.partitions(partitions))
 
-    def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions into which `rows` fall."""
-        partition_by = self._versions.latest().partition_by
-        return _values_of(rows, partition_by[0]) if partition_by else None
+    def partitions_of(self, rows: DataFrame) -> Scope:
+        """The partitions that share their first value with one of `rows`."""
+        leading = self._versions.latest().partition_by[:1]
+        return _partitions_in(rows, leading) if leading else None
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by `rows`."""
-        self.rewrite(lambda held: rows, added=rows)
+    def overwrite(self, rows: DataFrame, partitions: Scope = None) -> None:
+        """Put `rows` in place of `partitions`, which are not read."""
+        self.rewrite(lambda held: rows, partitions)
 
-    def replace_where(
-        self, condition: Column, rows: DataFrame, partitions: Partitions = None, discard: Collection[str] = ()
-    ) -> None:
+    def replace_where(self, condition: Column, rows: DataFrame, partitions: Scope = None, discard: Scope = ()) -> None:
         """Delete the rows of `partitions` for which `condition` is true and all those of `discard`; add `rows`."""
         self.rewrite(
             lambda held: replace_rows(held, condition, rows),
             partitions,
             affected=lambda held: held.where(condition),
             discard=discard,
-            added=rows,
         )
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -136,85 +113,111 @@ class ParquetTable:
             lambda held: join_null_safe(held, keys, key, "anti").unionByName(rows),
             self.partitions_of(rows),
             affected=lambda held: join_null_safe(held, keys, key, "semi"),
-            added=rows,
         )
 
     def rewrite(
-        self,
-        change: Transform,
-        partitions: Partitions = None,
-        *,
-        affected: Transform | None = None,
-        discard: Collection[str] = (),
-        added: DataFrame | None = None,
+        self, change: Transform, partitions: Scope = None, *, affected: Transform | None = None, discard: Scope = ()
     ) -> None:
         """Replace the rows of `partitions` by `change(those rows)`, in one step.
 
         If another writer changes one of these partitions meanwhile, the work is redone on its result,
         so neither change is lost.
 
-        `affected` selects the rows that `change` needs to see; folders without any stay as they are.
+        `affected` selects the rows that `change` needs to see; partitions without any stay as they are.
         `discard` names partitions to drop unread in the same step.
-        `added` are the rows that `change` brings in. They are only counted, to find hot partitions.
         """
-        claimed = None if partitions is None else {*partitions, *discard}
+        claimed = None if partitions is None or discard is None else {*partitions, *discard}
         while True:
             base = self._versions.latest()
-            dropped = _folders_of(base, discard)
-            stale = _folders_of(base, partitions) - dropped
+            dropped = base.partitions(discard)
+            stale = base.partitions(partitions) - dropped
             if affected is not None and stale:
-                stale = frozenset(_values_of(affected(self._scan(base, stale, with_folder=True)), "_folder"))
-            held = self._scan(base, stale)
-            written = self._write(base, change(held), claimed, [held] if added is None else [held, added])
-            if self._swap(base, claimed, stale | dropped, written):
-                return
+                stale = _partitions_in(affected(self._scan(base, stale)), base.partition_by)
+            written = self._write(base, change(self._scan(base, stale)))
+            if published := self._swap(base, claimed, stale | dropped, written):
+                break
             log.info("Another writer changed %s first; applying the change again", self._root.path)
+        if len(_partly_replaced(published, adopted=False)) > MAX_PARTLY_REPLACED:
+            self.compact(adopted=False)
+
+    def compact(self, adopted: bool = True) -> None:
+        """Move the partitions out of folders that also hold replaced ones, so that those become unused.
+
+        An adopted folder counts among them unless `adopted` is false.
+        """
+        folders = _partly_replaced(self._versions.latest(), adopted)
+        if folders:
+            self.rewrite(lambda held: held, {partition for folder in folders for partition in folder.live})
 
     def unused_folders(self) -> list[str]:
         """Folders outside the latest version. Those that no running job still uses can be removed."""
         version = self._versions.latest()
-        stored = self._root.glob("data/*" + "/*=*" * len(version.partition_by))
-        return [f"{self._root.path}/{folder}" for folder in stored if folder not in version.folders]
-
-    def _scan(self, version: Version, folders: frozenset[str], with_folder: bool = False) -> DataFrame:
-        """The rows in `folders`, on request with the `_folder` that holds each."""
-        scans = []
-        if own := sorted(folders - version.adopted.keys()):
-            reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
-            depth = 2 + len(version.partition_by)
-            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
-            scans.append((reader.parquet(*(f"{self._root.path}/{name}" for name in own)), folder))
-        if values := [value for name, value in version.adopted.items() if name in folders]:
-            column = version.partition_by[0]
-            rows = self.spark.read.schema(version.schema).parquet(version.origin).where(is_one_of(column, values))
-            scans.append((rows, F.concat(F.lit(f"origin/{column}_key="), folder_key(column))))
-        if not scans:
-            return local_frame(self.spark, [], version.schema)
-        if with_folder:
-            return union_all(rows.withColumn("_folder", folder) for rows, folder in scans)
-        # Spark moves the partition columns of a partitioned origin to the end.
-        return union_all(rows for rows, _ in scans).select(version.schema.names)
-
-    def _write(
-        self, version: Version, rows: DataFrame, partitions: Partitions, inputs: Sequence[DataFrame]
-    ) -> frozenset[str]:
+        used = {folder.path for folder in version.folders}
+        stored = self._root.glob("data/*/partition=*" if version.folder_per_partition else "data/*")
+        return [f"{self._root.path}/{path}" for path in stored if path not in used]
+
+    def _scan(self, version: Version, partitions: Set[Partition]) -> DataFrame:
+        whole, scans = [], []
+        for folder in version.folders:
+            if not (wanted := folder.live & partitions):
+                continue
+            unwanted = (folder.live - wanted) | folder.replaced
+            if folder.adopted:
+                # Spark moves the columns by which that folder may be partitioned to the end.
+                rows = self.spark.read.schema(version.schema).parquet(folder.path).select(version.schema.names)
+            elif unwanted:
+                rows = self._files(version, folder.path)
+            else:
+                whole.append(folder.path)
+                continue
+            scans.append(rows.where(_tell_apart(version.partition_by, wanted, unwanted)))
+        if whole:
+            scans.append(self._files(version, *whole))
+        return union_all(scans) if scans else local_frame(self.spark, [], version.schema)
+
+    def _files(self, version: Version, *folders: str) -> DataFrame:
+        paths = (f"{self._root.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(version.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, version: Version, rows: DataFrame) -> list[DataFolder]:
         rows = rows.select(version.schema.names)
         given, wanted = rows.schema.simpleString(), version.schema.simpleString()
         if given.lower() != wanted.lower():
             raise TypeError(f"Cannot store {given} in {self._root.path}, which holds {wanted}")
-        levels = version.partition_by
-        if len(levels) > 1 or (levels and (partitions is None or len(partitions) > 1)):
-            rows = gather_partitions(rows, levels, gauge=union_all(part.select(levels[0]) for part in inputs))
-        keys = {f"{name}_key": folder_key(name) for name in levels}
-        destination = f"data/{uuid.uuid4().hex}"
-        rows.withColumns(keys).write.partitionBy(*keys).parquet(f"{self._root.path}/{destination}")
-        return frozenset(self._root.glob(destination + "/*=*" * len(keys)))
-
-    def _swap(self, base: Version, claimed: Partitions, old: frozenset[str], new: frozenset[str]) -> bool:
+
+        columns, path = version.partition_by, f"data/{uuid.uuid4().hex}"
+        writer = rows.write
+        if version.folder_per_partition:
+            gathered = rebalance(rows, *columns).withColumn("partition", row_folder_name(columns))
+            writer = gathered.write.partitionBy("partition")
+        writer.parquet(f"{self._root.path}/{path}")
+
+        stored = _partitions_in(self._files(version, path), columns)
+        if version.folder_per_partition:
+            return [DataFolder(f"{path}/partition={folder_name(one)}", frozenset([one])) for one in stored]
+        return [DataFolder(path, stored)] if stored else []
+
+    def _swap(self, base: Version, claimed: Scope, old: Set[Partition], new: Sequence[DataFolder]) -> Version | None:
         """Publish `new` in place of `old`, unless the claimed partitions have changed since `base`."""
         latest = base
-        while _folders_of(latest, claimed) == _folders_of(base, claimed):
-            if self._versions.publish(replace(latest, number=latest.number + 1, folders=(latest.folders - old) | new)):
-                return True
+        while latest.locations(claimed) == base.locations(claimed):
+            successor = latest.successor(old, new)
+            if self._versions.publish(successor):
+                return successor
             latest = self._versions.latest()
-        return False
+        return None
+
+
+def _partitions_in(rows: DataFrame, columns: Sequence[str]) -> frozenset[Partition]:
+    return frozenset(map(tuple, collect_bounded(rows.select(*columns).distinct(), "partitions")))
+
+
+def _tell_apart(columns: Sequence[str], wanted: Set[Partition], unwanted: Set[Partition]) -> Column:
+    """True for the rows of `wanted` and not for those of `unwanted`, by the shorter of the two lists."""
+    if len(wanted) <= len(unwanted):
+        return in_partitions(columns, wanted)
+    return ~holds(in_partitions(columns, unwanted))
+
+
+def _partly_replaced(version: Version, adopted: bool) -> list[DataFolder]:
+    return [folder for folder in version.folders if folder.replaced and (adopted or not folder.adopted)]

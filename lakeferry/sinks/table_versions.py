@@ -2,29 +2,60 @@
 
 import json
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence, Set
+from dataclasses import dataclass, replace
 from functools import lru_cache
+from typing import Self
 
 from pyspark.sql.types import StructType
 
+from lakeferry.functions.partitions import Partition
 from lakeferry.sources.files import Folder
 
+# Partitions, each given whole or by its first value alone. None in place of the collection means all.
+Scope = Collection[Partition | str | None] | None
+
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table.
+class DataFolder:
+    """A folder of Parquet files with the partitions that are read from it and those replaced since.
 
-    The folders named in `adopted` do not exist. Each stands for the rows at `origin` that have the
-    given value in the first partition column.
+    The path is relative to the table, except that of an `adopted` folder.
     """
 
+    path: str
+    live: frozenset[Partition]
+    replaced: frozenset[Partition] = frozenset()
+    adopted: bool = False
+
+    def without(self, partitions: Set[Partition]) -> Self:
+        return replace(self, live=self.live - partitions, replaced=self.replaced | (self.live & partitions))
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table."""
+
     number: int
     schema: StructType
-    partition_by: list[str]
-    folders: frozenset[str] = frozenset()
-    origin: str | None = None
-    adopted: Mapping[str, str | None] = field(default_factory=dict)
+    partition_by: Sequence[str]
+    folder_per_partition: bool = False
+    folders: Sequence[DataFolder] = ()
+
+    def locations(self, scope: Scope) -> set[tuple[str, Partition]]:
+        """Each stored partition of `scope`, once per folder that holds rows of it."""
+        stored = {(folder.path, partition) for folder in self.folders for partition in folder.live}
+        if scope is None:
+            return stored
+        wanted = {item if isinstance(item, tuple) else (item,) for item in scope}
+        return {(path, partition) for path, partition in stored if partition in wanted or partition[:1] in wanted}
+
+    def partitions(self, scope: Scope) -> set[Partition]:
+        return {partition for _, partition in self.locations(scope)}
+
+    def successor(self, removed: Set[Partition], added: Sequence[DataFolder]) -> Self:
+        kept = [folder.without(removed) for folder in self.folders if not folder.live <= removed]
+        return replace(self, number=self.number + 1, folders=[*kept, *added])
 
 
 class VersionLog:
@@ -46,31 +77,27 @@ class VersionLog:
         while step:
             number, step = (number + step, 2 * step) if self.exists(number + step) else (number, step // 2)
         stored = self._stored(number)
-        return Version(
-            number,
-            StructType.fromJson(stored["schema"]),
-            stored["partition_by"],
-            frozenset(stored["folders"]),
-            stored["origin"],
-            stored["adopted"],
-        )
+        folders = [
+            DataFolder(**folder | {name: frozenset(map(tuple, folder[name])) for name in ("live", "replaced")})
+            for folder in stored["folders"]
+        ]
+        schema = StructType.fromJson(stored["schema"])
+        return Version(number, schema, stored["partition_by"], stored["folder_per_partition"], folders)
 
     def publish(self, version: Version) -> bool:
         """Take the version's number. Of several writers renaming a folder to one name, one succeeds."""
+        if self.exists(version.number):
+            return False
         draft = f"versions/drafts/{uuid.uuid4().hex}"
-        text = json.dumps(
-            {
-                "draft": draft,
-                "schema": version.schema.jsonValue(),
-                "partition_by": version.partition_by,
-                "folders": sorted(version.folders),
-                "origin": version.origin,
-                "adopted": version.adopted,
-            }
-        )
-        if not self.exists(version.number):
-            self._root.write_text(f"{draft}/table.json", text)
-            self._root.rename(draft, f"versions/{version.number}")
+        content = {
+            "draft": draft,
+            "schema": version.schema.jsonValue(),
+            "partition_by": version.partition_by,
+            "folder_per_partition": version.folder_per_partition,
+            "folders": [vars(folder) for folder in version.folders],
+        }
+        self._root.write_text(f"{draft}/table.json", json.dumps(content, default=list))
+        self._root.rename(draft, f"versions/{version.number}")
         return self._stored(version.number)["draft"] == draft
 
 

@@ -7,16 +7,11 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeferry.model import BATCH, FULL, SLICE, Load, TableRef
-from lakeferry.operators.replace import superseded
+from lakeferry.functions.predicates import is_marked
+from lakeferry.model import CELL, FULL, INCR_PURGE, Load, TableRef
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.lake import Tables, is_plain_name
 
-# A folder per slice and batch lets an incremental load leave older batches alone. A folder per slice
-# suits a table whose batches would make tiny files.
-BY_BATCH = (SLICE, BATCH)
-BY_SLICE = (SLICE,)
-
 
 class Warehouse(Tables, Protocol):
     """The target tables of one database."""
@@ -29,7 +24,7 @@ class Warehouse(Tables, Protocol):
 
 
 class ParquetWarehouse:
-    """Targets stored as `<root>/<database>/<table>` and found by name alone."""
+    """Targets stored as `<root>/<database>/<table>`, partitioned by slice and batch, and found by name alone."""
 
     def __init__(self, spark: SparkSession, root: str, database: str):
         self._spark = spark
@@ -37,9 +32,9 @@ class ParquetWarehouse:
         self._folder = f"{root.rstrip('/')}/{quote(database, safe='')}"
         self._tables: dict[str, ParquetTable] = {}
 
-    def create(self, name: str, content: DataFrame | StructType, layout: Sequence[str] = BY_BATCH) -> ParquetTable:
+    def create(self, name: str, content: DataFrame | StructType, folder_per_partition: bool = True) -> ParquetTable:
         """Create a target with the given rows or schema, unless it exists."""
-        return self.table(name).create(content, layout)
+        return self.table(name).create(content, CELL, folder_per_partition)
 
     def table(self, name: str) -> ParquetTable:
         if not is_plain_name(name):
@@ -60,12 +55,15 @@ class ParquetWarehouse:
         return f"{self._database}.{table.name}"
 
     def replace(self, table: TableRef, loads: Sequence[Load], incoming: DataFrame) -> None:
-        """Delete and append in one step, rewriting only the folders that hold superseded rows."""
+        """Delete and append in one step.
+
+        Superseded slices and batches are dropped unread. Only a purge rewrites stored rows: those of
+        the batches in which it finds marked ones.
+        """
         loads = [load for load in loads if load.slice_name is not None]
-        incremental = [load for load in loads if load.mode != FULL]
         self.table(table.name).replace_where(
-            superseded(incremental),
+            is_marked(),
             incoming,
-            partitions={load.slice_name for load in incremental},
-            discard={load.slice_name for load in loads if load.mode == FULL},
+            partitions={load.slice_name for load in loads if load.mode == INCR_PURGE},
+            discard={load.slice_name if load.mode == FULL else load.cell for load in loads},
         )

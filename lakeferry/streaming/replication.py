@@ -51,7 +51,6 @@ def keep_current(
             lambda held: held.join(newest, key, "anti").unionByName(newest.where(~is_marked())),
             slices,
             affected=lambda held: held.join(newest, key, "semi"),
-            added=newest,
         )
 
     return published.writeStream.option("checkpointLocation", f"{checkpoint}/stream").foreachBatch(merge)

@@ -2,6 +2,7 @@
 
 from functools import partial
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,28 +10,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.runtime import in_parallel, local_frame
-from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.sinks.parquet_table import MAX_PARTLY_REPLACED, ParquetTable
 from lakeferry.sinks.table_versions import Version, VersionLog
 from lakeferry.sources.files import Folder
+from tests.support import executed_plan
 
 SCHEMA = "name string, batch string, n int"
 ROWS = [("a", "1", 1), ("a", "2", 2), ("b", "1", 3), (None, None, 4)]
 
 
+@pytest.fixture(params=[True, False], ids=["own folders", "shared folders"])
+def folder_per_partition(request) -> bool:
+    return request.param
+
+
 @pytest.fixture
-def table(spark, tmp_path) -> ParquetTable:
-    return ParquetTable(spark, f"{tmp_path}/a table").create(local_frame(spark, ROWS, SCHEMA), ["name", "batch"])
+def table(spark, tmp_path, folder_per_partition) -> ParquetTable:
+    rows = local_frame(spark, ROWS, SCHEMA)
+    return ParquetTable(spark, f"{tmp_path}/a table").create(rows, ["name", "batch"], folder_per_partition)
 
 
 def numbers(rows) -> list[int]:
     return sorted(row.n for row in rows.collect())
 
 
-def test_awkward_partition_values_stay_apart(spark, tmp_path):
+def files_of(table: ParquetTable) -> set[str]:
+    return set(map(unquote, table.read().inputFiles()))
+
+
+def test_awkward_partition_values_stay_apart(spark, tmp_path, folder_per_partition):
     names = [None, "", " ", "none", "0042", "42", "a/b=c", "..", "süd📦", "A", "a", "__HIVE_DEFAULT_PARTITION__"]
-    names.append("x" * 400)
+    names += ["-", "x" * 400]
     rows = [(name, "1", n) for n, name in enumerate(names)]
-    table = ParquetTable(spark, str(tmp_path)).create(local_frame(spark, rows, SCHEMA), ["name"])
+    table = ParquetTable(spark, str(tmp_path)).create(local_frame(spark, rows, SCHEMA), ["name"], folder_per_partition)
 
     assert [[tuple(row) for row in table.read([name]).collect()] for name in names] == [[row] for row in rows]
 
@@ -60,9 +72,12 @@ def test_an_adopted_partition_moves_only_when_its_rows_change(spark, adopted, or
     assert (numbers(adopted.read()), written()) == ([1, 2, 3, 4, 5], [5])
 
     adopted.replace_where(F.col("n").isin(2, 4), local_frame(spark, [], SCHEMA))
-    assert (numbers(adopted.read()), written()) == ([1, 3, 5], [1, 5])
+    assert (numbers(adopted.read()), written()) == ([1, 3, 5], [5])
 
     adopted.rewrite(lambda held: held, partitions=[], discard=["b"])
+    assert (numbers(adopted.read()), written()) == ([1, 5], [5])
+
+    adopted.compact()
     assert (numbers(adopted.read()), written()) == ([1, 5], [1, 5])
     assert numbers(spark.read.parquet(origin)) == [1, 2, 3, 4]
 
@@ -84,6 +99,7 @@ def test_reading_a_missing_table_says_so(spark, tmp_path):
         ParquetTable(spark, str(tmp_path)).read()
 
 
+@pytest.mark.parametrize("folder_per_partition", [True])
 def test_only_folders_with_affected_rows_are_rewritten(spark, table):
     before = table.read()
     table.replace_where(F.col("n") == 2, local_frame(spark, [("a", "2", 20)], SCHEMA), ["a"])
@@ -94,6 +110,29 @@ def test_only_folders_with_affected_rows_are_rewritten(spark, table):
     assert numbers(spark.read.parquet(*table.unused_folders())) == [2]
 
 
+@pytest.mark.parametrize("folder_per_partition", [False])
+def test_a_partition_is_replaced_without_rewriting_those_in_its_folder(spark, table):
+    before = files_of(table)
+    table.overwrite(local_frame(spark, [("a", "2", 20)], SCHEMA), [("a", "2"), (None, None)])
+
+    assert (numbers(table.read()), numbers(table.read(["a"])), table.unused_folders()) == ([1, 3, 20], [1, 20], [])
+    assert numbers(spark.read.parquet(*files_of(table) - before)) == [20]
+
+    table.compact()
+    assert numbers(table.read()) == numbers(spark.read.parquet(*files_of(table))) == [1, 3, 20]
+    assert numbers(spark.read.parquet(*table.unused_folders())) == [1, 2, 3, 4]
+
+
+def test_partly_replaced_folders_do_not_pile_up(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path)).create(StructType.fromDDL(SCHEMA), ["name", "batch"])
+    nights = range(MAX_PARTLY_REPLACED + 2)
+    for night in nights:
+        table.overwrite(local_frame(spark, [("kept", str(night), night), ("daily", None, -1)], SCHEMA), ["daily"])
+
+    assert numbers(table.read()) == [-1, *nights]
+    assert executed_plan(table.read()).count("FileScan") == 1
+
+
 def test_a_failed_write_changes_nothing(table):
     with pytest.raises(PySparkException):
         table.rewrite(lambda rows: rows.withColumn("n", F.when(F.col("n") < 3, 0).otherwise(F.raise_error("stop"))))

@@ -104,7 +104,7 @@ def test_a_hot_slice_is_written_by_many_tasks(spark, tmp_path):
     name = F.when(F.col("id") % 1000 == 0, "small").otherwise("hot").alias("name")
     rows = spark.range(60_000, numPartitions=8).select(name, F.expr("uuid()").alias("text"))
     with configured(spark, AS_IF_LARGE):
-        table = ParquetTable(spark, str(tmp_path)).create(rows, ["name"])
+        table = ParquetTable(spark, str(tmp_path)).create(rows, ["name"], folder_per_partition=True)
 
     assert len(table.read(["hot"]).inputFiles()) == 8
     assert len(table.read(["small"]).inputFiles()) == 1
@@ -113,8 +113,9 @@ def test_a_hot_slice_is_written_by_many_tasks(spark, tmp_path):
 def test_copies_that_compress_to_nothing_are_salted_over_several_tasks(spark):
     name = F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 1000).cast("string").alias("name")
     rows = spark.range(3_000_000, numPartitions=8).select(name)
+    sizes = dict(rows.groupBy("name").count().collect())
     with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}):
-        tasks = gather_partitions(rows, ["name"]).groupBy("name", F.spark_partition_id()).count().collect()
+        tasks = gather_partitions(rows, "name", sizes).groupBy("name", F.spark_partition_id()).count().collect()
 
     assert max(row["count"] for row in tasks) <= 250_000
     assert sum(row.name is not None for row in tasks) == 1000
