@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.predicates import is_replicated
+from lakeferry.functions.aggregates import sole_value
+from lakeferry.functions.predicates import is_pending, is_replicated
 from lakeferry.model import ACTIVE, FULL, INCREMENTAL_MODES, SLICE, SUCCESS
-from lakeferry.operators.outcomes import FILE_KEY, journal_updates
-from lakeferry.plans.pending import active_configurations, pending_rows
+from lakeferry.operators.outcomes import FILE_KEY, JOURNAL_KEY, journal_updates
+from lakeferry.plans.pending import active_configurations, pending_work
 from lakeferry.plans.routes import active_mappings, choose_routes
 from lakeferry.sources.control import ControlTables
 
@@ -62,8 +63,8 @@ def tables_without_mapping(pending: DataFrame, replicate_map: DataFrame) -> Data
     """Published tables whose pending files have no active mapping: INACTIVE, MISSPELT or ABSENT."""
     waiting = pending.groupBy("source_system", "publish_tablename").agg(
         F.count_distinct("file_id").alias("files"),
-        F.count_distinct("parent_batch_id").alias("batches"),
-        F.min("parent_batch_id").alias("first_batch"),
+        F.count_distinct("batch_id").alias("batches"),
+        F.min("batch_id").alias("first_batch"),
     )
     exact = replicate_map.groupBy("source_system", F.col("source_table").alias("publish_tablename")).agg(
         F.bool_or(F.col("data_load_flag").eqNullSafe(ACTIVE)).alias("active")
@@ -93,7 +94,7 @@ def journal_findings(load_results: DataFrame, journal: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("journal_rows"),
             F.bool_or(is_replicated()).alias("says_success"),
-            F.when(F.bool_and(status.isNotNull()) & (F.min(status) == F.max(status)), F.min(status)).alias("agreed"),
+            sole_value(status).alias("agreed"),
         )
     )
     finding = (
@@ -114,9 +115,15 @@ def files_never_cleared(control: ControlTables) -> DataFrame:
     Runs find files through the file log but update the journal by `data_source`. Such a row is never
     updated, so every run of the batch loads the file's tables again.
     """
+    files = (
+        pending_work(control)
+        .where(~F.col("markable"))
+        .groupBy(*FILE_KEY)
+        .agg(F.count_distinct("publish_tablename").alias("reloaded_tables"))
+    )
+    named = control.ingestion_log.where(is_pending()).select(*JOURNAL_KEY).distinct()
     return (
-        pending_rows(control, "data_source")
+        files.join(named, ["batch_id", "file_id"])
         .where(~F.col("data_source").eqNullSafe(F.col("source_system")))
-        .groupBy("source_system", F.col("parent_batch_id").alias("batch_id"), "file_id", "data_source")
-        .agg(F.count_distinct("publish_tablename").alias("reloaded_tables"))
+        .select(*FILE_KEY, "data_source", "reloaded_tables")
     )

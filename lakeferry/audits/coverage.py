@@ -50,7 +50,7 @@ def rows_out_of_reach(published: Mapping[str, DataFrame], routes: DataFrame) ->
     )
     return (
         stack(published, "source_table", SLICE, BATCH, "file_id")
-        .join(broadcast_if_small(reach), ["source_table", SLICE], "left")
+        .join(reach, ["source_table", SLICE], "left")
         .where(reason.isNotNull())
         .groupBy("source_table", SLICE, reason.alias("reason"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("file_id").alias("files"))

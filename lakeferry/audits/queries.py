@@ -8,9 +8,9 @@ from lakeferry.audits.key_screen import KeySummary
 from lakeferry.functions.predicates import in_slices
 from lakeferry.model import FULL, SLICE
 from lakeferry.operators.combine import stack
-from lakeferry.plans.pending import pending_rows
+from lakeferry.plans.pending import pending_work
 from lakeferry.plans.routes import choose_routes, dataset_routes, routes_between, slices_of
-from lakeferry.runtime import broadcast_if_small, freeze, scratch_folder
+from lakeferry.runtime import scratch_folder
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.schemas import ACCOUNT_KEY, LINEAGE_COLUMNS, SHIPMENT_KEY, SUBJECTS
 
@@ -37,7 +37,7 @@ def reconcile_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def _compared_as_mapped(dataset: Dataset, routes: DataFrame, subject: str) -> DataFrame:
     published, target = dataset.pair(subject)
-    routes = broadcast_if_small(routes_between(routes, f"pub_{subject}", f"tgt_{subject}").where("usable"))
+    routes = routes_between(routes, f"pub_{subject}", f"tgt_{subject}").where("usable")
     return reconcile.compare_through_mappings(published.alias(f"pub_{subject}"), target, routes)
 
 
@@ -50,7 +50,7 @@ def reconcile_mapped_visits(spark: SparkSession, folder: str) -> DataFrame:
 def full_load_waste(spark: SparkSession, folder: str) -> DataFrame:
     """Per fully loaded slice, the share that the target already holds and an incremental load could skip."""
     dataset = Dataset(spark, folder)
-    routes = freeze(dataset_routes(dataset).where(F.col("load_mode") == FULL))
+    routes = dataset_routes(dataset).where(F.col("load_mode") == FULL)
     shares = {name: reconcile.unchanged_share(_compared_as_mapped(dataset, routes, name)) for name in SUBJECTS}
     return stack(shares, "subject", "*")
 
@@ -147,7 +147,7 @@ def mapping_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def unmapped_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Published tables that hold up pending files for want of a mapping, with the likely cause."""
     tables = Dataset(spark, folder).control()
-    return control.tables_without_mapping(pending_rows(tables), tables.replicate_map)
+    return control.tables_without_mapping(pending_work(tables), tables.replicate_map)
 
 
 def journal_outcome_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.model import BASE_DATABASE
@@ -22,7 +21,6 @@ from lakeferry.sources.control import ControlStore
 from lakeferry.sources.database import Database
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.lake import CatalogLake, FolderLake
-from lakeferry.sources.schemas import TARGETS
 
 Settings = Mapping[str, Any]
 
@@ -69,8 +67,7 @@ def _database_opener(spark: SparkSession, section: Settings) -> Callable[[str],
         options = section.get("options", {}) | connection_options(_secret(section))
         return partial(ConnectorWarehouse, SparkConnector(spark, section["connector"]), options)
     if "url" in section and "copy_statement" in section:
-        schemas = {name: StructType.fromDDL(columns) for name, columns in TARGETS.items()}
-        connector = BulkLoadConnector(spark, section["copy_statement"], schemas)
+        connector = BulkLoadConnector(spark, section["copy_statement"])
         options, url = _jdbc_properties(section), section["url"]
         return lambda name: ConnectorWarehouse(connector, options | {"url": url.replace("{database}", name)})
     if "folder" in section:

@@ -9,7 +9,7 @@ from lakeferry.forecasts.load_time import catch_up_times, fit_load_times
 from lakeferry.operators.outcomes import FILE_KEY
 from lakeferry.plans.effects import slice_sizes
 from lakeferry.plans.loads import plan_loads
-from lakeferry.plans.pending import pending_rows
+from lakeferry.plans.pending import pending_work
 from lakeferry.plans.routes import dataset_routes
 from lakeferry.runtime import freeze, scratch_folder
 from lakeferry.scenario import FIRST_UNSEEN_BATCH
@@ -24,7 +24,7 @@ def load_time_model(spark: SparkSession, folder: str) -> DataFrame:
 def backlog_time_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """How long each source's pending loads of each target will take, going by its logged write times."""
     dataset = Dataset(spark, folder)
-    plan = plan_loads(pending_rows(dataset.control()), dataset_routes(dataset))
+    plan = plan_loads(pending_work(dataset.control()), dataset_routes(dataset))
     return catch_up_times(plan, slice_sizes(dataset.published()), fit_load_times(dataset["load_results"]))
 
 

@@ -1,4 +1,4 @@
-"""Aggregates that pick one row of a group.
+"""Aggregates that pick one row or value of a group.
 
 They combine before the shuffle, so a group holding a third of a table costs no more than any other.
 A ranking window would sort that group in a single task.
@@ -19,3 +19,8 @@ def least_row(*order: str) -> Column:
 def greatest_row(*order: str) -> Column:
     """The group's greatest row by `order`, nulls least, as a struct with those fields."""
     return F.max(F.struct(*order))
+
+
+def sole_value(value: Column) -> Column:
+    """The value that all rows of the group hold; null if they differ or one of them has none."""
+    return F.when(F.bool_and(value.isNotNull()) & (F.min(value) == F.max(value)), F.min(value))

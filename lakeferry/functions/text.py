@@ -4,7 +4,7 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DataType
 
 # Options under which a nested value loses nothing as JSON text.
 EXACT_JSON = {
@@ -17,13 +17,13 @@ EXACT_JSON = {
 _WHITE = r"\p{IsWhite_Space}"
 
 
-def as_text(field: StructField) -> Column:
-    """The column's value as text that loses nothing: bytes in hexadecimal, nested values as JSON."""
-    if isinstance(field.dataType, BinaryType):
-        return F.hex(field.name)
-    if isinstance(field.dataType, AtomicType):
-        return F.col(field.name).cast("string")
-    return F.to_json(field.name, EXACT_JSON)
+def as_text(value: Column, data_type: DataType) -> Column:
+    """A value as text that loses nothing: bytes in hexadecimal, nested values as JSON."""
+    if isinstance(data_type, BinaryType):
+        return F.hex(value)
+    if isinstance(data_type, AtomicType):
+        return value.cast("string")
+    return F.to_json(value, EXACT_JSON)
 
 
 def from_text(text: Column, data_type: DataType) -> Column:

@@ -56,8 +56,8 @@ def drain_backlog(deployment: Deployment, environment: str) -> tuple[list[BatchR
         raise_on_failure(results)
         results += [failed[load] for load in loads if load in failed]
 
-        ran = local_frame(deployment.spark, runs, BATCH_RUN_SCHEMA).withColumnRenamed("batch_id", "parent_batch_id")
-        covered = plan.pending.join(ran, ["source_system", "parent_batch_id"], "semi")
+        ran = local_frame(deployment.spark, runs, BATCH_RUN_SCHEMA)
+        covered = plan.pending.join(ran, ["source_system", "batch_id"], "semi")
         reports.append(journal_run(deployment.control, covered, results))
         done += runs
         if runs == upcoming:
@@ -87,11 +87,9 @@ def _upcoming_runs(pending: DataFrame, sound: Iterable[Load], done: Sequence[Bat
         [(load.source_system, load.batch_id, load.feed.source.name, True) for load in sound],
         "source_system string, batch_id string, publish_tablename string, succeeds boolean",
     )
-    # A run updates only the journal rows that name its source.
-    is_cleared = holds(F.col("succeeds") & (F.col("data_source") == F.col("source_system")))
+    is_cleared = holds(F.col("succeeds") & F.col("markable"))
     batches = (
-        pending.withColumnRenamed("parent_batch_id", "batch_id")
-        .join(succeeding, list(LOAD_KEY), "left")
+        pending.join(succeeding, list(LOAD_KEY), "left")
         .groupBy("source_system", "batch_id")
         .agg(
             F.count_distinct("file_id").alias("files"),
@@ -118,10 +116,10 @@ def _until_files_are_shared(upcoming: Sequence[BatchRun], pending: DataFrame) ->
     second one's turn then has to be worked out afresh from the journal.
     """
     shared = (
-        pending.groupBy("parent_batch_id", "file_id")
+        pending.groupBy("batch_id", "file_id")
         .agg(F.sort_array(F.collect_set("source_system")).alias("sources"))
         .where(F.size("sources") > 1)
-        .select("parent_batch_id", "sources")
+        .select("batch_id", "sources")
         .distinct()
     )
     partners = defaultdict(set)

@@ -115,9 +115,10 @@ class Loader:
             return "" if load.mode == UNMAPPED else MISSING_FLAG
         if load.feed not in self._feed_problems:
             try:
-                self._feed_problems[load.feed] = feed_problem(self.spark, load.feed, self.lake, self.warehouse)
+                problem = feed_problem(self.spark, load.feed, self.lake, self.warehouse, self.warehouse.exact_types)
             except _LOAD_FAULTS as error:
-                self._feed_problems[load.feed] = _error_text(error)
+                problem = _error_text(error)
+            self._feed_problems[load.feed] = problem
         return self._feed_problems[load.feed]
 
     def run(self, loads: Sequence[Load]) -> list[LoadResult]:

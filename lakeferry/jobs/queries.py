@@ -181,14 +181,13 @@ def warehouse_connector_load(spark: SparkSession, folder: str) -> DataFrame:
     An embedded database stands in for the warehouse. `stored_rows` is what it counts in the table afterwards.
     """
     dataset = Dataset(spark, folder)
-    schemas = {name: dataset[name].schema for name in TARGETS}
     routes = choose_routes(matching(dataset["replicate_map"], source_system=SOURCE_SYSTEM))
     loads = collect_loads(routes.withColumn("batch_id", F.lit(BATCH_ID)))
     with embedded_database(spark) as database:
-        warehouse = ConnectorWarehouse(BulkLoadConnector(spark, COPY_STATEMENT, schemas), {"url": database.url})
+        warehouse = ConnectorWarehouse(BulkLoadConnector(spark, COPY_STATEMENT), {"url": database.url})
         for target in {load.feed.target for load in loads}:
-            if target.name in schemas and is_plain_name(target.schema):
-                database.create_table(warehouse.qualified_name(target), schemas[target.name])
+            if target.name in TARGETS and is_plain_name(target.schema):
+                database.create_table(warehouse.qualified_name(target), dataset[target.name].schema)
 
         results = Loader(spark, dataset.lake(), warehouse).run(loads)
 

@@ -30,22 +30,18 @@ def outcome_records(pending: DataFrame, load_outcomes: DataFrame, on: Sequence[s
     `extra_columns`. A row without a load has no mapping: it fails with an empty message and target.
     """
     unmapped = F.col("status").isNull()
-    return (
-        pending.withColumnRenamed("parent_batch_id", "batch_id")
-        .join(load_outcomes, list(on), "left")
-        .select(
-            "source_system",
-            "batch_id",
-            F.col("configuration_id").alias("conf_id"),
-            F.coalesce("publish_count", F.lit(0)).alias("publish_count"),
-            "file_id",
-            F.coalesce("status", F.lit(FAILED)).alias("status"),
-            file_stem("file_name").alias("file_name"),
-            F.lit("").alias("s3_path"),
-            F.coalesce("message", F.lit("")).alias("message"),
-            F.when(unmapped, "").otherwise(F.col("target_table")).alias("target_table"),
-            *extra_columns,
-        )
+    return pending.join(load_outcomes, list(on), "left").select(
+        "source_system",
+        "batch_id",
+        F.col("configuration_id").alias("conf_id"),
+        F.coalesce("publish_count", F.lit(0)).alias("publish_count"),
+        "file_id",
+        F.coalesce("status", F.lit(FAILED)).alias("status"),
+        file_stem("file_name").alias("file_name"),
+        F.lit("").alias("s3_path"),
+        F.coalesce("message", F.lit("")).alias("message"),
+        F.when(unmapped, "").otherwise(F.col("target_table")).alias("target_table"),
+        *extra_columns,
     )
 
 

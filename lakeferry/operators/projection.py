@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lakeferry.functions.predicates import in_slices
+from lakeferry.functions.text import as_text
 from lakeferry.model import SLICE, Feed, TableRef
 from lakeferry.runtime import collect_bounded, local_frame
 from lakeferry.sources.lake import Tables
@@ -26,14 +27,16 @@ def _as_struct(select_list: str) -> Column:
     return F.expr(f"struct({select_list}\n)")
 
 
-def _signature(schema: StructType) -> list[str]:
-    return [field.simpleString().lower() for field in schema]
+def _signature(schema: StructType, with_types: bool = True) -> list[str]:
+    return [(field.simpleString() if with_types else field.name).lower() for field in schema]
 
 
-def select_list_problem(spark: SparkSession, feed: Feed, source: StructType, target: StructType) -> str | None:
+def select_list_problem(
+    spark: SparkSession, feed: Feed, source: StructType, target: StructType, exact_types: bool = True
+) -> str | None:
     """Why the feed's select list does not turn each source row into one target row; None if it does.
 
-    Only schemas are analysed. No row is read.
+    Only schemas are analysed. No row is read. Without `exact_types` the column names alone must agree.
     """
     if feed.select_list is None:
         return "The mapping has no select list"
@@ -45,14 +48,26 @@ def select_list_problem(spark: SparkSession, feed: Feed, source: StructType, tar
         selected = spark.sql(f"SELECT {literal_list}\nFROM {{rows}} AS `{feed.source.name}`", rows=no_rows)
     except PySparkException as error:
         return f"The select list cannot be applied row by row: {str(error).strip().splitlines()[0]}"
-    given, wanted = _signature(selected.schema), _signature(target)
+    given, wanted = _signature(selected.schema, exact_types), _signature(target, exact_types)
     if given != wanted:
         return f"The select list gives ({', '.join(given)}) but {feed.target.name} has ({', '.join(wanted)})"
     return None
 
 
-def _shaped(select_list: str, rows: Column, target: StructType) -> Column:
-    return F.when(rows, _as_struct(select_list).cast(target.toNullable()))
+def _selected(published: DataFrame, select_list: str) -> DataFrame:
+    return published.select(_as_struct(select_list).alias("row")).select("row.*")
+
+
+def _shaped(published: DataFrame, select_list: str, target: StructType) -> Column:
+    """The list's output as a struct of the target's types. A text column takes nested values as JSON."""
+    row, given = _as_struct(select_list), _selected(published, select_list).schema
+    if _signature(given) != _signature(target):
+        values = [
+            as_text(row[field.name], field.dataType) if isinstance(stored.dataType, StringType) else row[field.name]
+            for field, stored in zip(given, target, strict=True)
+        ]
+        row = F.struct(*values)
+    return row.cast(target.toNullable())
 
 
 def project(lake: Tables, source: TableRef, rows_by_list: Mapping[str, Column], target: StructType) -> DataFrame:
@@ -63,10 +78,10 @@ def project(lake: Tables, source: TableRef, rows_by_list: Mapping[str, Column],
     """
     wanted = reduce(operator.or_, rows_by_list.values(), F.lit(False))
     published = lake.read(source).alias(source.name).where(wanted)
-    plain = [published.select(_as_struct(text).alias("row")).select("row.*") for text in rows_by_list]
-    if plain and all(map(plain[0].sameSemantics, plain)):
+    plain = [_selected(published, text) for text in rows_by_list]
+    if plain and all(map(plain[0].sameSemantics, plain[1:])) and _signature(plain[0].schema) == _signature(target):
         return plain[0].to(target.toNullable())
-    choices = [_shaped(text, rows, target) for text, rows in rows_by_list.items()]
+    choices = [F.when(rows, _shaped(published, text, target)) for text, rows in rows_by_list.items()]
     return published.select(F.inline(F.array(F.coalesce(*choices, F.lit(None).cast(target.toNullable())))))
 
 
@@ -87,7 +102,9 @@ def mapped_rows(published: DataFrame, routes: DataFrame, target: StructType) ->
         f"source_system string, {SLICE} string, select_list int",
     )
     # Shaping comes before the join, so that `*` in a list means the published columns and no others.
-    shapes = F.array(*(_shaped(text, in_slices(slices), target) for text, slices in slices_by_list.items()))
+    shapes = F.array(
+        *(F.when(in_slices(slices), _shaped(published, text, target)) for text, slices in slices_by_list.items())
+    )
     return (
         published.where(in_slices({route[SLICE] for route in chosen}))
         .select(SLICE, F.posexplode(shapes.cast(ArrayType(target.toNullable()))).alias("select_list", "shaped"))

@@ -29,7 +29,7 @@ def slice_sizes(published: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def expected_outcomes(pending: DataFrame, routes: DataFrame, published: Mapping[str, DataFrame]) -> DataFrame:
-    """The outcome record that each pending row gets if no write fails. `routes` are checked routes."""
+    """The outcome record that each of `pending_rows` gets if no write fails. `routes` are checked routes."""
     usable = F.col("usable")
     load_outcomes = routes.join(slice_sizes(published), ["source_table", SLICE], "left").select(
         "source_system",
@@ -39,7 +39,8 @@ def expected_outcomes(pending: DataFrame, routes: DataFrame, published: Mapping[
         F.coalesce("problem", F.lit(SUCCESS_MESSAGE)).alias("message"),
         "target_table",
     )
-    return outcome_records(pending, broadcast_if_small(load_outcomes), ["source_system", "publish_tablename"])
+    files = pending.withColumnRenamed("parent_batch_id", "batch_id")
+    return outcome_records(files, broadcast_if_small(load_outcomes), ["source_system", "publish_tablename"])
 
 
 def load_effects(loads: DataFrame, published: Mapping[str, DataFrame], targets: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.functions.aggregates import sole_value
 from lakeferry.functions.predicates import is_pending, is_published
 from lakeferry.functions.text import file_stem, strip_white_space
 from lakeferry.model import ACTIVE
@@ -36,38 +37,61 @@ def ranked_configurations(load_config: DataFrame) -> DataFrame:
     )
 
 
-def pending_rows(control: ControlTables, *extra_columns: str) -> DataFrame:
-    """One row per file log row, pending journal row and active configuration of the file's object.
+def _with_configurations(files: DataFrame, load_config: DataFrame) -> DataFrame:
+    objects = files.withColumnRenamed("pattern_name", "source_object_name")
+    return objects.join(ranked_configurations(load_config), ["source_system", "source_object_name"])
 
-    `extra_columns` may name further file log columns or the journal's `data_source`.
-    """
+
+def pending_rows(control: ControlTables) -> DataFrame:
+    """One row per file log row, pending journal row and active configuration of the file's object."""
     entries = control.ingestion_log.where(is_pending()).select(
-        "file_id", F.col("batch_id").alias("parent_batch_id"), "data_source", "published_location"
+        "file_id", F.col("batch_id").alias("parent_batch_id"), "published_location"
     )
-    return (
-        control.file_log.join(entries, ["file_id", "parent_batch_id"])
-        .withColumnRenamed("pattern_name", "source_object_name")
-        .join(ranked_configurations(control.load_config), ["source_system", "source_object_name"])
-        .select(
-            F.trim("file_name").alias("file_name"),
-            "file_id",
-            "parent_batch_id",
-            F.trim("domain").alias("domain"),
-            F.trim("sub_domain").alias("sub_domain"),
-            "source_object_name",
-            F.trim("curated_tablename").alias("src_curated_tablename"),
-            "primary_key",
-            "publish_tablename",
-            "source_system",
-            "pt_file_name",
-            "configuration_id",
-            "full_or_incremental_load",
-            "row_num",
-            "s3_publish_path",
-            "s3_curated_path",
-            "published_location",
-            *extra_columns,
-        )
+    files = control.file_log.join(entries, ["file_id", "parent_batch_id"])
+    return _with_configurations(files, control.load_config).select(
+        F.trim("file_name").alias("file_name"),
+        "file_id",
+        "parent_batch_id",
+        F.trim("domain").alias("domain"),
+        F.trim("sub_domain").alias("sub_domain"),
+        "source_object_name",
+        F.trim("curated_tablename").alias("src_curated_tablename"),
+        "primary_key",
+        "publish_tablename",
+        "source_system",
+        "pt_file_name",
+        "configuration_id",
+        "full_or_incremental_load",
+        "row_num",
+        "s3_publish_path",
+        "s3_curated_path",
+        "published_location",
+    )
+
+
+def pending_work(control: ControlTables) -> DataFrame:
+    """What jobs need of `pending_rows`, with a file's pending journal rows folded into their number.
+
+    A file that both logs repeat a million times gives a million rows here, not a trillion. A file is
+    `markable` if all those `journal_rows` name its source system, since a run updates no others.
+    """
+    source = F.col("data_source")
+    entries = (
+        control.ingestion_log.where(is_pending())
+        .groupBy("file_id", "batch_id")
+        .agg(F.count("*").alias("journal_rows"), sole_value(source).alias("data_source"))
+    )
+    files = control.file_log.withColumnRenamed("parent_batch_id", "batch_id")
+    return _with_configurations(look_up(files, entries, ["file_id", "batch_id"], "inner"), control.load_config).select(
+        "source_system",
+        "batch_id",
+        "file_id",
+        F.trim("file_name").alias("file_name"),
+        "configuration_id",
+        F.trim("curated_tablename").alias("src_curated_tablename"),
+        "publish_tablename",
+        "journal_rows",
+        source.eqNullSafe(F.col("source_system")).alias("markable"),
     )
 
 

@@ -7,7 +7,7 @@ from lakeferry.operators.projection import mapped_rows
 from lakeferry.plans.effects import cell_counts, dry_run, expected_outcomes
 from lakeferry.plans.loads import LOAD_KEY, plan_loads, with_routes
 from lakeferry.plans.parameters import resolve_runs, target_database
-from lakeferry.plans.pending import pending_rows, published_files, ranked_configurations
+from lakeferry.plans.pending import pending_rows, pending_work, published_files, ranked_configurations
 from lakeferry.plans.routes import choose_routes, dataset_routes, routes_between
 from lakeferry.plans.statements import planned_deletes
 from lakeferry.scenario import BATCH_ID, DEVELOPMENT, SOURCE_SYSTEM
@@ -70,7 +70,7 @@ def mapping_routes(spark: SparkSession, folder: str) -> DataFrame:
 def load_plan(spark: SparkSession, folder: str) -> DataFrame:
     """One load per source, batch and published table with pending files."""
     control = Dataset(spark, folder).control()
-    return plan_loads(pending_rows(control), choose_routes(control.replicate_map)).select(
+    return plan_loads(pending_work(control), choose_routes(control.replicate_map)).select(
         *LOAD_KEY, "target_table", SLICE, "load_mode", "pending_rows", "files", "curated_tables"
     )
 
@@ -78,7 +78,7 @@ def load_plan(spark: SparkSession, folder: str) -> DataFrame:
 def delete_statements(spark: SparkSession, folder: str) -> DataFrame:
     """The delete that the development warehouse has to run before each planned load."""
     control = Dataset(spark, folder).control()
-    plan = plan_loads(pending_rows(control), choose_routes(control.replicate_map))
+    plan = plan_loads(pending_work(control), choose_routes(control.replicate_map))
     return planned_deletes(plan, target_database(DEVELOPMENT))
 
 
@@ -99,5 +99,5 @@ def file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def load_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows each pending load would delete and append."""
     dataset = Dataset(spark, folder)
-    plan = plan_loads(pending_rows(dataset.control()), dataset_routes(dataset))
+    plan = plan_loads(pending_work(dataset.control()), dataset_routes(dataset))
     return dry_run(plan, dataset.published(), dataset.targets())

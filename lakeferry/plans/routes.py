@@ -1,11 +1,13 @@
 """Which mapping applies to a source's published table, in which mode, and whether it can run."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeferry.functions.aggregates import least_row
 from lakeferry.model import ACTIVE, FULL, INCR, INCR_PURGE, INVALID, SLICE, Feed, TableRef
-from lakeferry.operators.combine import join_null_safe
 from lakeferry.operators.projection import select_list_problem
 from lakeferry.runtime import collect_bounded, local_frame
 from lakeferry.sources.dataset import Dataset
@@ -79,7 +81,7 @@ def feed_of(route: Row) -> Feed:
     return Feed(source, TableRef(route.target_schema, route.target_table), route.source_columns)
 
 
-def feed_problem(spark: SparkSession, feed: Feed, lake: Tables, warehouse: Tables) -> str | None:
+def feed_problem(spark: SparkSession, feed: Feed, lake: Tables, warehouse: Tables, exact_types: bool) -> str | None:
     """Why rows cannot travel along `feed`, or None if they can."""
     source = lake.schema(feed.source)
     if source is None:
@@ -87,27 +89,23 @@ def feed_problem(spark: SparkSession, feed: Feed, lake: Tables, warehouse: Table
     target = warehouse.schema(feed.target)
     if target is None:
         return f"There is no target table {feed.target.name}"
-    return select_list_problem(spark, feed, source, target)
+    return select_list_problem(spark, feed, source, target, exact_types)
 
 
-def checked_routes(replicate_map: DataFrame, lake: Tables, warehouse: Tables) -> DataFrame:
+def checked_routes(replicate_map: DataFrame, lake: Tables, warehouse: Tables, exact_types: bool = True) -> DataFrame:
     """The routes with two more columns: `usable`, and the `problem` of a route that is not.
 
     Select lists have to be compiled before any task runs, so each distinct feed is checked once here.
     """
     spark = replicate_map.sparkSession
     routes = choose_routes(replicate_map)
-    feeds = collect_bounded(routes.select(*FEED_COLUMNS).distinct(), "distinct mappings")
-    verdicts = local_frame(
-        spark,
-        [(*row, feed_problem(spark, feed_of(row), lake, warehouse)) for row in feeds],
-        ", ".join(f"{name} string" for name in (*FEED_COLUMNS, "problem")),
-    )
-    return (
-        join_null_safe(routes, verdicts, FEED_COLUMNS)
-        .withColumn("problem", F.when(F.col("load_mode") == INVALID, MISSING_FLAG).otherwise(F.col("problem")))
-        .withColumn("usable", F.col("problem").isNull())
-    )
+    check = cache(lambda feed: feed_problem(spark, feed, lake, warehouse, exact_types))
+    checked = [
+        (*route, MISSING_FLAG if route.load_mode == INVALID else check(feed_of(route)))
+        for route in collect_bounded(routes, "routes")
+    ]
+    schema = StructType([*routes.schema, StructField("problem", StringType())])
+    return local_frame(spark, checked, schema).withColumn("usable", F.col("problem").isNull())
 
 
 def dataset_routes(dataset: Dataset) -> DataFrame:

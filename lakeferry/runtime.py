@@ -57,14 +57,19 @@ def collect_bounded(frame: DataFrame, what: str, limit: int = CONTROL_ROW_LIMIT)
     return rows
 
 
+def broadcast_within(frame: DataFrame, most_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a narrow frame of at most `most_rows` rows for broadcast. Beyond `limit` its joins are shuffled."""
+    return F.broadcast(frame) if most_rows <= limit else frame
+
+
 def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Freeze a narrow summary and mark it for broadcast only if its counted size allows that.
 
     Spark cannot tell that an aggregate of a large table is small, and would shuffle the other side
-    of the join before finding out. Beyond `limit` the join is an ordinary shuffled one.
+    of the join before finding out.
     """
     frozen = freeze(frame)
-    return F.broadcast(frozen) if frozen.count() <= limit else frozen
+    return broadcast_within(frozen, frozen.count(), limit)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -9,9 +9,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField, StructType
+from pyspark.sql.types import StructField
 
-from lakeferry.functions.text import as_text, from_text
+from lakeferry.functions.text import as_text
 from lakeferry.runtime import shared_folder
 from lakeferry.sinks.external import APPEND_OPTIONS
 from lakeferry.sources.database import Database
@@ -22,8 +22,8 @@ _NOT_FOR_JDBC = frozenset({"url", "dbtable", "preactions", *APPEND_OPTIONS})
 
 def _csv_field(field: StructField) -> Column:
     """Every value is quoted, so that only null is empty and no loader trims the spaces off a text."""
-    quote = F.lit('"')
-    return F.coalesce(F.concat(quote, F.replace(as_text(field), quote, F.lit('""')), quote), F.lit(""))
+    text, quote = as_text(F.col(field.name), field.dataType), F.lit('"')
+    return F.coalesce(F.concat(quote, F.replace(text, quote, F.lit('""')), quote), F.lit(""))
 
 
 class BulkLoadConnector:
@@ -31,21 +31,14 @@ class BulkLoadConnector:
 
     The connection options are `url` and any JDBC properties. `copy_statement` may use `{schema}`,
     `{table}`, and either `{folder}` to run once or `{file}` to run for each staged file.
-
-    JDBC has no structs, arrays or maps. Columns to which `schemas` gives such a type, per table name,
-    are kept in the warehouse as JSON text.
     """
 
-    def __init__(self, spark: SparkSession, copy_statement: str, schemas: Mapping[str, StructType] | None = None):
+    def __init__(self, spark: SparkSession, copy_statement: str):
         self._spark = spark
         self._copy_statement = copy_statement
-        self._schemas = schemas or {}
 
     def read(self, options: Mapping[str, str]) -> DataFrame:
-        _, table = options["dbtable"].rsplit(".", 1)
-        nested = [field for field in self._schemas.get(table, ()) if not isinstance(field.dataType, AtomicType)]
-        rows = self._database(options).query(f"select * from {options['dbtable']}")
-        return rows.withColumns({field.name: from_text(F.col(field.name), field.dataType) for field in nested})
+        return self._database(options).query(f"select * from {options['dbtable']}")
 
     def append(self, rows: DataFrame, options: Mapping[str, str]) -> None:
         schema, table = options["dbtable"].rsplit(".", 1)

@@ -40,7 +40,7 @@ def _may_need_escapes(field: StructField) -> bool:
 
 
 def _encode(field: StructField) -> Column:
-    text = as_text(field)
+    text = as_text(F.col(field.name), field.dataType)
     if _may_need_escapes(field):
         text = _replace_all(text, [(_BACKSLASH, 2 * _BACKSLASH), *ESCAPES.items()])
     return F.coalesce(text, F.lit(NULL))

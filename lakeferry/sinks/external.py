@@ -65,6 +65,9 @@ class ConnectorWarehouse:
     Tables are named `<database>.<schema>.<table>`. Leave `database` out where the connection selects it.
     """
 
+    # A warehouse has types of its own: a bigint may be decimal(38,0) there, and a struct JSON text.
+    exact_types = False
+
     def __init__(self, connector: Connector, options: Mapping[str, str], database: str | None = None):
         self._connector = connector
         self._options = dict(options)

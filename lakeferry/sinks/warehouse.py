@@ -16,6 +16,9 @@ from lakeferry.sources.lake import Tables, is_plain_name
 class Warehouse(Tables, Protocol):
     """The target tables of one database."""
 
+    # Whether a select list must give the target's very types. If not, a load converts its values.
+    exact_types: bool
+
     def qualified_name(self, table: TableRef) -> str:
         """The table's full name. References with the same full name are the same table."""
 
@@ -26,6 +29,8 @@ class Warehouse(Tables, Protocol):
 class ParquetWarehouse:
     """Targets stored as `<root>/<database>/<table>`, partitioned by slice and batch, and found by name alone."""
 
+    exact_types = True
+
     def __init__(self, spark: SparkSession, root: str, database: str):
         self._spark = spark
         self._database = database

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeferry.functions.predicates import in_slices, is_marked
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.jobs.loader import raise_on_failure
-from lakeferry.model import BATCH, SLICE
+from lakeferry.model import BATCH, CELL, SLICE
 from lakeferry.operators.versions import newest_versions
 from lakeferry.plans.loads import collect_loads
 from lakeferry.plans.routes import checked_routes
-from lakeferry.runtime import freeze
+from lakeferry.runtime import broadcast_within, collect_bounded, freeze
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.control import matching
 
@@ -38,20 +38,24 @@ def keep_current(
     which makes a replayed micro-batch harmless.
     """
     key = [SLICE, *business_key]
-    deletions = ParquetTable(target.spark, f"{checkpoint}/deletions").create(published.schema)
+    deletions = ParquetTable(target.spark, f"{checkpoint}/deletions").create(published.schema, CELL)
 
     def merge(arrived: DataFrame, _: int) -> None:
-        keys = arrived.select(key).distinct()
-        slices = target.partitions_of(arrived)
-        known = target.read(slices).unionByName(deletions.read()).join(keys, key, "semi")
+        slices = dict(collect_bounded(arrived.groupBy(SLICE).count(), "slices"))
+        # The keys of an ordinary micro-batch go to the stored rows, which then need no shuffle.
+        keys = broadcast_within(arrived.select(key).distinct(), sum(slices.values()))
+
+        def with_these_keys(held: DataFrame) -> DataFrame:
+            return held.join(keys, key, "semi")
+
+        def store(table: ParquetTable, rows: DataFrame) -> None:
+            table.rewrite(lambda held: held.join(keys, key, "anti").unionByName(rows), slices, affected=with_these_keys)
+
+        known = with_these_keys(target.read(slices).unionByName(deletions.read(slices)))
         newest = freeze(newest_versions(known.unionByName(arrived), key))
         # Deletions first: a stop between the two writes must not forget why a key left the target.
-        deletions.upsert(newest.where(is_marked()), key)
-        target.rewrite(
-            lambda held: held.join(newest, key, "anti").unionByName(newest.where(~is_marked())),
-            slices,
-            affected=lambda held: held.join(newest, key, "semi"),
-        )
+        store(deletions, newest.where(is_marked()))
+        store(target, newest.where(~is_marked()))
 
     return published.writeStream.option("checkpointLocation", f"{checkpoint}/stream").foreachBatch(merge)
 
@@ -81,7 +85,8 @@ def load_on_announcement(
 
         loader = deployment.loader(environment)
         mappings = matching(deployment.control.mappings(), source_table=source_table)
-        routes = freeze(checked_routes(mappings, loader.lake, loader.warehouse).where("usable"))
+        checked = checked_routes(mappings, loader.lake, loader.warehouse, loader.warehouse.exact_types)
+        routes = checked.where("usable")
         place = ["target_table", SLICE]
         oldest_new = routes.join(arrived, "source_system").groupBy(place).agg(F.min("run_id").alias("from_run"))
         due = served.read().join(routes, "source_system").join(oldest_new, place).where("run_id >= from_run")

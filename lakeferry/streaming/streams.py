@@ -16,6 +16,8 @@ from lakeferry.sources.schemas import SCHEMAS
 
 # A long backlog is worked off in micro-batches of this size, each of which is a point to resume from.
 BYTES_PER_MICRO_BATCH = 256 * 1024**3
+# By default Spark skips a file that is dated a week before the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -23,7 +25,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
     # The file source refuses the path of a single file but takes a pattern that matches only that path.
     pattern = f"{folder}/{{{name}}}.parquet"
     reader = spark.readStream.schema(schema or SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(pattern)
+    return reader.options(maxBytesPerTrigger=BYTES_PER_MICRO_BATCH, maxFileAge=_MAX_FILE_AGE).parquet(pattern)
 
 
 def upserting(changes: DataFrame, table: ParquetTable, key: Sequence[str], checkpoint: str) -> DataStreamWriter:

@@ -1,14 +1,16 @@
 """Loading into warehouses outside Spark, and from Spark's catalog."""
 
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from lakeferry.equivalent_sql import equivalent_sql
+from lakeferry.functions.text import from_text
 from lakeferry.jobs.loader import Loader, raise_on_failure
 from lakeferry.jobs.queries import warehouse_connector_load
 from lakeferry.model import FULL, INCR, INCR_PURGE, Feed, Load, LoadError, TableRef
@@ -16,7 +18,7 @@ from lakeferry.operators.replace import incoming_rows
 from lakeferry.plans.loads import collect_loads
 from lakeferry.plans.parameters import target_database
 from lakeferry.plans.routes import dataset_routes
-from lakeferry.runtime import shared_folder
+from lakeferry.runtime import local_frame, shared_folder
 from lakeferry.scenario import BATCH_ID, SLICE_NAME, SOURCE_SYSTEM
 from lakeferry.sinks.bulk_load import BulkLoadConnector
 from lakeferry.sinks.external import ConnectorWarehouse, SparkConnector, connection_options
@@ -132,7 +134,7 @@ def sql_warehouse(spark):
     schemas = {name: StructType.fromDDL(columns) for name, columns in TARGETS.items()}
 
     def opened(copy_statement: str = COPY_STATEMENT) -> ConnectorWarehouse:
-        return ConnectorWarehouse(BulkLoadConnector(spark, copy_statement, schemas), {"url": database.url})
+        return ConnectorWarehouse(BulkLoadConnector(spark, copy_statement), {"url": database.url})
 
     with embedded_database(spark) as database:
         for name, schema in schemas.items():
@@ -181,7 +183,25 @@ def test_every_usable_mapping_reaches_the_sql_warehouse_unchanged(spark, folder,
     raise_on_failure(Loader(spark, dataset.lake(), warehouse).run(loads))
 
     for name in TARGETS:
-        assert_same_rows(warehouse.read(TableRef("SALES", name)), model.tables[name])
+        stored = warehouse.read(TableRef("SALES", name))
+        nested = [field for field in dataset[name].schema if not isinstance(field.dataType, AtomicType)]
+        parsed = stored.withColumns({field.name: from_text(F.col(field.name), field.dataType) for field in nested})
+        assert_same_rows(parsed, model.tables[name])
+
+
+@pytest.mark.parametrize(("quantity", "stored"), [(5, [(Decimal(2**40), 5)]), (100_000, [])])
+def test_values_are_converted_to_the_types_of_the_warehouse_unless_they_overflow(spark, tmp_path, quantity, stored):
+    columns = "file_id bigint, quantity int, data_src_nm string, batch_id string, del_flg string"
+    local_frame(spark, [(2**40, quantity, "a", "1", "0")], columns).write.parquet(f"{tmp_path}/pub_shipments.parquet")
+    own_types = columns.replace(" bigint", " decimal(20,0)").replace(" int", " decimal(4,0)")
+    with embedded_database(spark) as database:
+        database.create_table("SALES.tgt_shipments", StructType.fromDDL(own_types))
+        warehouse = ConnectorWarehouse(BulkLoadConnector(spark, COPY_STATEMENT), {"url": database.url})
+
+        (result,) = Loader(spark, FolderLake(spark, str(tmp_path)), warehouse).run([Load(FEED, FULL, "a")])
+
+        assert result.succeeded if stored else "100000" in result.message
+        assert [row[:2] for row in warehouse.read(FEED.target).collect()] == stored
 
 
 def test_the_report_of_a_connector_load(spark, folder):

@@ -10,6 +10,7 @@ from lakeferry.jobs.replicate import journal_run, plan_run, replicate_all_source
 from lakeferry.jobs.rollback import roll_back
 from lakeferry.jobs.sandbox import Sandbox
 from lakeferry.model import LoadError
+from lakeferry.plans.queries import load_plan
 from lakeferry.sinks.warehouse import ParquetWarehouse
 from tests.support import frame, rows_of, write_tables
 
@@ -135,6 +136,18 @@ def test_a_file_that_becomes_ready_during_a_run_is_left_for_the_next(spark, tmp_
     assert statuses(sandbox) == ["SUCCESS", None]
 
 
+def test_a_file_that_both_logs_repeat_endlessly_is_loaded_and_journalled_once(spark, tmp_path):
+    copies, tables = 200_000, tables_with([("a", "1", "5")])
+    repeated = {name: tables[name] * copies for name in ("file_log", "ingestion_log")}
+    sandbox = sandbox_of(spark, tmp_path, tables | repeated)
+
+    report = replicate_batch(sandbox.deployment(), "a", "1", "prod")
+
+    assert (report.outcomes.count(), loaded_files(sandbox)) == (1, [0])
+    assert sandbox.journal.read().where("target_status = 'SUCCESS'").count() == copies
+    assert load_plan(spark, sandbox.dataset.folder).first().pending_rows == copies**2
+
+
 def test_updates_that_match_no_journal_row_are_counted(spark, tmp_path):
     tables = tables_with([("a", "1", "5"), ("a", "1", "6")])
     tables["ingestion_log"][1]["data_source"] = "A"

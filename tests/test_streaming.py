@@ -1,7 +1,9 @@
 """A stream that gets its rows shuffled, in parts, with stops and replays must end like a single pass."""
 
+import os
 import random
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -97,6 +99,15 @@ def test_rows_are_appended_exactly_once(spark, inbox):
     assert_same_rows(spark.read.parquet(inbox.table), [row for row in published if row["data_src_nm"] in slices])
 
 
+def test_a_file_with_an_old_date_is_still_picked_up(spark, inbox):
+    for file_id, year in enumerate([2024, 2020]):
+        path = inbox.root / f"pub_shipments.parquet/{file_id}.parquet"
+        write_rows(path, "pub_shipments", [{"file_id": file_id, "data_src_nm": "a"}])
+        os.utime(path, (0, datetime(year, 1, 1).timestamp()))
+        catch_up(append_rows(inbox.stream("pub_shipments"), ["a"], inbox.table, inbox.checkpoint))
+    assert sorted(row.file_id for row in spark.read.parquet(inbox.table).collect()) == [0, 1]
+
+
 def test_current_versions(spark, odd_folder, inbox):
     schema = Dataset(spark, odd_folder)["pub_shipments"].schema
     target = ParquetTable(spark, inbox.table).create(schema, ["data_src_nm", "batch_id"])
