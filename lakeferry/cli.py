@@ -14,8 +14,9 @@ from lakeferry.jobs import replicate
 from lakeferry.jobs.drain import drain_backlog
 from lakeferry.jobs.initial_load import load_all_history
 from lakeferry.jobs.loader import LoadResult
+from lakeferry.jobs.repair import repair_mapped_slices
 from lakeferry.jobs.rollback import roll_back
-from lakeferry.jobs.setup import Start, set_up
+from lakeferry.jobs.setup import Start, compact_tables, set_up
 from lakeferry.registry import AREAS, all_queries, queries_of
 from lakeferry.session import build_session, local_settings
 from lakeferry.sources.dataset import Dataset
@@ -51,6 +52,13 @@ def _replicate(spark: SparkSession, settings: Settings, args: argparse.Namespace
     return _finish(report, settings, args)
 
 
+def _workflow(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
+    """replicate the source system, batch and environment that a workflow run names"""
+    runs = Dataset(spark, args.tables)["workflow_runs"]
+    report = replicate.replicate_workflow_run(open_deployment(spark, settings), runs, args.run_id)
+    return _finish(report, settings, args)
+
+
 def _nightly(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
     """replicate one batch of every source system"""
     report = replicate.replicate_all_sources(open_deployment(spark, settings), args.batch, args.environment)
@@ -90,6 +98,19 @@ def _rollback(spark: SparkSession, settings: Settings, args: argparse.Namespace)
     return 0
 
 
+def _repair(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
+    """reload the batches whose target rows differ from what their mapping makes of the lake"""
+    log.info("Reloaded %d batches", repair_mapped_slices(open_deployment(spark, settings), args.environment))
+    return 0
+
+
+def _compact(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
+    """rewrite Parquet folders that still hold replaced rows, and print the folders no longer in use"""
+    for folder in compact_tables(open_deployment(spark, settings), args.environment):
+        print(folder)
+    return 0
+
+
 def _follow(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
     """load batches as workflow runs announce them"""
     runs = stream_table(spark, args.tables, "workflow_runs")
@@ -164,7 +185,12 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(
             "--run-id", type=int, default=time.time_ns() // 1000, help="id for the outcome log; must rise with time"
         )
+    add("workflow", _workflow, "--config", "--tables").add_argument(
+        "--run-id", type=int, required=True, help="the run's id in the table workflow_runs"
+    )
     add("rollback", _rollback, *job, "--source-system", "--batch")
+    add("repair", _repair, *job)
+    add("compact", _compact, *job)
     add("setup", _setup, *job, "--tables").add_argument(
         "--start",
         type=Start,

@@ -7,13 +7,13 @@ A ranking window would sort that group in a single task.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeferry.functions.sql_text import quoted
+
 
 def least_row(*order: str) -> Column:
     """The group's least row by `order`, nulls last, as a struct with those fields."""
-    fields = []
-    for name in order:
-        fields += [F.col(name).isNull().alias(f"{name}_is_null"), F.col(name)]
-    return F.min(F.struct(*fields))
+    fields = ", ".join(f"{name} is null, {name}" for name in map(quoted, order))
+    return F.expr(f"min(struct({fields}))")
 
 
 def greatest_row(*order: str) -> Column:

@@ -9,14 +9,15 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeferry.functions.sql_text import quoted, text_literal
+
 # One value per partition column. None stands for null.
 Partition = tuple[str | None, ...]
 
 
 def is_one_of(column: str, values: Collection[str | None]) -> Column:
     """The column holds one of `values`, among which None stands for null. The test reaches the scan."""
-    texts = sorted(set(values) - {None})
-    listed = F.col(column).isin(texts) if texts else F.lit(False)
+    listed = _is_listed(quoted(column), set(values) - {None})
     return listed | F.col(column).isNull() if None in values else listed
 
 
@@ -33,7 +34,7 @@ def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) ->
     within_bounds = reduce(operator.and_, map(is_one_of, columns, values))
     if len(partitions) == math.prod(map(len, values)):
         return within_bounds
-    return within_bounds & _row_key(columns).isin(sorted(map(_key, partitions)))
+    return within_bounds & _is_listed(_row_key(columns), set(map(_key, partitions)))
 
 
 def folder_name(partition: Partition) -> str:
@@ -43,7 +44,11 @@ def folder_name(partition: Partition) -> str:
 
 def row_folder_name(columns: Sequence[str]) -> Column:
     """The `folder_name` of the row's partition."""
-    return F.md5(_row_key(columns))
+    return F.md5(F.expr(_row_key(columns)))
+
+
+def _is_listed(expression: str, texts: Collection[str]) -> Column:
+    return F.expr(f"{expression} in ({', '.join(map(text_literal, sorted(texts)))})") if texts else F.lit(False)
 
 
 def _key(partition: Partition) -> str:
@@ -51,6 +56,7 @@ def _key(partition: Partition) -> str:
     return "".join("-" if value is None else f"{len(value)}:{value}" for value in partition)
 
 
-def _row_key(columns: Sequence[str]) -> Column:
-    sized = (F.concat(F.length(name).cast("string"), F.lit(":"), name) for name in columns)
-    return F.concat(*(F.coalesce(value, F.lit("-")) for value in sized))
+def _row_key(columns: Sequence[str]) -> str:
+    """SQL for the `_key` of the row's partition."""
+    values = (f"coalesce(length({name}) || ':' || {name}, '-')" for name in map(quoted, columns))
+    return f"concat({', '.join(values)})"

@@ -27,7 +27,7 @@ from lakeferry.model import (
     LoadError,
 )
 from lakeferry.operators.replace import incoming_rows, superseded
-from lakeferry.plans.routes import MISSING_FLAG, feed_problem
+from lakeferry.plans.routes import MISSING_FLAG, checked_routes, feed_problem
 from lakeferry.runtime import collect_bounded, in_parallel, local_frame
 from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.lake import Tables
@@ -109,6 +109,10 @@ class Loader:
         self._max_shrink = max_shrink
         self._feed_problems: dict[Feed, str | None] = {}
 
+    def usable_routes(self, mappings: DataFrame) -> DataFrame:
+        """The routes of `mappings` that can run between this lake and this warehouse."""
+        return checked_routes(mappings, self.lake, self.warehouse, self.warehouse.exact_types).where("usable")
+
     def problem(self, load: Load) -> str | None:
         """Why `load` cannot start, or None if it can. For want of a mapping the text is empty."""
         if load.mode in (UNMAPPED, INVALID):

@@ -1,17 +1,23 @@
 """Reloading only those batches whose target rows no longer equal the published ones."""
 
+import logging
+from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.predicates import in_cells, in_slices, is_marked
+from lakeferry.jobs.deployment import Deployment
 from lakeferry.jobs.loader import Loader, raise_on_failure
 from lakeferry.model import BATCH, CELL, INCR, SLICE, Feed, Load
 from lakeferry.operators.compare import compare_digests, digests
 from lakeferry.operators.projection import project
+from lakeferry.plans.routes import feed_of
 from lakeferry.runtime import collect_bounded, freeze
 
+log = logging.getLogger(__name__)
+
 
 def drifted_cells(published: DataFrame, target: DataFrame) -> DataFrame:
     """The batches that both sides hold but whose unmarked rows differ, with their target row count.
@@ -38,3 +44,23 @@ def repair_drift(loader: Loader, feed: Feed, slices: Collection[str]) -> DataFra
 
     stored = loader.warehouse.read(feed.target).where(in_cells([load.cell for load in reloads]))
     return drifted.join(stored.groupBy(*CELL).agg(F.count("*").alias("rows_after")), list(CELL))
+
+
+def repair_mapped_slices(deployment: Deployment, environment: str) -> int:
+    """Repair the slice of every usable mapping through its select list. Returns the batches reloaded.
+
+    A slice that mappings fill in different ways is left alone, since neither version is the right one.
+    """
+    loader = deployment.loader(environment)
+    feeds_at = defaultdict(set)
+    for route in collect_bounded(loader.usable_routes(deployment.control.mappings()), "routes"):
+        feed = feed_of(route)
+        feeds_at[loader.warehouse.qualified_name(feed.target), route[SLICE]].add(feed)
+
+    slices_of = defaultdict(set)
+    for (target, slice_name), feeds in feeds_at.items():
+        if len(feeds) > 1:
+            log.warning("Slice %r of %s is not repaired: its mappings disagree", slice_name, target)
+        elif slice_name is not None:
+            slices_of[feeds.pop()].add(slice_name)
+    return sum(repair_drift(loader, feed, slices).count() for feed, slices in slices_of.items())

@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from lakeferry.jobs.deployment import Deployment
-from lakeferry.jobs.setup import JOURNAL, STORED_TABLES, Start, set_up
+from lakeferry.jobs.setup import JOURNAL, Start, set_up
 from lakeferry.plans.parameters import PRODUCTION, target_database
 from lakeferry.runtime import scratch_folder
 from lakeferry.sinks.lake_control import LakeControl
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sinks.warehouse import ParquetWarehouse
 from lakeferry.sources.dataset import Dataset
+from lakeferry.sources.schemas import TARGETS
 
 
 class Sandbox:
@@ -25,7 +26,7 @@ class Sandbox:
         self,
         spark: SparkSession,
         folder: str,
-        tables: Collection[str] = STORED_TABLES,
+        tables: Collection[str] = (*TARGETS, JOURNAL),
         environment: str = PRODUCTION,
         start: Start = Start.ADOPT,
     ):

@@ -1,21 +1,21 @@
-"""Creating a deployment's Parquet journal and targets from the tables of an existing dataset."""
+"""Creating a deployment's Parquet journal and targets from an existing dataset, and keeping them compact."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from enum import StrEnum
 from functools import partial
 
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.model import BATCH, CELL
-from lakeferry.runtime import in_parallel
+from lakeferry.plans.routes import active_mappings
+from lakeferry.runtime import collect_bounded, in_parallel
 from lakeferry.sinks.lake_control import LakeControl
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sinks.warehouse import ParquetWarehouse
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.files import Folder
-from lakeferry.sources.schemas import TARGETS
+from lakeferry.sources.lake import is_plain_name
 
 JOURNAL = "ingestion_log"
-STORED_TABLES = (*TARGETS, JOURNAL)
 
 # Below this size, a folder per partition would hold only tiny files.
 FOLDER_PER_PARTITION_FROM_BYTES = 8 * 1024**3
@@ -29,30 +29,52 @@ class Start(StrEnum):
     EMPTY = "empty"
 
 
+def parquet_tables(
+    deployment: Deployment, environment: str, names: Collection[str] | None = None
+) -> dict[str, ParquetTable]:
+    """Those of the named tables that the deployment keeps as Parquet, whether or not they exist yet.
+
+    Without `names` they are the journal and every target that an active mapping names.
+    """
+    control, warehouse = deployment.control, deployment.warehouse(environment)
+    if names is None:
+        targets = active_mappings(control.mappings()).select("target_table").distinct()
+        names = [JOURNAL, *(name for (name,) in collect_bounded(targets, "targets") if is_plain_name(name))]
+    tables = {}
+    if isinstance(warehouse, ParquetWarehouse):
+        tables = {name: warehouse.table(name) for name in names if name != JOURNAL}
+    if JOURNAL in names and isinstance(control, LakeControl):
+        tables[JOURNAL] = control.journal
+    return tables
+
+
 def set_up(
     deployment: Deployment,
     dataset: Dataset,
     environment: str,
-    tables: Collection[str] = STORED_TABLES,
+    names: Collection[str] | None = None,
     start: Start = Start.COPY,
 ) -> None:
-    """Create those of `tables` that the deployment keeps as Parquet and does not have yet.
+    """Create each of the `parquet_tables` from the dataset's table of that name, if there is one.
 
     Existing tables are left alone, as are those in a database or an external warehouse.
     """
-    control, warehouse = deployment.control, deployment.warehouse(environment)
-    create = partial(_create, dataset, start)
-    tasks = []
-    if JOURNAL in tables and isinstance(control, LakeControl):
-        # Stored by batch, so that a run reads and rewrites only its own.
-        tasks.append(partial(create, JOURNAL, control.journal, [BATCH]))
-    if isinstance(warehouse, ParquetWarehouse):
-        tasks += [partial(create, name, warehouse.table(name), CELL) for name in TARGETS.keys() & tables]
+    tables = parquet_tables(deployment, environment, names)
+    tasks = [partial(_create, dataset, start, name, table) for name, table in tables.items() if name in dataset]
     in_parallel(deployment.spark, tasks)
 
 
-def _create(dataset: Dataset, start: Start, name: str, table: ParquetTable, partition_by: Sequence[str]) -> None:
+def compact_tables(deployment: Deployment, environment: str) -> list[str]:
+    """Compact the `parquet_tables`. Returns the folders that they no longer use, and removes none."""
+    tables = [table for table in parquet_tables(deployment, environment).values() if table.exists()]
+    in_parallel(deployment.spark, [table.compact for table in tables])
+    return sorted(folder for table in tables for folder in table.unused_folders())
+
+
+def _create(dataset: Dataset, start: Start, name: str, table: ParquetTable) -> None:
     rows = dataset[name]
+    # The journal is stored by batch, so that a run reads and rewrites only its own.
+    partition_by = (BATCH,) if name == JOURNAL else CELL
     is_large = Folder(dataset.spark, dataset.path(name)).size_in_bytes() >= FOLDER_PER_PARTITION_FROM_BYTES
     if start == Start.ADOPT:
         table.adopt(dataset.path(name), rows.schema, partition_by, is_large)

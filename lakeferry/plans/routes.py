@@ -1,6 +1,6 @@
 """Which mapping applies to a source's published table, in which mode, and whether it can run."""
 
-from functools import cache
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakeferry.functions.aggregates import least_row
 from lakeferry.model import ACTIVE, FULL, INCR, INCR_PURGE, INVALID, SLICE, Feed, TableRef
 from lakeferry.operators.projection import select_list_problem
-from lakeferry.runtime import collect_bounded, local_frame
+from lakeferry.runtime import collect_bounded, in_parallel, local_frame
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.lake import Tables
 
@@ -99,11 +99,11 @@ def checked_routes(replicate_map: DataFrame, lake: Tables, warehouse: Tables, ex
     """
     spark = replicate_map.sparkSession
     routes = choose_routes(replicate_map)
-    check = cache(lambda feed: feed_problem(spark, feed, lake, warehouse, exact_types))
-    checked = [
-        (*route, MISSING_FLAG if route.load_mode == INVALID else check(feed_of(route)))
-        for route in collect_bounded(routes, "routes")
-    ]
+    chosen = collect_bounded(routes, "routes")
+    feeds = list({feed_of(route) for route in chosen})
+    checks = [partial(feed_problem, spark, feed, lake, warehouse, exact_types) for feed in feeds]
+    problems = dict(zip(feeds, in_parallel(spark, checks), strict=True))
+    checked = [(*route, MISSING_FLAG if route.load_mode == INVALID else problems[feed_of(route)]) for route in chosen]
     schema = StructType([*routes.schema, StructField("problem", StringType())])
     return local_frame(spark, checked, schema).withColumn("usable", F.col("problem").isNull())
 

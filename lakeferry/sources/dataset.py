@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.sources import schemas
 from lakeferry.sources.control import ControlTables
-from lakeferry.sources.lake import FolderLake
+from lakeferry.sources.files import Folder
+from lakeferry.sources.lake import FolderLake, is_plain_name
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The control, history, published and target tables under `folder`, with their declared schemas."""
+    """The control, history, published and target tables under `folder`."""
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(self.path(name))
+        """The table under its declared schema, or under that of its files if none is declared."""
+        reader = self.spark.read.schema(schemas.SCHEMAS[name]) if name in schemas.SCHEMAS else self.spark.read
+        return reader.parquet(self.path(name))
+
+    def __contains__(self, name: str | None) -> bool:
+        return is_plain_name(name) and Folder(self.spark, self.folder).exists(f"{name}.parquet")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

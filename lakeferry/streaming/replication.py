@@ -12,7 +12,6 @@ from lakeferry.jobs.loader import raise_on_failure
 from lakeferry.model import BATCH, CELL, SLICE
 from lakeferry.operators.versions import newest_versions
 from lakeferry.plans.loads import collect_loads
-from lakeferry.plans.routes import checked_routes
 from lakeferry.runtime import broadcast_within, collect_bounded, freeze
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.control import matching
@@ -84,9 +83,7 @@ def load_on_announcement(
         served.rewrite(lambda held: held.unionByName(arrived).groupBy(batch).agg(F.max("run_id").alias("run_id")))
 
         loader = deployment.loader(environment)
-        mappings = matching(deployment.control.mappings(), source_table=source_table)
-        checked = checked_routes(mappings, loader.lake, loader.warehouse, loader.warehouse.exact_types)
-        routes = checked.where("usable")
+        routes = loader.usable_routes(matching(deployment.control.mappings(), source_table=source_table))
         place = ["target_table", SLICE]
         oldest_new = routes.join(arrived, "source_system").groupBy(place).agg(F.min("run_id").alias("from_run"))
         due = served.read().join(routes, "source_system").join(oldest_new, place).where("run_id >= from_run")

@@ -8,7 +8,9 @@ import pytest
 from lakeferry import cli
 from lakeferry.config import open_deployment, read_settings
 from lakeferry.model import FULL, Feed, Load, TableRef
+from lakeferry.plans.parameters import REQUIRED_PROPERTIES
 from lakeferry.registry import all_queries
+from lakeferry.runtime import local_frame
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.lake import CatalogLake
 from tests.support import write_tables
@@ -20,10 +22,7 @@ def test_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
 
-def test_life_of_a_deployment(spark, tmp_path):
-    files = [("a", "1", "5"), ("b", "1", "6"), ("a", "2", "7"), ("b", "2", "seven"), ("b", "3", "8")]
-    announcement = {"run_id": 1, "source_system": "a", "batch_id": "1", "environment": "dev"}
-    tables = write_tables(tmp_path / "tables", tables_with(files) | {"workflow_runs": [announcement]})
+def write_config(tmp_path: Path, tables: str) -> str:
     config = tmp_path / "site.toml"
     config.write_text(
         f"""
@@ -34,9 +33,17 @@ def test_life_of_a_deployment(spark, tmp_path):
         warehouse = {{ folder = "{tmp_path}/warehouse" }}
         """
     )
+    return str(config)
+
+
+def test_life_of_a_deployment(spark, tmp_path):
+    files = [("a", "1", "5"), ("b", "1", "6"), ("a", "2", "7"), ("b", "2", "seven"), ("b", "3", "8")]
+    announcement = {"run_id": 1, "source_system": "a", "batch_id": "1", "environment": "dev"}
+    tables = write_tables(tmp_path / "tables", tables_with(files) | {"workflow_runs": [announcement]})
+    config = write_config(tmp_path, tables)
 
     def run(*arguments: str) -> tuple[int, list[int]]:
-        code = cli.main([*arguments, "--config", str(config), "--environment", "dev"])
+        code = cli.main([*arguments, "--config", config, "--environment", "dev"])
         target = ParquetTable(spark, f"{tmp_path}/warehouse/SALES_DEV/tgt_shipments").read()
         return code, sorted(row.file_id for row in target.collect())
 
@@ -54,6 +61,37 @@ def test_life_of_a_deployment(spark, tmp_path):
     assert sorted(map(tuple, failures.collect())) == [(3, 3), (4, 3)]
 
 
+def test_a_workflow_run_loads_a_table_of_any_shape_which_can_then_be_repaired_and_compacted(spark, tmp_path, capsys):
+    rows = tables_with([("a", "1", "5")])
+    rows["load_config"][0]["publish_tablename"] = "prices"
+    rows["replicate_map"][0] |= {"source_table": "prices", "target_table": "net_prices", "truncate_load_flag": "Y"}
+    rows["replicate_map"][0]["source_columns"] = "cents - 1 AS cents, data_src_nm, batch_id, del_flg"
+    run = dict.fromkeys(REQUIRED_PROPERTIES, "") | {"source_system": "a", "batch_id": "1", "environment": "prod"}
+    rows["workflow_runs"] = [run | {"run_id": 1}, run | {"run_id": 2, "secret_name": None}]
+    tables = write_tables(tmp_path / "tables", rows)
+    columns = "cents int, data_src_nm string, batch_id string, del_flg string"
+    local_frame(spark, [(100, "a", "1", "0"), (200, "a", "2", "0")], columns).write.parquet(f"{tables}/prices.parquet")
+    local_frame(spark, [], columns).write.parquet(f"{tables}/net_prices.parquet")
+    config, production = ["--config", write_config(tmp_path, tables)], ["--environment", "prod"]
+    target = ParquetTable(spark, f"{tmp_path}/warehouse/SALES/net_prices")
+
+    def cents_after(*arguments: str) -> list[int]:
+        assert cli.main([*arguments, *config]) == 0
+        return sorted(row.cents for row in target.read().collect())
+
+    assert cents_after("setup", "--tables", tables, *production) == []
+    for run_id, complaint in {"2": "secret_name", "3": "no workflow run"}.items():
+        with pytest.raises(ValueError, match=complaint):
+            cents_after("workflow", "--tables", tables, "--run-id", run_id)
+    assert cents_after("workflow", "--tables", tables, "--run-id", "1") == [99, 199]
+
+    target.overwrite(local_frame(spark, [(7, "a", "2", "0")], columns), [("a", "2")])
+    assert cents_after("repair", *production) == [99, 199]
+    assert cents_after("compact", *production) == [99, 199]
+    unused = [folder for folder in capsys.readouterr().out.splitlines() if "net_prices" in folder]
+    assert sorted(row.cents for row in spark.read.parquet(*unused).collect()) == [7, 99, 199]
+
+
 def test_a_missing_parameter_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["replicate", "--config", "site.toml", "--environment", "prod", "--batch", "1"])

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from lakeferry.functions.predicates import in_cells
+from lakeferry.functions.predicates import in_cells, in_slices
 from lakeferry.model import FULL, INCR, INCR_PURGE, Cell, Feed, Load
 from lakeferry.operators.replace import incoming_rows, replace_rows, superseded
 from lakeferry.runtime import local_frame
@@ -77,6 +77,14 @@ def test_cells_whose_names_run_together_are_told_apart(spark):
     assert sorted(map(tuple, found.collect())) == sorted(wanted)
 
 
+@settings(max_examples=20, deadline=None, derandomize=True, database=None)
+@given(names=st.lists(st.text(), min_size=2, max_size=30, unique=True))
+@example(names=["x' or 'a'='a", "x", "\\", "\\\\", "${spark.app.name}", "lakeferry", "a\n", "a", "--", ""])
+def test_slice_names_are_values_whatever_they_hold(spark, names):
+    rows = local_frame(spark, [(name,) for name in [*names, None]], "data_src_nm string")
+    assert sorted(name for (name,) in rows.where(in_slices(names[::2])).collect()) == sorted(names[::2])
+
+
 def test_an_incremental_load_needs_a_batch():
     with pytest.raises(ValueError, match="needs a batch"):
         Load(Feed.between("pub", "tgt"), INCR, "a")
