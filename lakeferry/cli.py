@@ -16,7 +16,7 @@ from lakeferry.jobs.initial_load import load_all_history
 from lakeferry.jobs.loader import LoadResult
 from lakeferry.jobs.repair import repair_mapped_slices
 from lakeferry.jobs.rollback import roll_back
-from lakeferry.jobs.setup import Start, compact_tables, set_up
+from lakeferry.jobs.setup import LARGE_TABLE_BYTES, Start, compact_tables, set_up
 from lakeferry.registry import AREAS, all_queries, queries_of
 from lakeferry.session import build_session, local_settings
 from lakeferry.sources.dataset import Dataset
@@ -82,7 +82,7 @@ def _drain(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
 def _setup(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
     """create the Parquet journal and targets that do not exist yet, from the tables of a dataset"""
     deployment, dataset = open_deployment(spark, settings), Dataset(spark, args.tables)
-    set_up(deployment, dataset, args.environment, start=args.start)
+    set_up(deployment, dataset, args.environment, start=args.start, large_from_bytes=args.large_from_bytes)
     return 0
 
 
@@ -191,7 +191,15 @@ def _parser() -> argparse.ArgumentParser:
     add("rollback", _rollback, *job, "--source-system", "--batch")
     add("repair", _repair, *job)
     add("compact", _compact, *job)
-    add("setup", _setup, *job, "--tables").add_argument(
+    setup = add("setup", _setup, *job, "--tables")
+    setup.add_argument(
+        "--large-from-bytes",
+        type=int,
+        default=LARGE_TABLE_BYTES,
+        metavar="SIZE",
+        help="tables of this size get a folder per partition; give 0 if small ones are going to grow large",
+    )
+    setup.add_argument(
         "--start",
         type=Start,
         choices=Start,

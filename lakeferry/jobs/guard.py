@@ -26,9 +26,9 @@ def shrinking_loads(
     """
     if not loads:
         return {}
-    touched = in_slices({load.slice_name for load in loads} - {None})
-    published = {repr(table): lake.read(table).where(touched) for table in {load.feed.source for load in loads}}
-    targets = {repr(table): warehouse.read(table).where(touched) for table in {load.feed.target for load in loads}}
+    feeds, slices = {load.feed for load in loads}, {load.slice_name for load in loads} - {None}
+    published = {repr(table): lake.read(table).where(in_slices(slices)) for table in {feed.source for feed in feeds}}
+    targets = {repr(table): warehouse.read_parts(table, slices) for table in {feed.target for feed in feeds}}
     plan = local_frame(
         spark,
         [

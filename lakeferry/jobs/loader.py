@@ -26,10 +26,10 @@ from lakeferry.model import (
     Load,
     LoadError,
 )
-from lakeferry.operators.replace import incoming_rows, superseded
+from lakeferry.operators.replace import incoming_rows
 from lakeferry.plans.routes import MISSING_FLAG, checked_routes, feed_problem
 from lakeferry.runtime import collect_bounded, in_parallel, local_frame
-from lakeferry.sinks.warehouse import Warehouse
+from lakeferry.sinks.warehouse import Warehouse, superseded_rows
 from lakeferry.sources.lake import Tables
 
 log = logging.getLogger(__name__)
@@ -151,6 +151,8 @@ class Loader:
         return [result for result in self._attempt_all(self._evaluate, loads) if not result.succeeded]
 
     def _refusals(self, loads: Sequence[Load]) -> dict[Load, str]:
+        # Checking one load of each feed side by side leaves the answers ready for all the others.
+        in_parallel(self.spark, {load.feed: partial(self.problem, load) for load in loads}.values())
         refusals = {load: problem for load in loads if (problem := self.problem(load)) is not None}
         if self._max_shrink is not None:
             sound = [load for load in loads if load not in refusals]
@@ -188,11 +190,8 @@ class Loader:
         return results
 
     def _count_and_write(self, loads: Sequence[Load]) -> list[LoadResult]:
-        doomed = self.warehouse.read(loads[0].feed.target).where(superseded(loads))
-        deleted = dict(collect_bounded(doomed.groupBy(SLICE).count(), "slices"))
-        return [
-            replace(result, deleted_rows=deleted.get(result.load.slice_name, 0)) for result in self._write(loads)
-        ]
+        deleted = dict(collect_bounded(superseded_rows(self.warehouse, loads).groupBy(SLICE).count(), "slices"))
+        return [replace(result, deleted_rows=deleted.get(result.load.slice_name, 0)) for result in self._write(loads)]
 
     def _published_sizes(self, loads: Sequence[Load]) -> tuple[Counter, Counter]:
         slices = {load.slice_name for load in loads} - {None}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeferry.model import BATCH, SLICE
 from lakeferry.operators.combine import look_up
 from lakeferry.operators.versions import merge_versions, newest_versions
-from lakeferry.runtime import broadcast_if_small, freeze
+from lakeferry.runtime import broadcast_within, collect_bounded, freeze
 from lakeferry.sinks.parquet_table import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -22,13 +22,17 @@ def merge_batch(published: DataFrame, target: ParquetTable, business_key: Sequen
     """
     key = [SLICE, *business_key]
     batch = published.where(F.col(BATCH) == batch_id)
+    has_null = F.greatest(*(F.col(name).isNull() for name in key))
+    per_slice = batch.groupBy(SLICE).agg(F.count_if(~has_null).alias("keyed"), F.count_if(has_null).alias("keyless"))
+    slices = collect_bounded(per_slice, "slices")
+
     versions = freeze(newest_versions(batch, key))
-    keys = broadcast_if_small(versions.select(*key))
+    keys = broadcast_within(versions.select(*key), sum(row.keyed for row in slices))
     target.rewrite(
         lambda held: merge_versions(held, versions, key, batch_id),
-        partitions=target.partitions_of(versions),
+        partitions=[row[SLICE] for row in slices if row.keyed],
         affected=lambda held: look_up(held, keys, key, "semi"),
     )
-    keyless = batch.where(F.greatest(*(F.col(name).isNull() for name in key))).count()
+    keyless = sum(row.keyless for row in slices)
     log.log(logging.WARNING if keyless else logging.INFO, "%d rows of %s have a null key", keyless, batch_id)
     return keyless

@@ -17,7 +17,7 @@ from lakeferry.jobs.rollback import roll_back
 from lakeferry.jobs.sandbox import Sandbox
 from lakeferry.jobs.setup import JOURNAL, Start
 from lakeferry.jobs.validated_load import LOADED, load_validated
-from lakeferry.model import BATCH, DELETE_FLAG, FULL, INCR, INCR_PURGE, SLICE, Feed, Load, TableRef
+from lakeferry.model import BATCH, DELETE_FLAG, FULL, INCR, INCR_PURGE, SLICE, Cell, Feed, Load, TableRef
 from lakeferry.operators.combine import stack
 from lakeferry.operators.outcomes import OUTCOME_COLUMNS
 from lakeferry.operators.versions import validity_periods
@@ -172,7 +172,8 @@ def journal_update_in_database(spark: SparkSession, folder: str) -> DataFrame:
     with embedded_database(spark) as database:
         database.store({JOURNAL: dataset[JOURNAL]})
         replicate.write_back(DatabaseControl(database), records)
-        return freeze(_journal_entries(database.query(f"select * from {JOURNAL}")))
+        journal = database.query(f"select * from {JOURNAL}", database.key_range(JOURNAL, "file_id"))
+        return freeze(_journal_entries(journal))
 
 
 def warehouse_connector_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +249,7 @@ def validated_load(spark: SparkSession, folder: str) -> DataFrame:
         business_key=SHIPMENT_KEY,
         batch_id=BATCH_ID,
     )
-    loaded = target.read(slices).where(F.col(BATCH) == BATCH_ID)
+    loaded = target.read([Cell(slice_name, BATCH_ID) for slice_name in slices])
     return loaded.withColumn("verdict", F.lit(LOADED)).unionByName(quarantine.read())
 
 

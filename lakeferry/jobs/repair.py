@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.predicates import in_cells, in_slices, is_marked
+from lakeferry.functions.predicates import in_slices, is_marked
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.jobs.loader import Loader, raise_on_failure
 from lakeferry.model import BATCH, CELL, INCR, SLICE, Feed, Load
@@ -35,14 +35,14 @@ def drifted_cells(published: DataFrame, target: DataFrame) -> DataFrame:
 
 def repair_drift(loader: Loader, feed: Feed, slices: Collection[str]) -> DataFrame:
     """Reload the drifted batches of `slices`, and return each with its stored rows before and after."""
-    target = loader.warehouse.read(feed.target)
+    target = loader.warehouse.read_parts(feed.target, slices)
     expected = project(loader.lake, feed.source, {feed.select_list: in_slices(slices)}, target.schema)
-    drifted = freeze(drifted_cells(expected, target.where(in_slices(slices))))
+    drifted = freeze(drifted_cells(expected, target))
 
     reloads = [Load(feed, INCR, row[SLICE], row[BATCH]) for row in collect_bounded(drifted, "drifted batches")]
     raise_on_failure(loader.run(reloads))
 
-    stored = loader.warehouse.read(feed.target).where(in_cells([load.cell for load in reloads]))
+    stored = loader.warehouse.read_parts(feed.target, [load.cell for load in reloads])
     return drifted.join(stored.groupBy(*CELL).agg(F.count("*").alias("rows_after")), list(CELL))
 
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.model import INCR, INCREMENTAL_MODES, Load
-from lakeferry.operators.replace import superseded
 from lakeferry.plans.loads import collect_loads
 from lakeferry.plans.parameters import require
 from lakeferry.plans.routes import choose_routes
 from lakeferry.runtime import in_parallel
-from lakeferry.sinks.warehouse import Warehouse
+from lakeferry.sinks.warehouse import Warehouse, superseded_rows
 
 
 @dataclass(frozen=True)
@@ -48,9 +47,8 @@ def roll_back(deployment: Deployment, source_system: str, batch_id: str, environ
 
 
 def _delete(warehouse: Warehouse, loads: Sequence[Load]) -> int:
-    target = loads[0].feed.target
-    rows = warehouse.read(target)
-    doomed = rows.where(superseded(loads)).count()
-    if doomed:
-        warehouse.replace(target, loads, rows.where(F.lit(False)))
-    return doomed
+    rows = superseded_rows(warehouse, loads)
+    deleted = rows.count()
+    if deleted:
+        warehouse.replace(loads[0].feed.target, loads, rows.where(F.lit(False)))
+    return deleted

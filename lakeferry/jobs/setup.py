@@ -18,7 +18,7 @@ from lakeferry.sources.lake import is_plain_name
 JOURNAL = "ingestion_log"
 
 # Below this size, a folder per partition would hold only tiny files.
-FOLDER_PER_PARTITION_FROM_BYTES = 8 * 1024**3
+LARGE_TABLE_BYTES = 8 * 1024**3
 
 
 class Start(StrEnum):
@@ -54,14 +54,26 @@ def set_up(
     environment: str,
     names: Collection[str] | None = None,
     start: Start = Start.COPY,
+    large_from_bytes: int = LARGE_TABLE_BYTES,
 ) -> None:
     """Create each of the `parquet_tables` from the dataset's table of that name, if there is one.
 
-    Existing tables are left alone, as are those in a database or an external warehouse.
+    Existing tables are left alone, as are those in a database or an external warehouse. A table gets
+    a folder per partition if the dataset's has at least `large_from_bytes`.
     """
+
+    def create(name: str, table: ParquetTable) -> None:
+        rows = dataset[name]
+        # The journal is stored by batch, so that a run reads and rewrites only its own.
+        partition_by = (BATCH,) if name == JOURNAL else CELL
+        is_large = Folder(dataset.spark, dataset.path(name)).size_in_bytes() >= large_from_bytes
+        if start == Start.ADOPT:
+            table.adopt(dataset.path(name), rows.schema, partition_by, is_large)
+        else:
+            table.create(rows if start == Start.COPY else rows.schema, partition_by, is_large)
+
     tables = parquet_tables(deployment, environment, names)
-    tasks = [partial(_create, dataset, start, name, table) for name, table in tables.items() if name in dataset]
-    in_parallel(deployment.spark, tasks)
+    in_parallel(deployment.spark, [partial(create, name, table) for name, table in tables.items() if name in dataset])
 
 
 def compact_tables(deployment: Deployment, environment: str) -> list[str]:
@@ -69,14 +81,3 @@ def compact_tables(deployment: Deployment, environment: str) -> list[str]:
     tables = [table for table in parquet_tables(deployment, environment).values() if table.exists()]
     in_parallel(deployment.spark, [table.compact for table in tables])
     return sorted(folder for table in tables for folder in table.unused_folders())
-
-
-def _create(dataset: Dataset, start: Start, name: str, table: ParquetTable) -> None:
-    rows = dataset[name]
-    # The journal is stored by batch, so that a run reads and rewrites only its own.
-    partition_by = (BATCH,) if name == JOURNAL else CELL
-    is_large = Folder(dataset.spark, dataset.path(name)).size_in_bytes() >= FOLDER_PER_PARTITION_FROM_BYTES
-    if start == Start.ADOPT:
-        table.adopt(dataset.path(name), rows.schema, partition_by, is_large)
-    else:
-        table.create(rows if start == Start.COPY else rows.schema, partition_by, is_large)

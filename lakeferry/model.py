@@ -87,3 +87,8 @@ class Load:
     @property
     def cell(self) -> Cell:
         return Cell(self.slice_name, self.batch_id)
+
+    @property
+    def reach(self) -> Cell | str | None:
+        """The batch or the whole slice from which the load may delete rows; None if it has no slice."""
+        return self.cell if self.mode == INCR and self.slice_name is not None else self.slice_name

@@ -26,10 +26,13 @@ def repeated_deliveries(file_log: DataFrame, journal: DataFrame) -> DataFrame:
         F.col("parent_batch_id").alias(BATCH),
         "received_at",
     )
+    # Few names come twice. Finding them first spares all others the journal and the distinct counts.
+    name = ["source_system", "name_key"]
+    repeated = files.groupBy(name).agg((F.min("file_id") < F.max("file_id")).alias("repeated")).where("repeated")
     replicated = journal.where(is_replicated()).select("file_id", BATCH, F.col("file_id").alias("replicated_id"))
     return (
-        look_up(files, replicated.distinct(), ["file_id", BATCH])
-        .groupBy("source_system", "name_key")
+        look_up(look_up(files, repeated, name, "semi"), replicated.distinct(), ["file_id", BATCH])
+        .groupBy(name)
         .agg(
             F.count_distinct("file_id").alias("deliveries"),
             F.count_distinct(BATCH).alias("batches"),
@@ -37,7 +40,6 @@ def repeated_deliveries(file_log: DataFrame, journal: DataFrame) -> DataFrame:
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
-        .where(F.col("deliveries") > 1)
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 DEFAULTS = {
     "spark.app.name": "lakeferry",
     "spark.ui.enabled": "false",
@@ -14,7 +16,11 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The status streams keep an entry per file for good, which the default store would hold on the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run is many short queries, which would otherwise push each other's compiled code out.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,13 +1,14 @@
 """Warehouses outside Spark: a connector runs each load's delete as a pre-action, then appends the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeferry.model import Load, LoadError, TableRef
+from lakeferry.functions.predicates import in_cells, in_slices
+from lakeferry.model import Cell, Load, LoadError, TableRef
 from lakeferry.plans.statements import delete_statement
 from lakeferry.sources.lake import is_plain_name
 
@@ -85,6 +86,10 @@ class ConnectorWarehouse:
     def read(self, table: TableRef) -> DataFrame:
         return self._connector.read(self._options | {"dbtable": self.qualified_name(table)})
 
+    def read_parts(self, table: TableRef, parts: Collection[Cell | str]) -> DataFrame:
+        cells = {part for part in parts if isinstance(part, Cell)}
+        return self.read(table).where(in_cells(cells) | in_slices(set(parts) - cells))
+
     def write_options(self, table: TableRef, loads: Sequence[Load]) -> dict[str, str]:
         """All options of the append. Delete and append name the same fully qualified table."""
         name = self.qualified_name(table)

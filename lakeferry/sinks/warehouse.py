@@ -1,6 +1,6 @@
 """What a load needs from a warehouse, and a warehouse made of Parquet tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Protocol
 from urllib.parse import quote
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.predicates import is_marked
-from lakeferry.model import CELL, FULL, INCR_PURGE, Load, TableRef
+from lakeferry.model import CELL, FULL, INCR_PURGE, Cell, Load, TableRef
+from lakeferry.operators.replace import superseded
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.lake import Tables, is_plain_name
 
@@ -19,6 +20,9 @@ class Warehouse(Tables, Protocol):
     # Whether a select list must give the target's very types. If not, a load converts its values.
     exact_types: bool
 
+    def read_parts(self, table: TableRef, parts: Collection[Cell | str]) -> DataFrame:
+        """The rows of the given batches and whole slices, without touching the rest of the table."""
+
     def qualified_name(self, table: TableRef) -> str:
         """The table's full name. References with the same full name are the same table."""
 
@@ -26,6 +30,12 @@ class Warehouse(Tables, Protocol):
         """Delete the rows that `loads` supersede, then append `incoming`, even if that is empty."""
 
 
+def superseded_rows(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
+    """The stored rows that `loads`, which all have the same target, would delete."""
+    reached = warehouse.read_parts(loads[0].feed.target, {load.reach for load in loads} - {None})
+    return reached.where(superseded(loads))
+
+
 class ParquetWarehouse:
     """Targets stored as `<root>/<database>/<table>`, partitioned by slice and batch, and found by name alone."""
 
@@ -56,6 +66,9 @@ class ParquetWarehouse:
     def read(self, table: TableRef) -> DataFrame:
         return self.table(table.name).read()
 
+    def read_parts(self, table: TableRef, parts: Collection[Cell | str]) -> DataFrame:
+        return self.table(table.name).read(parts)
+
     def qualified_name(self, table: TableRef) -> str:
         return f"{self._database}.{table.name}"
 

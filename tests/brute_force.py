@@ -105,6 +105,11 @@ class BruteForce:
                 row.update(entries.get(row["file_id"], {}))
         return list(loads.values())
 
+    def run_backlog(self) -> None:
+        pending = self.pending()
+        for batch_id, source in sorted(grouped(pending, "parent_batch_id", "source_system")):
+            self.run(source, batch_id, pending)
+
     @staticmethod
     def _entry(pending: list[dict], loads: dict) -> dict:
         outcomes = []

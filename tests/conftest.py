@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     session = build_session(
         local_settings(8)
         | {
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[8,2]",
             "spark.checkpoint.dir": str(work / "shared"),
             "spark.sql.warehouse.dir": str(work / "catalog"),
             "spark.driver.memory": "4g",

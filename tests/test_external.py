@@ -22,6 +22,7 @@ from lakeferry.runtime import local_frame, shared_folder
 from lakeferry.scenario import BATCH_ID, SLICE_NAME, SOURCE_SYSTEM
 from lakeferry.sinks.bulk_load import BulkLoadConnector
 from lakeferry.sinks.external import ConnectorWarehouse, SparkConnector, connection_options
+from lakeferry.sinks.warehouse import ParquetWarehouse
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.embedded import COPY_STATEMENT, embedded_database
 from lakeferry.sources.lake import CatalogLake, FolderLake
@@ -171,6 +172,31 @@ def test_a_refused_copy_takes_the_delete_back(spark, tmp_path, sql_warehouse):
     assert staged_folders(spark) == []
 
 
+@pytest.mark.parametrize("kind", ["sql", "own folders", "shared folders"])
+def test_a_task_that_dies_half_way_and_is_retried_doubles_no_row(spark, tmp_path, sql_warehouse, kind):
+    rows, died = 25_000, tmp_path / "died"
+
+    def dying_once(file_id: int) -> int:
+        if file_id == rows - 1 and not died.exists():
+            died.touch()
+            raise OSError("The executor is gone")
+        return file_id
+
+    spark.udf.register("dying_once", dying_once, "bigint")
+    published = shipments(spark, *((file_id, "a", "1", None) for file_id in range(rows)))
+    published.coalesce(1).write.parquet(f"{tmp_path}/pub_shipments.parquet")
+    select_list = ", ".join(published.columns).replace("file_id", "dying_once(file_id) AS file_id")
+    warehouse = sql_warehouse() if kind == "sql" else ParquetWarehouse(spark, str(tmp_path), "BASE")
+    if kind != "sql":
+        warehouse.create(FEED.target.name, published.schema, folder_per_partition=kind == "own folders")
+
+    load = Load(FEED._replace(select_list=select_list), FULL, "a")
+    raise_on_failure(Loader(spark, FolderLake(spark, str(tmp_path)), warehouse).run([load]))
+
+    assert died.exists()
+    assert sorted(row.file_id for row in warehouse.read(FEED.target).collect()) == list(range(rows))
+
+
 def test_every_usable_mapping_reaches_the_sql_warehouse_unchanged(spark, folder, sql_warehouse):
     model = BruteForce(folder)
     model.tables |= {name: [] for name in TARGETS}
