@@ -10,15 +10,25 @@ from lakeferry.functions.predicates import is_marked
 from lakeferry.model import BATCH, SLICE
 from lakeferry.operators.combine import stack, union_all
 from lakeferry.plans.pending import active_configurations
-from lakeferry.runtime import collect_bounded, local_frame
+from lakeferry.runtime import BROADCAST_ROW_LIMIT, collect_bounded, local_frame
 
 
-def undead_keys(published: DataFrame, target: DataFrame, business_key: Sequence[str], amount: str) -> DataFrame:
+def undead_keys(
+    published: DataFrame,
+    target: DataFrame,
+    business_key: Sequence[str],
+    amount: str,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
     """Keys whose last published batch deletes them but that still have unmarked rows in the target.
 
     A purge removes the marked row only, so the key's older versions go on adding to `amount`.
+    With at most `broadcast_limit` marked rows, only the rows of their keys are shuffled.
     """
     key = [SLICE, *business_key]
+    marked = published.where(is_marked()).select(key)
+    if marked.count() <= broadcast_limit:
+        published, target = (rows.join(F.broadcast(marked), key, "semi") for rows in (published, target))
     deleted = (
         published.dropna(subset=[*key, BATCH])
         .withColumn("marked", is_marked())

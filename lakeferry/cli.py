@@ -19,6 +19,7 @@ from lakeferry.jobs.rollback import roll_back
 from lakeferry.jobs.setup import LARGE_TABLE_BYTES, Start, compact_tables, set_up
 from lakeferry.registry import AREAS, all_queries, queries_of
 from lakeferry.session import build_session, local_settings
+from lakeferry.sinks.outcome_log import log_outcomes
 from lakeferry.sources.dataset import Dataset
 from lakeferry.streaming.replication import load_on_announcement
 from lakeferry.streaming.streams import catch_up, stream_table
@@ -142,7 +143,7 @@ def _list_queries() -> int:
 
 def _finish(report: replicate.RunReport, settings: Settings, args: argparse.Namespace) -> int:
     if "outcome_log" in settings and report.results:
-        report.as_load_results(args.run_id, datetime.now()).write.parquet(settings["outcome_log"], mode="append")
+        log_outcomes(report.as_load_results(args.run_id, datetime.now()), settings["outcome_log"])
     return _exit_code(report.results)
 
 

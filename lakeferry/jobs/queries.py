@@ -1,6 +1,7 @@
 """Each job run from start to end on working copies of a dataset, returning what it stored."""
 
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from lakeferry.operators.outcomes import OUTCOME_COLUMNS
 from lakeferry.operators.versions import validity_periods
 from lakeferry.plans.effects import cell_counts
 from lakeferry.plans.loads import collect_loads
-from lakeferry.plans.parameters import PRODUCTION
+from lakeferry.plans.parameters import PRODUCTION, newest_unfinished_run
 from lakeferry.plans.routes import choose_routes, mapped_slices
 from lakeferry.runtime import freeze, in_parallel, local_frame, scratch_folder
 from lakeferry.scenario import BATCH_ID, DEVELOPMENT, MAX_SHRINK, SECOND_SOURCE_SYSTEM, SLICE_NAME, SOURCE_SYSTEM
@@ -31,12 +32,13 @@ from lakeferry.sinks.bulk_load import BulkLoadConnector
 from lakeferry.sinks.database_control import DatabaseControl
 from lakeferry.sinks.delimited import StagedExport
 from lakeferry.sinks.external import ConnectorWarehouse
+from lakeferry.sinks.outcome_log import log_outcomes
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.control import matching
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.embedded import COPY_STATEMENT, embedded_database
 from lakeferry.sources.lake import is_plain_name
-from lakeferry.sources.schemas import ACCOUNT_KEY, SHIPMENT_KEY, TARGETS
+from lakeferry.sources.schemas import ACCOUNT_KEY, HISTORY, SHIPMENT_KEY, TARGETS
 
 _SHIPMENTS = Feed.between("pub_shipments", "tgt_shipments")
 _ACCOUNTS = Feed.between("pub_accounts", "tgt_accounts")
@@ -89,6 +91,20 @@ def replicate_batch_restart(spark: SparkSession, folder: str) -> DataFrame:
     return _target_summary(sandbox)
 
 
+def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Start the newest unfinished production run again from its properties, and return its outcome records."""
+    sandbox = Sandbox(spark, folder)
+    runs, logged = sandbox.dataset["workflow_runs"], Dataset(spark, sandbox.root)
+    run_id = newest_unfinished_run(runs, PRODUCTION)
+    if run_id is None:
+        records = local_frame(spark, [], HISTORY["load_results"])
+    else:
+        report = replicate.replicate_workflow_run(sandbox.deployment(), runs, run_id)
+        records = report.as_load_results(run_id, datetime.now())
+    log_outcomes(records, logged.path("load_results"))
+    return logged["load_results"].drop("write_seconds", "finished_at")
+
+
 def replicate_concurrent_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate two source systems at the same time, on shared tables, and return the journal."""
     sandbox = Sandbox(spark, folder)

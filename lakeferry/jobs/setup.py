@@ -5,10 +5,10 @@ from enum import StrEnum
 from functools import partial
 
 from lakeferry.jobs.deployment import Deployment
-from lakeferry.model import BATCH, CELL
+from lakeferry.model import CELL
 from lakeferry.plans.routes import active_mappings
 from lakeferry.runtime import collect_bounded, in_parallel
-from lakeferry.sinks.lake_control import LakeControl
+from lakeferry.sinks.lake_control import JOURNAL_PARTITIONS, LakeControl
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sinks.warehouse import ParquetWarehouse
 from lakeferry.sources.dataset import Dataset
@@ -64,8 +64,7 @@ def set_up(
 
     def create(name: str, table: ParquetTable) -> None:
         rows = dataset[name]
-        # The journal is stored by batch, so that a run reads and rewrites only its own.
-        partition_by = (BATCH,) if name == JOURNAL else CELL
+        partition_by = JOURNAL_PARTITIONS if name == JOURNAL else CELL
         is_large = Folder(dataset.spark, dataset.path(name)).size_in_bytes() >= large_from_bytes
         if start == Start.ADOPT:
             table.adopt(dataset.path(name), rows.schema, partition_by, is_large)

@@ -59,6 +59,13 @@ class Cell(NamedTuple):
     batch_id: str
 
 
+class SourceBatch(NamedTuple):
+    """One batch of one source system: the part of the journal that a run updates."""
+
+    batch_id: str
+    source_system: str
+
+
 @dataclass(frozen=True)
 class Load:
     """One delete-then-append on one slice of one target table.

@@ -75,7 +75,10 @@ def _link_to_roots(links: DataFrame) -> DataFrame:
 
 
 def failure_causes(load_results: DataFrame) -> DataFrame:
-    """One row per cause with its reach, its retries and a `verdict`: PASSING, NEEDS_FIX or NOT_RETRIED."""
+    """One row per cause with its reach, its retries and a `verdict`: PASSING, NEEDS_FIX or NOT_RETRIED.
+
+    The empty cause is that of published tables without a mapping, which fail without a message.
+    """
     load = [*FILE_KEY, "conf_id"]
     fates = load_results.groupBy(load).agg(
         F.max("run_id").alias("last_run"),
@@ -102,7 +105,6 @@ def failure_causes(load_results: DataFrame) -> DataFrame:
             F.max("last").alias("last_seen"),
         )
         .withColumn("wording", wording("message"))
-        .drop("message")
     )
     causes = group_wordings(per_message.groupBy("wording").agg(F.sum("failures").alias("failures")))
     rate = F.try_divide("recovered", "retried")
@@ -111,6 +113,7 @@ def failure_causes(load_results: DataFrame) -> DataFrame:
         look_up(per_message, causes, ["wording"], "inner")
         .groupBy("cause")
         .agg(
+            F.min("message").alias("example"),
             F.count_distinct("wording").alias("wordings"),
             F.count_distinct("source_system").alias("sources"),
             *(F.sum(name).alias(name) for name in ("failures", "retried", "recovered")),

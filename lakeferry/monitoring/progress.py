@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.predicates import is_curated, is_pending, is_published, is_ready, is_replicated
 from lakeferry.model import FAILED
 from lakeferry.operators.combine import look_up
+from lakeferry.plans.parameters import COMPLETED
 from lakeferry.plans.pending import active_configurations
 from lakeferry.runtime import local_frame
 from lakeferry.sources.control import ControlTables
@@ -126,7 +127,7 @@ def open_batches(control: ControlTables, workflow_runs: DataFrame, environment:
         )
     )
     state = F.col("last_run_state")
-    action = F.when(state.isNull(), "START").when(state != "COMPLETED", "RESTART").otherwise("INVESTIGATE")
+    action = F.when(state.isNull(), "START").when(state != COMPLETED, "RESTART").otherwise("INVESTIGATE")
     return (
         backlog_per_batch(control)
         .where(F.col("waiting_files") > 0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeferry.model import BASE_DATABASE
 
 PRODUCTION = "prod"
+COMPLETED = "COMPLETED"
 
 # The properties that a workflow has to hand to the job.
 REQUIRED_PROPERTIES = (
@@ -31,6 +32,17 @@ def target_database(environment: str, base: str = BASE_DATABASE) -> str:
     return base if environment == PRODUCTION else f"{base}_{environment.upper()}"
 
 
+def newest_unfinished_run(workflow_runs: DataFrame, environment: str) -> int | None:
+    """The id of the newest run that had all its properties, did not complete and was not started again."""
+    last_runs = (
+        workflow_runs.where(F.col("environment") == environment)
+        .dropna(subset=REQUIRED_PROPERTIES)
+        .groupBy("source_system", "batch_id")
+        .agg(F.max("run_id").alias("run_id"), F.max_by("run_state", "run_id").alias("run_state"))
+    )
+    return last_runs.where(F.col("run_state") != COMPLETED).agg(F.max("run_id")).first()[0]
+
+
 def resolve_runs(workflow_runs: DataFrame, file_log: DataFrame, base: str = BASE_DATABASE) -> DataFrame:
     """Per workflow run: the properties it lacks or, if none, its database and the files in its scope."""
     scopes = file_log.groupBy("source_system", F.col("parent_batch_id").alias("batch_id")).agg(

@@ -6,18 +6,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from lakeferry.model import BATCH, SourceBatch
 from lakeferry.operators.outcomes import apply_updates, clear_entries, is_journalled, unmatched_updates
 from lakeferry.runtime import in_parallel
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.control import ControlTables, matching
 from lakeferry.sources.dataset import Dataset
 
+# A run rewrites only the partition of its batch and source, so runs of different sources never collide.
+JOURNAL_PARTITIONS = (BATCH, "data_source")
+
 
 @dataclass(frozen=True)
 class LakeControl:
     """A control store that takes the file log, configurations and mappings from `tables`.
 
-    `journal` is partitioned by batch.
+    `journal` is partitioned by `JOURNAL_PARTITIONS`.
     """
 
     tables: Dataset
@@ -31,7 +35,7 @@ class LakeControl:
     def mappings(self, source_system: str | None = None) -> DataFrame:
         return matching(self.tables["replicate_map"], source_system=source_system)
 
-    def record(self, updates: DataFrame, batches: Collection[str], run_date: date) -> int:
+    def record(self, updates: DataFrame, batches: Collection[SourceBatch], run_date: date) -> int:
         # Updates never change a journal key, so the count does not depend on which action is first.
         unmatched, _ = in_parallel(
             self.tables.spark,
@@ -43,8 +47,8 @@ class LakeControl:
         return unmatched
 
     def reopen(self, source_system: str, batch_id: str) -> int:
-        entries = is_journalled(source_system, batch_id)
-        changed = self.journal.read([batch_id]).where(entries).count()
+        entries, batch = is_journalled(source_system, batch_id), SourceBatch(batch_id, source_system)
+        changed = self.journal.read([batch]).where(entries).count()
         if changed:
-            self.journal.rewrite(lambda rows: clear_entries(rows, entries), [batch_id])
+            self.journal.rewrite(lambda rows: clear_entries(rows, entries), [batch])
         return changed

@@ -8,6 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.model import SourceBatch
+
 
 def matching(frame: DataFrame, **values: str | None) -> DataFrame:
     """The rows whose columns equal the given values. None leaves a column unrestricted."""
@@ -49,7 +51,7 @@ class ControlStore(Protocol):
     def mappings(self, source_system: str | None = None) -> DataFrame:
         """The current `replicate_map` rows of this source system; None means all."""
 
-    def record(self, updates: DataFrame, batches: Collection[str], run_date: date) -> int:
+    def record(self, updates: DataFrame, batches: Collection[SourceBatch], run_date: date) -> int:
         """Store one update per file of `batches`, all or nothing. Returns how many matched no row."""
 
     def reopen(self, source_system: str, batch_id: str) -> int:

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -11,6 +12,8 @@ from lakeferry.jobs.rollback import roll_back
 from lakeferry.jobs.sandbox import Sandbox
 from lakeferry.model import LoadError
 from lakeferry.plans.queries import load_plan
+from lakeferry.runtime import in_parallel
+from lakeferry.sinks.outcome_log import log_outcomes
 from lakeferry.sinks.warehouse import ParquetWarehouse
 from tests.support import frame, rows_of, write_tables
 
@@ -160,6 +163,15 @@ def test_updates_that_match_no_journal_row_are_counted(spark, tmp_path):
     assert statuses(sandbox) == ["SUCCESS", None]
 
 
+def test_overlapping_runs_all_reach_the_outcome_log(spark, tmp_path):
+    runs = [frame(spark, "load_results", [{"run_id": run_id}] * 4) for run_id in range(8)]
+
+    in_parallel(spark, [partial(log_outcomes, records, str(tmp_path)) for records in runs])
+
+    assert sorted(row.run_id for row in spark.read.parquet(str(tmp_path)).collect()) == sorted([*range(8)] * 4)
+    assert not any(path.is_dir() for path in tmp_path.iterdir())
+
+
 def test_a_bad_row_blocks_the_later_batches_of_its_source(spark, tmp_path):
     files = [("a", "1", "5"), ("a", "2", "five"), ("a", "3", "6"), ("b", "2", "7"), ("b", "3", "8")]
     sandbox = sandbox_of(spark, tmp_path, tables_with(files))

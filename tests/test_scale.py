@@ -8,7 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lakeferry.audits.integrity import undead_keys
 from lakeferry.audits.queries import orphan_accounts, reconcile_counts, reconcile_rows
+from lakeferry.equivalent_sql import equivalent_sql
 from lakeferry.jobs.loader import Loader, raise_on_failure
 from lakeferry.model import FULL, INCR, INCR_PURGE, Feed, Load
 from lakeferry.monitoring.queries import status_per_file
@@ -21,8 +23,9 @@ from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sinks.warehouse import ParquetWarehouse
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.lake import FolderLake
+from lakeferry.sources.schemas import SHIPMENT_KEY
 from tests.odd_tables import SELECT_LISTS
-from tests.support import executed_plan, frame
+from tests.support import assert_same_rows, connect, executed_plan, frame
 
 # Makes a few thousand rows count as too large to broadcast and as skewed.
 AS_IF_LARGE = {
@@ -100,6 +103,14 @@ def test_a_hot_key_is_split_or_never_shuffled_when_a_batch_is_merged(spark, limi
         assert step in executed_plan(merge_versions(rows, newest_versions(rows, key), key, "1", limit))
 
 
+def test_deleted_keys_are_found_without_a_broadcast_when_marked_rows_are_many(spark, odd_folder):
+    published, target = Dataset(spark, odd_folder).pair("shipments")
+    with configured(spark, AS_IF_LARGE):
+        found = undead_keys(published, target, SHIPMENT_KEY, "net_amount", broadcast_limit=1)
+        assert "Broadcast" not in executed_plan(found)
+    assert_same_rows(found, connect(odd_folder).sql(equivalent_sql("surviving_deleted_keys")).to_arrow_table())
+
+
 def test_a_hot_slice_is_written_by_many_tasks(spark, tmp_path):
     name = F.when(F.col("id") % 1000 == 0, "small").otherwise("hot").alias("name")
     rows = spark.range(60_000, numPartitions=8).select(name, F.expr("uuid()").alias("text"))
