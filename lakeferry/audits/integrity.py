@@ -25,7 +25,7 @@ def undead_keys(
     A purge removes the marked row only, so the key's older versions go on adding to `amount`.
     With at most `broadcast_limit` marked rows, only the rows of their keys are shuffled.
     """
-    key = [SLICE, *business_key]
+    key = [*business_key, SLICE]
     marked = published.where(is_marked()).select(key)
     if marked.count() <= broadcast_limit:
         published, target = (rows.join(F.broadcast(marked), key, "semi") for rows in (published, target))
@@ -42,7 +42,8 @@ def undead_keys(
         F.sum(F.when(~is_marked(), F.col(amount))).alias("live_amount"),
         F.bool_or(is_marked()).alias("marker_present"),
     )
-    return deleted.join(held.where(F.col("live_rows") > 0), key)
+    undead = deleted.join(held.where(F.col("live_rows") > 0), key)
+    return undead.select(SLICE, *business_key, "deleted_in", "live_rows", "live_amount", "marker_present")
 
 
 def accounts_without_row(

@@ -93,7 +93,7 @@ def drifted_columns(published: DataFrame, target: DataFrame, business_key: Seque
     A row is identified by slice, batch, file and business key. An identity that either side holds
     more than once cannot be paired and is left out.
     """
-    identity = [SLICE, BATCH, "file_id", *business_key]
+    identity = [*business_key, "file_id", SLICE, BATCH]
     compared = [name for name in published.columns if name not in identity]
     values = [F.any_value(F.when(on_side(side), F.struct(*compared)), True).alias(side) for side in SIDES]
     pairs = (

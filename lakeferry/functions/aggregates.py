@@ -1,19 +1,26 @@
 """Aggregates that pick one row or value of a group.
 
 They combine before the shuffle, so a group holding a third of a table costs no more than any other.
-A ranking window would sort that group in a single task.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.sql_text import quoted
+
+def ids_first(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """`key` with its text columns last, which is the quickest order in which to group for these aggregates.
+
+    Spark sorts for them, and only the first column is compared cheaply. A slice or source decides little.
+    """
+    types = dict(rows.dtypes)
+    return sorted(key, key=lambda name: types[name] == "string")
 
 
 def least_row(*order: str) -> Column:
     """The group's least row by `order`, nulls last, as a struct with those fields."""
-    fields = ", ".join(f"{name} is null, {name}" for name in map(quoted, order))
-    return F.expr(f"min(struct({fields}))")
+    return F.min(F.struct(*(field for name in order for field in (F.isnull(name), name))))
 
 
 def greatest_row(*order: str) -> Column:

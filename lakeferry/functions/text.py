@@ -47,7 +47,9 @@ def file_stem(file_name: Column | str) -> Column:
 
 def lower_ascii(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other character alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # `lower` is several times faster, and does the same to text that is all ASCII.
+    exact = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(exact)
 
 
 def error_signature(message: Column | str) -> Column:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.aggregates import greatest_row, least_row
+from lakeferry.functions.aggregates import greatest_row, ids_first, least_row
 from lakeferry.functions.predicates import holds
 from lakeferry.functions.text import file_stem
 from lakeferry.model import FAILED, FAILURE_MESSAGE
@@ -55,7 +55,7 @@ def _journal_message(status: Column, lead_message: Column) -> Column:
 
 def status_per_run_and_file(records: DataFrame) -> DataFrame:
     """One status per run and file, FAILED unless its records agree, with its lead record's details."""
-    files = records.groupBy("run_id", "file_id").agg(
+    files = records.groupBy("file_id", "run_id").agg(
         _shared_status(F.min("status"), F.max("status")).alias("status_new"),
         least_row(*_LEAD_ORDER).alias("lead"),
         F.count("*").alias("outcome_rows"),
@@ -103,7 +103,7 @@ def journal_updates(records: DataFrame) -> DataFrame:
     """
     files = (
         records.withColumn("newest_first", F.bitwise_not("run_id"))
-        .groupBy(*FILE_KEY)
+        .groupBy(ids_first(records, FILE_KEY))
         .agg(
             least_row("newest_first", *_LEAD_ORDER).alias("lead"),
             least_row("newest_first", "status").alias("lowest"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.functions.aggregates import greatest_row
+from lakeferry.functions.aggregates import greatest_row, ids_first
 from lakeferry.functions.predicates import is_marked
 from lakeferry.model import BATCH, DELETE_FLAG
 from lakeferry.operators.combine import look_up
@@ -18,7 +18,7 @@ def newest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Rows with a null in the key have no identity and are left out.
     """
     order = [name for name in dict.fromkeys([BATCH, "published_at", *rows.columns]) if name not in key]
-    newest = rows.dropna(subset=key).groupBy(*key).agg(greatest_row(*order).alias("newest"))
+    newest = rows.dropna(subset=key).groupBy(ids_first(rows, key)).agg(greatest_row(*order).alias("newest"))
     return newest.select(*key, "newest.*").select(rows.columns)
 
 

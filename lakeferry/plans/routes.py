@@ -2,11 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeferry.functions.aggregates import least_row
 from lakeferry.model import ACTIVE, FULL, INCR, INCR_PURGE, INVALID, SLICE, Feed, TableRef
 from lakeferry.operators.projection import select_list_problem
 from lakeferry.runtime import collect_bounded, in_parallel, local_frame
@@ -16,6 +15,7 @@ from lakeferry.sources.lake import Tables
 FEED_COLUMNS = ("source_schema", "source_table", "target_schema", "target_table", "source_columns")
 MISSING_FLAG = "A load flag that the mapping needs has no value"
 
+_YES = ("Y", "y")
 _MAPPING_KEY = ("source_system", "source_table")
 _PRECEDENCE = ("target_schema", "target_table", "partition_column")
 
@@ -40,9 +40,9 @@ def load_mode(truncate_flag: Column, purge_flag: Column) -> Column:
     """The mode that a mapping's two flags ask for. A full load does not consult the purge flag."""
     return (
         F.when(truncate_flag.isNull(), INVALID)
-        .when(F.upper(truncate_flag) == "Y", FULL)
+        .when(truncate_flag.isin(*_YES), FULL)
         .when(purge_flag.isNull(), INVALID)
-        .when(F.upper(purge_flag) == "Y", INCR_PURGE)
+        .when(purge_flag.isin(*_YES), INCR_PURGE)
         .otherwise(INCR)
     )
 
@@ -53,19 +53,20 @@ def choose_routes(replicate_map: DataFrame) -> DataFrame:
     Despite its name, a mapping's `partition_column` holds the value that names its slice.
     """
     tie_breakers = [name for name in replicate_map.columns if name not in (*_MAPPING_KEY, *_PRECEDENCE)]
+    in_order = Window.partitionBy(*_MAPPING_KEY).orderBy(*map(F.asc_nulls_last, (*_PRECEDENCE, *tie_breakers)))
     return (
         active_mappings(replicate_map)
         .dropna(subset=_MAPPING_KEY)
-        .groupBy(*_MAPPING_KEY)
-        .agg(least_row(*_PRECEDENCE, *tie_breakers).alias("chosen"))
+        .withColumn("rank", F.row_number().over(in_order))
+        .where(F.col("rank") == 1)
         .select(
             *_MAPPING_KEY,
-            "chosen.source_schema",
-            "chosen.target_schema",
-            "chosen.target_table",
-            F.col("chosen.partition_column").alias(SLICE),
-            "chosen.source_columns",
-            load_mode(F.col("chosen.truncate_load_flag"), F.col("chosen.del_flg")).alias("load_mode"),
+            "source_schema",
+            "target_schema",
+            "target_table",
+            F.col("partition_column").alias(SLICE),
+            "source_columns",
+            load_mode(F.col("truncate_load_flag"), F.col("del_flg")).alias("load_mode"),
         )
     )
 
