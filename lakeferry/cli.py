@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from lakeferry.config import Settings, open_deployment, read_settings
 from lakeferry.jobs import replicate
@@ -22,6 +23,7 @@ from lakeferry.session import build_session, local_settings
 from lakeferry.sinks.outcome_log import log_outcomes
 from lakeferry.sources.dataset import Dataset
 from lakeferry.streaming.replication import load_on_announcement
+from lakeferry.streaming.status import StatusTable, watch
 from lakeferry.streaming.streams import catch_up, stream_table
 
 log = logging.getLogger(__name__)
@@ -116,11 +118,12 @@ def _follow(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     """load batches as workflow runs announce them"""
     runs = stream_table(spark, args.tables, "workflow_runs")
     writer = load_on_announcement(runs, open_deployment(spark, settings), args.environment, args.checkpoint)
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        catch_up(writer)
-    return 0
+    return _run_stream(writer, args.every)
+
+
+def _watch(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
+    """keep a status table up to date as rows arrive"""
+    return _run_stream(watch(Dataset(spark, args.tables), args.table, args.output, args.checkpoint), args.every)
 
 
 def _query(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
@@ -141,6 +144,14 @@ def _list_queries() -> int:
     return 0
 
 
+def _run_stream(writer: DataStreamWriter, interval: str | None) -> int:
+    if interval:
+        writer.trigger(processingTime=interval).start().awaitTermination()
+    else:
+        catch_up(writer)
+    return 0
+
+
 def _finish(report: replicate.RunReport, settings: Settings, args: argparse.Namespace) -> int:
     if "outcome_log" in settings and report.results:
         log_outcomes(report.as_load_results(args.run_id, datetime.now()), settings["outcome_log"])
@@ -160,6 +171,7 @@ _OPTION_HELP = {
     "--batch": "the batch id",
     "--tables": "folder that holds the dataset's tables as <name>.parquet",
     "--checkpoint": "shared folder in which the stream keeps its progress",
+    "--output": "folder of the table to keep",
 }
 
 
@@ -208,9 +220,10 @@ def _parser() -> argparse.ArgumentParser:
         help="copy the dataset's rows (the default), adopt them where they lie, or create empty tables",
     )
     add("initial-load", _initial_load, *job)
-    add("follow", _follow, *job, "--tables", "--checkpoint").add_argument(
-        "--every", metavar="INTERVAL", help="keep running and look this often, such as '5 minutes'"
-    )
+    watching = add("watch", _watch, "--tables", "--output", "--checkpoint")
+    watching.add_argument("table", type=StatusTable, choices=StatusTable)
+    for options in (watching, add("follow", _follow, *job, "--tables", "--checkpoint")):
+        options.add_argument("--every", metavar="INTERVAL", help="keep running and look this often: '5 minutes'")
     query = add("query", _query, "--tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--output", help="write all rows to this new Parquet folder instead of showing the first")

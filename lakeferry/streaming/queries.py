@@ -13,33 +13,31 @@ from lakeferry.runtime import scratch_folder
 from lakeferry.scenario import BATCH_ID
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.dataset import Dataset
-from lakeferry.sources.schemas import PUBLISHED, SHIPMENT_KEY
+from lakeferry.sources.schemas import SHIPMENT_KEY
 from lakeferry.streaming.replication import append_rows, keep_current, load_on_announcement
-from lakeferry.streaming.status import file_status, hourly_volume, work_queue
+from lakeferry.streaming.status import StatusTable, watch
 from lakeferry.streaming.streams import catch_up, stream_table
 
 
+def _caught_up(spark: SparkSession, folder: str, table: StatusTable) -> DataFrame:
+    root = scratch_folder(spark, table)
+    catch_up(watch(Dataset(spark, folder), table, f"{root}/table", f"{root}/checkpoint"))
+    return ParquetTable(spark, f"{root}/table").read()
+
+
 def stream_pending_files(spark: SparkSession, folder: str) -> DataFrame:
     """The work queue of files that became ready as file log and journal rows arrived."""
-    root = scratch_folder(spark, "work-queue")
-    logs = [stream_table(spark, folder, name) for name in ("file_log", "ingestion_log")]
-    catch_up(work_queue(*logs, Dataset(spark, folder)["load_config"], f"{root}/table", f"{root}/checkpoint"))
-    return ParquetTable(spark, f"{root}/table").read()
+    return _caught_up(spark, folder, StatusTable.WORK_QUEUE)
 
 
 def stream_journal_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's replication status, kept up to date from the outcome records."""
-    root = scratch_folder(spark, "file-status")
-    catch_up(file_status(stream_table(spark, folder, "load_results"), f"{root}/table", f"{root}/checkpoint"))
-    return ParquetTable(spark, f"{root}/table").read()
+    return _caught_up(spark, folder, StatusTable.FILE_STATUS)
 
 
 def stream_publish_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that each published table and slice received per hour."""
-    root = scratch_folder(spark, "hourly-volume")
-    published = {name: stream_table(spark, folder, name) for name in PUBLISHED}
-    catch_up(hourly_volume(published, f"{root}/table", f"{root}/checkpoint"))
-    return ParquetTable(spark, f"{root}/table").read()
+    return _caught_up(spark, folder, StatusTable.HOURLY_VOLUME)
 
 
 def stream_replicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +69,7 @@ def stream_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of each shipment line, from the stream of inserts, corrections and deletes."""
     sandbox = Sandbox(spark, folder, ["tgt_shipments"], start=Start.EMPTY)
     target = sandbox.warehouse.table("tgt_shipments")
-    shipments = stream_table(spark, folder, "pub_shipments")
+    shipments = stream_table(spark, folder, "pub_shipments", bytes_per_micro_batch=None)
     catch_up(keep_current(shipments, SHIPMENT_KEY, target, f"{sandbox.root}/checkpoint"))
     return target.read()
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeferry.functions.predicates import in_slices, is_marked
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.jobs.loader import raise_on_failure
-from lakeferry.model import BATCH, CELL, SLICE
+from lakeferry.model import BATCH, CELL, SLICE, Cell
 from lakeferry.operators.versions import newest_versions
 from lakeferry.plans.loads import collect_loads
 from lakeferry.runtime import broadcast_within, collect_bounded, freeze
@@ -35,6 +35,9 @@ def keep_current(
     The target is its own state. Marked rows are remembered beside the checkpoint, so that an older
     version which arrives late cannot revive its key. Taking the newest row again changes nothing,
     which makes a replayed micro-batch harmless.
+
+    `target` is partitioned by slice and batch and has no other writer. Every micro-batch searches the
+    slices that it touches, so a backlog is best taken in a single one.
     """
     key = [SLICE, *business_key]
     deletions = ParquetTable(target.spark, f"{checkpoint}/deletions").create(published.schema, CELL)
@@ -43,15 +46,13 @@ def keep_current(
         slices = dict(collect_bounded(arrived.groupBy(SLICE).count(), "slices"))
         # The keys of an ordinary micro-batch go to the stored rows, which then need no shuffle.
         keys = broadcast_within(arrived.select(key).distinct(), sum(slices.values()))
-
-        def with_these_keys(held: DataFrame) -> DataFrame:
-            return held.join(keys, key, "semi")
+        known = freeze(target.read(slices).unionByName(deletions.read(slices)).join(keys, key, "semi"))
+        outdated = [Cell(*row) for row in collect_bounded(known.select(*CELL).distinct(), "stored batches")]
+        newest = freeze(newest_versions(known.unionByName(arrived), key))
 
         def store(table: ParquetTable, rows: DataFrame) -> None:
-            table.rewrite(lambda held: held.join(keys, key, "anti").unionByName(rows), slices, affected=with_these_keys)
+            table.rewrite(lambda held: held.join(keys, key, "anti").unionByName(rows), outdated)
 
-        known = with_these_keys(target.read(slices).unionByName(deletions.read(slices)))
-        newest = freeze(newest_versions(known.unionByName(arrived), key))
         # Deletions first: a stop between the two writes must not forget why a key left the target.
         store(deletions, newest.where(is_marked()))
         store(target, newest.where(~is_marked()))

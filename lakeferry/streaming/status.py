@@ -5,6 +5,8 @@ It is one small entry per file or per slice and hour; use the RocksDB state stor
 """
 
 from collections.abc import Mapping
+from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,9 @@ from lakeferry.operators.combine import stack
 from lakeferry.operators.outcomes import FILE_KEY, journal_updates
 from lakeferry.plans.pending import active_configurations
 from lakeferry.sinks.parquet_table import ParquetTable
-from lakeferry.streaming.streams import upserting
+from lakeferry.sources.dataset import Dataset
+from lakeferry.sources.schemas import PUBLISHED
+from lakeferry.streaming.streams import stream_table, upserting
 
 
 def work_queue(
@@ -70,3 +74,23 @@ def hourly_volume(published: Mapping[str, DataFrame], path: str, checkpoint: str
     )
     table = ParquetTable(hours.sparkSession, path).create(hours.schema, partition_by=["source_table"])
     return upserting(hours, table, ["source_table", SLICE, "hour_start"], checkpoint)
+
+
+class StatusTable(StrEnum):
+    """The status tables that can be kept for a dataset."""
+
+    WORK_QUEUE = "work-queue"
+    FILE_STATUS = "file-status"
+    HOURLY_VOLUME = "hourly-volume"
+
+
+def watch(dataset: Dataset, table: StatusTable, path: str, checkpoint: str) -> DataStreamWriter:
+    """Keep one of the status tables at `path`, from the rows that arrive in the dataset's folder."""
+    stream = partial(stream_table, dataset.spark, dataset.folder)
+    match table:
+        case StatusTable.WORK_QUEUE:
+            return work_queue(stream("file_log"), stream("ingestion_log"), dataset["load_config"], path, checkpoint)
+        case StatusTable.FILE_STATUS:
+            return file_status(stream("load_results"), path, checkpoint)
+        case StatusTable.HOURLY_VOLUME:
+            return hourly_volume({name: stream(name) for name in PUBLISHED}, path, checkpoint)

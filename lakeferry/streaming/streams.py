@@ -20,12 +20,22 @@ BYTES_PER_MICRO_BATCH = 256 * 1024**3
 _MAX_FILE_AGE = "36500d"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
-    """The rows of `<folder>/<name>.parquet` as they arrive, under `schema` or the table's declared one."""
+def stream_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: StructType | str | None = None,
+    bytes_per_micro_batch: int | None = BYTES_PER_MICRO_BATCH,
+) -> DataFrame:
+    """The rows of `<folder>/<name>.parquet` as they arrive, under `schema` or the table's declared one.
+
+    Without `bytes_per_micro_batch`, each micro-batch takes all that has arrived.
+    """
+    reader = spark.readStream.schema(schema or SCHEMAS[name]).option("maxFileAge", _MAX_FILE_AGE)
+    if bytes_per_micro_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_micro_batch)
     # The file source refuses the path of a single file but takes a pattern that matches only that path.
-    pattern = f"{folder}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(schema or SCHEMAS[name])
-    return reader.options(maxBytesPerTrigger=BYTES_PER_MICRO_BATCH, maxFileAge=_MAX_FILE_AGE).parquet(pattern)
+    return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
 
 def upserting(changes: DataFrame, table: ParquetTable, key: Sequence[str], checkpoint: str) -> DataStreamWriter:

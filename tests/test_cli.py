@@ -13,7 +13,7 @@ from lakeferry.registry import all_queries
 from lakeferry.runtime import local_frame
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.lake import CatalogLake
-from tests.support import write_tables
+from tests.support import write_rows, write_tables
 from tests.test_failures import tables_with
 
 
@@ -92,6 +92,15 @@ def test_a_workflow_run_loads_a_table_of_any_shape_which_can_then_be_repaired_an
     assert sorted(row.cents for row in spark.read.parquet(*unused).collect()) == [7, 99, 199]
 
 
+def test_watching_resumes_where_it_stopped(spark, tmp_path):
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("tables", "output", "checkpoint")]
+    for file_id in (1, 2):
+        record = {"source_system": "a", "batch_id": "1", "file_id": file_id, "run_id": 1, "status": "SUCCESS"}
+        write_rows(tmp_path / f"tables/load_results.parquet/{file_id}.parquet", "load_results", [record])
+        assert cli.main(["watch", "file-status", *folders]) == 0
+    assert sorted(row.file_id for row in ParquetTable(spark, f"{tmp_path}/output").read().collect()) == [1, 2]
+
+
 def test_a_missing_parameter_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["replicate", "--config", "site.toml", "--environment", "prod", "--batch", "1"])

@@ -10,6 +10,7 @@ from lakeferry.functions.predicates import in_cells, in_slices
 from lakeferry.model import FULL, INCR, INCR_PURGE, Cell, Feed, Load
 from lakeferry.operators.replace import incoming_rows, replace_rows, superseded
 from lakeferry.runtime import local_frame
+from lakeferry.sinks.warehouse import ParquetWarehouse
 
 SCHEMA = "data_src_nm string, batch_id string, del_flg string, origin string"
 EVERY_KIND_OF_ROW = list(product(["a", "b", "c", None], ["1", "2", "3", None], ["0", "1", None])) * 2
@@ -70,6 +71,21 @@ def test_net_effect_equals_running_the_loads_in_turn(spark, loads):
     assert sorted(result, key=repr) == sorted(one_after_another(held, published, loads), key=repr)
 
 
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(runs=st.lists(st.lists(any_load, min_size=1, max_size=3), min_size=2, max_size=4), is_large=st.booleans())
+def test_a_stored_target_follows_any_series_of_runs(spark, tmp_path_factory, runs, is_large):
+    expected = [(*row, "old") for row in EVERY_KIND_OF_ROW]
+    published = [(*row, "new") for row in EVERY_KIND_OF_ROW if row[0] != "c"]
+    lake = OneTable(local_frame(spark, published, SCHEMA))
+    warehouse = ParquetWarehouse(spark, str(tmp_path_factory.mktemp("warehouse")), "BASE")
+    target = warehouse.create("tgt", local_frame(spark, expected, SCHEMA), is_large)
+
+    for loads in runs:
+        warehouse.replace(loads[0].feed.target, loads, incoming_rows(lake, loads, target.schema))
+        expected = one_after_another(expected, published, loads)
+        assert sorted(map(tuple, target.read().collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_cells_whose_names_run_together_are_told_apart(spark):
     rows = [("📦a", "bc"), ("📦ab", "c"), ("📦a", "c"), ("📦ab", "bc")]
     wanted = [Cell(*rows[0]), Cell(*rows[2]), Cell(*rows[3])]

@@ -7,10 +7,12 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeferry.equivalent_sql import equivalent_sql
 from lakeferry.jobs.sandbox import Sandbox
+from lakeferry.model import CELL
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.schemas import PUBLISHED, SHIPMENT_KEY
@@ -19,7 +21,7 @@ from lakeferry.streaming.replication import append_rows, keep_current, load_on_a
 from lakeferry.streaming.status import file_status, hourly_volume, work_queue
 from lakeferry.streaming.streams import catch_up, stream_table
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, connect, rows_of, write_rows
+from tests.support import assert_same_rows, connect, frame, rows_of, write_rows
 
 DELIVERIES = 3
 
@@ -117,6 +119,27 @@ def test_current_versions(spark, odd_folder, inbox):
     assert_same_rows(inbox.stored(), inbox.expected("stream_upsert_current"))
 
 
+def test_a_stop_between_the_two_writes_of_a_merge_loses_neither_a_delete_nor_a_revival(spark, inbox, monkeypatch):
+    target = ParquetTable(spark, inbox.table).create(frame(spark, "pub_shipments", []).schema, CELL)
+
+    def deliver(batch_id: str, flags: dict[int, str]) -> None:
+        line = {"data_src_nm": "a", "line_no": 1, "batch_id": batch_id}
+        rows = [line | {"shipment_id": shipment_id, "del_flg": flag} for shipment_id, flag in flags.items()]
+        write_rows(inbox.root / f"pub_shipments.parquet/{batch_id}.parquet", "pub_shipments", rows)
+        catch_up(keep_current(inbox.stream("pub_shipments"), SHIPMENT_KEY, target, inbox.checkpoint))
+
+    def stop(*_):
+        raise OSError("Stopped")
+
+    deliver("1", {1: "0", 2: "1"})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(target, "rewrite", stop)
+        deliver("3", {1: "1", 2: "0"})
+    deliver("2", {1: "0", 2: "1"})
+
+    assert [(row.shipment_id, row.batch_id) for row in target.read().collect()] == [(2, "3")]
+
+
 def test_announcements_in_one_pass(spark, folder):
     assert_same_rows(stream_triggered_loads(spark, folder), visits_after_all_announcements(folder))
 
