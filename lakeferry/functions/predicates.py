@@ -49,6 +49,11 @@ def in_slices(slices: Collection[str]) -> Column:
     return is_one_of(SLICE, slices)
 
 
+def is_marked_in(slices: Collection[str]) -> Column:
+    """The row is marked and belongs to one of `slices`. With none, the table need not have a delete flag."""
+    return in_slices(slices) & is_marked() if slices else F.lit(False)
+
+
 def in_cells(cells: Collection[Cell]) -> Column:
     """The row belongs to one of `cells`."""
     return in_partitions(CELL, cells)

@@ -68,9 +68,7 @@ def _rehearse(
     loader: Loader, plan: RunPlan, done: Sequence[BatchRun]
 ) -> tuple[list[BatchRun], dict[Load, LoadResult]]:
     """The turns still to come and the loads that are going to fail. Each failure found cuts turns off."""
-    failed = {
-        load: LoadResult(load, FAILED, problem) for load in plan.loads if (problem := loader.problem(load)) is not None
-    }
+    failed = {load: LoadResult(load, FAILED, problem) for load, problem in loader.problems(plan.loads).items()}
     while True:
         upcoming = _upcoming_runs(plan.pending, (load for load in plan.loads if load not in failed), done)
         failures = loader.rehearse([load for load in _loads_of(upcoming, plan.loads) if load not in failed])

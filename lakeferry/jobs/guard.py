@@ -4,13 +4,14 @@ A load deletes whether or not anything replaces the deleted rows. A slice that w
 half finished would therefore cost the warehouse its only good copy.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeferry.functions.predicates import in_slices
-from lakeferry.model import BATCH, SLICE, Load
+from lakeferry.model import BATCH, DELETE_FLAG, SLICE, Load
 from lakeferry.plans.effects import load_effects
 from lakeferry.runtime import collect_bounded, local_frame
 from lakeferry.sinks.warehouse import Warehouse
@@ -38,8 +39,15 @@ def shrinking_loads(
         f"position int, source_table string, target_table string, load_mode string, {SLICE} string, {BATCH} string",
     )
     before, after = F.col("rows_before"), F.col("rows_after")
-    refused = load_effects(plan, published, targets).where(before - after > max_shrink * before)
+    effects = load_effects(plan, _with_batch_and_flag(published), _with_batch_and_flag(targets))
+    refused = effects.where(before - after > max_shrink * before)
     return {
         loads[row.position]: f"The load would shrink its slice from {row.rows_before} to {row.rows_after} rows"
         for row in collect_bounded(refused, "loads")
     }
+
+
+def _with_batch_and_flag(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table's slice, batch and delete flag, null where it lacks the column."""
+    columns = StructType([StructField(name, StringType()) for name in (SLICE, BATCH, DELETE_FLAG)])
+    return {name: rows.to(columns) for name, rows in tables.items()}

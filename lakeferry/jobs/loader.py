@@ -10,6 +10,7 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeferry.functions.predicates import in_slices
 from lakeferry.jobs.guard import shrinking_loads
@@ -37,6 +38,8 @@ log = logging.getLogger(__name__)
 # What bad data, a bad mapping or the warehouse can raise. Anything else is a bug and ends the run.
 _LOAD_FAULTS = (PySparkException, Py4JJavaError, LoadError)
 _CANCELLED = "SPARK_JOB_CANCELLED"
+# The modes that cannot run, and the message with which their loads fail.
+_MODE_PROBLEMS = {UNMAPPED: "", INVALID: MISSING_FLAG}
 
 
 @dataclass(frozen=True)
@@ -113,17 +116,13 @@ class Loader:
         """The routes of `mappings` that can run between this lake and this warehouse."""
         return checked_routes(mappings, self.lake, self.warehouse, self.warehouse.exact_types).where("usable")
 
-    def problem(self, load: Load) -> str | None:
-        """Why `load` cannot start, or None if it can. For want of a mapping the text is empty."""
-        if load.mode in (UNMAPPED, INVALID):
-            return "" if load.mode == UNMAPPED else MISSING_FLAG
-        if load.feed not in self._feed_problems:
-            try:
-                problem = feed_problem(self.spark, load.feed, self.lake, self.warehouse, self.warehouse.exact_types)
-            except _LOAD_FAULTS as error:
-                problem = _error_text(error)
-            self._feed_problems[load.feed] = problem
-        return self._feed_problems[load.feed]
+    def problems(self, loads: Sequence[Load]) -> dict[Load, str]:
+        """The loads that cannot start, each with why. Every feed is checked only once."""
+        feeds = list({load.feed for load in loads if load.mode not in _MODE_PROBLEMS} - self._feed_problems.keys())
+        verdicts = in_parallel(self.spark, [partial(self._feed_problem, feed) for feed in feeds])
+        self._feed_problems.update(zip(feeds, verdicts, strict=True))
+        found = {load: _MODE_PROBLEMS.get(load.mode, self._feed_problems.get(load.feed)) for load in loads}
+        return {load: problem for load, problem in found.items() if problem is not None}
 
     def run(self, loads: Sequence[Load]) -> list[LoadResult]:
         """Leave the targets as if `loads` had run one after another. A failed load stops no other."""
@@ -134,9 +133,9 @@ class Loader:
 
         Loads that share a slice take turns, so that each is counted on what the one before it left.
         """
-        turns, taken = defaultdict(list), Counter()
+        turns, taken, faulty = defaultdict(list), Counter(), self.problems(loads)
         for load in loads:
-            place = (load.feed.target.name, load.slice_name) if self.problem(load) is None else load
+            place = load if load in faulty else (load.feed.target.name, load.slice_name)
             turns[taken[place]].append(load)
             taken[place] += 1
         results = {
@@ -150,10 +149,14 @@ class Loader:
         """Compute the rows that `run` would append, write nothing, and return the loads that fail."""
         return [result for result in self._attempt_all(self._evaluate, loads) if not result.succeeded]
 
+    def _feed_problem(self, feed: Feed) -> str | None:
+        try:
+            return feed_problem(self.spark, feed, self.lake, self.warehouse, self.warehouse.exact_types)
+        except _LOAD_FAULTS as error:
+            return _error_text(error)
+
     def _refusals(self, loads: Sequence[Load]) -> dict[Load, str]:
-        # Checking one load of each feed side by side leaves the answers ready for all the others.
-        in_parallel(self.spark, {load.feed: partial(self.problem, load) for load in loads}.values())
-        refusals = {load: problem for load in loads if (problem := self.problem(load)) is not None}
+        refusals = self.problems(loads)
         if self._max_shrink is not None:
             sound = [load for load in loads if load not in refusals]
             refusals |= shrinking_loads(self.spark, self.lake, self.warehouse, sound, self._max_shrink)
@@ -194,10 +197,13 @@ class Loader:
         return [replace(result, deleted_rows=deleted.get(result.load.slice_name, 0)) for result in self._write(loads)]
 
     def _published_sizes(self, loads: Sequence[Load]) -> tuple[Counter, Counter]:
-        slices = {load.slice_name for load in loads} - {None}
         slice_sizes, cell_sizes = Counter(), Counter()
         for source in {load.feed.source for load in loads}:
-            counts = self.lake.read(source).where(in_slices(slices)).groupBy(SLICE, BATCH).count()
+            readers = [load for load in loads if load.feed.source == source]
+            slices = in_slices({load.slice_name for load in readers} - {None})
+            # A table that is only ever loaded whole need not have batches.
+            batch = F.lit(None) if all(load.mode == FULL for load in readers) else F.col(BATCH).cast("string")
+            counts = self.lake.read(source).where(slices).groupBy(SLICE, batch).count()
             for slice_name, batch_id, rows in collect_bounded(counts, "published batches"):
                 slice_sizes[source, slice_name] += rows
                 cell_sizes[source, (slice_name, batch_id)] = rows

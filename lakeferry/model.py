@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# Columns that every published table and every target table carries.
+# Columns of published and target tables. Only incremental loads need the batch, and only purges the flag.
 SLICE = "data_src_nm"
 BATCH = "batch_id"
 DELETE_FLAG = "del_flg"

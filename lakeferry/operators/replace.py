@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.predicates import holds, in_cells, in_slices, is_marked
+from lakeferry.functions.predicates import holds, in_cells, in_slices, is_marked_in
 from lakeferry.model import FULL, INCR_PURGE, Cell, Load
 from lakeferry.operators.combine import union_all
 from lakeferry.operators.projection import project
@@ -20,8 +20,7 @@ from lakeferry.sources.lake import Tables
 def superseded(loads: Sequence[Load]) -> Column:
     """True for the target rows that any of `loads` deletes. A load without a slice deletes nothing."""
     loads = [load for load in loads if load.slice_name is not None]
-    purged = in_slices(_slices(loads, INCR_PURGE)) & is_marked()
-    return in_slices(_slices(loads, FULL)) | in_cells(_cells(loads)) | purged
+    return in_slices(_slices(loads, FULL)) | in_cells(_cells(loads)) | is_marked_in(_slices(loads, INCR_PURGE))
 
 
 def replace_rows(target: DataFrame, deleted: Column, incoming: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def incoming_rows(lake: Tables, loads: Sequence[Load], target: StructType) -> Da
 
     purged = {load.slice_name for load, purged_later in lasting.items() if purged_later}
     spared = [load for load, purged_later in lasting.items() if load.slice_name in purged and not purged_later]
-    return union_all(scans).where(~holds(is_marked() & in_slices(purged) & ~holds(in_cells(_cells(spared)))))
+    return union_all(scans).where(~holds(is_marked_in(purged) & ~holds(in_cells(_cells(spared)))))
 
 
 def _lasting_loads(loads: Sequence[Load]) -> Iterator[tuple[Load, bool]]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from functools import lru_cache
 from typing import Self
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from lakeferry.functions.partitions import Partition
 from lakeferry.sources.files import Folder
@@ -42,6 +42,11 @@ class Version:
     folder_per_partition: bool = False
     folders: Sequence[DataFolder] = ()
 
+    def __post_init__(self) -> None:
+        texts = {field.name.lower() for field in self.schema if isinstance(field.dataType, StringType)}
+        if not texts.issuperset(map(str.lower, self.partition_by)):
+            raise TypeError(f"Partition columns must hold text: {', '.join(self.partition_by)}")
+
     def locations(self, scope: Scope) -> set[tuple[str, Partition]]:
         """Each stored partition of `scope`, once per folder that holds rows of it."""
         stored = {(folder.path, partition) for folder in self.folders for partition in folder.live}

@@ -7,8 +7,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.predicates import is_marked
-from lakeferry.model import CELL, FULL, INCR_PURGE, Cell, Load, TableRef
+from lakeferry.functions.predicates import is_marked_in
+from lakeferry.model import BATCH, CELL, FULL, INCR_PURGE, SLICE, Cell, Load, TableRef
 from lakeferry.operators.replace import superseded
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.lake import Tables, is_plain_name
@@ -36,6 +36,11 @@ def superseded_rows(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
     return reached.where(superseded(loads))
 
 
+def target_partitions(schema: StructType) -> Sequence[str]:
+    """The partition columns of a Parquet target: the slice and, if the table has one, the batch."""
+    return CELL if BATCH in map(str.lower, schema.names) else (SLICE,)
+
+
 class ParquetWarehouse:
     """Targets stored as `<root>/<database>/<table>`, partitioned by slice and batch, and found by name alone."""
 
@@ -49,7 +54,8 @@ class ParquetWarehouse:
 
     def create(self, name: str, content: DataFrame | StructType, folder_per_partition: bool = True) -> ParquetTable:
         """Create a target with the given rows or schema, unless it exists."""
-        return self.table(name).create(content, CELL, folder_per_partition)
+        schema = content.schema if isinstance(content, DataFrame) else content
+        return self.table(name).create(content, target_partitions(schema), folder_per_partition)
 
     def table(self, name: str) -> ParquetTable:
         if not is_plain_name(name):
@@ -79,9 +85,6 @@ class ParquetWarehouse:
         the batches in which it finds marked ones.
         """
         loads = [load for load in loads if load.slice_name is not None]
-        self.table(table.name).replace_where(
-            is_marked(),
-            incoming,
-            partitions={load.slice_name for load in loads if load.mode == INCR_PURGE},
-            discard={load.slice_name if load.mode == FULL else load.cell for load in loads},
-        )
+        purged = {load.slice_name for load in loads if load.mode == INCR_PURGE}
+        dropped = {load.slice_name if load.mode == FULL else load.cell for load in loads}
+        self.table(table.name).replace_where(is_marked_in(purged), incoming, partitions=purged, discard=dropped)

@@ -152,6 +152,11 @@ def test_a_writer_that_stops_before_publishing_changes_nothing(table, monkeypatc
     assert numbers(table.read()) == [-4, -3, -2, -1]
 
 
+def test_a_partition_column_that_no_name_could_match_is_refused(spark, tmp_path):
+    with pytest.raises(TypeError, match="must hold text"):
+        ParquetTable(spark, str(tmp_path)).create(StructType.fromDDL(SCHEMA), ["name", "n"])
+
+
 def test_rows_of_another_type_are_refused(table):
     with pytest.raises(TypeError):
         table.overwrite(table.read().withColumn("n", F.lit("text")))

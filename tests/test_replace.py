@@ -7,10 +7,12 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from lakeferry.functions.predicates import in_cells, in_slices
+from lakeferry.jobs.loader import Loader
 from lakeferry.model import FULL, INCR, INCR_PURGE, Cell, Feed, Load
 from lakeferry.operators.replace import incoming_rows, replace_rows, superseded
 from lakeferry.runtime import local_frame
 from lakeferry.sinks.warehouse import ParquetWarehouse
+from lakeferry.sources.lake import FolderLake
 
 SCHEMA = "data_src_nm string, batch_id string, del_flg string, origin string"
 EVERY_KIND_OF_ROW = list(product(["a", "b", "c", None], ["1", "2", "3", None], ["0", "1", None])) * 2
@@ -101,6 +103,22 @@ def test_slice_names_are_values_whatever_they_hold(spark, names):
     assert sorted(name for (name,) in rows.where(in_slices(names[::2])).collect()) == sorted(names[::2])
 
 
+@pytest.mark.parametrize(("mode", "lacking"), [(FULL, ["batch_id", "del_flg"]), (INCR, ["del_flg"])])
+def test_a_table_needs_only_the_columns_that_its_mode_looks_at(spark, tmp_path, mode, lacking):
+    def rows(origin: str):
+        return local_frame(spark, [(name, "1", "0", origin) for name in "ab"], SCHEMA).drop(*lacking)
+
+    rows("new").write.parquet(f"{tmp_path}/pub.parquet")
+    warehouse = ParquetWarehouse(spark, str(tmp_path), "BASE")
+    target = warehouse.create("tgt", rows("old"))
+    loader = Loader(spark, FolderLake(spark, str(tmp_path)), warehouse, max_shrink=0)
+
+    (result,) = loader.run_counting_deletes([Load(Feed.between("pub", "tgt"), mode, "a", "1")])
+
+    assert (result.status, result.deleted_rows, result.appended_rows) == ("SUCCESS", 1, 1), result.message
+    assert dict(target.read().select("data_src_nm", "origin").collect()) == {"a": "new", "b": "old"}
+
+
 def test_an_incremental_load_needs_a_batch():
     with pytest.raises(ValueError, match="needs a batch"):
         Load(Feed.between("pub", "tgt"), INCR, "a")
