@@ -9,7 +9,7 @@ from lakeferry.functions.predicates import is_published, is_ready
 from lakeferry.model import BATCH, FULL, INCREMENTAL_MODES, SLICE, SUCCESS
 from lakeferry.operators.combine import stack
 from lakeferry.plans.effects import cell_counts
-from lakeferry.runtime import broadcast_if_small
+from lakeferry.runtime import broadcast_if_small, broadcast_within
 
 
 def batches_with_late_rows(published: DataFrame, routes: DataFrame, load_results: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def rows_out_of_reach(published: Mapping[str, DataFrame], routes: DataFrame) ->
     )
     return (
         stack(published, "source_table", SLICE, BATCH, "file_id")
-        .join(reach, ["source_table", SLICE], "left")
+        .join(broadcast_within(reach, routes.count()), ["source_table", SLICE], "left")
         .where(reason.isNotNull())
         .groupBy("source_table", SLICE, reason.alias("reason"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("file_id").alias("files"))

@@ -10,7 +10,7 @@ from lakeferry.functions.predicates import is_marked
 from lakeferry.model import BATCH, SLICE
 from lakeferry.operators.combine import stack, union_all
 from lakeferry.plans.pending import active_configurations
-from lakeferry.runtime import BROADCAST_ROW_LIMIT, collect_bounded, local_frame
+from lakeferry.runtime import BROADCAST_ROW_LIMIT, broadcast_within, collect_bounded, local_frame
 
 
 def undead_keys(
@@ -140,7 +140,7 @@ def _count_keys(target: DataFrame, checks: Collection[Row]) -> DataFrame:
     check = ["target_table", SLICE, "key_columns"]
     rows, complete = F.col("count"), ~F.col("has_null")
     return (
-        target.join(wanted, SLICE)
+        target.join(broadcast_within(wanted, len(checks)), SLICE)
         .groupBy(*check, has_null.alias("has_null"), *parts)
         .count()
         .groupBy(*check)

@@ -20,6 +20,7 @@ from lakeferry.operators.compare import (
     on_side,
 )
 from lakeferry.operators.projection import mapped_rows
+from lakeferry.runtime import broadcast_within
 
 
 def _all_subjects(pairs: Pairs, *columns: str) -> DataFrame:
@@ -59,7 +60,8 @@ def compare_through_mappings(published: DataFrame, target: DataFrame, routes: Da
     """
     keys = ("source_system", SLICE, BATCH)
     expected = mapped_rows(published, routes, target.schema)
-    held = target.join(routes.select("source_system", SLICE), SLICE).select(expected.columns)
+    sources = broadcast_within(routes.select("source_system", SLICE), routes.count())
+    held = target.join(sources, SLICE).select(expected.columns)
     sides = (digests(rows.where(~is_marked()), keys) for rows in (expected, held))
     return compare_digests(*sides, keys).drop("published_digest", "target_digest")
 

@@ -11,7 +11,6 @@ from lakeferry.sinks.lake_control import JOURNAL_PARTITIONS, LakeControl
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sinks.warehouse import ParquetWarehouse, target_partitions
 from lakeferry.sources.dataset import Dataset
-from lakeferry.sources.files import Folder
 from lakeferry.sources.lake import is_plain_name
 
 JOURNAL = "ingestion_log"
@@ -64,7 +63,7 @@ def set_up(
     def create(name: str, table: ParquetTable) -> None:
         rows = dataset[name]
         partition_by = JOURNAL_PARTITIONS if name == JOURNAL else target_partitions(rows.schema)
-        is_large = Folder(dataset.spark, dataset.path(name)).size_in_bytes() >= large_from_bytes
+        is_large = dataset.size_in_bytes(name) >= large_from_bytes
         if start == Start.ADOPT:
             table.adopt(dataset.path(name), rows.schema, partition_by, is_large)
         else:

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from lakeferry.functions.predicates import in_slices
 from lakeferry.functions.text import as_text
 from lakeferry.model import SLICE, Feed, TableRef
-from lakeferry.runtime import collect_bounded, local_frame
+from lakeferry.runtime import broadcast_within, collect_bounded, local_frame
 from lakeferry.sources.lake import Tables
 
 
@@ -108,6 +108,6 @@ def mapped_rows(published: DataFrame, routes: DataFrame, target: StructType) ->
     return (
         published.where(in_slices({route[SLICE] for route in chosen}))
         .select(SLICE, F.posexplode(shapes.cast(ArrayType(target.toNullable()))).alias("select_list", "shaped"))
-        .join(takers, [SLICE, "select_list"])
+        .join(broadcast_within(takers, len(chosen)), [SLICE, "select_list"])
         .select("source_system", "shaped.*")
     )

@@ -28,6 +28,9 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def size_in_bytes(self, name: str) -> int:
+        return Folder(self.spark, self.path(name)).size_in_bytes()
+
     def control(self) -> ControlTables:
         return ControlTables(**{name: self[name] for name in schemas.CONTROL})
 

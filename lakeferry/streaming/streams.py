@@ -18,6 +18,7 @@ from lakeferry.sources.schemas import SCHEMAS
 BYTES_PER_MICRO_BATCH = 256 * 1024**3
 # By default Spark skips a file that is dated a week before the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
+_POLL_SECONDS = 0.1
 
 
 def stream_table(
@@ -54,3 +55,14 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_one_micro_batch(writer: DataStreamWriter) -> None:
+    """Process the next micro-batch and stop, even if more input is waiting."""
+    # The first micro-batch starts at once; the interval only keeps the second from starting.
+    query = writer.trigger(processingTime="1 day").start()
+    try:
+        while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+            pass
+    finally:
+        query.stop()

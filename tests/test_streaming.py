@@ -19,7 +19,7 @@ from lakeferry.sources.schemas import PUBLISHED, SHIPMENT_KEY
 from lakeferry.streaming.queries import stream_triggered_loads
 from lakeferry.streaming.replication import append_rows, keep_current, load_on_announcement
 from lakeferry.streaming.status import file_status, hourly_volume, work_queue
-from lakeferry.streaming.streams import catch_up, stream_table
+from lakeferry.streaming.streams import catch_up, run_one_micro_batch, stream_table
 from tests.brute_force import BruteForce
 from tests.support import assert_same_rows, connect, frame, rows_of, write_rows
 
@@ -101,6 +101,20 @@ def test_rows_are_appended_exactly_once(spark, inbox):
     assert_same_rows(spark.read.parquet(inbox.table), [row for row in published if row["data_src_nm"] in slices])
 
 
+def test_a_stream_stopped_while_input_is_waiting_resumes_with_the_rest(spark, inbox):
+    for file_id in range(3):
+        row = {"file_id": file_id, "data_src_nm": "a"}
+        write_rows(inbox.root / f"pub_shipments.parquet/{file_id}.parquet", "pub_shipments", [row])
+
+    def stored_after(run: Callable[[DataStreamWriter], None]) -> list[int]:
+        file_by_file = stream_table(spark, str(inbox.root), "pub_shipments", bytes_per_micro_batch=1)
+        run(append_rows(file_by_file, ["a"], inbox.table, inbox.checkpoint))
+        return sorted(row.file_id for row in spark.read.parquet(inbox.table).collect())
+
+    assert len(stored_after(run_one_micro_batch)) == 1
+    assert stored_after(catch_up) == [0, 1, 2]
+
+
 def test_a_file_with_an_old_date_is_still_picked_up(spark, inbox):
     for file_id, year in enumerate([2024, 2020]):
         path = inbox.root / f"pub_shipments.parquet/{file_id}.parquet"
