@@ -22,7 +22,7 @@ def with_routes(rows: DataFrame, routes: DataFrame) -> DataFrame:
 def plan_loads(pending: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per load that the rows of `pending_work` call for, with what waits for it and with its route."""
     waiting = pending.groupBy(*LOAD_KEY).agg(
-        F.sum("journal_rows").alias("pending_rows"),
+        F.sum("copies").alias("pending_rows"),
         F.count_distinct("file_id").alias("files"),
         F.sort_array(F.collect_set("src_curated_tablename")).alias("curated_tables"),
     )

@@ -70,28 +70,30 @@ def pending_rows(control: ControlTables) -> DataFrame:
 
 
 def pending_work(control: ControlTables) -> DataFrame:
-    """What jobs need of `pending_rows`, with a file's pending journal rows folded into their number.
+    """What jobs need of `pending_rows`: one row per file and configuration, with its number of `copies` there.
 
-    A file that both logs repeat a million times gives a million rows here, not a trillion. A file is
-    `markable` if all those `journal_rows` name its source system, since a run updates no others.
+    Both logs are reduced to one row per file before they meet, so repeated rows neither multiply each
+    other nor crowd one task. A file is `markable` if all its pending journal rows name its source
+    system, since a run updates no others.
     """
-    source = F.col("data_source")
+    files = control.file_log.groupBy(
+        "file_id", F.col("parent_batch_id").alias("batch_id"), "source_system", "pattern_name"
+    ).agg(F.count("*").alias("file_rows"), F.min(F.trim("file_name")).alias("file_name"))
     entries = (
         control.ingestion_log.where(is_pending())
         .groupBy("file_id", "batch_id")
-        .agg(F.count("*").alias("journal_rows"), sole_value(source).alias("data_source"))
+        .agg(F.count("*").alias("journal_rows"), sole_value(F.col("data_source")).alias("data_source"))
     )
-    files = control.file_log.withColumnRenamed("parent_batch_id", "batch_id")
-    return _with_configurations(look_up(files, entries, ["file_id", "batch_id"], "inner"), control.load_config).select(
+    return _with_configurations(files.join(entries, ["file_id", "batch_id"]), control.load_config).select(
         "source_system",
         "batch_id",
         "file_id",
-        F.trim("file_name").alias("file_name"),
+        "file_name",
         "configuration_id",
         F.trim("curated_tablename").alias("src_curated_tablename"),
         "publish_tablename",
-        "journal_rows",
-        source.eqNullSafe(F.col("source_system")).alias("markable"),
+        (F.col("file_rows") * F.col("journal_rows")).alias("copies"),
+        F.col("data_source").eqNullSafe(F.col("source_system")).alias("markable"),
     )
 
 
