@@ -43,6 +43,7 @@ def drain_backlog(deployment: Deployment, environment: str) -> tuple[list[BatchR
 
     Returns the turns taken, and a report for each time the tables were written. If the warehouse
     refuses a write that passed its rehearsal, the job fails without journalling that write's files.
+    Later batches may then already be in the targets; the next run loads them all again, in order.
     """
     loader = deployment.loader(environment)
     done, reports = [], []

@@ -20,6 +20,7 @@ class BruteForce:
 
     def __init__(self, folder: str):
         self.max_shrink: float | None = None
+        self._last_pending: tuple[pa.Table, list[dict]] | None = None
         self._duck = connect(folder)
         self.tables = {name: self._rows(f"select * from {name}") for name in SCHEMAS}
 
@@ -51,8 +52,10 @@ class BruteForce:
 
     def pending(self) -> list[dict]:
         journal = pa.Table.from_pylist(self.tables["ingestion_log"], arrow_schema("ingestion_log"))
-        self._duck.from_arrow(journal).create_view("ingestion_log")
-        return self._rows(equivalent_sql("pending_files"))
+        if self._last_pending is None or not journal.equals(self._last_pending[0]):
+            self._duck.from_arrow(journal).create_view("ingestion_log")
+            self._last_pending = journal, self._rows(equivalent_sql("pending_files"))
+        return self._last_pending[1]
 
     def selected(self, route: dict, batch_id: str | None = None) -> list[dict]:
         """What the route's select list gives for its slice, or for one batch of it."""

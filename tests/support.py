@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ from lakeferry.runtime import local_frame
 from lakeferry.sources.schemas import SCHEMAS
 
 
+@cache
 def arrow_schema(name: str) -> pa.Schema:
     """The declared schema of a table, without the need for a Spark session."""
     columns = SCHEMAS[name].replace("timestamp_ntz", "timestamp").replace("array<string>", "string[]")

@@ -12,8 +12,10 @@ from lakeferry.plans.parameters import REQUIRED_PROPERTIES
 from lakeferry.registry import all_queries
 from lakeferry.runtime import local_frame
 from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.sources.embedded import COPY_STATEMENT, embedded_database
 from lakeferry.sources.lake import CatalogLake
-from tests.support import write_rows, write_tables
+from lakeferry.sources.schemas import CONTROL
+from tests.support import frame, write_rows, write_tables
 from tests.test_failures import tables_with
 
 
@@ -92,6 +94,32 @@ def test_a_workflow_run_loads_a_table_of_any_shape_which_can_then_be_repaired_an
     assert sorted(row.cents for row in spark.read.parquet(*unused).collect()) == [7, 99, 199]
 
 
+def test_a_run_from_the_catalog_into_an_sql_warehouse_steered_by_a_control_database(spark, tmp_path):
+    tables = tables_with([("a", "1", "5"), ("a", "2", "6")])
+    tables["replicate_map"][0] |= {"source_schema": "published", "target_schema": "SALES"}
+    held = [{"file_id": file_id, "data_src_nm": "a", "batch_id": batch} for file_id, batch in [(8, "0"), (9, "1")]]
+    spark.sql(f"create database published location '{tmp_path}/lake'")
+    frame(spark, "pub_shipments", tables["pub_shipments"]).write.saveAsTable("published.pub_shipments")
+
+    with embedded_database(spark) as control, embedded_database(spark) as warehouse:
+        control.store({name: frame(spark, name, tables[name]) for name in CONTROL})
+        warehouse.create_table("SALES.tgt_shipments", frame(spark, "tgt_shipments", []).schema)
+        warehouse.append(frame(spark, "tgt_shipments", held), "SALES.tgt_shipments")
+        config = tmp_path / "site.toml"
+        config.write_text(
+            f"""
+            control = {{ url = "{control.url}" }}
+            warehouse = {{ url = "{warehouse.url}", copy_statement = {json.dumps(COPY_STATEMENT)} }}
+            """
+        )
+
+        assert cli.main(["replicate", f"--config={config}", "--environment=qa", "--source-system=a", "--batch=1"]) == 0
+
+        assert dict(warehouse.query("select file_id, quantity from SALES.tgt_shipments").collect()) == {0: 5, 8: None}
+        journal = control.query("select file_id, target_status, target_record_count from ingestion_log")
+        assert sorted(map(tuple, journal.collect())) == [(0, "SUCCESS", 2), (1, None, None)]
+
+
 def test_watching_resumes_where_it_stopped(spark, tmp_path):
     folders = [f"--{name}={tmp_path}/{name}" for name in ("tables", "output", "checkpoint")]
     for file_id in (1, 2):
