@@ -71,9 +71,9 @@ class ParquetTable:
         """
         if not self.exists():
             origin = Folder(self.spark, origin).uri
-            held = _partitions_in(self.spark.read.schema(schema).parquet(origin), partition_by)
-            folders = [DataFolder(origin, held, adopted=True)]
-            self._versions.publish(Version(0, schema.toNullable(), partition_by, folder_per_partition, folders))
+            first = Version(0, schema.toNullable(), partition_by, folder_per_partition)
+            held = _partitions_in(self._adopted_files(first, origin), partition_by)
+            self._versions.publish(replace(first, folders=[DataFolder(origin, held, adopted=True)]))
         return self
 
     def exists(self) -> bool:
@@ -157,20 +157,16 @@ class ParquetTable:
         return [f"{self._root.path}/{path}" for path in stored if path not in used]
 
     def _scan(self, version: Version, partitions: Set[Partition]) -> DataFrame:
+        """The rows of `partitions`. All folders that hold nothing else are read in one scan, unfiltered."""
         whole, scans = [], []
         for folder in version.folders:
-            if not (wanted := folder.live & partitions):
-                continue
+            wanted = folder.live & partitions
             unwanted = (folder.live - wanted) | folder.replaced
-            if folder.adopted:
-                # Spark moves the columns by which that folder may be partitioned to the end.
-                rows = self.spark.read.schema(version.schema).parquet(folder.path).select(version.schema.names)
-            elif unwanted:
-                rows = self._files(version, folder.path)
-            else:
+            if wanted and (unwanted or folder.adopted):
+                read = self._adopted_files if folder.adopted else self._files
+                scans.append(read(version, folder.path).where(_tell_apart(version.partition_by, wanted, unwanted)))
+            elif wanted:
                 whole.append(folder.path)
-                continue
-            scans.append(rows.where(_tell_apart(version.partition_by, wanted, unwanted)))
         if whole:
             scans.append(self._files(version, *whole))
         return union_all(scans) if scans else local_frame(self.spark, [], version.schema)
@@ -179,6 +175,10 @@ class ParquetTable:
         paths = (f"{self._root.path}/{folder}" for folder in folders)
         return self.spark.read.schema(version.schema).parquet(*paths, recursiveFileLookup=True)
 
+    def _adopted_files(self, version: Version, origin: str) -> DataFrame:
+        # Spark moves the columns by which that folder may be partitioned to the end.
+        return self.spark.read.schema(version.schema).parquet(origin).select(version.schema.names)
+
     def _write(self, version: Version, rows: DataFrame) -> list[DataFolder]:
         rows = rows.select(version.schema.names)
         given, wanted = rows.schema.simpleString(), version.schema.simpleString()
