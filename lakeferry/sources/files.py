@@ -39,10 +39,13 @@ class Folder:
             stream.close()
 
     def write_text(self, relative: str, text: str) -> None:
+        self.write_bytes(relative, text.encode())
+
+    def write_bytes(self, relative: str, content: bytes) -> None:
         """Create a new file. An existing one is an error."""
         stream = self._fs.create(self._at(relative), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
