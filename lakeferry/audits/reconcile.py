@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.predicates import is_marked, is_replicated
+from lakeferry.functions.predicates import in_slices, is_marked, is_replicated
 from lakeferry.model import BATCH, CELL, DELETE_FLAG, SLICE
-from lakeferry.operators.combine import union_all
 from lakeferry.operators.compare import (
     SIDES,
     Pairs,
+    all_subjects,
     both_sides,
     compare_digests,
     compare_groups,
@@ -20,15 +20,10 @@ from lakeferry.operators.compare import (
     on_side,
 )
 from lakeferry.operators.projection import mapped_rows
+from lakeferry.plans.routes import slices_of
 from lakeferry.runtime import broadcast_within
 
 
-def _all_subjects(pairs: Pairs, *columns: str) -> DataFrame:
-    return union_all(
-        both_sides(*pair, *columns).withColumn("subject", F.lit(subject)) for subject, pair in pairs.items()
-    )
-
-
 def compare_counts(pairs: Pairs) -> DataFrame:
     """Row counts per subject, slice and batch. The verdict ignores marked rows, since purges remove them."""
     published, target = F.col("published_live"), F.col("target_live")
@@ -40,7 +35,7 @@ def compare_counts(pairs: Pairs) -> DataFrame:
         .otherwise("SURPLUS")
     )
     return (
-        _all_subjects(pairs, SLICE, BATCH, DELETE_FLAG)
+        all_subjects(pairs, SLICE, BATCH, DELETE_FLAG)
         .groupBy("subject", SLICE, BATCH)
         .agg(*count_per_side("rows"), *count_per_side("live", ~is_marked()))
         .withColumn("verdict", verdict)
@@ -61,7 +56,7 @@ def compare_through_mappings(published: DataFrame, target: DataFrame, routes: Da
     keys = ("source_system", SLICE, BATCH)
     expected = mapped_rows(published, routes, target.schema)
     sources = broadcast_within(routes.select("source_system", SLICE), routes.count())
-    held = target.join(sources, SLICE).select(expected.columns)
+    held = target.where(in_slices(slices_of(routes))).join(sources, SLICE).select(expected.columns)
     sides = (digests(rows.where(~is_marked()), keys) for rows in (expected, held))
     return compare_digests(*sides, keys).drop("published_digest", "target_digest")
 
@@ -141,7 +136,7 @@ def miscounted_files(journal: DataFrame, pairs: Pairs) -> DataFrame:
     """Files journalled as replicated whose unmarked rows differ in number between lake and warehouse."""
     file_key = ["file_id", BATCH]
     return (
-        _all_subjects(pairs, *file_key, DELETE_FLAG)
+        all_subjects(pairs, *file_key, DELETE_FLAG)
         .where(~is_marked())
         .groupBy(*file_key, "subject")
         .agg(*count_per_side("live"))

@@ -17,7 +17,7 @@ from lakeferry.jobs.initial_load import load_all_history
 from lakeferry.jobs.loader import LoadResult
 from lakeferry.jobs.repair import repair_mapped_slices
 from lakeferry.jobs.rollback import roll_back
-from lakeferry.jobs.setup import LARGE_TABLE_BYTES, Start, compact_tables, set_up
+from lakeferry.jobs.setup import Start, set_up
 from lakeferry.registry import AREAS, all_queries, queries_of
 from lakeferry.session import build_session, local_settings
 from lakeferry.sinks.outcome_log import log_outcomes
@@ -85,7 +85,7 @@ def _drain(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
 def _setup(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
     """create the Parquet journal and targets that do not exist yet, from the tables of a dataset"""
     deployment, dataset = open_deployment(spark, settings), Dataset(spark, args.tables)
-    set_up(deployment, dataset, args.environment, start=args.start, large_from_bytes=args.large_from_bytes)
+    set_up(deployment, dataset, args.environment, start=args.start)
     return 0
 
 
@@ -107,13 +107,6 @@ def _repair(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     return 0
 
 
-def _compact(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
-    """rewrite Parquet folders that still hold replaced rows, and print the folders no longer in use"""
-    for folder in compact_tables(open_deployment(spark, settings), args.environment):
-        print(folder)
-    return 0
-
-
 def _follow(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
     """load batches as workflow runs announce them"""
     runs = stream_table(spark, args.tables, "workflow_runs")
@@ -203,21 +196,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("rollback", _rollback, *job, "--source-system", "--batch")
     add("repair", _repair, *job)
-    add("compact", _compact, *job)
     setup = add("setup", _setup, *job, "--tables")
-    setup.add_argument(
-        "--large-from-bytes",
-        type=int,
-        default=LARGE_TABLE_BYTES,
-        metavar="SIZE",
-        help="tables of this size get a folder per partition; give 0 if small ones are going to grow large",
-    )
     setup.add_argument(
         "--start",
         type=Start,
         choices=Start,
         default=Start.COPY,
-        help="copy the dataset's rows (the default), adopt them where they lie, or create empty tables",
+        help="copy the dataset's rows (the default) or create empty tables",
     )
     add("initial-load", _initial_load, *job)
     watching = add("watch", _watch, "--tables", "--output", "--checkpoint")

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import operator
+import re
 from collections.abc import Collection, Sequence
 from functools import reduce
 
@@ -14,6 +15,9 @@ from lakeferry.functions.sql_text import quoted, text_literal
 # One value per partition column. None stands for null.
 Partition = tuple[str | None, ...]
 
+_PLAIN_VALUE = "[A-Za-z0-9][A-Za-z0-9_-]{0,63}"
+_NULL_FOLDER = "is.null"
+
 
 def is_one_of(column: str, values: Collection[str | None]) -> Column:
     """The column holds one of `values`, among which None stands for null. The test reaches the scan."""
@@ -37,14 +41,19 @@ def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) ->
     return within_bounds & _is_listed(_row_key(columns), set(map(_key, partitions)))
 
 
-def folder_name(partition: Partition) -> str:
-    """A folder name for a partition. It is a digest because '', '0042' or 'Süd' do not survive in every path."""
-    return hashlib.md5(_key(partition).encode(), usedforsecurity=False).hexdigest()
+def folder_name(value: str | None) -> str:
+    """The name of a value's folder: the value itself, or a digest if, like '' or 'Süd', it does not suit every path."""
+    if value is None:
+        return _NULL_FOLDER
+    if re.fullmatch(_PLAIN_VALUE, value):
+        return value
+    return f"md5.{hashlib.md5(value.encode(), usedforsecurity=False).hexdigest()}"
 
 
-def row_folder_name(columns: Sequence[str]) -> Column:
-    """The `folder_name` of the row's partition."""
-    return F.md5(F.expr(_row_key(columns)))
+def row_folder_name(value: Column) -> Column:
+    """The `folder_name` of each row's value."""
+    digest = F.coalesce(F.concat(F.lit("md5."), F.md5(value)), F.lit(_NULL_FOLDER))
+    return F.when(value.rlike(rf"\A{_PLAIN_VALUE}\z"), value).otherwise(digest)
 
 
 def _is_listed(expression: str, texts: Collection[str]) -> Column:

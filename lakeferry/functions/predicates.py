@@ -57,3 +57,9 @@ def is_marked_in(slices: Collection[str]) -> Column:
 def in_cells(cells: Collection[Cell]) -> Column:
     """The row belongs to one of `cells`."""
     return in_partitions(CELL, cells)
+
+
+def in_parts(parts: Collection[Cell | str]) -> Column:
+    """The row belongs to one of the given batches and whole slices."""
+    cells = {part for part in parts if isinstance(part, Cell)}
+    return in_cells(cells) | in_slices(set(parts) - cells)

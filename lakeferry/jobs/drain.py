@@ -1,27 +1,26 @@
 """Draining each source's backlog strictly oldest batch first.
 
 In every round each source replicates its oldest pending batch. A batch that stays pending blocks its
-source, because a later batch must not overtake it.
-
-Writing the targets once per round would make a month's backlog cost thirty runs. But which batch
-blocks a source follows from which loads fail. So the loads are rehearsed, the rounds are computed
-from the pending files, and everything up to the blocking batches is written in one go.
+source, because a later batch must not overtake it. The turns of a round share their table writes, and the
+next round starts only when they are journalled, so no later batch is written ahead of one that may fail.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.predicates import holds
+from lakeferry.functions.partitions import in_partitions
 from lakeferry.jobs.deployment import Deployment
-from lakeferry.jobs.loader import Loader, LoadResult, raise_on_failure
-from lakeferry.jobs.replicate import RunPlan, RunReport, journal_run, plan_run
-from lakeferry.model import FAILED, Load
-from lakeferry.plans.loads import LOAD_KEY
-from lakeferry.runtime import collect_bounded, local_frame
+from lakeferry.jobs.loader import Loader, LoadResult
+from lakeferry.jobs.replicate import RunReport, journal_run, plan_run
+from lakeferry.model import Load, SourceBatch
+from lakeferry.plans.shared_files import sharing_runs, waits_for
+from lakeferry.runtime import collect_bounded
+from lakeferry.sources.control import ControlStore
 
 BATCH_RUN_SCHEMA = """
     source_system string, round_no int, batch_id string, files bigint, files_left bigint, blocked boolean"""
@@ -41,102 +40,63 @@ class BatchRun(NamedTuple):
 def drain_backlog(deployment: Deployment, environment: str) -> tuple[list[BatchRun], list[RunReport]]:
     """Replicate every source's pending batches in order, up to and including the first that blocks it.
 
-    Returns the turns taken, and a report for each time the tables were written. If the warehouse
-    refuses a write that passed its rehearsal, the job fails without journalling that write's files.
-    Later batches may then already be in the targets; the next run loads them all again, in order.
-    """
-    loader = deployment.loader(environment)
-    done, reports = [], []
-    while True:
-        plan = plan_run(deployment.control)
-        upcoming, failed = _rehearse(loader, plan, done)
-        runs = _until_files_are_shared(upcoming, plan.pending)
-
-        loads = _loads_of(runs, plan.loads)
-        results = loader.run([load for load in loads if load not in failed])
-        raise_on_failure(results)
-        results += [failed[load] for load in loads if load in failed]
-
-        ran = local_frame(deployment.spark, runs, BATCH_RUN_SCHEMA)
-        covered = plan.pending.join(ran, ["source_system", "batch_id"], "semi")
-        reports.append(journal_run(deployment.control, covered, results))
-        done += runs
-        if runs == upcoming:
-            return done, reports
-
-
-def _rehearse(
-    loader: Loader, plan: RunPlan, done: Sequence[BatchRun]
-) -> tuple[list[BatchRun], dict[Load, LoadResult]]:
-    """The turns still to come and the loads that are going to fail. Each failure found cuts turns off."""
-    failed = {load: LoadResult(load, FAILED, problem) for load, problem in loader.problems(plan.loads).items()}
-    while True:
-        upcoming = _upcoming_runs(plan.pending, (load for load in plan.loads if load not in failed), done)
-        failures = loader.rehearse([load for load in _loads_of(upcoming, plan.loads) if load not in failed])
-        if not failures:
-            return upcoming, failed
-        failed |= {result.load: result for result in failures}
-
-
-def _upcoming_runs(pending: DataFrame, sound: Iterable[Load], done: Sequence[BatchRun]) -> list[BatchRun]:
-    """Each source's pending batches up to the first that blocks it, in the order of their turns."""
-    spark = pending.sparkSession
-    succeeding = local_frame(
-        spark,
-        [(load.source_system, load.batch_id, load.feed.source.name, True) for load in sound],
-        "source_system string, batch_id string, publish_tablename string, succeeds boolean",
-    )
-    is_cleared = holds(F.col("succeeds") & F.col("markable"))
-    batches = (
-        pending.join(succeeding, list(LOAD_KEY), "left")
-        .groupBy("source_system", "batch_id")
-        .agg(
-            F.count_distinct("file_id").alias("files"),
-            F.count_distinct(F.when(~is_cleared, F.col("file_id"))).alias("files_left"),
-        )
-        .withColumn("blocked", F.col("files_left") > 0)
-    )
-    turns = Window.partitionBy("source_system").orderBy(F.asc_nulls_last("round_no"), "batch_id")
-    blocked_earlier = holds(F.bool_or("blocked").over(turns.rowsBetween(Window.unboundedPreceding, -1)))
-    upcoming = (
-        batches.unionByName(local_frame(spark, done, BATCH_RUN_SCHEMA), allowMissingColumns=True)
-        .withColumns({"due": F.col("round_no").isNull() & ~blocked_earlier, "round_no": F.row_number().over(turns)})
-        .where("due")
-        .select(*BatchRun._fields)
-    )
-    runs = [BatchRun(*row) for row in collect_bounded(upcoming, "pending batches")]
-    return sorted(runs, key=lambda run: (run.round_no, run.source_system))
-
-
-def _until_files_are_shared(upcoming: Sequence[BatchRun], pending: DataFrame) -> list[BatchRun]:
-    """The leading turns that cannot affect each other; normally all of them.
-
-    Where two sources have logged the same file, the first one's run may clear it for the second. The
-    second one's turn then has to be worked out afresh from the journal.
+    Returns the turns taken, and a report for each time the journal was written.
     """
-    shared = (
-        pending.groupBy("batch_id", "file_id")
-        .agg(F.sort_array(F.collect_set("source_system")).alias("sources"))
-        .where(F.size("sources") > 1)
-        .select("batch_id", "sources")
-        .distinct()
+    loader, backlog = deployment.loader(environment), _Backlog(deployment.control)
+    runs, reports = [], []
+    for round_no in count(1):
+        while turns := backlog.next_turns(runs, round_no):
+            results = _load(loader, [backlog.loads[turn] for turn in turns])
+            pending = backlog.pending.where(in_partitions(SourceBatch._fields, turns))
+            reports.append(journal_run(deployment.control, pending, results))
+            runs += _batch_runs(pending, results, round_no)
+            if not backlog.sharing.isdisjoint(turns):
+                backlog = _Backlog(deployment.control)
+        if not runs or runs[-1].round_no < round_no:
+            return runs, reports
+
+
+class _Backlog:
+    """What is pending now. Only a run that shares files with another source changes that for others."""
+
+    def __init__(self, control: ControlStore):
+        plan = plan_run(control)
+        self.pending, self.sharing = plan.pending, sharing_runs(plan.pending)
+        self.loads: dict[SourceBatch, list[Load]] = defaultdict(list)
+        for load in plan.loads:
+            self.loads[SourceBatch(load.batch_id, load.source_system)].append(load)
+
+    def next_turns(self, done: Sequence[BatchRun], round_no: int) -> list[SourceBatch]:
+        """The round's next turns that cannot clear each other's files; normally all that are left."""
+        resting = {run.source_system for run in done if run.blocked or run.round_no == round_no}
+        waiting = self.loads.keys() - {(run.batch_id, run.source_system) for run in done}
+        oldest = {turn.source_system: turn for turn in sorted(waiting, reverse=True)}
+        turns, disturbed = [], set()
+        for turn in map(oldest.get, sorted(oldest.keys() - resting)):
+            if turn in self.sharing:
+                if turn.batch_id in disturbed:
+                    break
+                disturbed.add(turn.batch_id)
+            turns.append(turn)
+        return turns
+
+
+def _load(loader: Loader, turns: Sequence[Sequence[Load]]) -> list[LoadResult]:
+    """Being blocked is final, so a source whose shared write was refused gets one try of its own."""
+    results = {result.load: result for result in loader.run([load for turn in turns for load in turn])}
+    if len(turns) > 1:
+        for turn in turns:
+            if refused := [load for load in turn if results[load].failed_with_others]:
+                results |= {result.load: result for result in loader.run(refused)}
+    return list(results.values())
+
+
+def _batch_runs(pending: DataFrame, results: Sequence[LoadResult], round_no: int) -> list[BatchRun]:
+    stays = waits_for(result.load for result in results if not result.succeeded) | ~F.col("markable")
+    counts = pending.groupBy("source_system", "batch_id").agg(
+        F.count_distinct("file_id"), F.count_distinct(F.when(stays, F.col("file_id")))
     )
-    partners = defaultdict(set)
-    for batch_id, sources in collect_bounded(shared, "groups of sources that share files"):
-        for source in sources:
-            partners[source, batch_id].update((other, batch_id) for other in sources)
-
-    runs, disturbed = [], set()
-    for run in upcoming:
-        if (run.source_system, run.batch_id) in disturbed:
-            break
-        runs.append(run)
-        disturbed |= partners[run.source_system, run.batch_id]
-    return runs
-
-
-def _loads_of(runs: Sequence[BatchRun], loads: Sequence[Load]) -> list[Load]:
-    of_run = defaultdict(list)
-    for load in loads:
-        of_run[load.source_system, load.batch_id].append(load)
-    return [load for run in runs for load in of_run[run.source_system, run.batch_id]]
+    return [
+        BatchRun(source_system, round_no, batch_id, files, files_left, files_left > 0)
+        for source_system, batch_id, files, files_left in sorted(collect_bounded(counts, "source systems"))
+    ]

@@ -3,7 +3,7 @@
 import logging
 import time
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.predicates import in_slices
+from lakeferry.functions.predicates import in_cells, in_slices
 from lakeferry.jobs.guard import shrinking_loads
 from lakeferry.model import (
     BATCH,
@@ -26,6 +26,7 @@ from lakeferry.model import (
     Feed,
     Load,
     LoadError,
+    RowsRefused,
 )
 from lakeferry.operators.replace import incoming_rows
 from lakeferry.plans.routes import MISSING_FLAG, checked_routes, feed_problem
@@ -38,6 +39,8 @@ log = logging.getLogger(__name__)
 # What bad data, a bad mapping or the warehouse can raise. Anything else is a bug and ends the run.
 _LOAD_FAULTS = (PySparkException, Py4JJavaError, LoadError)
 _CANCELLED = "SPARK_JOB_CANCELLED"
+# The errors by which a JDBC database refuses a value or a broken constraint.
+_REFUSED_VALUES = ("SQLDataException", "IntegrityConstraintViolationException")
 # The modes that cannot run, and the message with which their loads fail.
 _MODE_PROBLEMS = {UNMAPPED: "", INVALID: MISSING_FLAG}
 
@@ -47,7 +50,8 @@ class LoadResult:
     """How one load ended.
 
     `publish_count` is the size of the whole published slice, of which `appended_rows` were loaded.
-    `write_seconds` is the time of the table write that the load was part of.
+    `write_seconds` is the load's share, by rows, of the table write that it was part of.
+    `failed_with_others` says that the warehouse refused such a write without blaming any one load.
     """
 
     load: Load
@@ -57,6 +61,7 @@ class LoadResult:
     appended_rows: int = 0
     write_seconds: float | None = None
     deleted_rows: int | None = None
+    failed_with_others: bool = False
 
     @property
     def succeeded(self) -> bool:
@@ -96,7 +101,9 @@ def raise_on_failure(results: Iterable[LoadResult]) -> None:
         raise LoadError("Loads failed:\n" + "\n".join(failures))
 
 
-_Attempt = Callable[[Sequence[Load]], list[LoadResult]]
+# Per load, the rows of its published slice and those of them that it appends.
+_Sizes = Mapping[Load, tuple[int, int]]
+_Write = Callable[[_Sizes, Sequence[Load]], list[LoadResult]]
 
 
 class Loader:
@@ -126,7 +133,7 @@ class Loader:
 
     def run(self, loads: Sequence[Load]) -> list[LoadResult]:
         """Leave the targets as if `loads` had run one after another. A failed load stops no other."""
-        return _logged(self._attempt_all(self._write, loads))
+        return _logged(self._attempt_all(self._write, [loads]))
 
     def run_counting_deletes(self, loads: Sequence[Load]) -> list[LoadResult]:
         """Like `run`, with `deleted_rows` filled in.
@@ -135,92 +142,118 @@ class Loader:
         """
         turns, taken, faulty = defaultdict(list), Counter(), self.problems(loads)
         for load in loads:
-            place = load if load in faulty else (load.feed.target.name, load.slice_name)
+            place = load if load in faulty else (self.warehouse.qualified_name(load.feed.target), load.slice_name)
             turns[taken[place]].append(load)
             taken[place] += 1
         results = {
             result.load: result if result.succeeded else replace(result, deleted_rows=0)
-            for turn in turns.values()
-            for result in _logged(self._attempt_all(self._count_and_write, turn))
+            for result in _logged(self._attempt_all(self._count_and_write, list(turns.values())))
         }
         return [results[load] for load in loads]
 
-    def rehearse(self, loads: Sequence[Load]) -> list[LoadResult]:
-        """Compute the rows that `run` would append, write nothing, and return the loads that fail."""
-        return [result for result in self._attempt_all(self._evaluate, loads) if not result.succeeded]
-
     def _feed_problem(self, feed: Feed) -> str | None:
         try:
             return feed_problem(self.spark, feed, self.lake, self.warehouse, self.warehouse.exact_types)
         except _LOAD_FAULTS as error:
-            return _error_text(error)
-
-    def _refusals(self, loads: Sequence[Load]) -> dict[Load, str]:
-        refusals = self.problems(loads)
-        if self._max_shrink is not None:
-            sound = [load for load in loads if load not in refusals]
-            refusals |= shrinking_loads(self.spark, self.lake, self.warehouse, sound, self._max_shrink)
-        return refusals
-
-    def _attempt_all(self, attempt: _Attempt, loads: Sequence[Load]) -> list[LoadResult]:
-        results = {load: LoadResult(load, FAILED, reason) for load, reason in self._refusals(loads).items()}
-        # Slices are independent, so this keeps the outcome and puts the loads of a faulty mapping together.
-        by_target = defaultdict(list)
-        for load in sorted(loads, key=lambda load: load.slice_name or ""):
-            if load not in results:
-                by_target[self.warehouse.qualified_name(load.feed.target)].append(load)
-        tasks = [partial(_isolate_failures, attempt, group) for group in by_target.values()]
-        results |= {result.load: result for group in in_parallel(self.spark, tasks) for result in group}
+            return _fault_text(error)
+
+    def _shrinking(self, loads: Sequence[Load]) -> dict[Load, LoadResult]:
+        if self._max_shrink is None:
+            return {}
+        refusals = shrinking_loads(self.spark, self.lake, self.warehouse, loads, self._max_shrink)
+        return {load: LoadResult(load, FAILED, reason) for load, reason in refusals.items()}
+
+    def _attempt_all(self, write: _Write, turns: Sequence[Sequence[Load]]) -> list[LoadResult]:
+        """Count each published table once, and then write each target once per turn."""
+        loads = [load for turn in turns for load in turn]
+        results = {load: LoadResult(load, FAILED, reason) for load, reason in self.problems(loads).items()}
+        sizes: dict[Load, tuple[int, int]] = {}
+
+        def by_table(some: Sequence[Load], table_of: Callable[[Feed], object], step: Callable) -> None:
+            # Slices are independent, so this order keeps the outcome and puts a faulty mapping's loads together.
+            groups = defaultdict(list)
+            for load in sorted(some, key=lambda load: load.slice_name or ""):
+                if load not in results:
+                    groups[table_of(load.feed)].append(load)
+            for ended in in_parallel(self.spark, [partial(step, group) for group in groups.values()]):
+                results.update({result.load: result for result in ended})
+
+        count = partial(_find_faults, lambda readers: sizes.update(self._published_sizes(readers)))
+        by_table(loads, lambda feed: feed.source, count)
+        for turn in turns:
+            results |= self._shrinking([load for load in turn if load not in results])
+            by_table(turn, lambda feed: self.warehouse.qualified_name(feed.target), partial(self._store, write, sizes))
         return [results[load] for load in loads]
 
+    def _store(self, write: _Write, sizes: _Sizes, loads: Sequence[Load]) -> list[LoadResult]:
+        """Write the loads of one target together, and again without those whose rows turn out to be at fault.
+
+        Bad rows are looked for without writing. If there are none and the warehouse blames none, it is the
+        warehouse that failed, and it is not tried again.
+        """
+        try:
+            return write(sizes, loads) if loads else []
+        except _LOAD_FAULTS as error:
+            message = _fault_text(error)
+            blames_rows = isinstance(error, RowsRefused) or any(name in message for name in _REFUSED_VALUES)
+        if len(loads) == 1:
+            return [LoadResult(loads[0], FAILED, message)]
+        if faults := _find_faults(self._evaluate, loads):
+            faulty = {result.load for result in faults}
+            return faults + self._store(write, sizes, [load for load in loads if load not in faulty])
+        if blames_rows:
+            return [result for half in _halves(loads) for result in self._store(write, sizes, half)]
+        return [LoadResult(load, FAILED, message, failed_with_others=True) for load in loads]
+
     def _incoming(self, loads: Sequence[Load]) -> DataFrame:
         return incoming_rows(self.lake, loads, self.warehouse.schema(loads[0].feed.target))
 
-    def _evaluate(self, loads: Sequence[Load]) -> list[LoadResult]:
+    def _evaluate(self, loads: Sequence[Load]) -> None:
         self._incoming(loads).write.format("noop").mode("append").save()
-        return [LoadResult(load, SUCCESS, SUCCESS_MESSAGE) for load in loads]
 
-    def _write(self, loads: Sequence[Load]) -> list[LoadResult]:
-        slice_sizes, cell_sizes = self._published_sizes(loads)
+    def _write(self, sizes: _Sizes, loads: Sequence[Load]) -> list[LoadResult]:
         started = time.monotonic()
         self.warehouse.replace(loads[0].feed.target, loads, self._incoming(loads))
-        seconds = time.monotonic() - started
-        results = []
-        for load in loads:
-            published = slice_sizes[load.feed.source, load.slice_name]
-            appended = published if load.mode == FULL else cell_sizes[load.feed.source, load.cell]
-            results.append(LoadResult(load, SUCCESS, SUCCESS_MESSAGE, published, appended, seconds))
-        return results
+        # Even a load without rows takes its delete's time.
+        per_row = (time.monotonic() - started) / sum(sizes[load][1] + 1 for load in loads)
+        return [
+            LoadResult(load, SUCCESS, SUCCESS_MESSAGE, *sizes[load], per_row * (sizes[load][1] + 1)) for load in loads
+        ]
 
-    def _count_and_write(self, loads: Sequence[Load]) -> list[LoadResult]:
+    def _count_and_write(self, sizes: _Sizes, loads: Sequence[Load]) -> list[LoadResult]:
         deleted = dict(collect_bounded(superseded_rows(self.warehouse, loads).groupBy(SLICE).count(), "slices"))
-        return [replace(result, deleted_rows=deleted.get(result.load.slice_name, 0)) for result in self._write(loads)]
-
-    def _published_sizes(self, loads: Sequence[Load]) -> tuple[Counter, Counter]:
-        slice_sizes, cell_sizes = Counter(), Counter()
-        for source in {load.feed.source for load in loads}:
-            readers = [load for load in loads if load.feed.source == source]
-            slices = in_slices({load.slice_name for load in readers} - {None})
-            # A table that is only ever loaded whole need not have batches.
-            batch = F.lit(None) if all(load.mode == FULL for load in readers) else F.col(BATCH).cast("string")
-            counts = self.lake.read(source).where(slices).groupBy(SLICE, batch).count()
-            for slice_name, batch_id, rows in collect_bounded(counts, "published batches"):
-                slice_sizes[source, slice_name] += rows
-                cell_sizes[source, (slice_name, batch_id)] = rows
-        return slice_sizes, cell_sizes
-
-
-def _isolate_failures(attempt: _Attempt, loads: Sequence[Load]) -> list[LoadResult]:
-    """Try the loads together. If that fails, try each half in turn, down to the loads at fault."""
+        results = self._write(sizes, loads)
+        return [replace(result, deleted_rows=deleted.get(result.load.slice_name, 0)) for result in results]
+
+    def _published_sizes(self, loads: Sequence[Load]) -> _Sizes:
+        """One scan of the loads' published table. Batches that none of them names are counted together."""
+        slices = {load.slice_name for load in loads} - {None}
+        cells = {load.cell for load in loads if load.mode != FULL and load.slice_name is not None}
+        # A table that is only ever loaded whole need not have batches.
+        named_batch = F.when(in_cells(cells), F.col(BATCH).cast("string")) if cells else F.lit(None)
+        counts = self.lake.read(loads[0].feed.source).where(in_slices(slices)).groupBy(SLICE, named_batch).count()
+        rows = Counter()
+        for slice_name, batch_id, count in counts.collect():
+            rows.update({slice_name: count, (slice_name, batch_id): count})
+        return {
+            load: (rows[load.slice_name], rows[load.slice_name if load.mode == FULL else load.cell]) for load in loads
+        }
+
+
+def _find_faults(read: Callable[[Sequence[Load]], None], loads: Sequence[Load]) -> list[LoadResult]:
+    """The loads on which `read` fails. They are tried together, then in halves, down to those at fault."""
     try:
-        return attempt(loads)
+        read(loads)
+        return []
     except _LOAD_FAULTS as error:
-        if _CANCELLED in _error_text(error):
-            raise
-        if len(loads) == 1:
-            return [LoadResult(loads[0], FAILED, _error_text(error))]
-    middle = len(loads) // 2
-    return _isolate_failures(attempt, loads[:middle]) + _isolate_failures(attempt, loads[middle:])
+        message = _fault_text(error)
+    if len(loads) == 1:
+        return [LoadResult(loads[0], FAILED, message)]
+    return [result for half in _halves(loads) for result in _find_faults(read, half)]
+
+
+def _halves(loads: Sequence[Load]) -> tuple[Sequence[Load], Sequence[Load]]:
+    return loads[: len(loads) // 2], loads[len(loads) // 2 :]
 
 
 def _logged(results: list[LoadResult]) -> list[LoadResult]:
@@ -232,8 +265,11 @@ def _logged(results: list[LoadResult]) -> list[LoadResult]:
     return results
 
 
-def _error_text(error: Exception) -> str:
+def _fault_text(error: Exception) -> str:
+    """The message with which a load fails. A cancelled job is no fault of its loads and ends the run."""
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    if _CANCELLED in text:
+        raise error
     return text.strip() or type(error).__name__
 
 

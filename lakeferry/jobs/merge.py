@@ -9,30 +9,49 @@ from pyspark.sql import functions as F
 from lakeferry.model import BATCH, SLICE
 from lakeferry.operators.combine import look_up
 from lakeferry.operators.versions import merge_versions, newest_versions
-from lakeferry.runtime import broadcast_within, collect_bounded, freeze
-from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.runtime import broadcast_within, freeze
+from lakeferry.sinks.parquet_table import Layout, ParquetTable
 
 log = logging.getLogger(__name__)
 
 
+def keyed_layout(business_key: Sequence[str]) -> Layout:
+    """The layout for a target that is changed by key: each file holds a range of one slice's keys."""
+    return Layout(SLICE, business_key, ranged=True)
+
+
+class ChangedKeys:
+    """The keys of frozen `versions`, which hold one row per key, as a way to find their stored rows."""
+
+    def __init__(self, versions: DataFrame, business_key: Sequence[str]):
+        self._key = [SLICE, *business_key]
+        leading = F.col(business_key[0])
+        bounds = (bound(leading).cast("string") for bound in (F.min, F.max))
+        size, self.slices, least, greatest = versions.agg(F.count("*"), F.collect_set(SLICE), *bounds).first()
+        kind = versions.select(leading).schema[0].dataType
+        self._in_bounds = leading.between(F.lit(least).cast(kind), F.lit(greatest).cast(kind))
+        self._keys = broadcast_within(versions.select(self._key), size)
+
+    def matching(self, stored: DataFrame) -> DataFrame:
+        """The rows with one of the keys. The keys' bounds reach the scan, which skips the ranges beyond them."""
+        return look_up(stored.where(self._in_bounds), self._keys, self._key, "semi").select(stored.columns)
+
+    def others(self, stored: DataFrame) -> DataFrame:
+        return look_up(stored, self._keys, self._key, "anti").select(stored.columns)
+
+
 def merge_batch(published: DataFrame, target: ParquetTable, business_key: Sequence[str], batch_id: str) -> int:
     """Upsert one batch of all slices into `target`. Returns how many rows had a null in their key.
 
-    Those rows are not loaded. Only the stored batches that hold one of the batch's keys are rewritten.
+    Those rows are not loaded. Only the files that hold one of the batch's keys are rewritten, which are few
+    if the target has the `keyed_layout`.
     """
     key = [SLICE, *business_key]
     batch = published.where(F.col(BATCH) == batch_id)
-    has_null = F.greatest(*(F.col(name).isNull() for name in key))
-    per_slice = batch.groupBy(SLICE).agg(F.count_if(~has_null).alias("keyed"), F.count_if(has_null).alias("keyless"))
-    slices = collect_bounded(per_slice, "slices")
-
     versions = freeze(newest_versions(batch, key))
-    keys = broadcast_within(versions.select(*key), sum(row.keyed for row in slices))
-    target.rewrite(
-        lambda held: merge_versions(held, versions, key, batch_id),
-        partitions=[row[SLICE] for row in slices if row.keyed],
-        affected=lambda held: look_up(held, keys, key, "semi"),
-    )
-    keyless = sum(row.keyless for row in slices)
+    changed = ChangedKeys(versions, business_key)
+    target.rewrite(lambda held: merge_versions(held, versions, key, batch_id), changed.slices, affected=changed.matching)
+
+    keyless = batch.where(F.greatest(*(F.col(name).isNull() for name in key))).count()
     log.log(logging.WARNING if keyless else logging.INFO, "%d rows of %s have a null key", keyless, batch_id)
     return keyless

@@ -1,51 +1,63 @@
 """Each job run from start to end on working copies of a dataset, returning what it stored."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.predicates import in_slices, is_marked
-from lakeferry.jobs import replicate
+from lakeferry.functions.predicates import in_slices
+from lakeferry.jobs import replicate, resync
+from lakeferry.jobs.archive import ArchivedLog, archive_finished
+from lakeferry.jobs.backfill import backfill_columns
 from lakeferry.jobs.drain import BATCH_RUN_SCHEMA, drain_backlog
 from lakeferry.jobs.initial_load import load_all_history
 from lakeferry.jobs.loader import Loader, raise_on_failure, results_frame
-from lakeferry.jobs.merge import merge_batch
+from lakeferry.jobs.merge import keyed_layout, merge_batch
 from lakeferry.jobs.repair import repair_drift
 from lakeferry.jobs.rollback import roll_back
 from lakeferry.jobs.sandbox import Sandbox
 from lakeferry.jobs.setup import JOURNAL, Start
 from lakeferry.jobs.validated_load import LOADED, load_validated
-from lakeferry.model import BATCH, DELETE_FLAG, FULL, INCR, INCR_PURGE, SLICE, Cell, Feed, Load, TableRef
-from lakeferry.operators.combine import stack
+from lakeferry.model import BATCH, FULL, INCR, INCR_PURGE, SLICE, Feed, Load, TableRef
+from lakeferry.operators.combine import stack, union_all
 from lakeferry.operators.outcomes import OUTCOME_COLUMNS
 from lakeferry.operators.versions import validity_periods
-from lakeferry.plans.effects import cell_counts
+from lakeferry.plans.effects import cell_counts, stored_batches
 from lakeferry.plans.loads import collect_loads
 from lakeferry.plans.parameters import PRODUCTION, newest_unfinished_run
 from lakeferry.plans.routes import choose_routes, mapped_slices
 from lakeferry.runtime import freeze, in_parallel, local_frame, scratch_folder
-from lakeferry.scenario import BATCH_ID, DEVELOPMENT, MAX_SHRINK, SECOND_SOURCE_SYSTEM, SLICE_NAME, SOURCE_SYSTEM
+from lakeferry.scenario import (
+    ARCHIVE_BEFORE,
+    BATCH_ID,
+    DEVELOPMENT,
+    MAX_SHRINK,
+    SECOND_SOURCE_SYSTEM,
+    SLICE_NAME,
+    SOURCE_SYSTEM,
+)
 from lakeferry.sinks.bulk_load import BulkLoadConnector
 from lakeferry.sinks.database_control import DatabaseControl
 from lakeferry.sinks.delimited import StagedExport
 from lakeferry.sinks.external import ConnectorWarehouse
 from lakeferry.sinks.outcome_log import log_outcomes
-from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.sinks.parquet_table import Layout, ParquetTable
 from lakeferry.sources.control import matching
+from lakeferry.sources.database import Database
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.embedded import COPY_STATEMENT, embedded_database
 from lakeferry.sources.lake import is_plain_name
-from lakeferry.sources.schemas import ACCOUNT_KEY, HISTORY, SHIPMENT_KEY, TARGETS
+from lakeferry.sources.schemas import ACCOUNT_KEY, CONTROL, HISTORY, SHIPMENT_KEY, TARGETS, VISIT_KEY
 
 _SHIPMENTS = Feed.between("pub_shipments", "tgt_shipments")
 _ACCOUNTS = Feed.between("pub_accounts", "tgt_accounts")
+_LOG_ROW = ("table_name", BATCH, "file_id", "archived")
 
 
-def _journal_entries(journal: DataFrame) -> DataFrame:
-    return journal.select("file_id", "batch_id", "data_source", *OUTCOME_COLUMNS)
+def _journal_entries(journal: DataFrame, *more: str) -> DataFrame:
+    return journal.select("file_id", "batch_id", "data_source", *OUTCOME_COLUMNS, *more)
 
 
 def _stored_targets(sandbox: Sandbox) -> dict[str, DataFrame]:
@@ -53,15 +65,12 @@ def _stored_targets(sandbox: Sandbox) -> dict[str, DataFrame]:
 
 
 def _target_summary(sandbox: Sandbox) -> DataFrame:
-    return (
-        stack(_stored_targets(sandbox), "target_table", SLICE, BATCH, DELETE_FLAG, "file_id")
-        .groupBy("target_table", SLICE, BATCH)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_marked()).alias("marked_rows"),
-            F.count_distinct("file_id").alias("files"),
-        )
-    )
+    return stored_batches(_stored_targets(sandbox), "target_table")
+
+
+def _database_journal(database: Database) -> DataFrame:
+    journal = database.query(f"select * from {JOURNAL}", database.key_range(JOURNAL, "file_id"))
+    return freeze(_journal_entries(journal))
 
 
 def _target_after(spark: SparkSession, folder: str, load: Load) -> DataFrame:
@@ -188,14 +197,63 @@ def journal_update_in_database(spark: SparkSession, folder: str) -> DataFrame:
     with embedded_database(spark) as database:
         database.store({JOURNAL: dataset[JOURNAL]})
         replicate.write_back(DatabaseControl(database), records)
-        journal = database.query(f"select * from {JOURNAL}", database.key_range(JOURNAL, "file_id"))
-        return freeze(_journal_entries(journal))
+        return _database_journal(database)
+
+
+def replicate_with_control_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicate a batch steered from an embedded database in which the run creates nothing, and return its journal."""
+    sandbox = Sandbox(spark, folder, TARGETS)
+    with embedded_database(spark) as database:
+        control = DatabaseControl(database, work_table="journal_updates")
+        database.store({name: sandbox.dataset[name] for name in CONTROL})
+        control.create_work_table(control.work_table)
+        replicate.replicate_batch(replace(sandbox.deployment(), control=control), SOURCE_SYSTEM, BATCH_ID, PRODUCTION)
+        return _database_journal(database)
+
+
+def resync_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """Reopen files that the targets hold wrongly, confirm those that arrived in full, and return the journal."""
+    sandbox = Sandbox(spark, folder, [JOURNAL])
+    return _journal_entries(resync.resync_journal(sandbox.journal, sandbox.dataset.pairs(), date.today()), "action")
+
+
+def archive_finished_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the log rows of old, fully replicated files to archives, and count both sides per log and batch."""
+    dataset, root = Dataset(spark, folder), scratch_folder(spark, "archive")
+    batch_columns = {JOURNAL: BATCH, "file_log": "parent_batch_id", "load_results": BATCH}
+
+    def working_copy(name: str) -> ArchivedLog:
+        log = ParquetTable(spark, f"{root}/{name}").create(dataset[name], Layout(batch_columns[name]))
+        return ArchivedLog(log, ParquetTable(spark, f"{root}/{name}_archive").create(log.schema, log.layout))
+
+    logs = in_parallel(spark, [partial(working_copy, name) for name in batch_columns])
+    archive_finished(logs[0], logs[1:], ARCHIVE_BEFORE)
+
+    stored = union_all(
+        table.read().select(F.lit(name), column, "file_id", F.lit(table is tables.archive)).toDF(*_LOG_ROW)
+        for (name, column), tables in zip(batch_columns.items(), logs, strict=True)
+        for table in tables
+    )
+    archived = F.col("archived")
+    return stored.groupBy("table_name", BATCH).agg(
+        F.count_if(~archived).alias("kept_rows"),
+        F.count_if(archived).alias("archived_rows"),
+        F.count_distinct(F.when(archived, F.col("file_id"))).alias("archived_files"),
+    )
+
+
+def backfill_added_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Widen the visits target by the published columns that it lacks, and return it."""
+    wider = ParquetTable(spark, scratch_folder(spark, "backfill"))
+    backfill_columns(*Dataset(spark, folder).pair("visits"), VISIT_KEY, wider)
+    return wider.read()
 
 
 def warehouse_connector_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append one source's batch to an SQL warehouse, each load after its delete, and report the loads.
 
-    An embedded database stands in for the warehouse. `stored_rows` is what it counts in the table afterwards.
+    An embedded database stands in for the warehouse. The loads run twice, so `deleted_rows` shows what the
+    second run's pre-action removed, and `stored_rows` that the table holds one run's rows afterwards.
     """
     dataset = Dataset(spark, folder)
     routes = choose_routes(matching(dataset["replicate_map"], source_system=SOURCE_SYSTEM))
@@ -206,7 +264,9 @@ def warehouse_connector_load(spark: SparkSession, folder: str) -> DataFrame:
             if target.name in TARGETS and is_plain_name(target.schema):
                 database.create_table(warehouse.qualified_name(target), dataset[target.name].schema)
 
-        results = Loader(spark, dataset.lake(), warehouse).run(loads)
+        loader = Loader(spark, dataset.lake(), warehouse)
+        loader.run(loads)
+        results = loader.run_counting_deletes(loads)
 
         appends = []
         for load in (result.load for result in results if result.succeeded):
@@ -215,7 +275,7 @@ def warehouse_connector_load(spark: SparkSession, folder: str) -> DataFrame:
                 (stored,) = transaction.numbers(f"select count(*) from {options['dbtable']}")
             appends.append((load.feed.source.name, options["dbtable"], options["preactions"], stored))
     details = "publish_tablename string, qualified_target string, pre_action string, stored_rows bigint"
-    report = results_frame(spark, results).drop("deleted_rows", "write_seconds")
+    report = results_frame(spark, results).drop("write_seconds")
     return report.join(local_frame(spark, appends, details), "publish_tablename", "left")
 
 
@@ -229,25 +289,28 @@ def repair_drifted_batches(spark: SparkSession, folder: str) -> DataFrame:
 def rollback_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Take one source's batch out of its incremental targets and count what changed in each table."""
     sandbox = Sandbox(spark, folder)
-    before = _stored_targets(sandbox) | {JOURNAL: sandbox.journal.read()}
+
+    def table_sizes(column: str) -> DataFrame:
+        rows = stack(_stored_targets(sandbox) | {JOURNAL: sandbox.journal.read()}, "table_name")
+        return freeze(rows.groupBy("table_name").agg(F.count("*").alias(column)))
+
+    before = table_sizes("rows_before")
     report = roll_back(sandbox.deployment(), SOURCE_SYSTEM, BATCH_ID, PRODUCTION)
-    after = _stored_targets(sandbox) | {JOURNAL: sandbox.journal.read()}
 
     changed = {JOURNAL: report.reopened_rows} | {
         name: report.deleted_rows.get(sandbox.warehouse.qualified_name(TableRef(None, name)), 0) for name in TARGETS
     }
     summary = local_frame(spark, changed.items(), "table_name string, rows_changed bigint")
-    for column, tables in {"rows_before": before, "rows_after": after}.items():
-        sizes = stack(tables, "table_name").groupBy("table_name").agg(F.count("*").alias(column))
+    for sizes in (before, table_sizes("rows_after")):
         summary = summary.join(sizes, "table_name", "left")
     return summary.select("table_name", "rows_before", "rows_changed", "rows_after").fillna(0)
 
 
 def merge_by_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert one batch of shipments by business key and return the target."""
-    sandbox = Sandbox(spark, folder, ["tgt_shipments"])
-    target = sandbox.warehouse.table("tgt_shipments")
-    merge_batch(sandbox.dataset["pub_shipments"], target, SHIPMENT_KEY, BATCH_ID)
+    published, held = Dataset(spark, folder).pair("shipments")
+    target = ParquetTable(spark, scratch_folder(spark, "merge")).create(held, keyed_layout(SHIPMENT_KEY))
+    merge_batch(published, target, SHIPMENT_KEY, BATCH_ID)
     return target.read()
 
 
@@ -265,7 +328,7 @@ def validated_load(spark: SparkSession, folder: str) -> DataFrame:
         business_key=SHIPMENT_KEY,
         batch_id=BATCH_ID,
     )
-    loaded = target.read([Cell(slice_name, BATCH_ID) for slice_name in slices])
+    loaded = target.read(slices).where(F.col(BATCH) == BATCH_ID)
     return loaded.withColumn("verdict", F.lit(LOADED)).unionByName(quarantine.read())
 
 

@@ -3,6 +3,7 @@
 import logging
 from collections import defaultdict
 from collections.abc import Collection
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.predicates import in_slices, is_marked
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.jobs.loader import Loader, raise_on_failure
-from lakeferry.model import BATCH, CELL, INCR, SLICE, Feed, Load
+from lakeferry.model import CELL, INCR, SLICE, Feed, Load
 from lakeferry.operators.compare import compare_digests, digests
 from lakeferry.operators.projection import project
 from lakeferry.plans.routes import feed_of
@@ -18,6 +19,8 @@ from lakeferry.runtime import collect_bounded, freeze
 
 log = logging.getLogger(__name__)
 
+_RELOADS_PER_WRITE = 10_000
+
 
 def drifted_cells(published: DataFrame, target: DataFrame) -> DataFrame:
     """The batches that both sides hold but whose unmarked rows differ, with their target row count.
@@ -39,10 +42,10 @@ def repair_drift(loader: Loader, feed: Feed, slices: Collection[str]) -> DataFra
     expected = project(loader.lake, feed.source, {feed.select_list: in_slices(slices)}, target.schema)
     drifted = freeze(drifted_cells(expected, target))
 
-    reloads = [Load(feed, INCR, row[SLICE], row[BATCH]) for row in collect_bounded(drifted, "drifted batches")]
-    raise_on_failure(loader.run(reloads))
+    for cells in batched(drifted.select(*CELL).toLocalIterator(), _RELOADS_PER_WRITE):
+        raise_on_failure(loader.run([Load(feed, INCR, *cell) for cell in cells]))
 
-    stored = loader.warehouse.read_parts(feed.target, [load.cell for load in reloads])
+    stored = loader.warehouse.read_parts(feed.target, slices)
     return drifted.join(stored.groupBy(*CELL).agg(F.count("*").alias("rows_after")), list(CELL))
 
 

@@ -1,12 +1,12 @@
 """Working copies of a dataset's targets and journal, on which jobs run without touching the originals."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.jobs.setup import JOURNAL, Start, set_up
+from lakeferry.model import TableRef
 from lakeferry.plans.parameters import PRODUCTION, target_database
 from lakeferry.runtime import scratch_folder
 from lakeferry.sinks.lake_control import LakeControl
@@ -17,9 +17,9 @@ from lakeferry.sources.schemas import TARGETS
 
 
 class Sandbox:
-    """A deployment under the shared folder that starts with the rows of the dataset's `tables`.
+    """A deployment under the shared folder that starts with copies of the dataset's `tables`.
 
-    By default it adopts them, so a job writes only the slices and batches that it changes.
+    As in the dataset, its targets are found by name alone.
     """
 
     def __init__(
@@ -28,16 +28,18 @@ class Sandbox:
         folder: str,
         tables: Collection[str] = (*TARGETS, JOURNAL),
         environment: str = PRODUCTION,
-        start: Start = Start.ADOPT,
+        start: Start = Start.COPY,
     ):
         self.dataset = Dataset(spark, folder)
         self.root = scratch_folder(spark, "sandbox")
-        self.warehouse = ParquetWarehouse(spark, self.root, target_database(environment))
+        self.warehouse = self._open_database(target_database(environment))
         self.journal = ParquetTable(spark, f"{self.root}/{JOURNAL}")
-        set_up(self.deployment(), self.dataset, environment, tables, start)
+        set_up(self.deployment(), self.dataset, environment, [TableRef(None, name) for name in tables], start)
 
     def deployment(self) -> Deployment:
         """A fresh view of the stored tables, as a newly started job would have it."""
-        spark = self.dataset.spark
         control = LakeControl(self.dataset, self.journal)
-        return Deployment(spark, control, self.dataset.lake(), partial(ParquetWarehouse, spark, self.root))
+        return Deployment(self.dataset.spark, control, self.dataset.lake(), self._open_database)
+
+    def _open_database(self, name: str) -> ParquetWarehouse:
+        return ParquetWarehouse(self.dataset.spark, self.root, name, ignore_schemas=True)

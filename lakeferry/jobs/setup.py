@@ -1,80 +1,55 @@
-"""Creating a deployment's Parquet journal and targets from an existing dataset, and keeping them compact."""
+"""Creating a deployment's Parquet journal and targets from an existing dataset."""
 
 from collections.abc import Collection
 from enum import StrEnum
 from functools import partial
 
 from lakeferry.jobs.deployment import Deployment
+from lakeferry.model import TableRef
 from lakeferry.plans.routes import active_mappings
 from lakeferry.runtime import collect_bounded, in_parallel
-from lakeferry.sinks.lake_control import JOURNAL_PARTITIONS, LakeControl
+from lakeferry.sinks.lake_control import JOURNAL_LAYOUT, LakeControl
 from lakeferry.sinks.parquet_table import ParquetTable
-from lakeferry.sinks.warehouse import ParquetWarehouse, target_partitions
+from lakeferry.sinks.warehouse import ParquetWarehouse, target_layout
 from lakeferry.sources.dataset import Dataset
-from lakeferry.sources.lake import is_plain_name
 
 JOURNAL = "ingestion_log"
 
-# Below this size, a folder per partition would hold only tiny files.
-LARGE_TABLE_BYTES = 8 * 1024**3
-
 
 class Start(StrEnum):
-    """What a new table starts with: a copy of the dataset's rows, those rows where they lie, or none."""
+    """What a new table starts with: a copy of the dataset's rows, or none."""
 
     COPY = "copy"
-    ADOPT = "adopt"
     EMPTY = "empty"
 
 
-def parquet_tables(
-    deployment: Deployment, environment: str, names: Collection[str] | None = None
-) -> dict[str, ParquetTable]:
-    """Those of the named tables that the deployment keeps as Parquet, whether or not they exist yet.
-
-    Without `names` they are the journal and every target that an active mapping names.
-    """
-    control, warehouse = deployment.control, deployment.warehouse(environment)
-    if names is None:
-        targets = active_mappings(control.mappings()).select("target_table").distinct()
-        names = [JOURNAL, *(name for (name,) in collect_bounded(targets, "targets") if is_plain_name(name))]
-    tables = {}
-    if isinstance(warehouse, ParquetWarehouse):
-        tables = {name: warehouse.table(name) for name in names if name != JOURNAL}
-    if JOURNAL in names and isinstance(control, LakeControl):
-        tables[JOURNAL] = control.journal
-    return tables
-
-
 def set_up(
     deployment: Deployment,
     dataset: Dataset,
     environment: str,
-    names: Collection[str] | None = None,
+    tables: Collection[TableRef] | None = None,
     start: Start = Start.COPY,
-    large_from_bytes: int = LARGE_TABLE_BYTES,
 ) -> None:
-    """Create each of the `parquet_tables` from the dataset's table of that name, if there is one.
+    """Create each of `tables` from the dataset's table of that name, if there is one.
 
-    Existing tables are left alone, as are those in a database or an external warehouse. A table gets
-    a folder per partition if the dataset's has at least `large_from_bytes`.
+    By default they are the journal and every target that an active mapping names. Existing tables are left
+    alone, as are those in a database or an external warehouse.
     """
-
-    def create(name: str, table: ParquetTable) -> None:
+    control, warehouse = deployment.control, deployment.warehouse(environment)
+    if tables is None:
+        targets = active_mappings(control.mappings()).select("target_schema", "target_table").distinct()
+        tables = [TableRef(None, JOURNAL), *(TableRef(*row) for row in collect_bounded(targets, "targets"))]
+
+    names: dict[ParquetTable, str] = {}
+    for table in tables:
+        if table.name == JOURNAL and isinstance(control, LakeControl):
+            names[control.journal] = JOURNAL
+        elif table.name != JOURNAL and isinstance(warehouse, ParquetWarehouse) and warehouse.can_hold(table):
+            names[warehouse.table(table.name, table.schema)] = table.name
+
+    def create(table: ParquetTable, name: str) -> None:
         rows = dataset[name]
-        partition_by = JOURNAL_PARTITIONS if name == JOURNAL else target_partitions(rows.schema)
-        is_large = dataset.size_in_bytes(name) >= large_from_bytes
-        if start == Start.ADOPT:
-            table.adopt(dataset.path(name), rows.schema, partition_by, is_large)
-        else:
-            table.create(rows if start == Start.COPY else rows.schema, partition_by, is_large)
-
-    tables = parquet_tables(deployment, environment, names)
-    in_parallel(deployment.spark, [partial(create, name, table) for name, table in tables.items() if name in dataset])
-
+        layout = JOURNAL_LAYOUT if name == JOURNAL else target_layout(rows.schema)
+        table.create(rows if start == Start.COPY else rows.schema, layout)
 
-def compact_tables(deployment: Deployment, environment: str) -> list[str]:
-    """Compact the `parquet_tables`. Returns the folders that they no longer use, and removes none."""
-    tables = [table for table in parquet_tables(deployment, environment).values() if table.exists()]
-    in_parallel(deployment.spark, [table.compact for table in tables])
-    return sorted(folder for table in tables for folder in table.unused_folders())
+    in_parallel(deployment.spark, [partial(create, table, name) for table, name in names.items() if name in dataset])

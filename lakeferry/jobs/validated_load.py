@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.predicates import holds, in_slices, is_ready
-from lakeferry.model import BATCH, DELETE_FLAG, MARKED, Cell
+from lakeferry.model import BATCH, DELETE_FLAG, MARKED
 from lakeferry.operators.combine import look_up
 from lakeferry.runtime import broadcast_if_small, freeze
-from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.sinks.parquet_table import Layout, ParquetTable
 
 LOADED = "LOADED"
 VALID_DELETE_FLAGS = ("0", MARKED)
@@ -50,7 +50,7 @@ def load_validated(
     judged = freeze(with_verdicts(published.where(in_batch), journal.where(in_batch), slices, business_key))
     good = F.col("verdict") == LOADED
 
-    quarantine = ParquetTable(target.spark, quarantine_path).create(judged.schema, partition_by=[BATCH])
+    quarantine = ParquetTable(target.spark, quarantine_path).create(judged.schema, Layout(BATCH))
     quarantine.overwrite(judged.where(~good), [batch_id])
-    target.overwrite(judged.where(good).drop("verdict"), [Cell(slice_name, batch_id) for slice_name in slices])
+    target.replace_where(in_batch, judged.where(good).drop("verdict"), slices)
     return quarantine

@@ -32,6 +32,10 @@ class LoadError(Exception):
     """A load was refused or did not arrive as sent."""
 
 
+class RowsRefused(LoadError):
+    """A warehouse refused a write because of what it holds. It may take the other loads of that write."""
+
+
 class TableRef(NamedTuple):
     """A table as a mapping names it. Either part may be missing in a faulty mapping."""
 

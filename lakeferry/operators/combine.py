@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,18 @@ def stack(tables: Mapping[str, DataFrame], label: str, *columns: str) -> DataFra
     return union_all(rows.select(F.lit(name).alias(label), *columns) for name, rows in tables.items())
 
 
+def repeat_rows(rows: DataFrame, copies: Column, rows_per_part: int = 100_000) -> DataFrame:
+    """Each row `copies` times, at least once. Many copies of one row are made in parts, by many tasks.
+
+    Adaptive execution would not spread that work, since it goes by the few bytes that the tasks read.
+    """
+    left = F.explode(F.sequence(copies, F.lit(1).cast("long"), F.lit(-rows_per_part).cast("long")))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = rows.withColumn("_left", left).repartition(tasks, *rows.columns, "_left")
+    in_part = F.least("_left", F.lit(rows_per_part)).cast("int")
+    return parts.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_part))).select(rows.columns)
+
+
 def look_up(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join raw rows to a per-key summary such that Spark can split a hot key over many tasks.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
 from lakeferry.functions.text import EXACT_JSON
+from lakeferry.operators.combine import union_all
 
 SIDES = ("published", "target")
 
@@ -30,6 +31,13 @@ def both_sides(published: DataFrame, target: DataFrame, *columns: str) -> DataFr
     )
 
 
+def all_subjects(pairs: Pairs, *columns: str) -> DataFrame:
+    """`both_sides` of every pair in one frame, each row with its `subject`."""
+    return union_all(
+        both_sides(*pair, *columns).withColumn("subject", F.lit(subject)) for subject, pair in pairs.items()
+    )
+
+
 def on_side(side: str) -> Column:
     """In the result of `both_sides`, true for the rows of `published` or of `target`."""
     return {"published": F.col("_published"), "target": ~F.col("_published")}[side]

@@ -19,6 +19,11 @@ def rebalance(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(*columns)
 
 
+def in_key_ranges(rows: DataFrame, *key: str) -> DataFrame:
+    """`rows` shuffled into ranges of `key`. The reading task's number parts the copies of a hot key."""
+    return rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*key, "_task").drop("_task")
+
+
 def gather_partitions(rows: DataFrame, column: str, sizes: Mapping[str | None, int]) -> DataFrame:
     """`rows` shuffled so that each value of `column` makes few files, yet a hot one has many writers.
 

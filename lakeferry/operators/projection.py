@@ -1,23 +1,28 @@
 """Shaping published rows by the select lists stored in the mappings.
 
 A select list is SQL text that may hold aliases, calls and quoted commas, so Spark parses it as a
-whole. It is evaluated as the body of one `struct(...)` expression, which leaves it no way to add a
-FROM, WHERE or UNION of its own.
+whole. It is evaluated as the body of one `struct(...)` expression, so that many lists can share a scan.
+A list that refers to its own aliases does not work there and gets a SELECT of its own.
+
+A published table that has just the target's columns is seen in the target's order. So `*` matches them by
+name, wherever partitioning has moved them.
 """
 
 import operator
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lakeferry.functions.predicates import in_slices
+from lakeferry.functions.sql_text import quoted
 from lakeferry.functions.text import as_text
-from lakeferry.model import SLICE, Feed, TableRef
+from lakeferry.model import SLICE, Feed, LoadError, TableRef
+from lakeferry.operators.combine import union_all
 from lakeferry.runtime import broadcast_within, collect_bounded, local_frame
 from lakeferry.sources.lake import Tables
 
@@ -40,20 +45,50 @@ def select_list_problem(
     """
     if feed.select_list is None:
         return "The mapping has no select list"
-    no_rows = local_frame(spark, [], source).alias(feed.source.name)
-    literal_list = feed.select_list.replace("{", "{{").replace("}", "}}")
+    no_rows = _aligned(local_frame(spark, [], source), target)
     try:
-        # In this position Spark accepts no aggregate, window, generator or subquery: all that is not row-wise.
-        no_rows.where(F.exists(F.array(_as_struct(feed.select_list)), lambda row: row.isNull()))
-        selected = spark.sql(f"SELECT {literal_list}\nFROM {{rows}} AS `{feed.source.name}`", rows=no_rows)
+        selected = _select(no_rows, feed.source.name, feed.select_list)
     except PySparkException as error:
-        return f"The select list cannot be applied row by row: {str(error).strip().splitlines()[0]}"
+        return f"The select list cannot be applied: {str(error).strip().splitlines()[0]}"
+    if not _is_row_wise(selected):
+        return "The select list cannot be applied row by row"
     given, wanted = _signature(selected.schema, exact_types), _signature(target, exact_types)
     if given != wanted:
         return f"The select list gives ({', '.join(given)}) but {feed.target.name} has ({', '.join(wanted)})"
     return None
 
 
+def _aligned(published: DataFrame, target: StructType) -> DataFrame:
+    given, wanted = _signature(published.schema, with_types=False), _signature(target, with_types=False)
+    return published.select(*map(quoted, target.names)) if given != wanted and set(given) == set(wanted) else published
+
+
+def _select(published: DataFrame, table_name: str, select_list: str) -> DataFrame:
+    literal_list = select_list.replace("{", "{{").replace("}", "}}")
+    return published.sparkSession.sql(f"SELECT {literal_list}\nFROM {{rows}} AS {quoted(table_name)}", rows=published)
+
+
+def _is_row_wise(selected: DataFrame) -> bool:
+    """Whether nothing but projections stand above the table: no aggregate, window, generator, union or subquery."""
+    plan = selected._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project" and plan.subqueries().isEmpty():
+        plan = plan.child()
+    return plan.nodeName() == "SubqueryAlias"
+
+
+def _fits_a_struct(published: DataFrame, select_list: str) -> bool:
+    try:
+        published.select(_as_struct(select_list))
+    except PySparkException:
+        return False
+    return True
+
+
+def _selected_alone(published: DataFrame, table_name: str, select_list: str, target: StructType) -> DataFrame:
+    selected = _select(published, table_name, select_list)
+    return selected.select(F.inline(F.array(_shaped(selected, "*", target))))
+
+
 def _selected(published: DataFrame, select_list: str) -> DataFrame:
     return published.select(_as_struct(select_list).alias("row")).select("row.*")
 
@@ -61,6 +96,8 @@ def _selected(published: DataFrame, select_list: str) -> DataFrame:
 def _shaped(published: DataFrame, select_list: str, target: StructType) -> Column:
     """The list's output as a struct of the target's types. A text column takes nested values as JSON."""
     row, given = _as_struct(select_list), _selected(published, select_list).schema
+    if _signature(given, with_types=False) != _signature(target, with_types=False):
+        raise LoadError(f"The select list gives ({', '.join(given.names)}), not ({', '.join(target.names)})")
     if _signature(given) != _signature(target):
         values = [
             as_text(row[field.name], field.dataType) if isinstance(stored.dataType, StringType) else row[field.name]
@@ -73,11 +110,21 @@ def _shaped(published: DataFrame, select_list: str, target: StructType) -> Colum
 def project(lake: Tables, source: TableRef, rows_by_list: Mapping[str, Column], target: StructType) -> DataFrame:
     """The published rows that meet a select list's condition, each shaped by that list.
 
-    However many lists there are, the table is scanned once. If they all mean the same, the result is
-    a plain projection, through which Spark can prune columns and push filters.
+    All lists that fit a struct share one scan. If they all mean the same, their rows are a plain
+    projection, through which Spark can prune columns and push filters.
     """
-    wanted = reduce(operator.or_, rows_by_list.values(), F.lit(False))
-    published = lake.read(source).alias(source.name).where(wanted)
+    published = _aligned(lake.read(source), target).alias(source.name)
+    together = {text: rows for text, rows in rows_by_list.items() if _fits_a_struct(published, text)}
+    apart = [
+        _selected_alone(published.where(rows), source.name, text, target)
+        for text, rows in rows_by_list.items()
+        if text not in together
+    ]
+    return union_all([_in_one_scan(published, together, target), *apart])
+
+
+def _in_one_scan(published: DataFrame, rows_by_list: Mapping[str, Column], target: StructType) -> DataFrame:
+    published = published.where(reduce(operator.or_, rows_by_list.values(), F.lit(False)))
     plain = [_selected(published, text) for text in rows_by_list]
     if plain and all(map(plain[0].sameSemantics, plain[1:])) and _signature(plain[0].schema) == _signature(target):
         return plain[0].to(target.toNullable())
@@ -89,9 +136,23 @@ def mapped_rows(published: DataFrame, routes: DataFrame, target: StructType) ->
     """One target row per route and published row of its slice, after the route's `source_system`.
 
     `routes` are usable routes from this published table to one target; several may share a slice.
-    Alias `published` with its table name if select lists may qualify their columns.
     """
-    chosen = collect_bounded(routes.select("source_system", SLICE, "source_columns").dropna(), "routes")
+    chosen = collect_bounded(routes.select("source_system", "source_table", SLICE, "source_columns").dropna(), "routes")
+    if chosen:
+        published = _aligned(published, target).alias(chosen[0].source_table)
+    fits = {text: _fits_a_struct(published, text) for text in {route.source_columns for route in chosen}}
+    apart = [
+        _selected_alone(published.where(in_slices([slice_name])), table_name, text, target).select(
+            F.lit(source_system).alias("source_system"), "*"
+        )
+        for source_system, table_name, slice_name, text in chosen
+        if not fits[text]
+    ]
+    together = [route for route in chosen if fits[route.source_columns]]
+    return union_all([_mapped_in_one_scan(published, together, target), *apart])
+
+
+def _mapped_in_one_scan(published: DataFrame, chosen: Sequence[Row], target: StructType) -> DataFrame:
     slices_by_list = defaultdict(set)
     for route in chosen:
         slices_by_list[route.source_columns].add(route[SLICE])

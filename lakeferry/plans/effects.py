@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.predicates import is_marked
@@ -22,6 +22,20 @@ def cell_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
+def stored_batches(tables: Mapping[str, DataFrame], label: str, *columns: str, **more: Column) -> DataFrame:
+    """Rows, marked rows and distinct files per table, slice and batch, and `more` aggregates of `columns`."""
+    return (
+        stack(tables, label, SLICE, BATCH, DELETE_FLAG, "file_id", *columns)
+        .groupBy(label, SLICE, BATCH)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_marked()).alias("marked_rows"),
+            F.count_distinct("file_id").alias("files"),
+            *(aggregate.alias(name) for name, aggregate in more.items()),
+        )
+    )
+
+
 def slice_sizes(published: Mapping[str, DataFrame]) -> DataFrame:
     """Each slice's `publish_count`: its rows over all batches, which a load reports even if it takes one batch."""
     slices = stack(published, "source_table", SLICE).groupBy("source_table", SLICE)

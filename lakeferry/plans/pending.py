@@ -7,7 +7,7 @@ from lakeferry.functions.aggregates import sole_value
 from lakeferry.functions.predicates import is_pending, is_published
 from lakeferry.functions.text import file_stem, strip_white_space
 from lakeferry.model import ACTIVE
-from lakeferry.operators.combine import look_up
+from lakeferry.operators.combine import look_up, repeat_rows
 from lakeferry.sources.control import ControlTables
 
 _CONFIG_GROUP = ("source_system", "source_object_name", "pt_file_name")
@@ -43,12 +43,18 @@ def _with_configurations(files: DataFrame, load_config: DataFrame) -> DataFrame:
 
 
 def pending_rows(control: ControlTables) -> DataFrame:
-    """One row per file log row, pending journal row and active configuration of the file's object."""
-    entries = control.ingestion_log.where(is_pending()).select(
-        "file_id", F.col("batch_id").alias("parent_batch_id"), "published_location"
+    """One row per file log row, pending journal row and active configuration of the file's object.
+
+    Repeated log rows are counted before the join and multiplied out after it, by many tasks if they are many.
+    """
+    key = ["file_id", "parent_batch_id"]
+    received = control.file_log.groupBy(*key, "source_system", "pattern_name", "file_name")
+    entries = control.ingestion_log.where(is_pending()).withColumnRenamed("batch_id", "parent_batch_id")
+    files = received.agg(F.count("*").alias("file_rows")).join(
+        entries.groupBy(*key, "published_location").agg(F.count("*").alias("journal_rows")), key
     )
-    files = control.file_log.join(entries, ["file_id", "parent_batch_id"])
-    return _with_configurations(files, control.load_config).select(
+    copies = repeat_rows(files, F.col("file_rows") * F.col("journal_rows"))
+    return _with_configurations(copies, control.load_config).select(
         F.trim("file_name").alias("file_name"),
         "file_id",
         "parent_batch_id",

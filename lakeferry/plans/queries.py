@@ -86,8 +86,7 @@ def mapped_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Every source's visits as its mapping's select list shapes them for the target."""
     dataset = Dataset(spark, folder)
     routes = routes_between(dataset_routes(dataset), "pub_visits", "tgt_visits").where("usable")
-    visits = dataset["pub_visits"].alias("pub_visits")
-    return mapped_rows(visits, routes, dataset["tgt_visits"].schema)
+    return mapped_rows(dataset["pub_visits"], routes, dataset["tgt_visits"].schema)
 
 
 def file_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,9 @@ SLICE_NAME = "erp_north_feed"
 BATCH_ID = "B20240328"
 DEVELOPMENT = "dev"
 
+# Finished files of the batches before this one are archived.
+ARCHIVE_BEFORE = "B20240322"
+
 # The share by which a guarded load may make its slice smaller.
 MAX_SHRINK = 0.5
 

@@ -7,8 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.predicates import in_cells, in_slices
-from lakeferry.model import Cell, Load, LoadError, TableRef
+from lakeferry.functions.predicates import in_parts
+from lakeferry.model import Cell, Load, LoadError, RowsRefused, TableRef
 from lakeferry.plans.statements import delete_statement
 from lakeferry.sources.lake import is_plain_name
 
@@ -87,8 +87,7 @@ class ConnectorWarehouse:
         return self._connector.read(self._options | {"dbtable": self.qualified_name(table)})
 
     def read_parts(self, table: TableRef, parts: Collection[Cell | str]) -> DataFrame:
-        cells = {part for part in parts if isinstance(part, Cell)}
-        return self.read(table).where(in_cells(cells) | in_slices(set(parts) - cells))
+        return self.read(table).where(in_parts(parts))
 
     def write_options(self, table: TableRef, loads: Sequence[Load]) -> dict[str, str]:
         """All options of the append. Delete and append name the same fully qualified table."""
@@ -97,7 +96,7 @@ class ConnectorWarehouse:
         deletes = sorted({delete_statement(name, load) for load in loads if load.slice_name is not None})
         for statement in deletes:
             if not _UNSAFE_IN_PRE_ACTIONS.isdisjoint(statement):
-                raise LoadError(f"A slice or batch name cannot be passed safely as a pre-action: {statement}")
+                raise RowsRefused(f"A slice or batch name cannot be passed safely as a pre-action: {statement}")
         return self._options | APPEND_OPTIONS | {"dbtable": name, "preactions": ";".join(deletes)}
 
     def replace(self, table: TableRef, loads: Sequence[Load], incoming: DataFrame) -> None:

@@ -1,27 +1,29 @@
 """Control tables kept in the lake, with the journal in a table that runs can update."""
 
-from collections.abc import Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeferry.model import BATCH, SourceBatch
+from lakeferry.functions.partitions import is_one_of
+from lakeferry.model import BATCH
 from lakeferry.operators.outcomes import apply_updates, clear_entries, is_journalled, unmatched_updates
-from lakeferry.runtime import in_parallel
-from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.runtime import freeze
+from lakeferry.sinks.parquet_table import Layout, ParquetTable
 from lakeferry.sources.control import ControlTables, matching
 from lakeferry.sources.dataset import Dataset
 
-# A run rewrites only the partition of its batch and source, so runs of different sources never collide.
-JOURNAL_PARTITIONS = (BATCH, "data_source")
+# A run rewrites only those files of its batch that hold rows of its source.
+JOURNAL_LAYOUT = Layout(BATCH, ["data_source"])
 
 
 @dataclass(frozen=True)
 class LakeControl:
     """A control store that takes the file log, configurations and mappings from `tables`.
 
-    `journal` is partitioned by `JOURNAL_PARTITIONS`.
+    `journal` has the `JOURNAL_LAYOUT`.
     """
 
     tables: Dataset
@@ -32,23 +34,29 @@ class LakeControl:
         control = ControlTables(self.tables["file_log"], journal, self.tables["load_config"], self.mappings())
         return control.within(source_system, batch_id)
 
+    def snapshot(
+        self, derive: Callable[[ControlTables], DataFrame], source_system: str | None = None, batch_id: str | None = None
+    ) -> DataFrame:
+        return self.journal.despite_writers(lambda: freeze(derive(self.read(source_system, batch_id))))
+
     def mappings(self, source_system: str | None = None) -> DataFrame:
         return matching(self.tables["replicate_map"], source_system=source_system)
 
-    def record(self, updates: DataFrame, batches: Collection[SourceBatch], run_date: date) -> int:
-        # Updates never change a journal key, so the count does not depend on which action is first.
-        unmatched, _ = in_parallel(
-            self.tables.spark,
-            [
-                lambda: unmatched_updates(self.journal.read(batches), updates).count(),
-                lambda: self.journal.rewrite(lambda rows: apply_updates(rows, updates, run_date), batches),
-            ],
+    def record(self, updates: DataFrame, run_date: date) -> int:
+        updates = freeze(updates)
+        batches, sources = updates.agg(F.collect_set(BATCH), F.collect_set("source_system")).first()
+        self.journal.rewrite(
+            lambda rows: apply_updates(rows, updates, run_date),
+            batches,
+            affected=lambda rows: rows.where(is_one_of("data_source", sources)),
         )
-        return unmatched
+        return self.journal.despite_writers(lambda: unmatched_updates(self.journal.read(batches), updates).count())
 
     def reopen(self, source_system: str, batch_id: str) -> int:
-        entries, batch = is_journalled(source_system, batch_id), SourceBatch(batch_id, source_system)
-        changed = self.journal.read([batch]).where(entries).count()
+        entries = is_journalled(source_system, batch_id)
+        changed = self.journal.despite_writers(lambda: self.journal.read([batch_id]).where(entries).count())
         if changed:
-            self.journal.rewrite(lambda rows: clear_entries(rows, entries), [batch])
+            self.journal.rewrite(
+                lambda rows: clear_entries(rows, entries), [batch_id], affected=lambda rows: rows.where(entries)
+            )
         return changed

@@ -1,101 +1,119 @@
-"""A Parquet table whose partitions are replaced all at once.
+"""An ordinary partitioned Parquet folder whose rows can be deleted and added in one step.
 
-Spark has no DELETE or MERGE for Parquet, and overwriting partitions in place loses rows when a job
-stops half way. So Spark writes a change to a new folder, and a small numbered file then says which
-folder each partition is read from::
+Spark has no DELETE or MERGE for Parquet, and overwriting in place loses rows when a job stops half way. So
+Spark finds the files that hold affected rows and writes their successors, and a `FileSwitch` swaps them.
+Any Spark job can read the folder; there is one layout at every size::
 
-    <table>/data/<write id>/[partition=<digest>/]*.parquet
-    <table>/versions/<number>/table.json
-
-Files are never changed or removed. A stopped writer leaves the table as it was, and a frame that
-was read earlier keeps its rows. Publishing relies on the atomic rename of a folder.
+    <table>/partition=<value of the partition column>/*.parquet
 """
 
 import logging
-import uuid
-from collections.abc import Callable, Sequence, Set
-from dataclasses import replace
-from typing import Self
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property
+from typing import Self, TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from lakeferry.functions.partitions import Partition, folder_name, in_partitions, row_folder_name
-from lakeferry.functions.predicates import holds
-from lakeferry.operators.combine import join_null_safe, union_all
-from lakeferry.operators.layout import rebalance
+from lakeferry.functions.partitions import folder_name, row_folder_name
+from lakeferry.operators.combine import join_null_safe
+from lakeferry.operators.layout import in_key_ranges, rebalance
 from lakeferry.operators.replace import replace_rows
-from lakeferry.runtime import collect_bounded, local_frame
-from lakeferry.sinks.table_versions import DataFolder, Scope, Version, VersionLog
-from lakeferry.sources.files import Folder
+from lakeferry.runtime import local_frame
+from lakeferry.sinks.file_switch import ATOMIC_RENAME, FileSwitch, publish_once, published
+from lakeferry.sources.files import Folder, scheme_of
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
 Transform = Callable[[DataFrame], DataFrame]
+# Values of the partition column, among which None is null. None in place of the collection means all.
+Scope = Collection[str | None] | None
 
-# A partly replaced folder needs a scan of its own. A write that leaves more than this many compacts them.
-MAX_PARTLY_REPLACED = 16
+_DEFINITION = "_definition"
+_FOLDER, _FILE = "partition", "_file"
 
 
-class ParquetTable:
-    """The table stored at `path`. Every method sees the latest published version."""
+@dataclass(frozen=True)
+class Layout:
+    """A folder per value of the text column `partition_by`, with each file's rows in the order `sort_by`.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._root = Folder(spark, path)
-        self._versions = VersionLog(self._root)
+    A `ranged` table cuts every write into ranges of that order. That costs a sampling pass, and lets a
+    change of a few keys leave the files of all other ranges alone.
+    """
 
-    def create(
-        self, content: DataFrame | StructType, partition_by: Sequence[str] = (), folder_per_partition: bool = False
-    ) -> Self:
-        """Unless it exists, create the table with the given rows, or empty with the given schema.
+    partition_by: str | None = None
+    sort_by: Sequence[str] = ()
+    ranged: bool = False
 
-        Partition columns must hold text. With `folder_per_partition` a write shuffles its rows into
-        files of one partition each, which suits a large table. Without it a write needs no shuffle,
-        and the partitions that it brings share their files.
-        """
-        if not self.exists():
-            has_rows = isinstance(content, DataFrame)
-            schema = (content.schema if has_rows else content).toNullable()
-            first = Version(0, schema, partition_by, folder_per_partition)
-            self._versions.publish(replace(first, folders=self._write(first, content)) if has_rows else first)
-        return self
 
-    def adopt(
-        self, origin: str, schema: StructType, partition_by: Sequence[str], folder_per_partition: bool = False
-    ) -> Self:
-        """Unless it exists, create the table from the Parquet data at `origin` without copying it.
+class ParquetTable:
+    """The table stored at `path`. A frame from `read` is valid until one of its files is replaced."""
 
-        A partition is read from there until it is replaced. The table never writes to `origin`, and
-        from now on nothing else may.
-        """
-        if not self.exists():
-            origin = Folder(self.spark, origin).uri
-            first = Version(0, schema.toNullable(), partition_by, folder_per_partition)
-            held = _partitions_in(self._adopted_files(first, origin), partition_by)
-            self._versions.publish(replace(first, folders=[DataFolder(origin, held, adopted=True)]))
+    def __init__(self, spark: SparkSession, path: str):
+        if scheme_of(spark, path) not in ATOMIC_RENAME:
+            raise ValueError(f"{path} is on a file system without atomic rename, where writers could lose changes")
+        self.spark = spark
+        self._root = Folder(spark, path)
+        self._switch = FileSwitch(self._root)
+
+    def create(self, content: DataFrame | StructType, layout: Layout = Layout()) -> Self:
+        """Unless it exists, create the table with the given rows, or empty with the given schema."""
+        if self.exists():
+            return self
+        schema = (content.schema if isinstance(content, DataFrame) else content).toNullable()
+        texts = {field.name.lower() for field in schema if isinstance(field.dataType, StringType)}
+        if layout.partition_by is not None and layout.partition_by.lower() not in texts:
+            raise TypeError(f"The partition column must hold text: {layout.partition_by}")
+        if _FOLDER in map(str.lower, schema.names):
+            raise TypeError(f"The column name {_FOLDER} is taken by the table's folders")
+        # Rows come first and only as the first swap, so a stopped or simultaneous creation cannot double them.
+        if isinstance(content, DataFrame):
+            self._switch.swap(0, (), self._stage(content, schema, layout))
+        publish_once(self._root, _DEFINITION, {"schema": schema.jsonValue(), "layout": asdict(layout)})
         return self
 
     def exists(self) -> bool:
-        return self._versions.exists()
+        return self._root.exists(_DEFINITION)
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
-        return self._versions.latest().schema
+        return StructType.fromJson(self._definition["schema"])
+
+    @cached_property
+    def layout(self) -> Layout:
+        return Layout(**self._definition["layout"])
 
     def read(self, partitions: Scope = None) -> DataFrame:
-        """The rows of `partitions`. Folders that hold only other partitions are not even listed."""
-        version = self._versions.latest()
-        return self._scan(version, version.partitions(partitions))
+        """The rows of `partitions`, from a listing of their folders that no swap has cut across."""
+        while True:
+            number = self._switch.settle()
+            rows = self.despite_writers(lambda: self._scan(self._folders(partitions)))
+            if self._switch.settle() == number:
+                return rows.drop(_FILE)
+
+    def despite_writers(self, action: Callable[[], T]) -> T:
+        """Run an action that reads the table, and again if it failed while files were being replaced."""
+        while True:
+            number = self._switch.settle()
+            try:
+                return action()
+            except (PySparkException, Py4JJavaError):
+                if self._switch.settle() == number:
+                    raise
 
     def partitions_of(self, rows: DataFrame) -> Scope:
-        """The partitions that share their first value with one of `rows`."""
-        leading = self._versions.latest().partition_by[:1]
-        return _partitions_in(rows, leading) if leading else None
+        """The partitions that `rows` belong to."""
+        column = self.layout.partition_by
+        return None if column is None else [value for (value,) in rows.select(column).distinct().collect()]
 
     def overwrite(self, rows: DataFrame, partitions: Scope = None) -> None:
         """Put `rows` in place of `partitions`, which are not read."""
-        self.rewrite(lambda held: rows, partitions)
+        self.rewrite(lambda held: rows, (), discard=partitions)
 
     def replace_where(self, condition: Column, rows: DataFrame, partitions: Scope = None, discard: Scope = ()) -> None:
         """Delete the rows of `partitions` for which `condition` is true and all those of `discard`; add `rows`."""
@@ -107,7 +125,7 @@ class ParquetTable:
         )
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put `rows` in place of those with the same key, which must include the first partition column."""
+        """Put `rows` in place of those with the same key, which must include the partition column."""
         keys = rows.select(*key)
         self.rewrite(
             lambda held: join_null_safe(held, keys, key, "anti").unionByName(rows),
@@ -120,104 +138,71 @@ class ParquetTable:
     ) -> None:
         """Replace the rows of `partitions` by `change(those rows)`, in one step.
 
-        If another writer changes one of these partitions meanwhile, the work is redone on its result,
-        so neither change is lost.
-
-        `affected` selects the rows that `change` needs to see; partitions without any stay as they are.
+        `affected` selects the rows that `change` needs to see; files without any stay as they are.
         `discard` names partitions to drop unread in the same step.
-        """
-        claimed = None if partitions is None or discard is None else {*partitions, *discard}
-        while True:
-            base = self._versions.latest()
-            dropped = base.partitions(discard)
-            stale = base.partitions(partitions) - dropped
-            if affected is not None and stale:
-                stale = _partitions_in(affected(self._scan(base, stale)), base.partition_by)
-            written = self._write(base, change(self._scan(base, stale)))
-            if published := self._swap(base, claimed, stale | dropped, written):
-                break
-            log.info("Another writer changed %s first; applying the change again", self._root.path)
-        if len(_partly_replaced(published, adopted=False)) > MAX_PARTLY_REPLACED:
-            self.compact(adopted=False)
-
-    def compact(self, adopted: bool = True) -> None:
-        """Move the partitions out of folders that also hold replaced ones, so that those become unused.
 
-        An adopted folder counts among them unless `adopted` is false.
+        If another writer alters the files that `change` has to see, the work is redone on its result, so
+        neither change is lost.
         """
-        folders = _partly_replaced(self._versions.latest(), adopted)
-        if folders:
-            self.rewrite(lambda held: held, {partition for folder in folders for partition in folder.live})
-
-    def unused_folders(self) -> list[str]:
-        """Folders outside the latest version. Those that no running job still uses can be removed."""
-        version = self._versions.latest()
-        used = {folder.path for folder in version.folders}
-        stored = self._root.glob("data/*/partition=*" if version.folder_per_partition else "data/*")
-        return [f"{self._root.path}/{path}" for path in stored if path not in used]
-
-    def _scan(self, version: Version, partitions: Set[Partition]) -> DataFrame:
-        """The rows of `partitions`. All folders that hold nothing else are read in one scan, unfiltered."""
-        whole, scans = [], []
-        for folder in version.folders:
-            wanted = folder.live & partitions
-            unwanted = (folder.live - wanted) | folder.replaced
-            if wanted and (unwanted or folder.adopted):
-                read = self._adopted_files if folder.adopted else self._files
-                scans.append(read(version, folder.path).where(_tell_apart(version.partition_by, wanted, unwanted)))
-            elif wanted:
-                whole.append(folder.path)
-        if whole:
-            scans.append(self._files(version, *whole))
-        return union_all(scans) if scans else local_frame(self.spark, [], version.schema)
-
-    def _files(self, version: Version, *folders: str) -> DataFrame:
-        paths = (f"{self._root.path}/{folder}" for folder in folders)
-        return self.spark.read.schema(version.schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _adopted_files(self, version: Version, origin: str) -> DataFrame:
-        # Spark moves the columns by which that folder may be partitioned to the end.
-        return self.spark.read.schema(version.schema).parquet(origin).select(version.schema.names)
-
-    def _write(self, version: Version, rows: DataFrame) -> list[DataFolder]:
-        rows = rows.select(version.schema.names)
-        given, wanted = rows.schema.simpleString(), version.schema.simpleString()
-        if given.lower() != wanted.lower():
-            raise TypeError(f"Cannot store {given} in {self._root.path}, which holds {wanted}")
 
-        columns, path = version.partition_by, f"data/{uuid.uuid4().hex}"
-        writer = rows.write
-        if version.folder_per_partition:
-            gathered = rebalance(rows, *columns).withColumn("partition", row_folder_name(columns))
-            writer = gathered.write.partitionBy("partition")
-        writer.parquet(f"{self._root.path}/{path}")
+        def needed_files() -> set[str]:
+            return self._files(self._folders(partitions) - self._folders(discard), affected)
 
-        stored = _partitions_in(self._files(version, path), columns)
-        if version.folder_per_partition:
-            return [DataFolder(f"{path}/partition={folder_name(one)}", frozenset([one])) for one in stored]
-        return [DataFolder(path, stored)] if stored else []
+        def attempt() -> bool:
+            number, seen = self._switch.settle(), needed_files()
+            stage = self._stage(change(self._scan_files(seen)), self.schema, self.layout)
+            while not self._switch.swap(number, seen | self._files(self._folders(discard)), stage):
+                number = self._switch.settle()
+                if needed_files() != seen:
+                    return False
+            return True
 
-    def _swap(self, base: Version, claimed: Scope, old: Set[Partition], new: Sequence[DataFolder]) -> Version | None:
-        """Publish `new` in place of `old`, unless the claimed partitions have changed since `base`."""
-        latest = base
-        while latest.locations(claimed) == base.locations(claimed):
-            successor = latest.successor(old, new)
-            if self._versions.publish(successor):
-                return successor
-            latest = self._versions.latest()
-        return None
-
-
-def _partitions_in(rows: DataFrame, columns: Sequence[str]) -> frozenset[Partition]:
-    return frozenset(map(tuple, collect_bounded(rows.select(*columns).distinct(), "partitions")))
-
-
-def _tell_apart(columns: Sequence[str], wanted: Set[Partition], unwanted: Set[Partition]) -> Column:
-    """True for the rows of `wanted` and not for those of `unwanted`, by the shorter of the two lists."""
-    if len(wanted) <= len(unwanted):
-        return in_partitions(columns, wanted)
-    return ~holds(in_partitions(columns, unwanted))
+        while not self.despite_writers(attempt):
+            log.info("Another writer changed %s first; applying the change again", self._root.path)
 
+    @cached_property
+    def _definition(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"No table at {self._root.path}")
+        return published(self._root, _DEFINITION)
+
+    def _folders(self, partitions: Scope) -> set[str]:
+        if partitions is None:
+            return set(self._root.glob(f"{_FOLDER}=*"))
+        return set(filter(self._root.exists, {f"{_FOLDER}={folder_name(value)}" for value in partitions}))
+
+    def _files(self, folders: Collection[str], affected: Transform | None = None) -> set[str]:
+        """The files in `folders`, or those with an affected row. Parquet's statistics spare reading most others."""
+        if not folders:
+            return set()
+        rows = self._scan(folders)
+        if affected is None:
+            paths = rows.inputFiles()
+        else:
+            paths = [path for (path,) in affected(rows).select(_FILE).distinct().collect()]
+        return {"/".join(path.split("/")[-2:]) for path in paths}
+
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        """The rows under the relative `paths`, each with the path of its file."""
+        if not paths:
+            return local_frame(self.spark, [], self.schema).withColumn(_FILE, F.lit(""))
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{self._root.path}/{path}" for path in sorted(paths)))
+        return rows.select("*", F.col("_metadata.file_path").alias(_FILE))
+
+    def _scan_files(self, files: Collection[str]) -> DataFrame:
+        return self._scan(files).drop(_FILE)
+
+    def _stage(self, rows: DataFrame, schema: StructType, layout: Layout) -> str:
+        rows = rows.select(schema.names)
+        given, wanted = rows.schema.simpleString(), schema.simpleString()
+        if given.lower() != wanted.lower():
+            raise TypeError(f"Cannot store {given} in {self._root.path}, which holds {wanted}")
 
-def _partly_replaced(version: Version, adopted: bool) -> list[DataFolder]:
-    return [folder for folder in version.folders if folder.replaced and (adopted or not folder.adopted)]
+        value = F.lit("all") if layout.partition_by is None else F.col(layout.partition_by)
+        rows = rows.withColumn(_FOLDER, row_folder_name(value))
+        rows = in_key_ranges(rows, _FOLDER, *layout.sort_by) if layout.ranged else rebalance(rows, _FOLDER)
+        stage = self._switch.new_stage()
+        writer = rows.sortWithinPartitions(_FOLDER, *layout.sort_by).write.partitionBy(_FOLDER)
+        writer.parquet(f"{self._root.path}/{stage}")
+        return stage

@@ -7,10 +7,10 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.predicates import is_marked_in
-from lakeferry.model import BATCH, CELL, FULL, INCR_PURGE, SLICE, Cell, Load, TableRef
+from lakeferry.functions.predicates import in_parts
+from lakeferry.model import BATCH, FULL, SLICE, Cell, Load, TableRef
 from lakeferry.operators.replace import superseded
-from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.sinks.parquet_table import Layout, ParquetTable
 from lakeferry.sources.lake import Tables, is_plain_name
 
 
@@ -36,55 +36,71 @@ def superseded_rows(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
     return reached.where(superseded(loads))
 
 
-def target_partitions(schema: StructType) -> Sequence[str]:
-    """The partition columns of a Parquet target: the slice and, if the table has one, the batch."""
-    return CELL if BATCH in map(str.lower, schema.names) else (SLICE,)
+def target_layout(schema: StructType) -> Layout:
+    """A folder per slice. Each load brings files of its own, so a batch lies apart from the others there."""
+    return Layout(SLICE, [BATCH] if BATCH in map(str.lower, schema.names) else [])
 
 
 class ParquetWarehouse:
-    """Targets stored as `<root>/<database>/<table>`, partitioned by slice and batch, and found by name alone."""
+    """Targets stored as `<root>/<database>/<schema>/<table>` and partitioned by slice.
+
+    A table without a schema lies right in the database. With `ignore_schemas` all do, found by name alone.
+    """
 
     exact_types = True
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    def __init__(self, spark: SparkSession, root: str, database: str, ignore_schemas: bool = False):
         self._spark = spark
         self._database = database
         self._folder = f"{root.rstrip('/')}/{quote(database, safe='')}"
+        self._ignore_schemas = ignore_schemas
         self._tables: dict[str, ParquetTable] = {}
 
-    def create(self, name: str, content: DataFrame | StructType, folder_per_partition: bool = True) -> ParquetTable:
-        """Create a target with the given rows or schema, unless it exists."""
-        schema = content.schema if isinstance(content, DataFrame) else content
-        return self.table(name).create(content, target_partitions(schema), folder_per_partition)
+    def create(self, name: str, content: DataFrame | StructType, schema: str | None = None) -> ParquetTable:
+        """Create a target with the given rows or columns, unless it exists."""
+        columns = content.schema if isinstance(content, DataFrame) else content
+        return self.table(name, schema).create(content, target_layout(columns))
+
+    def can_hold(self, table: TableRef) -> bool:
+        return all(map(is_plain_name, self._name_parts(table)))
 
-    def table(self, name: str) -> ParquetTable:
-        if not is_plain_name(name):
-            raise ValueError(f"Not a table name: {name!r}")
-        if name not in self._tables:
-            self._tables[name] = ParquetTable(self._spark, f"{self._folder}/{name}")
-        return self._tables[name]
+    def table(self, name: str, schema: str | None = None) -> ParquetTable:
+        table = TableRef(schema, name)
+        if not self.can_hold(table):
+            raise ValueError(f"Not a table name: {table}")
+        path = "/".join((self._folder, *self._name_parts(table)))
+        if path not in self._tables:
+            self._tables[path] = ParquetTable(self._spark, path)
+        return self._tables[path]
 
     def schema(self, table: TableRef) -> StructType | None:
-        if is_plain_name(table.name) and (stored := self.table(table.name)).exists():
+        if self.can_hold(table) and (stored := self.table(table.name, table.schema)).exists():
             return stored.schema
         return None
 
     def read(self, table: TableRef) -> DataFrame:
-        return self.table(table.name).read()
+        return self.table(table.name, table.schema).read()
 
     def read_parts(self, table: TableRef, parts: Collection[Cell | str]) -> DataFrame:
-        return self.table(table.name).read(parts)
+        slices = {part.slice_name if isinstance(part, Cell) else part for part in parts}
+        return self.table(table.name, table.schema).read(slices).where(in_parts(parts))
 
     def qualified_name(self, table: TableRef) -> str:
-        return f"{self._database}.{table.name}"
+        return ".".join(map(str, (self._database, *self._name_parts(table))))
 
     def replace(self, table: TableRef, loads: Sequence[Load], incoming: DataFrame) -> None:
         """Delete and append in one step.
 
-        Superseded slices and batches are dropped unread. Only a purge rewrites stored rows: those of
-        the batches in which it finds marked ones.
+        Fully loaded slices are dropped unread. Of the others, only files with superseded rows are rewritten.
         """
         loads = [load for load in loads if load.slice_name is not None]
-        purged = {load.slice_name for load in loads if load.mode == INCR_PURGE}
-        dropped = {load.slice_name if load.mode == FULL else load.cell for load in loads}
-        self.table(table.name).replace_where(is_marked_in(purged), incoming, partitions=purged, discard=dropped)
+        partly = [load for load in loads if load.mode != FULL]
+        self.table(table.name, table.schema).replace_where(
+            superseded(partly),
+            incoming,
+            partitions={load.slice_name for load in partly},
+            discard={load.slice_name for load in loads if load.mode == FULL},
+        )
+
+    def _name_parts(self, table: TableRef) -> Sequence[str | None]:
+        return [table.name] if self._ignore_schemas or table.schema is None else table

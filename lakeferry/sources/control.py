@@ -1,6 +1,6 @@
 """The four control tables that steer a run, and what a place that stores them has to offer."""
 
-from collections.abc import Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -8,8 +8,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.model import SourceBatch
-
 
 def matching(frame: DataFrame, **values: str | None) -> DataFrame:
     """The rows whose columns equal the given values. None leaves a column unrestricted."""
@@ -48,11 +46,16 @@ class ControlStore(Protocol):
     def read(self, source_system: str | None = None, batch_id: str | None = None) -> ControlTables:
         """The current rows that concern this source system and batch; None means all."""
 
+    def snapshot(
+        self, derive: Callable[[ControlTables], DataFrame], source_system: str | None = None, batch_id: str | None = None
+    ) -> DataFrame:
+        """`derive` of what `read` gives, computed now, so that later changes of the journal do not reach it."""
+
     def mappings(self, source_system: str | None = None) -> DataFrame:
         """The current `replicate_map` rows of this source system; None means all."""
 
-    def record(self, updates: DataFrame, batches: Collection[SourceBatch], run_date: date) -> int:
-        """Store one update per file of `batches`, all or nothing. Returns how many matched no row."""
+    def record(self, updates: DataFrame, run_date: date) -> int:
+        """Store one update per file, all or nothing. Returns how many matched no row."""
 
     def reopen(self, source_system: str, batch_id: str) -> int:
         """Clear what runs have journalled for this source and batch. Returns the rows changed."""

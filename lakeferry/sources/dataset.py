@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.sources import schemas
 from lakeferry.sources.control import ControlTables
 from lakeferry.sources.files import Folder
-from lakeferry.sources.lake import FolderLake, is_plain_name
+from lakeferry.sources.lake import FolderLake, is_plain_name, read_parquet
 
 
 @dataclass(frozen=True)
@@ -19,8 +19,7 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table under its declared schema, or under that of its files if none is declared."""
-        reader = self.spark.read.schema(schemas.SCHEMAS[name]) if name in schemas.SCHEMAS else self.spark.read
-        return reader.parquet(self.path(name))
+        return read_parquet(self.spark, self.path(name), schemas.SCHEMAS.get(name))
 
     def __contains__(self, name: str | None) -> bool:
         return is_plain_name(name) and Folder(self.spark, self.folder).exists(f"{name}.parquet")
@@ -28,9 +27,6 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def size_in_bytes(self, name: str) -> int:
-        return Folder(self.spark, self.path(name)).size_in_bytes()
-
     def control(self) -> ControlTables:
         return ControlTables(**{name: self[name] for name in schemas.CONTROL})
 

@@ -7,6 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def scheme_of(spark: SparkSession, path: str) -> str:
+    """The scheme of the file system that `path` lies on, found without opening it."""
+    files = spark._jvm.org.apache.hadoop.fs
+    given = files.Path(path).toUri().getScheme()
+    return given or files.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration()).getScheme()
+
+
 class Folder:
     """A folder on the cluster's storage. Method arguments are paths relative to it."""
 
@@ -25,6 +32,9 @@ class Folder:
     def exists(self, relative: str) -> bool:
         return self._fs.exists(self._at(relative))
 
+    def is_folder(self, relative: str) -> bool:
+        return self._fs.isDirectory(self._at(relative))
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match `pattern`, sorted."""
         depth = pattern.count("/") + 1
@@ -52,8 +62,8 @@ class Folder:
     def rename(self, source: str, destination: str) -> bool:
         return self._fs.rename(self._at(source), self._at(destination))
 
-    def size_in_bytes(self) -> int:
-        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def make_folder(self, relative: str) -> None:
+        self._fs.mkdirs(self._at(relative))
 
     @contextmanager
     def temporary(self, purpose: str) -> Iterator["Folder"]:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,23 @@ def is_plain_name(name: str | None) -> bool:
     return name is not None and re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name) is not None
 
 
+def read_parquet(spark: SparkSession, path: str, declared: str | None) -> DataFrame:
+    """A Parquet table with its `declared` columns in their order; Spark alone would put partition columns last."""
+    if declared is None:
+        return spark.read.parquet(path)
+    return in_declared_order(spark.read.schema(declared).parquet(path), declared)
+
+
+def in_declared_order(rows: DataFrame, declared: str) -> DataFrame:
+    names = _parsed(declared).names
+    return rows if rows.columns == names else rows.select(names)
+
+
+@cache
+def _parsed(declared: str) -> StructType:
+    return StructType.fromDDL(declared)
+
+
 class Tables(Protocol):
     """A set of tables that can be looked up by the names in a mapping."""
 
@@ -40,30 +58,36 @@ class FolderLake:
 
     def schema(self, table: TableRef) -> StructType | None:
         if self._schemas is not None:
-            return StructType.fromDDL(self._schemas[table.name]) if table.name in self._schemas else None
+            return _parsed(self._schemas[table.name]) if table.name in self._schemas else None
         if is_plain_name(table.name) and self._folder.exists(f"{table.name}.parquet"):
             return self.read(table).schema
         return None
 
     def read(self, table: TableRef) -> DataFrame:
-        reader = self._spark.read
-        if self._schemas is not None:
-            reader = reader.schema(self._schemas[table.name])
-        return reader.parquet(f"{self._folder.path}/{table.name}.parquet")
+        declared = None if self._schemas is None else self._schemas[table.name]
+        return read_parquet(self._spark, f"{self._folder.path}/{table.name}.parquet", declared)
 
 
 class CatalogLake:
-    """Tables of the session's catalog, found as `<schema>.<name>`."""
+    """Tables of the session's catalog, found as `<schema>.<name>`.
 
-    def __init__(self, spark: SparkSession):
+    A catalog lists partition columns last. The tables named in `schemas` get their declared order back.
+    """
+
+    def __init__(self, spark: SparkSession, schemas: Mapping[str, str] | None = None):
         self._spark = spark
+        self._schemas = schemas or {}
 
     def schema(self, table: TableRef) -> StructType | None:
         if all(map(is_plain_name, table)) and self._spark.catalog.tableExists(".".join(table)):
-            return self._spark.table(".".join(table)).schema
+            return self._table(table).schema
         return None
 
     def read(self, table: TableRef) -> DataFrame:
         # A long-lived session would otherwise keep the file listing of its first read.
         self._spark.catalog.refreshTable(".".join(table))
-        return self._spark.table(".".join(table))
+        return self._table(table)
+
+    def _table(self, table: TableRef) -> DataFrame:
+        rows = self._spark.table(".".join(table))
+        return in_declared_order(rows, self._schemas[table.name]) if table.name in self._schemas else rows

@@ -70,3 +70,4 @@ SUBJECTS = ("shipments", "accounts", "visits")
 # Business keys within one slice.
 SHIPMENT_KEY = ("shipment_id", "line_no")
 ACCOUNT_KEY = ("account_id",)
+VISIT_KEY = ("visit_id",)

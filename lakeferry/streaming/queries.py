@@ -1,12 +1,10 @@
 """Each streaming service run until it has caught up with a dataset, returning the table it keeps."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.jobs.merge import keyed_layout
 from lakeferry.jobs.sandbox import Sandbox
-from lakeferry.jobs.setup import Start
 from lakeferry.model import BATCH, SLICE
 from lakeferry.plans.parameters import PRODUCTION
 from lakeferry.plans.routes import mapped_slices
@@ -16,7 +14,7 @@ from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.schemas import SHIPMENT_KEY
 from lakeferry.streaming.replication import append_rows, keep_current, load_on_announcement
 from lakeferry.streaming.status import StatusTable, watch
-from lakeferry.streaming.streams import catch_up, run_one_micro_batch, stream_table
+from lakeferry.streaming.streams import catch_up, interrupt, stream_table
 
 
 def _caught_up(spark: SparkSession, folder: str, table: StatusTable) -> DataFrame:
@@ -25,16 +23,6 @@ def _caught_up(spark: SparkSession, folder: str, table: StatusTable) -> DataFram
     return ParquetTable(spark, f"{root}/table").read()
 
 
-def _in_several_files(dataset: Dataset, name: str, spare_folder: str) -> Dataset:
-    """A stream can stop only between files, so a table that is a single file is copied in two halves."""
-    rows = dataset[name]
-    if len(rows.inputFiles()) > 1:
-        return dataset
-    copy = Dataset(dataset.spark, spare_folder)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / 2)).parquet(copy.path(name))
-    return copy
-
-
 def stream_pending_files(spark: SparkSession, folder: str) -> DataFrame:
     """The work queue of files that became ready as file log and journal rows arrived."""
     return _caught_up(spark, folder, StatusTable.WORK_QUEUE)
@@ -54,10 +42,8 @@ def stream_replicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of the shipments replicated row by row, by a stream that is stopped half way and resumed."""
     dataset, root = Dataset(spark, folder), scratch_folder(spark, "row-replication")
     slices = mapped_slices(dataset["replicate_map"], "pub_shipments")
-    inbox = _in_several_files(dataset, "pub_shipments", f"{root}/inbox")
-    half = inbox.size_in_bytes("pub_shipments") // 2
-    for run in (run_one_micro_batch, catch_up):
-        shipments = stream_table(spark, inbox.folder, "pub_shipments", bytes_per_micro_batch=half)
+    for run in (interrupt, catch_up):
+        shipments = stream_table(spark, folder, "pub_shipments")
         run(append_rows(shipments, slices, f"{root}/table", f"{root}/checkpoint"))
     return (
         spark.read.schema(shipments.schema)
@@ -73,10 +59,9 @@ def stream_replicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of each shipment line, from the stream of inserts, corrections and deletes."""
-    sandbox = Sandbox(spark, folder, ["tgt_shipments"], start=Start.EMPTY)
-    target = sandbox.warehouse.table("tgt_shipments")
-    shipments = stream_table(spark, folder, "pub_shipments", bytes_per_micro_batch=None)
-    catch_up(keep_current(shipments, SHIPMENT_KEY, target, f"{sandbox.root}/checkpoint"))
+    root, shipments = scratch_folder(spark, "current"), stream_table(spark, folder, "pub_shipments")
+    target = ParquetTable(spark, f"{root}/table").create(shipments.schema, keyed_layout(SHIPMENT_KEY))
+    catch_up(keep_current(shipments, SHIPMENT_KEY, target, f"{root}/checkpoint"))
     return target.read()
 
 

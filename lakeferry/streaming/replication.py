@@ -9,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeferry.functions.predicates import in_slices, is_marked
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.jobs.loader import raise_on_failure
-from lakeferry.model import BATCH, CELL, SLICE, Cell
+from lakeferry.jobs.merge import ChangedKeys
+from lakeferry.model import BATCH, SLICE
 from lakeferry.operators.versions import newest_versions
 from lakeferry.plans.loads import collect_loads
-from lakeferry.runtime import broadcast_within, collect_bounded, freeze
+from lakeferry.runtime import freeze
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.control import matching
 
@@ -36,22 +37,19 @@ def keep_current(
     version which arrives late cannot revive its key. Taking the newest row again changes nothing,
     which makes a replayed micro-batch harmless.
 
-    `target` is partitioned by slice and batch and has no other writer. Every micro-batch searches the
-    slices that it touches, so a backlog is best taken in a single one.
+    `target` has the `keyed_layout` and no other writer. A micro-batch rewrites only the files that hold its keys.
     """
     key = [SLICE, *business_key]
-    deletions = ParquetTable(target.spark, f"{checkpoint}/deletions").create(published.schema, CELL)
+    deletions = ParquetTable(target.spark, f"{checkpoint}/deletions").create(published.schema, target.layout)
 
     def merge(arrived: DataFrame, _: int) -> None:
-        slices = dict(collect_bounded(arrived.groupBy(SLICE).count(), "slices"))
-        # The keys of an ordinary micro-batch go to the stored rows, which then need no shuffle.
-        keys = broadcast_within(arrived.select(key).distinct(), sum(slices.values()))
-        known = freeze(target.read(slices).unionByName(deletions.read(slices)).join(keys, key, "semi"))
-        outdated = [Cell(*row) for row in collect_bounded(known.select(*CELL).distinct(), "stored batches")]
-        newest = freeze(newest_versions(known.unionByName(arrived), key))
+        versions = freeze(newest_versions(arrived, key))
+        changed = ChangedKeys(versions, business_key)
+        known = changed.matching(target.read(changed.slices).unionByName(deletions.read(changed.slices)))
+        newest = freeze(newest_versions(known.unionByName(versions), key))
 
         def store(table: ParquetTable, rows: DataFrame) -> None:
-            table.rewrite(lambda held: held.join(keys, key, "anti").unionByName(rows), outdated)
+            table.rewrite(lambda held: changed.others(held).unionByName(rows), changed.slices, affected=changed.matching)
 
         # Deletions first: a stop between the two writes must not forget why a key left the target.
         store(deletions, newest.where(is_marked()))

@@ -17,7 +17,7 @@ from lakeferry.model import BATCH, DELETE_FLAG, SLICE
 from lakeferry.operators.combine import stack
 from lakeferry.operators.outcomes import FILE_KEY, journal_updates
 from lakeferry.plans.pending import active_configurations
-from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.sinks.parquet_table import Layout, ParquetTable
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.schemas import PUBLISHED
 from lakeferry.streaming.streams import stream_table, upserting
@@ -49,14 +49,14 @@ def work_queue(
         .select(BATCH, "file_id", F.inline("loads"))
         .select(*FILE_KEY, "publish_tablename")
     )
-    queue = ParquetTable(file_log.sparkSession, path).create(queued.schema, partition_by=[BATCH])
+    queue = ParquetTable(file_log.sparkSession, path).create(queued.schema, Layout(BATCH, ["file_id"]))
     return upserting(queued, queue, [BATCH, "file_id"], checkpoint)
 
 
 def file_status(load_results: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Keep one row per file with the outcome of its newest run, in whatever order the records come."""
     statuses = journal_updates(load_results)
-    table = ParquetTable(load_results.sparkSession, path).create(statuses.schema, partition_by=[BATCH])
+    table = ParquetTable(load_results.sparkSession, path).create(statuses.schema, Layout(BATCH, ["file_id"]))
     return upserting(statuses, table, FILE_KEY, checkpoint)
 
 
@@ -72,7 +72,7 @@ def hourly_volume(published: Mapping[str, DataFrame], path: str, checkpoint: str
             F.min(BATCH).alias("oldest_batch"),
         )
     )
-    table = ParquetTable(hours.sparkSession, path).create(hours.schema, partition_by=["source_table"])
+    table = ParquetTable(hours.sparkSession, path).create(hours.schema, Layout("source_table", ["hour_start"]))
     return upserting(hours, table, ["source_table", SLICE, "hour_start"], checkpoint)
 
 

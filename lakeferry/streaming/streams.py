@@ -8,35 +8,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from lakeferry.runtime import freeze
 from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.sources.files import Folder
+from lakeferry.sources.lake import in_declared_order
 from lakeferry.sources.schemas import SCHEMAS
 
 # A long backlog is worked off in micro-batches of this size, each of which is a point to resume from.
 BYTES_PER_MICRO_BATCH = 256 * 1024**3
 # By default Spark skips a file that is dated a week before the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.05
 
 
 def stream_table(
     spark: SparkSession,
     folder: str,
     name: str,
-    schema: StructType | str | None = None,
-    bytes_per_micro_batch: int | None = BYTES_PER_MICRO_BATCH,
+    schema: str | None = None,
+    bytes_per_micro_batch: int = BYTES_PER_MICRO_BATCH,
 ) -> DataFrame:
-    """The rows of `<folder>/<name>.parquet` as they arrive, under `schema` or the table's declared one.
-
-    Without `bytes_per_micro_batch`, each micro-batch takes all that has arrived.
-    """
-    reader = spark.readStream.schema(schema or SCHEMAS[name]).option("maxFileAge", _MAX_FILE_AGE)
-    if bytes_per_micro_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_micro_batch)
-    # The file source refuses the path of a single file but takes a pattern that matches only that path.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    """The rows of `<folder>/<name>.parquet` as they arrive, under `schema` or the table's declared one."""
+    declared = schema or SCHEMAS[name]
+    reader = spark.readStream.options(maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=bytes_per_micro_batch)
+    # The file source finds partitions only below a plain path, and a single file only by a pattern.
+    stem = name if Folder(spark, folder).is_folder(f"{name}.parquet") else f"{{{name}}}"
+    return in_declared_order(reader.schema(declared).parquet(f"{folder}/{stem}.parquet"), declared)
 
 
 def upserting(changes: DataFrame, table: ParquetTable, key: Sequence[str], checkpoint: str) -> DataStreamWriter:
@@ -57,12 +55,12 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def run_one_micro_batch(writer: DataStreamWriter) -> None:
-    """Process the next micro-batch and stop, even if more input is waiting."""
+def interrupt(writer: DataStreamWriter) -> None:
+    """Start the stream and stop it as soon as it is at work on a micro-batch, as a failure would."""
     # The first micro-batch starts at once; the interval only keeps the second from starting.
     query = writer.trigger(processingTime="1 day").start()
     try:
-        while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+        while not (query.status["isDataAvailable"] or query.lastProgress or query.awaitTermination(_POLL_SECONDS)):
             pass
     finally:
         query.stop()

@@ -109,9 +109,8 @@ class BruteForce:
         return list(loads.values())
 
     def run_backlog(self) -> None:
-        pending = self.pending()
-        for batch_id, source in sorted(grouped(pending, "parent_batch_id", "source_system")):
-            self.run(source, batch_id, pending)
+        for batch_id, source in sorted(grouped(self.pending(), "parent_batch_id", "source_system")):
+            self.run(source, batch_id)
 
     @staticmethod
     def _entry(pending: list[dict], loads: dict) -> dict:

@@ -2,7 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from functools import cache
+from contextlib import contextmanager
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
@@ -10,8 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from lakeferry.runtime import local_frame
-from lakeferry.sources.schemas import SCHEMAS
+from lakeferry.model import CELL
+from lakeferry.runtime import in_parallel, local_frame
+from lakeferry.sources.schemas import PUBLISHED, SCHEMAS, TARGETS
 
 
 @cache
@@ -37,6 +39,31 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     return str(folder)
 
 
+def write_partitioned(spark, folder: Path, tables: Mapping[str, list[dict]]) -> str:
+    """Like `write_tables`, with the published and target tables partitioned by slice and batch."""
+
+    def write(name: str) -> None:
+        if name in PUBLISHED | TARGETS:
+            frame(spark, name, tables[name]).coalesce(1).write.partitionBy(*CELL).parquet(f"{folder}/{name}.parquet")
+        else:
+            write_rows(folder / f"{name}.parquet", name, tables[name])
+
+    in_parallel(spark, [partial(write, name) for name in SCHEMAS])
+    return str(folder)
+
+
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def frame(spark, name: str, rows: list[dict]) -> DataFrame:
     """`rows` as a frame in the schema of table `name`."""
     names = arrow_schema(name).names

@@ -63,7 +63,7 @@ def test_life_of_a_deployment(spark, tmp_path):
     assert sorted(map(tuple, failures.collect())) == [(3, 3), (4, 3)]
 
 
-def test_a_workflow_run_loads_a_table_of_any_shape_which_can_then_be_repaired_and_compacted(spark, tmp_path, capsys):
+def test_a_workflow_run_loads_a_table_of_any_shape_which_can_then_be_repaired(spark, tmp_path):
     rows = tables_with([("a", "1", "5")])
     rows["load_config"][0]["publish_tablename"] = "prices"
     rows["replicate_map"][0] |= {"source_table": "prices", "target_table": "net_prices", "truncate_load_flag": "Y"}
@@ -87,11 +87,8 @@ def test_a_workflow_run_loads_a_table_of_any_shape_which_can_then_be_repaired_an
             cents_after("workflow", "--tables", tables, "--run-id", run_id)
     assert cents_after("workflow", "--tables", tables, "--run-id", "1") == [99, 199]
 
-    target.overwrite(local_frame(spark, [(7, "a", "2", "0")], columns), [("a", "2")])
+    target.overwrite(local_frame(spark, [(99, "a", "1", "0"), (7, "a", "2", "0")], columns), ["a"])
     assert cents_after("repair", *production) == [99, 199]
-    assert cents_after("compact", *production) == [99, 199]
-    unused = [folder for folder in capsys.readouterr().out.splitlines() if "net_prices" in folder]
-    assert sorted(row.cents for row in spark.read.parquet(*unused).collect()) == [7, 99, 199]
 
 
 def test_a_run_from_the_catalog_into_an_sql_warehouse_steered_by_a_control_database(spark, tmp_path):

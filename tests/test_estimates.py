@@ -14,7 +14,7 @@ from lakeferry.monitoring.queries import replication_latency_percentiles
 from lakeferry.operators.compare import digests
 from lakeferry.sources.dataset import Dataset
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, bag, frame, grouped, live, pick, rows_of
+from tests.support import assert_same_rows, bag, configured, frame, grouped, live, pick, rows_of
 
 KEY = ("data_src_nm", "shipment_id", "line_no")
 
@@ -135,6 +135,15 @@ def test_the_key_screen_finds_only_missing_keys_and_nearly_all_of_them(spark, fo
     assert len(missing - found) <= max(0.03 * len(missing), 5)
 
 
+def test_a_summary_too_large_to_broadcast_finds_the_same_keys(spark, odd_folder, tmp_path):
+    published, target = Dataset(spark, odd_folder).pair("shipments")
+    summary = KeySummary.build(target, KEY, str(tmp_path))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = summary.missing_keys(published, broadcast_limit=0)
+        assert "Broadcast" not in executed_plan(joined)
+    assert bag(joined) == bag(summary.missing_keys(published)) != {}
+
+
 def test_the_key_summary_is_small_and_reusable(spark, sample_root, tmp_path):
     target = Dataset(spark, str(sample_root / "sf0.1"))["tgt_shipments"]
     KeySummary.build(target, KEY, f"{tmp_path}/summary")

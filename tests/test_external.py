@@ -172,7 +172,7 @@ def test_a_refused_copy_takes_the_delete_back(spark, tmp_path, sql_warehouse):
     assert staged_folders(spark) == []
 
 
-@pytest.mark.parametrize("kind", ["sql", "own folders", "shared folders"])
+@pytest.mark.parametrize("kind", ["sql", "parquet"])
 def test_a_task_that_dies_half_way_and_is_retried_doubles_no_row(spark, tmp_path, sql_warehouse, kind):
     rows, died = 25_000, tmp_path / "died"
 
@@ -188,7 +188,7 @@ def test_a_task_that_dies_half_way_and_is_retried_doubles_no_row(spark, tmp_path
     select_list = ", ".join(published.columns).replace("file_id", "dying_once(file_id) AS file_id")
     warehouse = sql_warehouse() if kind == "sql" else ParquetWarehouse(spark, str(tmp_path), "BASE")
     if kind != "sql":
-        warehouse.create(FEED.target.name, published.schema, folder_per_partition=kind == "own folders")
+        warehouse.create(FEED.target.name, published.schema, FEED.target.schema)
 
     load = Load(FEED._replace(select_list=select_list), FULL, "a")
     raise_on_failure(Loader(spark, FolderLake(spark, str(tmp_path)), warehouse).run([load]))
@@ -243,6 +243,7 @@ def test_the_report_of_a_connector_load(spark, folder):
     assert any(row["stored_rows"] for row in loaded)
     for row in loaded:
         assert row["stored_rows"] == len(model.tables[row["target_table"]])
+        assert row["deleted_rows"] == row["appended_rows"]
         assert row["pre_action"].startswith(f"delete from {row['qualified_target']} where ")
 
 
@@ -253,7 +254,7 @@ def test_catalog_tables_are_found_by_schema_and_pruned_by_partition(spark, tmp_p
     published.write.partitionBy("data_src_nm", "batch_id").saveAsTable("lake.pub_shipments")
     lake = CatalogLake(spark)
 
-    load = Load(FEED._replace(select_list=", ".join(published.columns)), INCR, SLICE_NAME, BATCH_ID)
+    load = Load(FEED, INCR, SLICE_NAME, BATCH_ID)
     incoming = incoming_rows(lake, [load], published.schema)
 
     assert [row.file_id for row in incoming.collect()] == [0]

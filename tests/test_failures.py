@@ -7,10 +7,19 @@ from functools import partial
 import pytest
 
 from lakeferry.jobs.drain import BatchRun, drain_backlog
-from lakeferry.jobs.replicate import journal_run, plan_run, replicate_all_sources, replicate_batch, write_back
+from lakeferry.jobs.loader import Loader
+from lakeferry.jobs.replicate import (
+    journal_run,
+    plan_run,
+    replicate_all_sources,
+    replicate_backlog,
+    replicate_batch,
+    write_back,
+)
 from lakeferry.jobs.rollback import roll_back
 from lakeferry.jobs.sandbox import Sandbox
-from lakeferry.model import LoadError
+from lakeferry.jobs.setup import set_up
+from lakeferry.model import LoadError, RowsRefused
 from lakeferry.plans.queries import load_plan
 from lakeferry.runtime import in_parallel
 from lakeferry.sinks.outcome_log import log_outcomes
@@ -70,6 +79,20 @@ def refuse(*_):
     raise LoadError("The warehouse is down")
 
 
+def refusing(monkeypatch, is_refused, error=LoadError) -> list:
+    """Make the warehouse refuse every write that holds such a load. Returns the list of attempted writes."""
+    writes, write = [], ParquetWarehouse.replace
+
+    def checked(warehouse, table, loads, incoming):
+        writes.append(loads)
+        if any(map(is_refused, loads)):
+            raise error("Refused")
+        write(warehouse, table, loads, incoming)
+
+    monkeypatch.setattr(ParquetWarehouse, "replace", checked)
+    return writes
+
+
 @pytest.mark.parametrize("missing", ["source_system", "batch_id", "environment"])
 def test_a_run_without_a_parameter_is_refused(missing):
     parameters = {"source_system": "a", "batch_id": "1", "environment": "prod"} | {missing: None}
@@ -184,18 +207,72 @@ def test_a_bad_row_blocks_the_later_batches_of_its_source(spark, tmp_path):
         BatchRun("a", 2, "2", 1, 1, True),
         BatchRun("b", 2, "3", 1, 0, False),
     ]
-    assert len(reports) == 1
+    assert len(reports) == 2
     assert statuses(sandbox) == ["SUCCESS", "FAILED", None, "SUCCESS", "SUCCESS"]
     assert loaded_files(sandbox) == [0, 3, 4]
 
 
-def test_a_drain_journals_nothing_if_the_warehouse_refuses(spark, tmp_path, monkeypatch):
-    sandbox = sandbox_of(spark, tmp_path, tables_with([("a", "1", "5"), ("a", "2", "6")]))
-    monkeypatch.setattr(ParquetWarehouse, "replace", refuse)
+def test_a_refused_batch_blocks_its_source_and_no_other(spark, tmp_path, monkeypatch):
+    sandbox = sandbox_of(spark, tmp_path, tables_with([(source, batch, "5") for source in "ab" for batch in "12"]))
+    refusing(monkeypatch, lambda load: (load.source_system, load.batch_id) == ("a", "1"))
+
+    runs, _ = drain_backlog(sandbox.deployment(), "prod")
+
+    assert runs == [("a", 1, "1", 1, 1, True), ("b", 1, "1", 1, 0, False), ("b", 2, "2", 1, 0, False)]
+    assert statuses(sandbox) == ["FAILED", None, "SUCCESS", "SUCCESS"]
+    assert loaded_files(sandbox) == [2, 3]
+
+
+@pytest.mark.parametrize(
+    ("bad_lot", "is_down", "attempts", "failures"), [("5", True, 1, 8), ("five", False, 2, 1), ("5", False, 1, 0)]
+)
+def test_a_failure_costs_few_writes_and_no_second_count(spark, tmp_path, monkeypatch, bad_lot, is_down, attempts, failures):
+    files = [(source, batch, bad_lot if source + batch == "c2" else "5") for source in "abcd" for batch in "12"]
+    sandbox = sandbox_of(spark, tmp_path, tables_with(files))
+    writes, counts, count = refusing(monkeypatch, lambda load: is_down), [], Loader._published_sizes
+    monkeypatch.setattr(Loader, "_published_sizes", lambda self, loads: counts.append(loads) or count(self, loads))
+
+    replicate_backlog(sandbox.deployment(), "prod")
+
+    assert (len(writes), len(counts), statuses(sandbox).count("FAILED")) == (attempts, 1, failures)
+    assert len(loaded_files(sandbox)) == len(files) - failures
+
+
+def test_a_warehouse_that_blames_rows_still_takes_the_other_loads(spark, tmp_path, monkeypatch):
+    sandbox = sandbox_of(spark, tmp_path, tables_with([(source, "1", "5") for source in "abc"]))
+    refusing(monkeypatch, lambda load: load.source_system == "b", RowsRefused)
+
+    replicate_backlog(sandbox.deployment(), "prod")
+
+    assert (statuses(sandbox), loaded_files(sandbox)) == (["SUCCESS", "FAILED", "SUCCESS"], [0, 2])
+
+
+@pytest.mark.parametrize(("first_lot", "status", "loaded"), [("5", "SUCCESS", [0]), ("five", "FAILED", [1])])
+def test_a_file_that_two_sources_log_is_loaded_by_the_second_only_if_the_first_fails(
+    spark, tmp_path, first_lot, status, loaded
+):
+    tables = tables_with([("a", "1", first_lot), ("b", "1", "6")])
+    tables["file_log"][1]["file_id"] = 0
+    sandbox = sandbox_of(spark, tmp_path, tables | {"ingestion_log": tables["ingestion_log"][:1]})
+
+    replicate_backlog(sandbox.deployment(), "prod")
+
+    assert (statuses(sandbox), loaded_files(sandbox)) == ([status], loaded)
+
+
+def test_tables_of_one_name_in_two_schemas_stay_apart(spark, tmp_path):
+    tables = tables_with([("a", "1", "5"), ("b", "1", "6")])
+    tables["tgt_shipments"] = [{"file_id": 99, "data_src_nm": "a"}]
+    for mapping, schema in zip(tables["replicate_map"], ("SALES", "ARCHIVE"), strict=True):
+        mapping |= {"target_schema": schema, "truncate_load_flag": "Y"}
+    sandbox = sandbox_of(spark, tmp_path, tables)
+    deployment = replace(sandbox.deployment(), open_database=partial(ParquetWarehouse, spark, sandbox.root))
+    set_up(deployment, sandbox.dataset, "prod")
+
+    replicate_all_sources(deployment, "1", "prod")
 
-    with pytest.raises(LoadError, match="is down"):
-        drain_backlog(sandbox.deployment(), "prod")
-    assert statuses(sandbox) == [None, None]
+    stored = (deployment.warehouse("prod").table("tgt_shipments", schema).read() for schema in ("SALES", "ARCHIVE"))
+    assert [sorted(row.file_id for row in rows.collect()) for rows in stored] == [[0], [1, 99]]
 
 
 def test_a_stopped_rollback_leaves_the_files_pending(spark, tmp_path, monkeypatch):

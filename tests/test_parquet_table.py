@@ -2,7 +2,6 @@
 
 from functools import partial
 from pathlib import Path
-from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,83 +9,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.runtime import in_parallel, local_frame
-from lakeferry.sinks.parquet_table import MAX_PARTLY_REPLACED, ParquetTable
-from lakeferry.sinks.table_versions import Version, VersionLog
+from lakeferry.sinks.parquet_table import Layout, ParquetTable
 from lakeferry.sources.files import Folder
-from tests.support import executed_plan
 
 SCHEMA = "name string, batch string, n int"
 ROWS = [("a", "1", 1), ("a", "2", 2), ("b", "1", 3), (None, None, 4)]
 
 
-@pytest.fixture(params=[True, False], ids=["own folders", "shared folders"])
-def folder_per_partition(request) -> bool:
-    return request.param
+@pytest.fixture
+def path(tmp_path) -> str:
+    return f"{tmp_path}/a table"
 
 
 @pytest.fixture
-def table(spark, tmp_path, folder_per_partition) -> ParquetTable:
-    rows = local_frame(spark, ROWS, SCHEMA)
-    return ParquetTable(spark, f"{tmp_path}/a table").create(rows, ["name", "batch"], folder_per_partition)
+def table(spark, path) -> ParquetTable:
+    return ParquetTable(spark, path).create(local_frame(spark, ROWS, SCHEMA), Layout("name", ["batch"]))
 
 
 def numbers(rows) -> list[int]:
     return sorted(row.n for row in rows.collect())
 
 
-def files_of(table: ParquetTable) -> set[str]:
-    return set(map(unquote, table.read().inputFiles()))
-
-
-def test_awkward_partition_values_stay_apart(spark, tmp_path, folder_per_partition):
-    names = [None, "", " ", "none", "0042", "42", "a/b=c", "..", "süd📦", "A", "a", "__HIVE_DEFAULT_PARTITION__"]
-    names += ["-", "x" * 400]
-    rows = [(name, "1", n) for n, name in enumerate(names)]
-    table = ParquetTable(spark, str(tmp_path)).create(local_frame(spark, rows, SCHEMA), ["name"], folder_per_partition)
-
-    assert [[tuple(row) for row in table.read([name]).collect()] for name in names] == [[row] for row in rows]
-
-
-@pytest.fixture
-def origin(spark, tmp_path) -> str:
-    local_frame(spark, ROWS, SCHEMA).write.partitionBy("name").parquet(f"{tmp_path}/origin")
-    return f"{tmp_path}/origin"
-
-
-@pytest.fixture
-def adopted(spark, tmp_path, origin) -> ParquetTable:
-    return ParquetTable(spark, f"{tmp_path}/adopted").adopt(origin, StructType.fromDDL(SCHEMA), ["name", "batch"])
-
+def negate(rows):
+    return rows.withColumn("n", -F.col("n"))
 
-def test_adopting_copies_nothing(adopted, tmp_path):
-    assert sorted(map(tuple, adopted.read().collect()), key=lambda row: row[2]) == ROWS
-    assert (numbers(adopted.read([None])), numbers(adopted.read(["a", "c"]))) == ([4], [1, 2])
-    assert not Path(tmp_path, "adopted/data").exists()
 
+def stop_after_renames(patch, allowed: int) -> None:
+    rename, made = Folder.rename, []
 
-def test_an_adopted_partition_moves_only_when_its_rows_change(spark, adopted, origin, tmp_path):
-    def written() -> list[int]:
-        return numbers(spark.read.parquet(f"{tmp_path}/adopted/data", recursiveFileLookup=True))
+    def counted(folder, source, destination):
+        if len(made) == allowed:
+            raise KeyboardInterrupt
+        made.append(source)
+        return rename(folder, source, destination)
 
-    adopted.replace_where(F.col("batch") == "3", local_frame(spark, [("a", "3", 5)], SCHEMA), ["a", "b"])
-    assert (numbers(adopted.read()), written()) == ([1, 2, 3, 4, 5], [5])
+    patch.setattr(Folder, "rename", counted)
 
-    adopted.replace_where(F.col("n").isin(2, 4), local_frame(spark, [], SCHEMA))
-    assert (numbers(adopted.read()), written()) == ([1, 3, 5], [5])
-
-    adopted.rewrite(lambda held: held, partitions=[], discard=["b"])
-    assert (numbers(adopted.read()), written()) == ([1, 5], [5])
-
-    adopted.compact()
-    assert (numbers(adopted.read()), written()) == ([1, 5], [1, 5])
-    assert numbers(spark.read.parquet(origin)) == [1, 2, 3, 4]
 
+def test_awkward_partition_values_stay_apart(spark, path):
+    names = [None, "", " ", "is.null", "0042", "42", "a/b=c", "..", "süd📦", "A", "a", "__HIVE_DEFAULT_PARTITION__"]
+    names += ["-", "a\n", "x" * 400]
+    rows = [(name, "1", n) for n, name in enumerate(names)]
+    table = ParquetTable(spark, path).create(local_frame(spark, rows, SCHEMA), Layout("name"))
 
-def test_the_latest_of_many_versions_is_found(spark, tmp_path):
-    versions = VersionLog(Folder(spark, str(tmp_path)))
-    for number in range(20):
-        assert versions.publish(Version(number, StructType(), []))
-        assert versions.latest().number == number
+    assert [[tuple(row) for row in table.read([name]).collect()] for name in names] == [[row] for row in rows]
 
 
 def test_creating_again_keeps_the_rows(spark, table):
@@ -94,43 +60,34 @@ def test_creating_again_keeps_the_rows(spark, table):
     assert numbers(table.read()) == [1, 2, 3, 4]
 
 
-def test_reading_a_missing_table_says_so(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        ParquetTable(spark, str(tmp_path)).read()
-
-
-@pytest.mark.parametrize("folder_per_partition", [True])
-def test_only_folders_with_affected_rows_are_rewritten(spark, table):
-    before = table.read()
-    table.replace_where(F.col("n") == 2, local_frame(spark, [("a", "2", 20)], SCHEMA), ["a"])
+def test_a_stopped_creation_can_be_repeated(spark, path, monkeypatch):
+    def create() -> ParquetTable:
+        return ParquetTable(spark, path).create(local_frame(spark, ROWS, SCHEMA), Layout("name"))
 
-    assert numbers(table.read()) == [1, 3, 4, 20]
-    assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 3
-    assert numbers(before) == [1, 2, 3, 4]
-    assert numbers(spark.read.parquet(*table.unused_folders())) == [2]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_after_renames(patch, 2)
+        create()
+    assert numbers(create().read()) == [1, 2, 3, 4]
 
 
-@pytest.mark.parametrize("folder_per_partition", [False])
-def test_a_partition_is_replaced_without_rewriting_those_in_its_folder(spark, table):
-    before = files_of(table)
-    table.overwrite(local_frame(spark, [("a", "2", 20)], SCHEMA), [("a", "2"), (None, None)])
+def test_reading_a_missing_table_says_so(spark, path):
+    with pytest.raises(FileNotFoundError):
+        ParquetTable(spark, path).read()
 
-    assert (numbers(table.read()), numbers(table.read(["a"])), table.unused_folders()) == ([1, 3, 20], [1, 20], [])
-    assert numbers(spark.read.parquet(*files_of(table) - before)) == [20]
 
-    table.compact()
-    assert numbers(table.read()) == numbers(spark.read.parquet(*files_of(table))) == [1, 3, 20]
-    assert numbers(spark.read.parquet(*table.unused_folders())) == [1, 2, 3, 4]
+def test_a_file_system_without_atomic_rename_is_refused(spark):
+    with pytest.raises(ValueError, match="atomic rename"):
+        ParquetTable(spark, "s3a://bucket.invalid/table")
 
 
-def test_partly_replaced_folders_do_not_pile_up(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path)).create(StructType.fromDDL(SCHEMA), ["name", "batch"])
-    nights = range(MAX_PARTLY_REPLACED + 2)
-    for night in nights:
-        table.overwrite(local_frame(spark, [("kept", str(night), night), ("daily", None, -1)], SCHEMA), ["daily"])
+def test_only_files_with_affected_rows_are_replaced_and_any_reader_sees_the_result(spark, table, path):
+    table.replace_where(F.col("batch") == "3", local_frame(spark, [("a", "3", 5)], SCHEMA), ["a"])
+    before = set(table.read().inputFiles())
+    table.replace_where(F.col("batch") == "3", local_frame(spark, [("a", "3", 50)], SCHEMA), ["a"])
 
-    assert numbers(table.read()) == [-1, *nights]
-    assert executed_plan(table.read()).count("FileScan") == 1
+    assert numbers(table.read()) == numbers(spark.read.parquet(path)) == [1, 2, 3, 4, 50]
+    assert len(before & set(table.read().inputFiles())) == 3
+    assert numbers(spark.read.parquet(*map(str, Path(path, "_replaced").rglob("*.parquet")))) == [5]
 
 
 def test_a_failed_write_changes_nothing(table):
@@ -139,22 +96,21 @@ def test_a_failed_write_changes_nothing(table):
     assert numbers(table.read()) == [1, 2, 3, 4]
 
 
-def test_a_writer_that_stops_before_publishing_changes_nothing(table, monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
-
+@pytest.mark.parametrize("renames", [0, 1, 3, 6])
+def test_a_writer_that_stops_at_any_point_has_changed_all_or_nothing(spark, table, path, monkeypatch, renames):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr("lakeferry.sources.files.Folder.rename", stop)
-        table.rewrite(lambda rows: rows.withColumn("n", -F.col("n")))
-    assert numbers(table.read()) == [1, 2, 3, 4]
+        stop_after_renames(patch, renames)
+        table.rewrite(negate)
 
-    table.rewrite(lambda rows: rows.withColumn("n", -F.col("n")))
-    assert numbers(table.read()) == [-4, -3, -2, -1]
+    reopened, sign = ParquetTable(spark, path), -1 if renames else 1
+    assert numbers(reopened.read()) == sorted(sign * n for n in (1, 2, 3, 4))
+    reopened.rewrite(negate)
+    assert numbers(reopened.read()) == sorted(-sign * n for n in (1, 2, 3, 4))
 
 
-def test_a_partition_column_that_no_name_could_match_is_refused(spark, tmp_path):
+def test_a_partition_column_that_no_name_could_match_is_refused(spark, path):
     with pytest.raises(TypeError, match="must hold text"):
-        ParquetTable(spark, str(tmp_path)).create(StructType.fromDDL(SCHEMA), ["name", "n"])
+        ParquetTable(spark, path).create(StructType.fromDDL(SCHEMA), Layout("n"))
 
 
 def test_rows_of_another_type_are_refused(table):
@@ -176,13 +132,16 @@ def test_a_change_is_redone_only_if_its_partition_changed_meanwhile(table, other
     assert (len(calls), numbers(table.read())) == (attempts, result)
 
 
-def test_simultaneous_writers_lose_no_update(spark, table):
-    add_one = partial(table.rewrite, lambda rows: rows.withColumn("n", F.col("n") + 1), ["b"])
-    in_parallel(spark, [add_one] * 6)
-    assert numbers(table.read(["b"])) == [9]
+def test_simultaneous_writers_lose_no_update_and_double_no_row(spark, table, path):
+    def add_one() -> None:
+        ParquetTable(spark, path).rewrite(lambda rows: rows.withColumn("n", F.col("n") + 1), ["b"])
+
+    load = partial(table.replace_where, F.col("batch") == "7", local_frame(spark, [("a", "7", 70)], SCHEMA), ["a"])
+    in_parallel(spark, [add_one] * 6 + [load] * 2)
+    assert numbers(table.read()) == [1, 2, 4, 9, 70]
 
 
-def test_the_loser_of_a_race_for_a_version_does_not_replace_the_winner(table, tmp_path, monkeypatch):
+def test_the_loser_of_a_race_for_a_number_does_not_replace_the_winner(table, path, monkeypatch):
     def rename_after_being_overtaken(folder, source, destination):
         monkeypatch.undo()
         table.rewrite(lambda held: held.limit(0), ["b"])
@@ -191,7 +150,7 @@ def test_the_loser_of_a_race_for_a_version_does_not_replace_the_winner(table, tm
     monkeypatch.setattr(Folder, "rename", rename_after_being_overtaken)
     table.rewrite(lambda held: held.limit(0), ["a"])
     assert numbers(table.read()) == [4]
-    assert Path(tmp_path, "a table/versions/2/table.json").exists()
+    assert Path(path, "_swaps/3/done").exists()
 
 
 def test_upsert_matches_null_keys(spark, table):

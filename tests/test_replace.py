@@ -74,13 +74,13 @@ def test_net_effect_equals_running_the_loads_in_turn(spark, loads):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(runs=st.lists(st.lists(any_load, min_size=1, max_size=3), min_size=2, max_size=4), is_large=st.booleans())
-def test_a_stored_target_follows_any_series_of_runs(spark, tmp_path_factory, runs, is_large):
+@given(runs=st.lists(st.lists(any_load, min_size=1, max_size=3), min_size=2, max_size=4))
+def test_a_stored_target_follows_any_series_of_runs(spark, tmp_path_factory, runs):
     expected = [(*row, "old") for row in EVERY_KIND_OF_ROW]
     published = [(*row, "new") for row in EVERY_KIND_OF_ROW if row[0] != "c"]
     lake = OneTable(local_frame(spark, published, SCHEMA))
     warehouse = ParquetWarehouse(spark, str(tmp_path_factory.mktemp("warehouse")), "BASE")
-    target = warehouse.create("tgt", local_frame(spark, expected, SCHEMA), is_large)
+    target = warehouse.create("tgt", local_frame(spark, expected, SCHEMA))
 
     for loads in runs:
         warehouse.replace(loads[0].feed.target, loads, incoming_rows(lake, loads, target.schema))

@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed tables."""
 
 import re
-from contextlib import contextmanager
 from datetime import date
 from types import SimpleNamespace
 
@@ -9,23 +8,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.audits.integrity import undead_keys
-from lakeferry.audits.queries import orphan_accounts, reconcile_counts, reconcile_rows
+from lakeferry.audits.queries import full_load_waste, orphan_accounts, reconcile_counts, reconcile_rows
 from lakeferry.equivalent_sql import equivalent_sql
 from lakeferry.jobs.loader import Loader, raise_on_failure
+from lakeferry.jobs.merge import keyed_layout, merge_batch
 from lakeferry.model import FULL, INCR, INCR_PURGE, Feed, Load
 from lakeferry.monitoring.queries import status_per_file
 from lakeferry.operators.layout import gather_partitions
 from lakeferry.operators.outcomes import apply_updates, journal_updates
 from lakeferry.operators.replace import incoming_rows
 from lakeferry.operators.versions import merge_versions, newest_versions
+from lakeferry.plans.queries import pending_files
 from lakeferry.runtime import broadcast_if_small, collect_bounded, freeze, local_frame, shared_folder
-from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.sinks.parquet_table import Layout, ParquetTable
 from lakeferry.sinks.warehouse import ParquetWarehouse
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.lake import FolderLake
 from lakeferry.sources.schemas import SHIPMENT_KEY
 from tests.odd_tables import SELECT_LISTS
-from tests.support import assert_same_rows, connect, executed_plan, frame
+from tests.support import assert_same_rows, configured, connect, executed_plan, frame, write_tables
+from tests.test_failures import tables_with
 
 # Makes a few thousand rows count as too large to broadcast and as skewed.
 AS_IF_LARGE = {
@@ -38,18 +40,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def with_hot_key(spark, table: str, key: str, **values):
     """Rows in the schema of `table`, a third of which share one value of `key`."""
     hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
@@ -115,7 +105,7 @@ def test_a_hot_slice_is_written_by_many_tasks(spark, tmp_path):
     name = F.when(F.col("id") % 1000 == 0, "small").otherwise("hot").alias("name")
     rows = spark.range(60_000, numPartitions=8).select(name, F.expr("uuid()").alias("text"))
     with configured(spark, AS_IF_LARGE):
-        table = ParquetTable(spark, str(tmp_path)).create(rows, ["name"], folder_per_partition=True)
+        table = ParquetTable(spark, str(tmp_path)).create(rows, Layout("name"))
 
     assert len(table.read(["hot"]).inputFiles()) == 8
     assert len(table.read(["small"]).inputFiles()) == 1
@@ -149,7 +139,9 @@ def test_a_load_rewrites_only_the_batches_it_deletes_from(spark, tmp_path, mode,
     rows = local_frame(spark, cells, "file_id bigint, data_src_nm string, batch_id string, del_flg string")
     rows.write.parquet(f"{tmp_path}/published.parquet")
     warehouse = ParquetWarehouse(spark, str(tmp_path), "BASE")
-    target = warehouse.create("target", rows)
+    target = warehouse.create("target", rows.schema)
+    for batch_id in "123":
+        target.replace_where(F.col("batch_id") == batch_id, rows.where(F.col("batch_id") == batch_id))
     before = set(target.read().inputFiles())
 
     load = Load(Feed.between("published", "target"), mode, "a", "3")
@@ -159,6 +151,34 @@ def test_a_load_rewrites_only_the_batches_it_deletes_from(spark, tmp_path, mode,
     assert sorted(row.file_id for row in same_files.collect()) == untouched
 
 
+def test_merging_a_few_keys_leaves_most_files_untouched(spark, tmp_path):
+    held = spark.range(80_000).selectExpr("'a' AS data_src_nm", "id", "string(id % 7) AS batch_id", "'0' AS del_flg")
+    held = held.withColumn("published_at", F.lit(0))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        target = ParquetTable(spark, str(tmp_path)).create(held, keyed_layout(["id"]))
+    before = set(target.read().inputFiles())
+
+    merge_batch(held.where("id IN (5, 6, 79990)").withColumn("batch_id", F.lit("9")), target, ["id"], "9")
+
+    assert (len(before), len(before - set(target.read().inputFiles()))) == (8, 2)
+    assert (target.read().count(), target.read().where("batch_id = '9'").count()) == (80_000, 3)
+
+
+def test_a_file_that_both_logs_repeat_is_multiplied_out_by_many_tasks(spark, tmp_path):
+    tables = tables_with([("a", "1", "5")])
+    folder = write_tables(tmp_path, tables | {name: tables[name] * 3001 for name in ("file_log", "ingestion_log")})
+    per_task = [row["count"] for row in pending_files(spark, folder).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3001**2 and max(per_task) < sum(per_task) / 4
+
+
+def test_comparing_full_loads_reads_only_their_slices_on_both_sides(spark, sample_root):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = executed_plan(full_load_waste(spark, str(sample_root / "sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert any("tgt_" in scan for scan in scans)
+    assert all(re.search(r"(In|EqualTo)\(data_src_nm", scan) for scan in scans)
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_a_summary_is_broadcast_only_within_its_limit(spark, limit, join):
     with configured(spark, AS_IF_LARGE):

@@ -1,11 +1,13 @@
 """Which select lists a mapping may hold."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.model import Feed
-from lakeferry.operators.projection import mapped_rows, select_list_problem
+from lakeferry.operators.projection import mapped_rows, project, select_list_problem
 from lakeferry.runtime import local_frame
+from lakeferry.sources.lake import FolderLake
 
 ACCEPTED = [
     "*",
@@ -13,6 +15,7 @@ ACCEPTED = [
     "ID, pub.note",
     "id + 1 id,\n concat_ws(', ', note, ')', '{x}') AS `NOTE` -- a comment",
     "CAST(id AS BIGINT), note",
+    "ALL id, note",
     "* EXCEPT (note), array_join(transform(array(1, 2), x -> x + id), ',') AS note",
 ]
 
@@ -28,16 +31,35 @@ def test_accepted(spark, select_list):
 
 
 def test_sources_that_share_a_slice_each_get_their_own_list_applied(spark):
-    published = local_frame(spark, [("a", 1), ("b", 2), (None, 3)], "data_src_nm string, n int").alias("pub")
+    published = local_frame(spark, [("a", 1), ("b", 2), (None, 3)], "data_src_nm string, n int")
     routes = local_frame(
         spark,
         [("x", "a", "*"), ("y", "a", "* EXCEPT (n), -n AS n"), ("z", "b", "pub.*"), ("none", None, "*")],
         "source_system string, data_src_nm string, source_columns string",
-    )
+    ).withColumn("source_table", F.lit("pub"))
     rows = mapped_rows(published, routes, published.schema).collect()
     assert sorted(map(tuple, rows)) == [("x", "a", 1), ("y", "a", -1), ("z", "b", 2)]
 
 
+def test_a_list_may_refer_to_its_own_aliases(spark, tmp_path):
+    published = local_frame(spark, [("a", 1), ("b", 2)], "data_src_nm string, n int")
+    published.write.parquet(f"{tmp_path}/pub.parquet")
+    target = StructType.fromDDL("data_src_nm string, twice int, shown string")
+    lists = {"a": "data_src_nm, 2 * pub.n AS twice, CAST(twice AS STRING) AS shown", "b": "data_src_nm, n twice, '' shown"}
+    feed = Feed.between("pub", "tgt", lists["a"])
+    routes = local_frame(
+        spark,
+        [("x", "pub", slice_name, select_list) for slice_name, select_list in lists.items()],
+        "source_system string, source_table string, data_src_nm string, source_columns string",
+    )
+    rows_by_list = {select_list: F.col("data_src_nm") == slice_name for slice_name, select_list in lists.items()}
+
+    assert select_list_problem(spark, feed, published.schema, target) is None
+    expected = [("a", 2, "2"), ("b", 2, "")]
+    assert sorted(project(FolderLake(spark, str(tmp_path)), feed.source, rows_by_list, target).collect()) == expected
+    assert sorted(mapped_rows(published, routes, target).drop("source_system").collect()) == expected
+
+
 @pytest.mark.parametrize(
     "select_list",
     [

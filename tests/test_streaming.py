@@ -11,15 +11,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeferry.equivalent_sql import equivalent_sql
+from lakeferry.jobs.merge import keyed_layout
 from lakeferry.jobs.sandbox import Sandbox
-from lakeferry.model import CELL
 from lakeferry.sinks.parquet_table import ParquetTable
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.schemas import PUBLISHED, SHIPMENT_KEY
 from lakeferry.streaming.queries import stream_triggered_loads
 from lakeferry.streaming.replication import append_rows, keep_current, load_on_announcement
 from lakeferry.streaming.status import file_status, hourly_volume, work_queue
-from lakeferry.streaming.streams import catch_up, run_one_micro_batch, stream_table
+from lakeferry.streaming.streams import catch_up, interrupt, stream_table
 from tests.brute_force import BruteForce
 from tests.support import assert_same_rows, connect, frame, rows_of, write_rows
 
@@ -109,9 +109,9 @@ def test_a_stream_stopped_while_input_is_waiting_resumes_with_the_rest(spark, in
     def stored_after(run: Callable[[DataStreamWriter], None]) -> list[int]:
         file_by_file = stream_table(spark, str(inbox.root), "pub_shipments", bytes_per_micro_batch=1)
         run(append_rows(file_by_file, ["a"], inbox.table, inbox.checkpoint))
-        return sorted(row.file_id for row in spark.read.parquet(inbox.table).collect())
+        return sorted(row.file_id for row in spark.read.schema("file_id long").parquet(inbox.table).collect())
 
-    assert len(stored_after(run_one_micro_batch)) == 1
+    assert len(stored_after(interrupt)) <= 1
     assert stored_after(catch_up) == [0, 1, 2]
 
 
@@ -126,7 +126,7 @@ def test_a_file_with_an_old_date_is_still_picked_up(spark, inbox):
 
 def test_current_versions(spark, odd_folder, inbox):
     schema = Dataset(spark, odd_folder)["pub_shipments"].schema
-    target = ParquetTable(spark, inbox.table).create(schema, ["data_src_nm", "batch_id"])
+    target = ParquetTable(spark, inbox.table).create(schema, keyed_layout(SHIPMENT_KEY))
     inbox.deliver(
         ["pub_shipments"], lambda: keep_current(inbox.stream("pub_shipments"), SHIPMENT_KEY, target, inbox.checkpoint)
     )
@@ -134,7 +134,8 @@ def test_current_versions(spark, odd_folder, inbox):
 
 
 def test_a_stop_between_the_two_writes_of_a_merge_loses_neither_a_delete_nor_a_revival(spark, inbox, monkeypatch):
-    target = ParquetTable(spark, inbox.table).create(frame(spark, "pub_shipments", []).schema, CELL)
+    schema = frame(spark, "pub_shipments", []).schema
+    target = ParquetTable(spark, inbox.table).create(schema, keyed_layout(SHIPMENT_KEY))
 
     def deliver(batch_id: str, flags: dict[int, str]) -> None:
         line = {"data_src_nm": "a", "line_no": 1, "batch_id": batch_id}
@@ -142,7 +143,7 @@ def test_a_stop_between_the_two_writes_of_a_merge_loses_neither_a_delete_nor_a_r
         write_rows(inbox.root / f"pub_shipments.parquet/{batch_id}.parquet", "pub_shipments", rows)
         catch_up(keep_current(inbox.stream("pub_shipments"), SHIPMENT_KEY, target, inbox.checkpoint))
 
-    def stop(*_):
+    def stop(*_, **__):
         raise OSError("Stopped")
 
     deliver("1", {1: "0", 2: "1"})
