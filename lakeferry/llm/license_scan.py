@@ -135,7 +135,8 @@ def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("file", "template").orderBy(F.desc("idf"), "word"))
     rare = hits.repartition("file").withColumn("rank", rank).where(F.col("rank") <= matching.rare_words)
     half_bin = F.floor((F.col("position") - F.col("offset")) / matching.slack)
-    votes = rare.withColumn("offset", F.explode("offsets")).withColumn("bin", F.explode(F.array(half_bin, half_bin + 1)))
+    placed = rare.withColumn("offset", F.explode("offsets"))
+    votes = placed.withColumn("bin", F.explode(F.array(half_bin, half_bin + 1)))
     words = votes.groupBy(*pair, "bin", "word").agg(
         F.max(F.col("idf") / F.col("full_weight")).alias("share"), F.min("position").alias("start")
     )

@@ -10,7 +10,7 @@ with a null id, which is the smallest; each row is still treated by its own text
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.llm.bitmaps import dropped_count, keep_runs, kept_text
@@ -72,7 +72,7 @@ def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
     split = docs.select(row_key(), F.split(text_or_empty(), "\n").alias("lines"))
     counted = split.withColumn("n_lines", F.size("lines"))
     lines = counted.select("row", "n_lines", F.posexplode("lines").alias("position", "line"))
-    stripped: Column = F.btrim("line", F.lit(WHITESPACE))
+    stripped = F.btrim("line", F.lit(WHITESPACE))
     keyed = lines.where(F.length(stripped) >= min_chars).withColumn("key", ascii_lower(stripped))
     return keyed.select(F.xxhash64("key").alias("hash"), F.hash("key").alias("check"), "row", "n_lines", "position")
 

@@ -146,19 +146,14 @@ class _Network:
         """Per text, the sums of log10 P(leaf) / mass(leaf) and of log10 of its head words' counts, and its tail."""
         words, codes, n_tokens = split_tokens(batch["text"])
         ranks, leaves = (values[codes] for values in self.vocabulary.look_up(words))
-        chances = np.concatenate(
-            [
-                np.take_along_axis(self._predict(rows, outcomes), outcomes[:, :, None], axis=2).prod(axis=0, dtype=float)
-                for rows, outcomes in self._steps(ranks, leaves, n_tokens)
-            ]
-        )
+        chances = np.concatenate([self._leaf_chances(*step) for step in self._steps(ranks, leaves, n_tokens)])
         in_tail = ranks < 0
         head_counts = np.append(self.vocabulary.counts + SMOOTHING, 1.0)[ranks]
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": n_tokens,
-                "leaf_score": group_sums(np.log10(chances.ravel() / self.vocabulary.leaf_mass[leaves]), n_tokens),
+                "leaf_score": group_sums(np.log10(chances / self.vocabulary.leaf_mass[leaves]), n_tokens),
                 "head_score": group_sums(np.log10(head_counts), n_tokens),
                 "tail": as_lists(words.take(codes[in_tail]), group_sums(in_tail, n_tokens).astype(np.int64)),
             }
@@ -175,7 +170,8 @@ class _Network:
             before = uses[rows]
             np.add.at(uses, rows.ravel(), 1)
             after = uses[rows]
-            rates = np.minimum(settings.learning_rate / (settings.prior_tokens + after), settings.max_move / (after - before))
+            decayed = settings.learning_rate / (settings.prior_tokens + after)
+            rates = np.minimum(decayed, settings.max_move / (after - before))
             for feature_rows, feature_rates in zip(rows, rates.astype(np.float32), strict=True):
                 _subtract_rows(self.weights, feature_rows.ravel(), gradient * feature_rates[:, :, None])
 
@@ -194,9 +190,14 @@ class _Network:
                     earlier = symbols.take(tokens - back, mode="clip") * (positions[tokens] >= back)
                     history = (history + earlier) * GOLDEN
                 for softmax, key in enumerate((history, (history + classes.view(np.uint64)) * GOLDEN)):
-                    rows[number, softmax] = (key >> np.uint64(64 - bits)).view(np.int64) + (2 * number + softmax << bits)
+                    first_row = (2 * number + softmax) << bits
+                    rows[number, softmax] = first_row + (key >> np.uint64(64 - bits)).view(np.int64)
             yield rows, np.stack([classes, slots])
 
+    def _leaf_chances(self, rows: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+        of_class, of_slot = np.take_along_axis(self._predict(rows, outcomes), outcomes[:, :, None], axis=2)
+        return (of_class.astype(np.float64) * of_slot).ravel()
+
     def _predict(self, rows: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """Per softmax and token, the probability of each class, and of each slot in the token's class."""
         logits = self._biases.take(np.stack([np.zeros_like(outcomes[0]), 1 + outcomes[0]]), axis=0)

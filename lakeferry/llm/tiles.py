@@ -50,7 +50,8 @@ class _Texts:
         self._probe_weights[self._shingles[own]] = 0
 
         common = np.flatnonzero(in_probe)
-        owner, first, second = owners(self._counts[candidates])[common], in_probe[common], self._weights[entries[common]]
+        owner = owners(self._counts[candidates])[common]
+        first, second = in_probe[common], self._weights[entries[common]]
         first_total, second_totals = self._totals[probe], self._totals[candidates]
         second_only = second_totals - np.bincount(owner, second, len(candidates))
         at_most = np.bincount(owner, 1 / (first_total / first + second_only[owner] / second), len(candidates))
@@ -59,4 +60,5 @@ class _Texts:
             shared = slice(*owner.searchsorted([number, number + 1]))
             return probability_jaccard(first[shared], second[shared], first_total, second_totals[number])
 
-        return [candidates[number] for number in np.flatnonzero(at_most >= threshold) if similarity(number) >= threshold]
+        possible = np.flatnonzero(at_most >= threshold)
+        return [candidates[number] for number in possible if similarity(number) >= threshold]

@@ -58,7 +58,8 @@ def test_held_out_text_is_likelier_in_its_order_than_shuffled_or_under_unigrams(
         state = draw.randrange(50)
         return [f"w{(state := (7 * state + draw.randrange(2)) % 50)}" for _ in range(300)]
 
-    model = train_language_model(documents(spark, [(n, " ".join(chain())) for n in range(400)]), MaxEntSettings(epochs=2))
+    training = documents(spark, [(n, " ".join(chain())) for n in range(400)])
+    model = train_language_model(training, MaxEntSettings(epochs=2))
     words = chain()
     held_out = documents(spark, [(1, " ".join(words)), (2, " ".join(draw.sample(words, len(words))))])
     ordered, shuffled = score_documents(held_out, model).orderBy("doc_id").collect()

@@ -35,7 +35,8 @@ def pattern_spans(text: str) -> list[str]:
 
 def test_pattern_spans_equal_a_plain_regex_scan(spark, tmp_path):
     draw = random.Random(1)
-    parts = [HEX, HEX[:23], ACCESS, ACCESS[:19], RANDOM, "Token", "API_KEY", "paſſword", "=", " : ", '"', "abc", "😀", " "]
+    parts = [HEX, HEX[:23], ACCESS, ACCESS[:19], RANDOM, "Token", "API_KEY", "paſſword"]
+    parts += ["=", " : ", '"', "abc", "😀", " "]
     rows = [(n, "".join(draw.choices(parts, k=40))) for n in range(60)]
     rows += [(100, f"passwd=short secret='longer1' é {HEX}\n" * 3000), *odd_rows()]
 
@@ -54,7 +55,8 @@ def test_the_model_separates_unseen_keys_from_unseen_identifiers(spark, model):
     draw = random.Random(2)
     alphabets = [string.ascii_letters + string.digits, "0123456789ABCDEF", string.ascii_uppercase + "234567"]
     keys = ["".join(draw.choices(alphabet, k=draw.randint(24, 48))) for alphabet in alphabets * 100]
-    names = {name for owner in (F, spark.sparkContext, spark.range(1), pytest) for name in dir(owner) if len(name) >= 20}
+    owners = (F, spark.sparkContext, spark.range(1), pytest)
+    names = {name for owner in owners for name in dir(owner) if len(name) >= 20}
     tokens = local_frame(spark, [(token, token in keys) for token in (*keys, *names)], "token string, key boolean")
     flagged = (model.bits_per_character(F.col("token")) >= MIN_BITS_PER_CHARACTER).cast("int")
     shares = dict(tokens.groupBy("key").agg(F.avg(flagged)).collect())
@@ -66,7 +68,8 @@ def test_the_model_separates_unseen_keys_from_unseen_identifiers(spark, model):
 def test_the_model_follows_its_labels(spark):
     rows = [("abababab", True), ("cdcdcdcd", False), (None, True), ("", False), ("ab", None)] * 10
     fitted = train_randomness_model(local_frame(spark, rows, "token string, is_random boolean"))
-    like_random, like_ordinary = spark.range(1).select(*map(fitted.bits_per_character, map(F.lit, ("abab", "cdcd")))).first()
+    bits = [fitted.bits_per_character(F.lit(token)) for token in ("abab", "cdcd")]
+    like_random, like_ordinary = spark.range(1).select(bits).first()
     assert like_random > 1 > -1 > like_ordinary
 
 
