@@ -49,8 +49,8 @@ def merge_batch(published: DataFrame, target: ParquetTable, business_key: Sequen
     key = [SLICE, *business_key]
     batch = published.where(F.col(BATCH) == batch_id)
     versions = freeze(newest_versions(batch, key))
-    changed = ChangedKeys(versions, business_key)
-    target.rewrite(lambda held: merge_versions(held, versions, key, batch_id), changed.slices, affected=changed.matching)
+    keys = ChangedKeys(versions, business_key)
+    target.rewrite(lambda held: merge_versions(held, versions, key, batch_id), keys.slices, affected=keys.matching)
 
     keyless = batch.where(F.greatest(*(F.col(name).isNull() for name in key))).count()
     log.log(logging.WARNING if keyless else logging.INFO, "%d rows of %s have a null key", keyless, batch_id)

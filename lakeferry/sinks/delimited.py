@@ -74,10 +74,10 @@ class StagedExport:
         files = f"{self._folder}/files/{uuid.uuid4().hex}"
         sizes = dict(collect_bounded(rows.groupBy(SLICE).count(), "exported slices"))
         line = F.concat_ws(DELIMITER, *map(_encode, rows.schema)).alias("value")
-        lines = gather_partitions(rows, SLICE, sizes).select(line, row_folder_name([SLICE]).alias("slice"))
+        lines = gather_partitions(rows, SLICE, sizes).select(line, row_folder_name(F.col(SLICE)).alias("slice"))
         lines.write.partitionBy("slice").text(files)
 
-        entries = [(name, size, f"{files}/slice={folder_name((name,))}") for name, size in sizes.items()]
+        entries = [(name, size, f"{files}/slice={folder_name(name)}") for name, size in sizes.items()]
         self._manifest.overwrite(local_frame(self._spark, entries, MANIFEST_SCHEMA).coalesce(1))
 
     def manifest(self) -> DataFrame:

@@ -1,6 +1,5 @@
 """Control tables kept in the lake, with the journal in a table that runs can update."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +11,7 @@ from lakeferry.model import BATCH
 from lakeferry.operators.outcomes import apply_updates, clear_entries, is_journalled, unmatched_updates
 from lakeferry.runtime import freeze
 from lakeferry.sinks.parquet_table import Layout, ParquetTable
-from lakeferry.sources.control import ControlTables, matching
+from lakeferry.sources.control import ControlTables, Derive, matching
 from lakeferry.sources.dataset import Dataset
 
 # A run rewrites only those files of its batch that hold rows of its source.
@@ -34,9 +33,7 @@ class LakeControl:
         control = ControlTables(self.tables["file_log"], journal, self.tables["load_config"], self.mappings())
         return control.within(source_system, batch_id)
 
-    def snapshot(
-        self, derive: Callable[[ControlTables], DataFrame], source_system: str | None = None, batch_id: str | None = None
-    ) -> DataFrame:
+    def snapshot(self, derive: Derive, source_system: str | None = None, batch_id: str | None = None) -> DataFrame:
         return self.journal.despite_writers(lambda: freeze(derive(self.read(source_system, batch_id))))
 
     def mappings(self, source_system: str | None = None) -> DataFrame:

@@ -40,15 +40,16 @@ class ControlTables:
         )
 
 
+Derive = Callable[[ControlTables], DataFrame]
+
+
 class ControlStore(Protocol):
     """Control tables together with the means to update their journal."""
 
     def read(self, source_system: str | None = None, batch_id: str | None = None) -> ControlTables:
         """The current rows that concern this source system and batch; None means all."""
 
-    def snapshot(
-        self, derive: Callable[[ControlTables], DataFrame], source_system: str | None = None, batch_id: str | None = None
-    ) -> DataFrame:
+    def snapshot(self, derive: Derive, source_system: str | None = None, batch_id: str | None = None) -> DataFrame:
         """`derive` of what `read` gives, computed now, so that later changes of the journal do not reach it."""
 
     def mappings(self, source_system: str | None = None) -> DataFrame:

@@ -44,12 +44,12 @@ def keep_current(
 
     def merge(arrived: DataFrame, _: int) -> None:
         versions = freeze(newest_versions(arrived, key))
-        changed = ChangedKeys(versions, business_key)
-        known = changed.matching(target.read(changed.slices).unionByName(deletions.read(changed.slices)))
+        keys = ChangedKeys(versions, business_key)
+        known = keys.matching(target.read(keys.slices).unionByName(deletions.read(keys.slices)))
         newest = freeze(newest_versions(known.unionByName(versions), key))
 
         def store(table: ParquetTable, rows: DataFrame) -> None:
-            table.rewrite(lambda held: changed.others(held).unionByName(rows), changed.slices, affected=changed.matching)
+            table.rewrite(lambda held: keys.others(held).unionByName(rows), keys.slices, affected=keys.matching)
 
         # Deletions first: a stop between the two writes must not forget why a key left the target.
         store(deletions, newest.where(is_marked()))

@@ -14,7 +14,7 @@ from lakeferry.monitoring.queries import replication_latency_percentiles
 from lakeferry.operators.compare import digests
 from lakeferry.sources.dataset import Dataset
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, bag, configured, frame, grouped, live, pick, rows_of
+from tests.support import assert_same_rows, bag, configured, executed_plan, frame, grouped, live, pick, rows_of
 
 KEY = ("data_src_nm", "shipment_id", "line_no")
 

@@ -224,10 +224,10 @@ def test_a_refused_batch_blocks_its_source_and_no_other(spark, tmp_path, monkeyp
 
 
 @pytest.mark.parametrize(
-    ("bad_lot", "is_down", "attempts", "failures"), [("5", True, 1, 8), ("five", False, 2, 1), ("5", False, 1, 0)]
+    ("lot", "is_down", "attempts", "failures"), [("5", True, 1, 8), ("five", False, 2, 1), ("5", False, 1, 0)]
 )
-def test_a_failure_costs_few_writes_and_no_second_count(spark, tmp_path, monkeypatch, bad_lot, is_down, attempts, failures):
-    files = [(source, batch, bad_lot if source + batch == "c2" else "5") for source in "abcd" for batch in "12"]
+def test_a_failure_costs_few_writes_and_one_count(spark, tmp_path, monkeypatch, lot, is_down, attempts, failures):
+    files = [(source, batch, lot if source + batch == "c2" else "5") for source in "abcd" for batch in "12"]
     sandbox = sandbox_of(spark, tmp_path, tables_with(files))
     writes, counts, count = refusing(monkeypatch, lambda load: is_down), [], Loader._published_sizes
     monkeypatch.setattr(Loader, "_published_sizes", lambda self, loads: counts.append(loads) or count(self, loads))

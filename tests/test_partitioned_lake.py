@@ -54,7 +54,8 @@ def test_query_gives_the_same_rows(spark, twins, name):
 def test_a_star_puts_every_value_into_its_own_column(spark, tmp_path, kind, ansi):
     tables, schema = tables_with([("a", "B1", "5")]), f"star_{kind}_{ansi}"
     tables["replicate_map"][0] |= {"source_columns": "*", "source_schema": schema}
-    writer = frame(spark, "pub_shipments", tables["pub_shipments"]).write.partitionBy(*CELL)
+    published = frame(spark, "pub_shipments", tables["pub_shipments"])
+    writer = published.write.partitionBy(*CELL)
     spark.sql(f"create database {schema} location '{tmp_path}/catalog'")
     writer.option("path", f"{tmp_path}/lake/pub_shipments.parquet").saveAsTable(f"{schema}.pub_shipments")
     lake = {
@@ -67,7 +68,7 @@ def test_a_star_puts_every_value_into_its_own_column(spark, tmp_path, kind, ansi
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         replicate_batch(replace(sandbox.deployment(), lake=lake), "a", "B1", "prod")
 
-    assert_same_rows(sandbox.warehouse.table("tgt_shipments").read(), tables["pub_shipments"])
+    assert_same_rows(sandbox.warehouse.table("tgt_shipments").read(), published)
 
 
 def test_a_stream_picks_up_a_partition_that_appears_between_runs(spark, tmp_path):
@@ -76,4 +77,4 @@ def test_a_stream_picks_up_a_partition_that_appears_between_runs(spark, tmp_path
         frame(spark, "pub_shipments", [row]).write.parquet(f"{tmp_path}/pub_shipments.parquet", "append", list(CELL))
         arriving = stream_table(spark, str(tmp_path), "pub_shipments")
         catch_up(append_rows(arriving, ["0042", "it's a/b"], f"{tmp_path}/table", f"{tmp_path}/checkpoint"))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), rows)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), frame(spark, "pub_shipments", rows))

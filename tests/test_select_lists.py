@@ -45,7 +45,7 @@ def test_a_list_may_refer_to_its_own_aliases(spark, tmp_path):
     published = local_frame(spark, [("a", 1), ("b", 2)], "data_src_nm string, n int")
     published.write.parquet(f"{tmp_path}/pub.parquet")
     target = StructType.fromDDL("data_src_nm string, twice int, shown string")
-    lists = {"a": "data_src_nm, 2 * pub.n AS twice, CAST(twice AS STRING) AS shown", "b": "data_src_nm, n twice, '' shown"}
+    lists = {"a": "data_src_nm, 2 * pub.n AS twice, string(twice) AS shown", "b": "data_src_nm, n twice, '' shown"}
     feed = Feed.between("pub", "tgt", lists["a"])
     routes = local_frame(
         spark,

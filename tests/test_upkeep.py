@@ -50,7 +50,7 @@ def test_a_backfill_takes_only_values_on_which_the_lake_agrees_and_can_be_repeat
     ]
 
 
-def test_archiving_that_stops_between_copying_and_deleting_neither_loses_nor_doubles_a_row(spark, tmp_path, monkeypatch):
+def test_archiving_that_stops_half_way_neither_loses_nor_doubles_a_row(spark, tmp_path, monkeypatch):
     def stored(name: str, rows: list[dict], batch_column: str) -> ArchivedLog:
         log = ParquetTable(spark, f"{tmp_path}/{name}").create(frame(spark, name, rows), Layout(batch_column))
         return ArchivedLog(log, ParquetTable(spark, f"{tmp_path}/old_{name}").create(log.schema, log.layout))
