@@ -1,7 +1,8 @@
 """Near-duplicate classes by ProbMinHash signatures, banding and exact verification.
 
 Two texts are linked if they share a band and their probability Jaccard similarity (see `probminhash`)
-reaches the threshold. Classes are the connected components of all such links; none is lost to a cap.
+reaches the threshold. So that repeating a passage cannot hide a copy, it may also do so with all weights
+set to 1. Classes are the connected components of all such links; none is lost to a cap.
 
 Null texts, empty ones and those of white space only are copies of each other. Texts of any length are
 shingled whole. Every row is classed by its own text, so ids may be null or repeat.

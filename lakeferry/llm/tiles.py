@@ -41,8 +41,11 @@ class _Texts:
         self._starts, self._totals = bounds(self._counts), group_sums(self._weights, self._counts)
         self._probe_weights = np.zeros(len(distinct))
 
-    def similar(self, probe: int, candidates: np.ndarray, threshold: float) -> list[int]:
-        """The candidates that reach `threshold`. An upper bound, exact for equal weights, first rules most out."""
+    def similar(self, probe: int, candidates: np.ndarray, threshold: float) -> np.ndarray:
+        """The candidates that reach `threshold` with their weights or without.
+
+        The weighted similarity needs a sort, so it is computed only where an upper bound leaves it open.
+        """
         own = slice(self._starts[probe], self._starts[probe + 1])
         entries = ranges(self._starts[candidates], self._counts[candidates])
         self._probe_weights[self._shingles[own]] = self._weights[own]
@@ -60,5 +63,8 @@ class _Texts:
             shared = slice(*owner.searchsorted([number, number + 1]))
             return probability_jaccard(first[shared], second[shared], first_total, second_totals[number])
 
-        possible = np.flatnonzero(at_most >= threshold)
-        return [candidates[number] for number in possible if similarity(number) >= threshold]
+        n_common = np.bincount(owner, minlength=len(candidates))
+        is_similar = n_common >= threshold * (self._counts[probe] + self._counts[candidates] - n_common)
+        for number in np.flatnonzero(~is_similar & (at_most >= threshold)):
+            is_similar[number] = similarity(number) >= threshold
+        return candidates[is_similar]

@@ -31,11 +31,15 @@ def similarity(x: dict, y: dict) -> float:
     )
 
 
+def are_near(x: dict, y: dict) -> bool:
+    return max(similarity(x, y), len(x.keys() & y.keys()) / len(x | y)) >= 0.8 - 1e-9
+
+
 def all_pairs_classes(rows) -> Counter:
     weights, group = [weights_of(text) for _, text in rows], list(range(len(rows)))
     for one, other in combinations(range(len(rows)), 2):
         apart = group[one] != group[other] and not weights[one].keys().isdisjoint(weights[other].keys())
-        if apart and similarity(weights[one], weights[other]) >= 0.8 - 1e-9:
+        if apart and are_near(weights[one], weights[other]):
             group = [group[one] if number == group[other] else number for number in group]
     ids = {number: [row[0] for row, own in zip(rows, group, strict=True) if own == number] for number in set(group)}
     return Counter((one, min(set(all_) - {None}, default=None), len(all_)) for all_ in ids.values() for one in all_)
@@ -72,6 +76,17 @@ def test_splitting_groups_into_many_tiles_loses_no_link(spark):
     assert bag(found.select("doc_id", "class_id", "class_size")) == all_pairs_classes(families())
 
 
+def test_either_the_weighted_or_the_plain_similarity_links(spark):
+    def looping(seed: int, times: int, tail: str) -> str:
+        return f"{prose(seed, 60)} " * times + tail
+
+    same_shingles = looping(1, 2, prose(2, 90)), looping(1, 200, prose(2, 90))
+    same_bulk = looping(3, 200, prose(4, 20)), looping(3, 200, prose(5, 20))
+    assert similarity(*map(weights_of, same_shingles)) < 0.8 < similarity(*map(weights_of, same_bulk))
+    kept = drop_near_duplicates(documents(spark, enumerate((*same_shingles, *same_bulk))))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 100)
     rows = [(None, text), (3, f"{text} more"), (2, text), (2, text), (2, "other"), (None, None), (None, None)]
