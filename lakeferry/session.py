@@ -1,11 +1,13 @@
 """The Spark session used by the command line. Library functions work with any session."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_QUICK_PROCESS_START = "-Djdk.lang.Process.launchMechanism=VFORK"
 
 DEFAULTS = {
     "spark.app.name": "lakeferry",
@@ -40,4 +42,8 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         # Listing a local disk directly is quicker than starting a job for it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Hadoop starts a process for each local file or folder that it creates. So make that cheap, and spread
+        # even a small partitioned write over the cores.
+        "spark.driver.defaultJavaOptions": _QUICK_PROCESS_START if sys.platform == "linux" else "",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }

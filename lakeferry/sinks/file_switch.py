@@ -54,7 +54,7 @@ class FileSwitch:
 
     def _carry_out(self, number: int) -> None:
         swap = published(self._root, f"{_SWAPS}/{number}")
-        moves = {path: f"{_REPLACED}/{number}/{path}" for path in swap["old"]}
+        moves = {path: f"{_REPLACED}/{number}/{path.replace('/', '.')}" for path in swap["old"]}
         moves |= {f"{swap['stage']}/{path}": path for path in swap["new"]}
         for folder in {destination.rpartition("/")[0] for destination in moves.values()}:
             self._root.make_folder(folder)

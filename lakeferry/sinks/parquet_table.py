@@ -204,5 +204,5 @@ class ParquetTable:
         rows = in_key_ranges(rows, _FOLDER, *layout.sort_by) if layout.ranged else rebalance(rows, _FOLDER)
         stage = self._switch.new_stage()
         writer = rows.sortWithinPartitions(_FOLDER, *layout.sort_by).write.partitionBy(_FOLDER)
-        writer.parquet(f"{self._root.path}/{stage}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{self._root.path}/{stage}")
         return stage
