@@ -1,4 +1,4 @@
-"""Adds up the parameter tables that many training tasks produce, without sending each to the driver."""
+"""Adds up the parameter tables that many training tasks produce, without collecting each of them."""
 
 from collections import defaultdict
 from collections.abc import Iterator
