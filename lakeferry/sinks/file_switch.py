@@ -7,7 +7,7 @@ next finishes what a stopped writer left half done.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from py4j.protocol import Py4JJavaError
 
@@ -46,12 +46,20 @@ class FileSwitch:
 
     def swap(self, after: int, old_files: Collection[str], stage: str) -> bool:
         """Put the staged files in place of `old_files`, unless another swap has followed number `after`."""
-        new_files = [path.removeprefix(f"{stage}/") for path in self._root.glob(f"{stage}/*=*/*.parquet")]
-        record = {"old": sorted(old_files), "stage": stage, "new": new_files}
+        record = {"old": sorted(old_files), "stage": stage, "new": list(self._additions(stage))}
         is_ours = publish_once(self._root, f"{_SWAPS}/{after + 1}", record)
         self.settle()
         return is_ours
 
+    def _additions(self, stage: str) -> Iterator[str]:
+        """What has to move out of `stage`. A new partition moves as a whole, in one rename for all its files."""
+        for staged in self._root.glob(f"{stage}/*=*"):
+            partition = staged.removeprefix(f"{stage}/")
+            if self._root.exists(partition):
+                yield from (path.removeprefix(f"{stage}/") for path in self._root.glob(f"{staged}/*.parquet"))
+            else:
+                yield partition
+
     def _carry_out(self, number: int) -> None:
         swap = published(self._root, f"{_SWAPS}/{number}")
         moves = {path: f"{_REPLACED}/{number}/{path.replace('/', '.')}" for path in swap["old"]}

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.runtime import in_parallel, local_frame
+from lakeferry.sinks.file_switch import FileSwitch
 from lakeferry.sinks.parquet_table import Layout, ParquetTable
 from lakeferry.sources.files import Folder
+from tests.support import configured
 
 SCHEMA = "name string, batch string, n int"
 ROWS = [("a", "1", 1), ("a", "2", 2), ("b", "1", 3), (None, None, 4)]
@@ -70,6 +72,29 @@ def test_a_stopped_creation_can_be_repeated(spark, path, monkeypatch):
     assert numbers(create().read()) == [1, 2, 3, 4]
 
 
+def test_a_new_partition_takes_one_rename_however_many_files_it_has(spark, table, monkeypatch):
+    rows = local_frame(spark, [("c", "1", n) for n in range(5, 10)], SCHEMA)
+    with monkeypatch.context() as patch, configured(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        # One rename commits the swap and one moves the partition.
+        stop_after_renames(patch, 2)
+        table.overwrite(rows, ["c"])
+
+    assert len(table.read(["c"]).inputFiles()) == 5
+    assert numbers(table.read()) == list(range(1, 10))
+
+
+def test_carrying_out_a_swap_again_changes_nothing(spark, table, path):
+    table.overwrite(local_frame(spark, [("b", "1", 30), ("c", "1", 5)], SCHEMA), ["b", "c"])
+    files = sorted(table.read().inputFiles())
+
+    # A slow writer may come to a swap long after others have finished it.
+    for number in (1, 2):
+        FileSwitch(Folder(spark, path))._carry_out(number)
+
+    assert sorted(table.read().inputFiles()) == files
+    assert numbers(table.read()) == [1, 2, 4, 5, 30]
+
+
 def test_reading_a_missing_table_says_so(spark, path):
     with pytest.raises(FileNotFoundError):
         ParquetTable(spark, path).read()
