@@ -117,12 +117,15 @@ def _line_profile(line: Column, position: Column) -> Column:
 
 
 def _frequent_lines(lines: DataFrame, profiles: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Distinct counts are spread by document before they are summed, so a hot host or line fills no task."""
+    """Distinct counts are spread by document before they are summed, so a hot host or line fills no task.
+
+    The hosts' sizes are frozen first. Joined straight from their aggregate, a hot host's lines could not be split.
+    """
     per_line = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
     per_host = profiles.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
     return (
         per_line.where(F.col("documents") > limits.max_line_documents)
-        .join(per_host, "host")
+        .join(broadcast_if_small(per_host), "host")
         .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
         .select("host", "line")
     )
