@@ -12,6 +12,7 @@ time. A null or empty text is one end token. A model trained on no rows knows no
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from lakeferry.runtime import freeze
 _STEP_TOKENS = 4096
 # Keeps exp() within single precision.
 _MAX_LOGIT = np.float32(60)
+# A row of weights as one value, which numpy copies at once.
+_WHOLE_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
 
 
 @dataclass(frozen=True)
@@ -132,11 +135,24 @@ def _mean_change(shares: DataFrame, network: "_Network") -> np.ndarray:
     return sums[:, :WIDTH] / np.maximum(sums[:, WIDTH:], 1)
 
 
+class _Step(NamedTuple):
+    """A mini-batch as decisions: first the class of each token, then its slot in that class.
+
+    `rows` are the active weight rows by feature and decision, `classes` those of the tokens, and `outcomes` the
+    cells of the true choices in a flat table of `WIDTH` cells per decision.
+    """
+
+    rows: np.ndarray
+    classes: np.ndarray
+    outcomes: np.ndarray
+
+
 class _Network:
     """Evaluates and updates the weights for one batch of texts at a time."""
 
     def __init__(self, settings: MaxEntSettings, vocabulary: Vocabulary, weights: np.ndarray):
         self.settings, self.vocabulary, self.weights = settings, vocabulary, weights
+        self._tables = weights.reshape(len(settings.features), -1, WIDTH)
         # Row 0 is for the softmax over classes, row 1 + c for that within class c.
         mass = vocabulary.leaf_mass.reshape(WIDTH, WIDTH) + 1e-30
         mass = np.vstack([mass.sum(axis=1), mass])
@@ -163,53 +179,62 @@ class _Network:
         """Take gradient steps on all tokens of `texts`, counting in `uses` how often each row takes part."""
         words, codes, n_tokens = split_tokens(texts)
         ranks, leaves = (values[codes] for values in self.vocabulary.look_up(words))
-        settings = self.settings
-        for rows, outcomes in self._steps(ranks, leaves, n_tokens):
-            gradient = self._predict(rows, outcomes)
-            gradient.ravel()[np.arange(outcomes.size) * WIDTH + outcomes.ravel()] -= 1
-            before = uses[rows]
-            np.add.at(uses, rows.ravel(), 1)
-            after = uses[rows]
-            decayed = settings.learning_rate / (settings.prior_tokens + after)
-            rates = np.minimum(decayed, settings.max_move / (after - before))
-            for feature_rows, feature_rates in zip(rows, rates.astype(np.float32), strict=True):
-                _subtract_rows(self.weights, feature_rows.ravel(), gradient * feature_rates[:, :, None])
-
-    def _steps(self, ranks: np.ndarray, leaves: np.ndarray, n_tokens: np.ndarray) -> Iterator[tuple]:
-        """Mini-batches of active weight rows by feature, softmax and token, and of outcomes by softmax and token."""
-        bits, known = self.settings.hash_bits, self.settings.history_words
+        settings, uses_by_feature = self.settings, uses.reshape(len(self._tables), -1)
+        for rows, classes, outcomes in self._steps(ranks, leaves, n_tokens):
+            gradient, totals = self._odds(rows, classes)
+            gradient *= (1 / totals)[:, None]
+            gradient.ravel()[outcomes] -= 1
+            for table, table_uses, table_rows in zip(self._tables, uses_by_feature, rows, strict=True):
+                active, counts, sums = _sums_by_row(table_rows, gradient)
+                table_uses[active] = so_far = table_uses[active] + counts
+                decayed = settings.learning_rate / (settings.prior_tokens + so_far)
+                sums *= np.minimum(decayed, settings.max_move / counts).astype(np.float32)[:, None]
+                moved = np.subtract(table.take(active, axis=0), sums, out=sums)
+                table.view(_WHOLE_ROW).put(active, moved.view(_WHOLE_ROW))
+
+    def _steps(self, ranks: np.ndarray, leaves: np.ndarray, n_tokens: np.ndarray) -> Iterator[_Step]:
+        features, bits, known = self.settings.features, self.settings.hash_bits, self.settings.history_words
         symbols = 1 + np.where((ranks >= 0) & (ranks < known), ranks, known + leaves).astype(np.uint64)
         positions = ranges(0, n_tokens)
+        earlier = {back: np.roll(symbols, back) * (positions >= back) for back in set().union(*features)}
+        # Numpy sorts numbers of up to 16 bits in linear time.
+        row_type = np.min_scalar_type((2 << bits) - 1)
         for first in range(0, len(leaves), _STEP_TOKENS):
-            tokens = np.arange(first, min(first + _STEP_TOKENS, len(leaves)))
-            classes, slots = np.divmod(leaves[tokens], WIDTH)
-            rows = np.empty((len(self.settings.features), 2, len(tokens)), np.int64)
-            for number, distances in enumerate(self.settings.features):
-                history = np.zeros(len(tokens), np.uint64)
+            tokens = slice(first, first + _STEP_TOKENS)
+            classes = leaves[tokens] // WIDTH
+            rows = np.empty((len(features), 2, len(classes)), row_type)
+            for number, distances in enumerate(features):
+                history = np.uint64(0)
                 for back in distances:
-                    earlier = symbols.take(tokens - back, mode="clip") * (positions[tokens] >= back)
-                    history = (history + earlier) * GOLDEN
-                for softmax, key in enumerate((history, (history + classes.view(np.uint64)) * GOLDEN)):
-                    first_row = (2 * number + softmax) << bits
-                    rows[number, softmax] = first_row + (key >> np.uint64(64 - bits)).view(np.int64)
-            yield rows, np.stack([classes, slots])
-
-    def _leaf_chances(self, rows: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-        of_class, of_slot = np.take_along_axis(self._predict(rows, outcomes), outcomes[:, :, None], axis=2)
-        return (of_class.astype(np.float64) * of_slot).ravel()
-
-    def _predict(self, rows: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-        """Per softmax and token, the probability of each class, and of each slot in the token's class."""
-        logits = self._biases.take(np.stack([np.zeros_like(outcomes[0]), 1 + outcomes[0]]), axis=0)
-        for feature_rows in rows:
-            logits += self.weights.take(feature_rows, axis=0)
-        chances = np.exp(np.minimum(logits, _MAX_LOGIT, out=logits), out=logits)
-        chances /= chances @ np.ones((WIDTH, 1), np.float32)
-        return chances
-
-
-def _subtract_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    """`table[rows] -= changes`, with repeated rows adding up. Taken as complex numbers, cells go two at a time."""
-    pairs = WIDTH // 2
-    cells = rows[:, None] * pairs + np.arange(pairs)
-    np.subtract.at(table.view(np.complex64).ravel(), cells.ravel(), changes.view(np.complex64).ravel())
+                    history = (history + earlier[back][tokens]) * GOLDEN
+                rows[number, 0] = history >> np.uint64(64 - bits)
+                rows[number, 1] = ((history + classes.view(np.uint64)) * GOLDEN) >> np.uint64(64 - bits)
+            rows[:, 1] += 1 << bits
+            choices = np.concatenate([classes, leaves[tokens] - classes * WIDTH])
+            yield _Step(rows.reshape(len(features), -1), classes, np.arange(len(choices)) * WIDTH + choices)
+
+    def _leaf_chances(self, rows: np.ndarray, classes: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+        odds, totals = self._odds(rows, classes)
+        of_class, of_slot = (odds.ravel()[outcomes].astype(np.float64) / totals).reshape(2, -1)
+        return of_class * of_slot
+
+    def _odds(self, rows: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per decision, the exponentials of its `WIDTH` logits and their total."""
+        logits = self._biases.take(np.concatenate([np.zeros_like(classes), 1 + classes]), axis=0)
+        for table, table_rows in zip(self._tables, rows, strict=True):
+            logits += table.take(table_rows, axis=0)
+        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        return odds, odds @ np.ones(WIDTH, np.float32)
+
+
+def _sums_by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct `rows`, how often each occurs, and the sum of its gradients, from one running sum in row order."""
+    order = rows.argsort(kind="stable")
+    ordered = rows[order]
+    lasts = np.flatnonzero(np.append(ordered[1:] != ordered[:-1], True))
+    # Taken as complex numbers, cells are added two at a time.
+    running = gradient.view(np.complex64).take(order, axis=0)
+    upto = running.cumsum(axis=0, out=running).view(np.float32).take(lasts, axis=0)
+    sums = upto.copy()
+    sums[1:] -= upto[:-1]
+    return ordered[lasts].astype(np.intp), np.diff(lasts, prepend=-1), sums

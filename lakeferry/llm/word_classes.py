@@ -7,6 +7,7 @@ leaf each. The others get their class by frequency and their slot by their first
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +41,26 @@ class Vocabulary:
 
     def look_up(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's rank in the head, or -1, and its leaf."""
-        ranks = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        ranks = self._ranks(words)
         in_head = ranks >= 0
         leaves = np.empty(len(words), np.int64)
         leaves[in_head] = self.leaves[ranks[in_head]]
         leaves[~in_head] = _TAIL_LEAVES + _spelling_slots(words.filter(~in_head))
         return ranks, leaves
 
+    def _ranks(self, words: pa.StringArray) -> np.ndarray:
+        """Each word is compared with the one head word that its hash leads to."""
+        if not len(self.words):
+            return np.full(len(words), -1)
+        hashes, ranks = self._by_hash
+        guesses = ranks.take(hashes.searchsorted(string_hashes(words)), mode="clip")
+        return np.where(pc.equal(self.words.take(guesses), words).to_numpy(zero_copy_only=False), guesses, -1)
+
+    @cached_property
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """The head's sorted hashes and their ranks. Arrow's own lookup would index the head anew for each batch."""
+        return np.unique(string_hashes(self.words), return_index=True)
+
 
 def split_tokens(texts: pa.Array) -> Words:
     words = split_words(pc.ascii_lower(texts))

@@ -4,10 +4,13 @@ import zlib
 from collections import Counter
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeferry.llm import queries
-from lakeferry.llm.maxent_lm import MaxEntSettings, score_documents, train_language_model
+from lakeferry.llm.maxent_lm import MaxEntSettings, _sums_by_row, score_documents, train_language_model
+from lakeferry.llm.word_classes import WIDTH, Vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, write_documents
 
 
@@ -79,6 +82,27 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
         assert 0.999 < sum(10**row.score for row in scored.collect()) <= 1.00001
 
 
+def test_gradients_of_a_repeated_row_add_up():
+    draw = np.random.default_rng(1)
+    rows = draw.zipf(1.5, 2000).clip(max=65_535).astype(np.uint16)
+    gradient = draw.uniform(-1, 1, (2000, WIDTH)).astype(np.float32)
+
+    active, counts, sums = _sums_by_row(rows, gradient)
+
+    assert dict(zip(active, counts, strict=True)) == Counter(rows)
+    assert sums == pytest.approx(np.stack([gradient[rows == row].sum(axis=0) for row in active]), abs=1e-3)
+
+
+def test_only_the_very_words_of_the_head_have_a_rank():
+    head = ["the", "", "é", "ab", "ba"]
+    vocabulary = Vocabulary(pa.array(head), np.ones(5), np.arange(5), np.ones(WIDTH * WIDTH), 5, 5)
+    others = ["th", "the\0", *prose(1, 200).upper().split()]
+
+    ranks, _ = vocabulary.look_up(pa.array(head[::-1] + others))
+
+    assert ranks.tolist() == [4, 3, 2, 1, 0] + [-1] * len(others)
+
+
 def test_a_model_of_no_text_knows_no_word(spark):
     (row,) = score_documents(documents(spark, [(1, "a b")]), train_language_model(documents(spark, []))).collect()
     assert (row.n_tokens, row.n_known, row.unigram_score) == (3, 0, pytest.approx(0))
