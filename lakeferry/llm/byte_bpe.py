@@ -19,6 +19,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from lakeferry.llm.arrays import as_lists, bounds, from_bytes, utf8_bytes
 from lakeferry.llm.chunk_encoder import ChunkEncoder
+from lakeferry.llm.columns import long_id
 from lakeferry.llm.workers import map_texts, ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,6 +29,8 @@ _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _CHARACTER_OF_BYTE = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
 _BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.items()}
 
+_ENCODED = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
+
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     """Per row: `doc_id`, `ids`, and the `starts` and `ends` of the tokens in code points.
@@ -37,14 +40,9 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     ranks = _broadcast_ranks(docs, rank_file)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
-        for batch in batches:
-            ids = codec.encode(batch["text"])
-            starts, ends = codec.offsets(batch["text"], ids)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "starts": starts, "ends": ends})
+        return map(_codec(ranks.value).encode, batches)
 
-    schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
-    return map_texts(docs.select("doc_id", "text"), task, schema)
+    return map_texts(docs.select(long_id(), "text"), task, _ENCODED)
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -61,21 +59,19 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": codec.decode(batch["ids"])})
 
     ship_package(encoded.sparkSession)
-    decoded = encoded.select("doc_id", "ids").mapInArrow(task, "doc_id long, decoded binary")
-    return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
+    return _with_text(encoded.select(long_id(), "ids").mapInArrow(task, "doc_id long, decoded binary"))
 
 
 def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Per row: `doc_id`, `ids`, and the bytes `decoded` from them, in one pass through Python."""
+    """Per row, the columns of `encode` and those that `decode` makes of its ids, in one pass through Python."""
     ranks = _broadcast_ranks(docs, rank_file)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
-        for batch in batches:
-            ids = codec.encode(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "decoded": codec.decode(ids)})
+        for encoded in map(codec.encode, batches):
+            yield encoded.append_column("decoded", codec.decode(encoded["ids"]))
 
-    return map_texts(docs.select("doc_id", "text"), task, "doc_id long, ids array<int>, decoded binary")
+    return _with_text(map_texts(docs.select(long_id(), "text"), task, f"{_ENCODED}, decoded binary"))
 
 
 def tokenizer_from_ranks(rank_lines: bytes) -> Tokenizer:
@@ -104,7 +100,7 @@ class _Codec:
     """Codes one Arrow batch at a time."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.encode = ChunkEncoder(tokenizer).encode
+        self._encoder = ChunkEncoder(tokenizer)
         vocabulary = tokenizer.get_vocab()
         self._unknown = max(vocabulary.values()) + 1
         pieces = ["\N{REPLACEMENT CHARACTER}".encode()] * (self._unknown + 1)
@@ -113,7 +109,12 @@ class _Codec:
         self._pieces = pa.array(pieces, pa.binary())
         self._piece_bytes = pc.binary_length(self._pieces).to_numpy()
 
-    def offsets(self, texts: pa.Array, ids: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
+    def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = self._encoder.encode(batch["text"])
+        starts, ends = self._offsets(batch["text"], ids)
+        return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "starts": starts, "ends": ends})
+
+    def _offsets(self, texts: pa.Array, ids: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
         data, text_edges = utf8_bytes(texts)
         characters_begun = bounds(data & 0xC0 != 0x80).astype(np.int32)
         token_edges = bounds(self._piece_bytes[ids.flatten().to_numpy()])
@@ -135,5 +136,9 @@ def _codec(rank_lines: bytes) -> _Codec:
     return _Codec(tokenizer_from_ranks(rank_lines))
 
 
+def _with_text(decoded: DataFrame) -> DataFrame:
+    return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
+
+
 def _broadcast_ranks(frame: DataFrame, rank_file: str) -> Broadcast:
     return frame.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())

@@ -10,6 +10,11 @@ WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def long_id() -> Column:
+    """`doc_id` in the type that Arrow tasks declare for it, whichever integer type it is stored in."""
+    return F.col("doc_id").cast("long")
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 

@@ -110,10 +110,11 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: the number and a digest of its byte-level BPE ids, and a digest of what they decode to."""
+    """Per document: the number of its byte-level BPE ids, and digests of them, their decoding and their offsets."""
     return byte_bpe.round_trip(Dataset(spark, sf_dir)["documents"], vocabulary_file(RANK_FILE)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.xxhash64("starts", "ends").alias("offsets_hash"),
     )

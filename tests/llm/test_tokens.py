@@ -18,6 +18,7 @@ from lakeferry.llm.chunk_encoder import ChunkEncoder, vocabulary_file
 from lakeferry.llm.packing import assemble_sequences, pack_documents
 from lakeferry.runtime import local_frame
 from tests.llm.corpus import bag, documents, odd_rows, prose, write_documents
+from tests.support import assert_same_rows
 
 AWKWARD = [*" \n\t.,'s1aZé́İΣςǅ 　\x85\x1c日😀", "  ", "'ll", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2), max_size=25).map("".join), min_size=1)
@@ -64,7 +65,7 @@ def test_ids_equal_a_second_library_and_decode_to_the_text(spark, tmp_path):
         return doc_id, len(ids), *digests
 
     coded = queries.bpe_round_trip(spark, write_documents(tmp_path, odd_rows()))
-    assert bag(coded) == Counter(expected(*row) for row in odd_rows())
+    assert bag(coded.drop("offsets_hash")) == Counter(expected(*row) for row in odd_rows())
 
 
 def test_offsets_equal_those_of_the_library(spark):
@@ -74,6 +75,13 @@ def test_offsets_equal_those_of_the_library(spark):
         assert list(zip(row.starts, row.ends, strict=True)) == byte_tokenizer().encode(texts[row.doc_id] or "").offsets
 
 
+def test_the_round_trip_equals_encoding_and_then_decoding(spark):
+    texts = ["", "Zoë 🧬 owns\n 𝔘𝔫𝔦 ", None, prose(1, 200)]
+    docs, rank_file = documents(spark, enumerate(texts)).coalesce(1), vocabulary_file(queries.RANK_FILE)
+    encoded = byte_bpe.encode(docs, rank_file)
+    assert_same_rows(byte_bpe.round_trip(docs, rank_file), encoded.join(byte_bpe.decode(encoded, rank_file), "doc_id"))
+
+
 def test_decoding_joins_split_characters_and_marks_broken_ones(spark):
     ids = second_library().encode_ordinary("a🧬")
     cases = [(ids, "a🧬"), (ids[:-1], "a�"), ([10**6, -1, None], "�" * 3), (None, ""), ([], "")]
