@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import GOLDEN, as_lists, group_sums, ranges
+from lakeferry.llm.columns import long_id
 from lakeferry.llm.mixing import BLOCKS_SCHEMA, as_blocks, summed_table
 from lakeferry.llm.word_classes import SMOOTHING, WIDTH, Vocabulary, build_vocabulary, count_tokens, split_tokens
 from lakeferry.llm.workers import map_texts
@@ -93,7 +94,7 @@ def score_documents(docs: DataFrame, model: MaxEntModel) -> DataFrame:
         return map(shared.value.score, batches)
 
     schema = "doc_id long, n_tokens long, leaf_score double, head_score double, tail array<string>"
-    scored = map_texts(docs.select("doc_id", "text"), task, schema)
+    scored = map_texts(docs.select(long_id(), "text"), task, schema)
     scored = freeze(scored.withColumn("row", F.monotonically_increasing_id()))
     known_tail = (
         scored.select("row", F.explode("tail").alias("word"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import as_lists
-from lakeferry.llm.columns import text_or_empty
+from lakeferry.llm.columns import long_id, text_or_empty
 from lakeferry.llm.components import connected_components
 from lakeferry.llm.documents import row_key, with_decisions
 from lakeferry.llm.probminhash import band_hashes, signatures, weighted_shingles
@@ -87,7 +87,7 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
             bands = as_lists(hashes.ravel(), np.full(len(batch), similarity.bands))
             yield pa.record_batch({"row": batch["row"], "digest": batch["digest"], "bands": bands})
 
-    keyed = docs.select(F.col("doc_id").cast("long"), "text").select(row_key(), _digest(), "text")
+    keyed = docs.select(long_id(), "text").select(row_key(), _digest(), "text")
     schema = "row struct<doc_id: long, content: long>, digest binary, bands array<long>"
     return map_texts(keyed, task, schema, BATCH_BYTES // 4)
 

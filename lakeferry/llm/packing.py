@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from lakeferry.llm.arrays import bounds, from_bytes
 from lakeferry.llm.chunk_encoder import ChunkEncoder
+from lakeferry.llm.columns import long_id
 from lakeferry.llm.workers import BATCH_BYTES, map_texts
 from lakeferry.runtime import broadcast_within, freeze, local_frame
 
@@ -98,7 +99,7 @@ def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
             so_far += len(ids)
 
     schema = "doc_id long, begin_in_part long, doc_tokens long, ids binary"
-    return map_texts(docs.select("doc_id", "text"), task, schema, 2 * BATCH_BYTES)
+    return map_texts(docs.select(long_id(), "text"), task, schema, 2 * BATCH_BYTES)
 
 
 @lru_cache(maxsize=1)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import GOLDEN, mix, owners, split_words, string_hashes, utf8_bytes
+from lakeferry.llm.columns import long_id
 from lakeferry.llm.mixing import BLOCKS_SCHEMA, as_blocks, summed_table
 from lakeferry.llm.workers import BATCH_BYTES, map_texts
 from lakeferry.runtime import broadcast_within, freeze
@@ -90,7 +91,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             scores = _logistic(np.bincount(rows, values * shared.value[columns]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
-    return map_texts(docs.select("doc_id", "text"), task, "doc_id long, score double", BATCH_BYTES // 2)
+    return map_texts(docs.select(long_id(), "text"), task, "doc_id long, score double", BATCH_BYTES // 2)
 
 
 def _mean_state(shares: DataFrame, state: np.ndarray, settings: FtrlSettings) -> np.ndarray:

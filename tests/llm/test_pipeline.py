@@ -61,6 +61,16 @@ def test_empty_tables_give_empty_results(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []
 
 
+@pytest.mark.parametrize(
+    "query", [queries.packed_pieces, queries.language_model_scores, queries.quality_scores, queries.bpe_round_trip]
+)
+def test_ids_may_be_stored_in_32_bits(spark, tmp_path, query):
+    ids = pa.array([1, 2, 3], pa.int32())
+    pq.write_table(pa.table({"doc_id": ids, "text": [prose(1, 30), "", None]}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": ids, "quality": [1, 0, 0]}), tmp_path / "labels.parquet")
+    assert sorted(row.doc_id for row in query(spark, str(tmp_path)).collect()) == [1, 2, 3]
+
+
 def test_scanning_for_secrets_needs_neither_python_nor_a_shuffle(spark, sample_root):
     plan = queries.secret_spans(spark, str(sample_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
