@@ -1,28 +1,40 @@
 """A hashed maximum-entropy language model, after Mikolov et al. (2011).
 
-P(word | history) is a softmax over classes times a softmax over the words of the word's class (see
-`word_classes`). A logit is the logarithm of a smoothed count plus the weights of hashed n-gram and skip
-features. Words in one leaf share these weights, so each softmax takes `WIDTH` terms however large the
-vocabulary, and untrained weights give the unigram model.
+P(word | history) is a product of softmaxes, one for each class on the way to the word's own leaf (see
+`word_classes`). A logit is the logarithm of a smoothed count plus the weights of n-gram and skip features,
+hashed from the very words of the history and the class. Untrained weights give the unigram model.
+
+Choices in the head's tree are made where the text is read. A token of the tail takes its history along to
+the join that finds its leaf, so texts are not shuffled.
 
 Every row is scored by itself and whole, so ids may be null or repeat; in training a repeated row counts each
 time. A null or empty text is one end token. A model trained on no rows knows no word.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import GOLDEN, as_lists, group_sums, ranges
+from lakeferry.llm.arrays import GOLDEN, as_lists, bounds, from_bytes, group_sums, owners, ranges, utf8_bytes
 from lakeferry.llm.columns import long_id
 from lakeferry.llm.mixing import BLOCKS_SCHEMA, as_blocks, summed_table
-from lakeferry.llm.word_classes import SMOOTHING, WIDTH, Vocabulary, build_vocabulary, count_tokens, split_tokens
+from lakeferry.llm.word_classes import (
+    SMOOTHING,
+    WIDTH,
+    ClassTree,
+    Vocabulary,
+    build_vocabulary,
+    count_tokens,
+    split_tokens,
+)
 from lakeferry.llm.workers import map_texts
 from lakeferry.runtime import freeze
 
@@ -39,12 +51,10 @@ class MaxEntSettings:
 
     # Each feature lists how far back its words lie: a bigram, a trigram and a skip bigram.
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
-    # Each feature has 2 ** hash_bits rows of weights for either softmax.
-    hash_bits: int = 15
-    # So many words are broadcast with their counts. The counts of all others are joined.
+    # In either tree, each feature has 2 ** hash_bits rows of weights.
+    hash_bits: int = 16
+    # So many words are broadcast with their counts. The counts and leaves of all others are joined.
     head_words: int = 250_000
-    # So many words stand for themselves in a history. Any other is seen as its leaf.
-    history_words: int = 1024
     epochs: int = 1
     # A row's step is learning_rate / (prior_tokens + its uses so far), and it moves by max_move per batch at most.
     learning_rate: float = 24.0
@@ -56,11 +66,11 @@ class MaxEntSettings:
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """The head of the vocabulary, a table of the counts of all words, and the feature weights."""
+    """The vocabulary, a table of the words of its tail, and the feature weights of the head's and the tail's tree."""
 
     settings: MaxEntSettings
     vocabulary: Vocabulary
-    counts: DataFrame
+    tail: DataFrame
     weights: np.ndarray
 
 
@@ -71,15 +81,37 @@ def train_language_model(docs: DataFrame, settings: MaxEntSettings = MaxEntSetti
     trainers' changes to a row of weights are then averaged by how often each of them used it.
     """
     context = docs.sparkSession.sparkContext
-    counts = freeze(count_tokens(docs))
-    vocabulary = build_vocabulary(counts, settings.head_words)
-    wanted = max(context.defaultParallelism, math.ceil(vocabulary.n_tokens / settings.tokens_per_trainer))
-    shares = docs.select("text").coalesce(min(wanted, settings.max_trainers))
-
-    weights = np.zeros((2 * len(settings.features) << settings.hash_bits, WIDTH), np.float32)
-    for _ in range(settings.epochs):
-        weights = weights + _mean_change(shares, _Network(settings, vocabulary, weights))
-    return MaxEntModel(settings, vocabulary, counts, weights)
+    vocabulary, tail = build_vocabulary(count_tokens(docs), settings.head_words)
+    reader = context.broadcast(_Reader(settings, vocabulary))
+
+    def n_trainers(n_tokens: int) -> int:
+        wanted = max(context.defaultParallelism, math.ceil(n_tokens / settings.tokens_per_trainer))
+        return min(wanted, settings.max_trainers)
+
+    def head_examples(batch: pa.RecordBatch) -> _Examples:
+        return reader.value.read(batch["text"]).examples
+
+    def tail_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (reader.value.read(batch["text"]).tail for batch in batches)
+
+    texts = docs.select("text")
+    shares = texts.coalesce(n_trainers(vocabulary.n_tokens))
+    weights = np.zeros((2, len(settings.features) << settings.hash_bits, WIDTH), np.float32)
+    network = _Network(settings, vocabulary.head_tree, weights[0])
+    _fit(context, network, head_examples, lambda task: map_texts(shares, task, BLOCKS_SCHEMA))
+
+    if n_tail_tokens := vocabulary.n_tokens - int(vocabulary.counts.sum()):
+        # The join groups tokens by word, and a trainer has to see a fair mix of words.
+        tail_shares = (
+            map_texts(texts, tail_task, "word string, history binary")
+            .join(tail.hint("shuffle_hash"), "word")
+            .select("leaf", "history")
+            .repartition(n_trainers(n_tail_tokens))
+        )
+        network = _Network(settings, vocabulary.tail_tree, weights[1])
+        _fit(context, network, _tail_examples, lambda task: tail_shares.mapInArrow(task, BLOCKS_SCHEMA))
+    reader.unpersist()
+    return MaxEntModel(settings, vocabulary, tail, weights)
 
 
 def score_documents(docs: DataFrame, model: MaxEntModel) -> DataFrame:
@@ -87,102 +119,167 @@ def score_documents(docs: DataFrame, model: MaxEntModel) -> DataFrame:
 
     The unigram model has the same smoothed counts and one unknown word.
     """
-    vocabulary = model.vocabulary
-    shared = docs.sparkSession.sparkContext.broadcast(_Network(model.settings, vocabulary, model.weights))
+    settings, vocabulary, context = model.settings, model.vocabulary, docs.sparkSession.sparkContext
+    reader = context.broadcast(_Reader(settings, vocabulary))
+    head_network = context.broadcast(_Network(settings, vocabulary.head_tree, model.weights[0]))
+    tail_network = context.broadcast(_Network(settings, vocabulary.tail_tree, model.weights[1]))
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(shared.value.score, batches)
+    def head_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log_counts = np.append(0.0, np.log10(reader.value.vocabulary.counts + SMOOTHING))
+        for batch in batches:
+            examples, tail, n_tokens = reader.value.read(batch["text"])
+            n_tail = group_sums(examples.leaves == 0, n_tokens).astype(np.int64)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": n_tokens,
+                    "head_score": group_sums(head_network.value.log_chances(examples), n_tokens),
+                    "head_counts": group_sums(log_counts[examples.leaves], n_tokens),
+                    "tail": as_lists(tail.to_struct_array(), n_tail),
+                }
+            )
+
+    def tail_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = tail_network.value.log_chances(_tail_examples(batch))
+            yield pa.record_batch({"row": batch["row"], "count": batch["count"], "score": scores})
 
-    schema = "doc_id long, n_tokens long, leaf_score double, head_score double, tail array<string>"
-    scored = map_texts(docs.select(long_id(), "text"), task, schema)
+    schema = (
+        "doc_id long, n_tokens long, head_score double, head_counts double, "
+        "tail array<struct<word: string, history: binary>>"
+    )
+    scored = map_texts(docs.select(long_id(), "text"), head_task, schema)
     scored = freeze(scored.withColumn("row", F.monotonically_increasing_id()))
-    known_tail = (
-        scored.select("row", F.explode("tail").alias("word"))
-        .join(model.counts.hint("shuffle_hash"), "word")
+    leaf = F.coalesce("leaf", F.lit(vocabulary.tail_tree.n_leaves - 1))
+    tails = (
+        scored.select("row", F.inline("tail"))
+        .join(model.tail.hint("shuffle_hash"), "word", "left")
+        .select("row", "count", leaf.alias("leaf"), "history")
+        .mapInArrow(tail_task, "row long, count long, score double")
         .groupBy("row")
-        .agg(F.count("*").alias("n_tail"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("tail_score"))
+        .agg(
+            F.count_if(F.isnull("count")).alias("n_unknown"),
+            F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("tail_counts"),
+            F.sum("score").alias("tail_score"),
+        )
     )
 
-    n_unknown = F.col("tail") - F.zeroifnull("n_tail")
-    log_counts = F.col("head_score") + F.zeroifnull("tail_score") + n_unknown * math.log10(SMOOTHING)
+    log_counts = F.col("head_counts") + F.zeroifnull("tail_counts")
     unigram_mass = vocabulary.n_tokens + SMOOTHING * (vocabulary.n_distinct + 1)
-    return (
-        scored.withColumn("tail", F.size("tail"))
-        .join(known_tail, "row", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - n_unknown).alias("n_known"),
-            (log_counts - F.col("n_tokens") * math.log10(unigram_mass)).alias("unigram_score"),
-            (log_counts + F.col("leaf_score")).alias("score"),
-        )
+    return scored.join(tails, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_tokens") - F.zeroifnull("n_unknown")).alias("n_known"),
+        (log_counts - F.col("n_tokens") * math.log10(unigram_mass)).alias("unigram_score"),
+        (F.col("head_score") + F.zeroifnull("tail_score")).alias("score"),
     )
 
 
-def _mean_change(shares: DataFrame, network: "_Network") -> np.ndarray:
-    shared = shares.sparkSession.sparkContext.broadcast(network)
+class _Examples(NamedTuple):
+    """Per token, its leaf and the hashes of the words before it, nearest first. Before a text's start they are 0."""
+
+    leaves: np.ndarray
+    histories: np.ndarray
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = shared.value
-        own = _Network(start.settings, start.vocabulary, start.weights.copy())
-        uses = np.zeros(len(own.weights), np.int64)
-        for batch in batches:
-            own.learn(batch["text"], uses)
-        weight = uses.astype(np.float32)[:, None]
-        yield as_blocks(np.hstack([weight * (own.weights - start.weights), weight]))
 
-    sums = summed_table(map_texts(shares, task, BLOCKS_SCHEMA), (len(network.weights), WIDTH + 1))
-    shared.unpersist()
-    return sums[:, :WIDTH] / np.maximum(sums[:, WIDTH:], 1)
+class _Tokens(NamedTuple):
+    """A batch of texts: all tokens in the head's tree, `word` and `history` of those of the tail, and text lengths."""
+
+    examples: _Examples
+    tail: pa.RecordBatch
+    n_tokens: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Reader:
+    """Turns texts into tokens with their histories."""
+
+    settings: MaxEntSettings
+    vocabulary: Vocabulary
+
+    def read(self, texts: pa.Array) -> _Tokens:
+        words, codes, n_tokens = split_tokens(texts)
+        ranks, hashes = self.vocabulary.look_up(words)
+        leaves, symbols, positions = (1 + ranks)[codes], hashes.astype(np.uint32)[codes], ranges(0, n_tokens)
+        reach = max(set().union(*self.settings.features), default=1)
+        histories = np.stack([np.roll(symbols, back) * (positions >= back) for back in range(1, reach + 1)], axis=1)
+
+        in_tail = np.flatnonzero(leaves == 0)
+        packed = from_bytes(pa.binary(), histories[in_tail].ravel(), np.arange(len(in_tail) + 1) * histories[0].nbytes)
+        tail = pa.record_batch({"word": words.take(codes[in_tail]), "history": packed})
+        return _Tokens(_Examples(leaves, histories), tail, n_tokens)
+
+
+def _tail_examples(batch: pa.RecordBatch) -> _Examples:
+    packed, _ = utf8_bytes(batch["history"].cast(pa.binary()).view(pa.string()))
+    return _Examples(batch["leaf"].to_numpy(), packed.view(np.uint32).reshape(len(batch), -1))
+
+
+def _fit(
+    context: SparkContext,
+    network: "_Network",
+    examples_of: Callable[[pa.RecordBatch], _Examples],
+    on_shares: Callable[[Callable], DataFrame],
+) -> None:
+    """Train `network` in place. `on_shares` runs a task on the batches of each trainer."""
+    for _ in range(network.settings.epochs):
+        shared = context.broadcast(network)
+        sums = summed_table(on_shares(partial(_changes, shared, examples_of)), (len(network.weights), WIDTH + 1))
+        shared.unpersist()
+        network.weights += sums[:, :WIDTH] / np.maximum(sums[:, WIDTH:], 1)
+
+
+def _changes(
+    shared: Broadcast, examples_of: Callable[[pa.RecordBatch], _Examples], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One trainer's change to each row of weights times its uses of the row, and those uses."""
+    start = shared.value
+    own = _Network(start.settings, start.tree, start.weights.copy())
+    uses = np.zeros(len(own.weights), np.int64)
+    for batch in batches:
+        own.learn(examples_of(batch), uses)
+    weight = uses.astype(np.float32)[:, None]
+    own.weights -= start.weights
+    own.weights *= weight
+    yield as_blocks(np.hstack([own.weights, weight]))
 
 
 class _Step(NamedTuple):
-    """A mini-batch as decisions: first the class of each token, then its slot in that class.
+    """A mini-batch as decisions, one for each class on the path of each token.
 
-    `rows` are the active weight rows by feature and decision, `classes` those of the tokens, and `outcomes` the
-    cells of the true choices in a flat table of `WIDTH` cells per decision.
+    `rows` are the active weight rows by feature and decision, `bias_rows` those of the tree, `outcomes` the cells
+    of the true choices in a flat table of `WIDTH` cells per decision, and `depths` the decisions per token.
     """
 
     rows: np.ndarray
-    classes: np.ndarray
+    bias_rows: np.ndarray
     outcomes: np.ndarray
+    depths: np.ndarray
 
 
 class _Network:
-    """Evaluates and updates the weights for one batch of texts at a time."""
-
-    def __init__(self, settings: MaxEntSettings, vocabulary: Vocabulary, weights: np.ndarray):
-        self.settings, self.vocabulary, self.weights = settings, vocabulary, weights
-        self._tables = weights.reshape(len(settings.features), -1, WIDTH)
-        # Row 0 is for the softmax over classes, row 1 + c for that within class c.
-        mass = vocabulary.leaf_mass.reshape(WIDTH, WIDTH) + 1e-30
-        mass = np.vstack([mass.sum(axis=1), mass])
-        self._biases = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
-
-    def score(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Per text, the sums of log10 P(leaf) / mass(leaf) and of log10 of its head words' counts, and its tail."""
-        words, codes, n_tokens = split_tokens(batch["text"])
-        ranks, leaves = (values[codes] for values in self.vocabulary.look_up(words))
-        chances = np.concatenate([self._leaf_chances(*step) for step in self._steps(ranks, leaves, n_tokens)])
-        in_tail = ranks < 0
-        head_counts = np.append(self.vocabulary.counts + SMOOTHING, 1.0)[ranks]
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": n_tokens,
-                "leaf_score": group_sums(np.log10(chances / self.vocabulary.leaf_mass[leaves]), n_tokens),
-                "head_score": group_sums(np.log10(head_counts), n_tokens),
-                "tail": as_lists(words.take(codes[in_tail]), group_sums(in_tail, n_tokens).astype(np.int64)),
-            }
-        )
+    """Evaluates and updates the weights of one tree for one batch of tokens at a time."""
 
-    def learn(self, texts: pa.Array, uses: np.ndarray) -> None:
-        """Take gradient steps on all tokens of `texts`, counting in `uses` how often each row takes part."""
-        words, codes, n_tokens = split_tokens(texts)
-        ranks, leaves = (values[codes] for values in self.vocabulary.look_up(words))
+    def __init__(self, settings: MaxEntSettings, tree: ClassTree, weights: np.ndarray):
+        self.settings, self.tree, self.weights = settings, tree, weights
+
+    @property
+    def _tables(self) -> np.ndarray:
+        return self.weights.reshape(len(self.settings.features), -1, WIDTH)
+
+    def log_chances(self, examples: _Examples) -> np.ndarray:
+        """Per token, log10 P(leaf | history)."""
+        scores = []
+        for rows, bias_rows, outcomes, depths in self._steps(examples):
+            odds, totals = self._odds(rows, bias_rows)
+            scores.append(group_sums(np.log10(odds.ravel()[outcomes].astype(np.float64) / totals), depths))
+        return np.concatenate(scores)
+
+    def learn(self, examples: _Examples, uses: np.ndarray) -> None:
+        """Take gradient steps on all `examples`, counting in `uses` how often each row takes part."""
         settings, uses_by_feature = self.settings, uses.reshape(len(self._tables), -1)
-        for rows, classes, outcomes in self._steps(ranks, leaves, n_tokens):
-            gradient, totals = self._odds(rows, classes)
+        for rows, bias_rows, outcomes, _ in self._steps(examples):
+            gradient, totals = self._odds(rows, bias_rows)
             gradient *= (1 / totals)[:, None]
             gradient.ravel()[outcomes] -= 1
             for table, table_uses, table_rows in zip(self._tables, uses_by_feature, rows, strict=True):
@@ -193,35 +290,31 @@ class _Network:
                 moved = np.subtract(table.take(active, axis=0), sums, out=sums)
                 table.view(_WHOLE_ROW).put(active, moved.view(_WHOLE_ROW))
 
-    def _steps(self, ranks: np.ndarray, leaves: np.ndarray, n_tokens: np.ndarray) -> Iterator[_Step]:
-        features, bits, known = self.settings.features, self.settings.hash_bits, self.settings.history_words
-        symbols = 1 + np.where((ranks >= 0) & (ranks < known), ranks, known + leaves).astype(np.uint64)
-        positions = ranges(0, n_tokens)
-        earlier = {back: np.roll(symbols, back) * (positions >= back) for back in set().union(*features)}
+    def _steps(self, examples: _Examples) -> Iterator[_Step]:
+        features, bits = self.settings.features, self.settings.hash_bits
+        leaves = pa.array(examples.leaves).dictionary_encode()
+        paths, codes = self.tree.paths(leaves.dictionary.to_numpy()), leaves.indices.to_numpy()
+        starts = bounds(paths.depths)
         # Numpy sorts numbers of up to 16 bits in linear time.
-        row_type = np.min_scalar_type((2 << bits) - 1)
-        for first in range(0, len(leaves), _STEP_TOKENS):
+        row_type = np.min_scalar_type((1 << bits) - 1)
+        for first in range(0, len(codes), _STEP_TOKENS):
             tokens = slice(first, first + _STEP_TOKENS)
-            classes = leaves[tokens] // WIDTH
-            rows = np.empty((len(features), 2, len(classes)), row_type)
+            depths = paths.depths.take(codes[tokens])
+            decisions = ranges(starts.take(codes[tokens]), depths)
+            cells, token_of = paths.cells.take(decisions), owners(depths)
+            classes = cells // WIDTH
+            rows = np.empty((len(features), len(cells)), row_type)
             for number, distances in enumerate(features):
-                history = np.uint64(0)
+                history = np.zeros(len(depths), np.uint64)
                 for back in distances:
-                    history = (history + earlier[back][tokens]) * GOLDEN
-                rows[number, 0] = history >> np.uint64(64 - bits)
-                rows[number, 1] = ((history + classes.view(np.uint64)) * GOLDEN) >> np.uint64(64 - bits)
-            rows[:, 1] += 1 << bits
-            choices = np.concatenate([classes, leaves[tokens] - classes * WIDTH])
-            yield _Step(rows.reshape(len(features), -1), classes, np.arange(len(choices)) * WIDTH + choices)
-
-    def _leaf_chances(self, rows: np.ndarray, classes: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-        odds, totals = self._odds(rows, classes)
-        of_class, of_slot = (odds.ravel()[outcomes].astype(np.float64) / totals).reshape(2, -1)
-        return of_class * of_slot
-
-    def _odds(self, rows: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                    history = (history + examples.histories[tokens, back - 1]) * GOLDEN
+                rows[number] = ((history.take(token_of) + classes.view(np.uint64)) * GOLDEN) >> np.uint64(64 - bits)
+            outcomes = cells + (np.arange(len(cells)) - classes) * WIDTH
+            yield _Step(rows, paths.bias_rows.take(decisions), outcomes, depths)
+
+    def _odds(self, rows: np.ndarray, bias_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per decision, the exponentials of its `WIDTH` logits and their total."""
-        logits = self._biases.take(np.concatenate([np.zeros_like(classes), 1 + classes]), axis=0)
+        logits = self.tree.biases.take(bias_rows, axis=0)
         for table, table_rows in zip(self._tables, rows, strict=True):
             logits += table.take(table_rows, axis=0)
         odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)

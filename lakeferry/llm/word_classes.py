@@ -1,13 +1,15 @@
 """The vocabulary of a language model: exact token counts, and the classes that factor its softmax.
 
 Tokens are the words of a text with A-Z lower-cased, and then an end token, spelt as the empty word.
-There are `WIDTH` classes of `WIDTH` slots; a slot of a class is a *leaf*. The most frequent words have a
-leaf each. The others get their class by frequency and their slot by their first two bytes.
+The frequent words, or *head*, are broadcast, and the others, or *tail*, are joined. Either part has a tree of
+classes that grows with it, and every word has a leaf of its own in one of them.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,45 +17,122 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import Words, split_words, string_hashes
+from lakeferry.llm.arrays import Words, bounds, split_words, string_hashes
 from lakeferry.llm.workers import BATCH_BYTES, map_texts
+from lakeferry.runtime import freeze
 
 WIDTH = 16
 # Added to the count of every token, known or not.
 SMOOTHING = 0.1
 
-_OWN_LEAVES = WIDTH * WIDTH // 2
-_TAIL_LEAVES = WIDTH * (WIDTH - 1)
 _MAX_HEAD_WORD_BYTES = 64
+# Spark's increasing ids hold the number of the partition above so many bits.
+_ROW_BITS = 33
+
+
+class Paths(NamedTuple):
+    """The choices that lead to some leaves: the cell of each and its class's row of biases, and how many per leaf."""
+
+    cells: np.ndarray
+    bias_rows: np.ndarray
+    depths: np.ndarray
+
+
+class ClassTree:
+    """Nested classes of `WIDTH` cells over leaves that come in runs: `sizes[i]` leaves of mass `masses[i]`.
+
+    Classes are numbered level by level, and class c has the cells from c * WIDTH. A level's first cells hold
+    the next leaves, and its others the classes of the level below. So paths are computed, not stored. Only a
+    class that spans the end of a run or level needs biases of its own, which keeps the tree of a huge
+    vocabulary small.
+    """
+
+    def __init__(self, masses: np.ndarray, sizes: np.ndarray):
+        self._run_edges = bounds(sizes)
+        self._mass_edges = np.append(0.0, np.cumsum(masses * sizes))
+        self.n_leaves, self.mass = int(self._run_edges[-1]), float(self._mass_edges[-1])
+
+        leaves, classes = [], [1]
+        while sum(leaves) < self.n_leaves:
+            leaves.append(self._leaves_of_level(sum(leaves), WIDTH * classes[-1]))
+            classes.append(WIDTH * classes[-1] - leaves[-1])
+        self._first_leaf, self._first_class = bounds(leaves), bounds(classes)
+
+        cells, _ = self._cells(np.append(self._run_edges, self._first_leaf).clip(max=self.n_leaves - 1))
+        self._uneven = np.unique(cells // WIDTH)
+        mass = np.vstack([np.diff(self._mass_before(self._leaf_edges(self._uneven))) + 1e-30, np.ones(WIDTH)])
+        # The logarithm of each cell's share of its class. The last row is for all classes of equal cells.
+        self.biases = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    def paths(self, leaves: np.ndarray) -> Paths:
+        cells, depths = self._cells(leaves)
+        classes = cells // WIDTH
+        rows = self._uneven.searchsorted(classes)
+        return Paths(cells, np.where(self._uneven.take(rows, mode="clip") == classes, rows, len(self._uneven)), depths)
+
+    def _mass_before(self, leaves: np.ndarray | list[int]) -> np.ndarray:
+        return np.interp(leaves, self._run_edges, self._mass_edges)
+
+    def _leaves_of_level(self, first: int, n_cells: int) -> int:
+        """Paths are shortest on average if a leaf with under a third of a free cell's mean mass goes further down."""
+        n_left = self.n_leaves - first
+        if n_left <= n_cells:
+            return n_left
+
+        def is_light(taken: int) -> bool:
+            before, after = self._mass_before([first + taken, first + taken + 1])
+            return 3 * (after - before) * (n_cells - taken) < self.mass - before
+
+        spare_cells = (WIDTH * n_cells - n_left) // (WIDTH - 1)
+        return max(bisect_left(range(n_cells - 1), True, key=is_light), spare_cells)
+
+    def _cells(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells from the root down to each leaf, and how many they are."""
+        depths = self._first_leaf.searchsorted(leaves, side="right")
+        starts, cells = bounds(depths), np.empty(depths.sum(), np.int64)
+        reached = leaves + self._first_class[depths] - 1
+        for level in reversed(range(depths.max(initial=0))):
+            deep = np.flatnonzero(depths > level)
+            cells[starts[deep] + level] = here = reached[deep]
+            reached[deep] = here // WIDTH + self._first_leaf[level] - 1
+        return cells, depths
+
+    def _leaf_edges(self, classes: np.ndarray) -> np.ndarray:
+        """Per class, the first leaf under each of its cells, and then the first one beyond it."""
+        levels = self._first_class.searchsorted(classes, side="right")[:, None] - 1
+        places = (classes[:, None] - self._first_class[levels]) * WIDTH + np.arange(WIDTH + 1)
+        edges = np.full(places.shape, self.n_leaves)
+        for level, n_leaves in enumerate(np.diff(self._first_leaf)):
+            is_open = (levels <= level) & (edges == self.n_leaves)
+            edges = np.where(is_open & (places < n_leaves), self._first_leaf[level] + places, edges)
+            places = np.where(is_open, (places - n_leaves) * WIDTH, places)
+        return edges
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent words, or *head*, most frequent first. All other words lie in the last class."""
+    """The words of the head, most frequent first, and the classes of all words."""
 
     words: pa.StringArray
     counts: np.ndarray
-    leaves: np.ndarray
-    # The smoothed count of all tokens in each leaf. Each leaf of the last class also holds one unknown word.
-    leaf_mass: np.ndarray
+    # Leaf 0 leads on to the tail's tree, and leaf 1 + r is the word of rank r.
+    head_tree: ClassTree
+    # The last leaf is the unknown word.
+    tail_tree: ClassTree
     n_tokens: int
     n_distinct: int
 
     def look_up(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's rank in the head, or -1, and its leaf."""
-        ranks = self._ranks(words)
-        in_head = ranks >= 0
-        leaves = np.empty(len(words), np.int64)
-        leaves[in_head] = self.leaves[ranks[in_head]]
-        leaves[~in_head] = _TAIL_LEAVES + _spelling_slots(words.filter(~in_head))
-        return ranks, leaves
-
-    def _ranks(self, words: pa.StringArray) -> np.ndarray:
+        """Each word's rank in the head, or -1, and its hash."""
+        hashes = string_hashes(words)
+        return self._ranks(words, hashes), hashes
+
+    def _ranks(self, words: pa.StringArray, word_hashes: np.ndarray) -> np.ndarray:
         """Each word is compared with the one head word that its hash leads to."""
         if not len(self.words):
             return np.full(len(words), -1)
         hashes, ranks = self._by_hash
-        guesses = ranks.take(hashes.searchsorted(string_hashes(words)), mode="clip")
+        guesses = ranks.take(hashes.searchsorted(word_hashes), mode="clip")
         return np.where(pc.equal(self.words.take(guesses), words).to_numpy(zero_copy_only=False), guesses, -1)
 
     @cached_property
@@ -69,48 +148,42 @@ def split_tokens(texts: pa.Array) -> Words:
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """`word`, its spelling `slot` and its `count` over all of `docs`. Each batch is counted before the shuffle."""
+    """`word` and its `count` over all of `docs`. Each batch is counted before the shuffle."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, codes, _ = split_tokens(batch["text"])
-            yield pa.record_batch({"word": words, "slot": _spelling_slots(words), "count": np.bincount(codes)})
+            yield pa.record_batch({"word": words, "count": np.bincount(codes)})
 
-    partial = map_texts(docs.select("text"), task, "word string, slot int, count long", 4 * BATCH_BYTES)
-    return partial.groupBy("word", "slot").agg(F.sum("count").alias("count"))
+    partial = map_texts(docs.select("text"), task, "word string, count long", 4 * BATCH_BYTES)
+    return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def build_vocabulary(counts: DataFrame, head_words: int) -> Vocabulary:
-    """Collect at most `head_words` words of `count_tokens`, and only sums of the others.
+def build_vocabulary(counts: DataFrame, head_words: int) -> tuple[Vocabulary, DataFrame]:
+    """Split the words of `count_tokens` into a head of at most `head_words`, and a table of `word`, `count`, `leaf`.
 
-    The head is made of whole octaves of counts, so choosing it takes a histogram and no sort.
+    Of the tail, only the number of words with each count is collected.
     """
-    is_short = F.octet_length("word") <= _MAX_HEAD_WORD_BYTES
-    binned = counts.withColumn("octave", F.when(is_short, F.length(F.bin("count"))).otherwise(0))
-    distinct, tokens = np.zeros((2, 65, WIDTH), np.int64)
-    for octave, slot, n_words, n_tokens in binned.groupBy("octave", "slot").agg(F.count("*"), F.sum("count")).collect():
-        distinct[octave, slot], tokens[octave, slot] = n_words, n_tokens
-    first_octave = next(octave for octave in range(1, 66) if distinct[octave:].sum() <= head_words)
-
-    head = binned.where(F.col("octave") >= first_octave).toArrow()
-    head = head.sort_by([("count", "descending"), ("word", "ascending")])
-    head_counts = head["count"].to_numpy()
-    leaves = _head_leaves(head_counts, head["slot"].to_numpy())
-    leaf_mass = np.bincount(leaves, head_counts + SMOOTHING, WIDTH * WIDTH).astype(np.float64)
-    leaf_mass[_TAIL_LEAVES:] = (tokens + SMOOTHING * distinct)[:first_octave].sum(axis=0) + SMOOTHING
-    words = head["word"].cast(pa.string()).combine_chunks()
-    return Vocabulary(words, head_counts, leaves, leaf_mass, int(tokens.sum()), int(distinct.sum()))
-
-
-def _head_leaves(counts: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """After the words with a leaf of their own, classes get equal shares of the tokens."""
-    shared = counts[_OWN_LEAVES:]
-    classes = (np.cumsum(shared) - shared) * ((_TAIL_LEAVES - _OWN_LEAVES) // WIDTH) // max(shared.sum(), 1)
-    leaves = np.arange(len(counts))
-    leaves[_OWN_LEAVES:] = _OWN_LEAVES + classes * WIDTH + slots[_OWN_LEAVES:]
-    return leaves
-
-
-def _spelling_slots(words: pa.StringArray) -> np.ndarray:
-    beginnings = pc.binary_slice(words.view(pa.binary()), 0, 2).view(pa.string())
-    return (string_hashes(beginnings) % np.uint64(WIDTH)).astype(np.int32)
+    is_long = F.octet_length("word") > _MAX_HEAD_WORD_BYTES
+    ordered = counts.orderBy(is_long, F.desc("count"), "word")
+    ordered = freeze(ordered.withColumn("serial", F.monotonically_increasing_id()))
+    part = F.shiftright("serial", _ROW_BITS).cast("int")
+    runs = ordered.groupBy(part.alias("part"), is_long.alias("is_long"), "count").agg(F.count("*").alias("size"))
+    runs = runs.toArrow().sort_by([("is_long", "ascending"), ("count", "descending")])
+    parts, are_long, run_counts, sizes = (column.to_numpy() for column in runs.columns)
+
+    n_head = min(head_words, int(sizes[~are_long].sum()))
+    firsts = bounds(np.bincount(parts, sizes).astype(np.int64))
+    rank = F.lit(firsts.tolist())[part] + F.col("serial") % (1 << _ROW_BITS)
+    numbered = ordered.select("word", "count", (rank - n_head).alias("leaf"))
+    head = numbered.where(F.col("leaf") < 0).toArrow().sort_by("leaf")
+
+    masses, in_head = run_counts + SMOOTHING, np.diff(bounds(sizes).clip(max=n_head))
+    in_tail = sizes - in_head
+    # Without any text the end token is unseen too, and as likely as the unknown word.
+    n_unseen = 1 if len(sizes) else 2
+    tail_tree = ClassTree(np.append(masses[in_tail > 0], SMOOTHING), np.append(in_tail[in_tail > 0], n_unseen))
+    head_tree = ClassTree(np.append(tail_tree.mass, masses[in_head > 0]), np.append(1, in_head[in_head > 0]))
+    words, head_counts = head["word"].cast(pa.string()).combine_chunks(), head["count"].to_numpy()
+    vocabulary = Vocabulary(words, head_counts, head_tree, tail_tree, int(run_counts @ sizes), int(sizes.sum()))
+    return vocabulary, numbered.where(F.col("leaf") >= 0)

@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakeferry.llm import queries
+from lakeferry.llm import queries, word_classes
+from lakeferry.llm.arrays import group_sums
 from lakeferry.llm.maxent_lm import MaxEntSettings, _sums_by_row, score_documents, train_language_model
 from lakeferry.llm.word_classes import WIDTH, Vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, write_documents
+from tests.support import configured
 
 
 def tokens(text: str | None) -> list:
@@ -70,9 +72,49 @@ def test_held_out_text_is_likelier_in_its_order_than_shuffled_or_under_unigrams(
     assert shuffled.score < shuffled.unigram_score
 
 
-def test_the_probabilities_of_all_texts_add_up_to_one(spark):
+@pytest.mark.parametrize("head_words", [250_000, 100])
+def test_word_order_is_learnt_among_thousands_of_words_in_the_head_or_beyond(spark, head_words):
+    draw = random.Random(1)
+    successors = draw.sample(range(4000), 4000)
+
+    def chain() -> list[str]:
+        state = draw.randrange(4000)
+        return [f"w{(state := successors[state - draw.randrange(2)])}" for _ in range(500)]
+
+    training = documents(spark, [(n, " ".join(chain())) for n in range(2000)])
+    model = train_language_model(training, MaxEntSettings(epochs=2, head_words=head_words))
+    words = chain()
+    held_out = documents(spark, [(1, " ".join(words)), (2, " ".join(draw.sample(words, len(words))))])
+    ordered, shuffled = score_documents(held_out, model).orderBy("doc_id").collect()
+    assert model.vocabulary.n_distinct == 4001
+    assert ordered.score > 0.5 * ordered.unigram_score
+    assert shuffled.score < shuffled.unigram_score
+
+
+@pytest.mark.parametrize("sizes", [[1], [16], [17], [1, 3, 40, 700, 9000, 70_000]])
+def test_every_leaf_has_a_path_of_its_own_with_its_share_of_the_mass(sizes):
+    masses = 7.0 ** -np.arange(len(sizes))
+    tree = word_classes.ClassTree(masses, np.array(sizes))
+
+    cells, bias_rows, depths = tree.paths(np.arange(sum(sizes)))
+
+    assert len(set(cells[np.cumsum(depths) - 1])) == sum(sizes)
+    shares = np.exp(group_sums(tree.biases[bias_rows, cells % WIDTH], depths))
+    np.testing.assert_allclose(shares, np.repeat(masses, sizes) / (masses @ sizes), rtol=1e-5)
+
+
+def test_untrained_weights_give_the_unigram_model_for_rare_long_and_unknown_words(spark):
+    rows = [(n, f"{prose(n, 200)} {'x' * 70}") for n in range(30)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        model = train_language_model(documents(spark, rows[:20]), MaxEntSettings(head_words=30))
+    scored = score_documents(documents(spark, rows), replace(model, weights=0 * model.weights)).collect()
+    assert [row.score for row in scored] == pytest.approx([row.unigram_score for row in scored], rel=1e-6)
+
+
+@pytest.mark.parametrize("head_words", [250_000, 1])
+def test_the_probabilities_of_all_texts_add_up_to_one(spark, head_words):
     training = documents(spark, enumerate(["", "", "", "", "", "a", "b", "a b"] * 2000))
-    model = train_language_model(training)
+    model = train_language_model(training, MaxEntSettings(head_words=head_words))
     texts, longest = [""], [""]
     for _ in range(8):
         longest = [f"{text} {word}" for text in longest for word in "ab"]
@@ -95,7 +137,8 @@ def test_gradients_of_a_repeated_row_add_up():
 
 def test_only_the_very_words_of_the_head_have_a_rank():
     head = ["the", "", "é", "ab", "ba"]
-    vocabulary = Vocabulary(pa.array(head), np.ones(5), np.arange(5), np.ones(WIDTH * WIDTH), 5, 5)
+    trees = (word_classes.ClassTree(np.ones(1), np.array([n_leaves])) for n_leaves in (6, 1))
+    vocabulary = Vocabulary(pa.array(head), np.ones(5), *trees, 5, 5)
     others = ["th", "the\0", *prose(1, 200).upper().split()]
 
     ranks, _ = vocabulary.look_up(pa.array(head[::-1] + others))
