@@ -35,6 +35,8 @@ class QualityLimits:
     # A document that lost lines is depleted if it is below either limit.
     min_kept_chars: int = 50
     min_kept_share: float = 0.2
+    # However large a host is, max_line_share excuses no line that is in more of its documents than this.
+    line_documents_ceiling: int = 100
 
 
 def judge_documents(docs: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
@@ -123,10 +125,11 @@ def _frequent_lines(lines: DataFrame, profiles: DataFrame, limits: QualityLimits
     """
     per_line = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
     per_host = profiles.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
+    tolerated = F.least(limits.max_line_share * F.col("host_documents"), F.lit(limits.line_documents_ceiling))
     return (
         per_line.where(F.col("documents") > limits.max_line_documents)
         .join(broadcast_if_small(per_host), "host")
-        .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
+        .where(F.col("documents") > tolerated)
         .select("host", "line")
     )
 

@@ -47,3 +47,14 @@ def test_boilerplate_is_counted_per_host_and_depleted_documents_go(spark, tmp_pa
     kept += [row[:2] for row in (elsewhere, *copies)]
     assert cleaned.columns == COLUMNS + CLASHING
     assert bag(cleaned.select("doc_id", "text", "n_chars")) == Counter((n, text, len(text)) for n, text in kept)
+
+
+def test_a_line_of_many_documents_is_boilerplate_however_large_their_host(spark, tmp_path):
+    banners = [(n, f"{prose(n, 24)}\nSign up today.", "portal") for n in range(101)]
+    sayings = [(n, f"{prose(n, 24)}\nTime will tell.", "portal") for n in range(101, 201)]
+    others = [(n, prose(n, 24), "portal") for n in range(201, 12_000)]
+
+    cleaned = clean_documents(Dataset(spark, write_documents(tmp_path, banners + sayings + others))["documents"])
+
+    kept = [(n, prose(n, 24)) for n in range(101)] + [row[:2] for row in sayings + others]
+    assert bag(cleaned.select("doc_id", "text")) == Counter(kept)
