@@ -13,8 +13,9 @@ time. A null or empty text is one end token. A model trained on no rows knows no
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import GOLDEN, as_lists, bounds, from_bytes, group_sums, owners, ranges, utf8_bytes
+from lakeferry.llm.arrays import GOLDEN, as_lists, bounds, from_bytes, owners, ranges, utf8_bytes
 from lakeferry.llm.columns import long_id
 from lakeferry.llm.mixing import BLOCKS_SCHEMA, as_blocks, summed_table
 from lakeferry.llm.word_classes import (
@@ -36,13 +37,20 @@ from lakeferry.llm.word_classes import (
     split_tokens,
 )
 from lakeferry.llm.workers import map_texts
-from lakeferry.runtime import freeze
+from lakeferry.runtime import freeze, shared_folder
+from lakeferry.sources.files import Folder
 
 _STEP_TOKENS = 4096
+# A step is worked through so many rows at a time, which keeps its working arrays in the processor's cache.
+_BLOCK_ROWS = 1 << 12
 # Keeps exp() within single precision.
 _MAX_LOGIT = np.float32(60)
 # A row of weights as one value, which numpy copies at once.
 _WHOLE_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
+_ONES = np.ones(WIDTH, np.float32)
+# A trainer's row is either a block of its changes or a token of the tail.
+_TRAINED_SCHEMA = f"{BLOCKS_SCHEMA}, word string, history binary"
+_TRAINED = pa.schema({"first": pa.int64(), "cells": pa.binary(), "word": pa.string(), "history": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -79,8 +87,9 @@ def train_language_model(docs: DataFrame, settings: MaxEntSettings = MaxEntSetti
 
     In each epoch, every trainer runs mini-batch gradient descent over its share of the corpus. The
     trainers' changes to a row of weights are then averaged by how often each of them used it.
+    The head's trainers hand the tokens of the tail on, so an epoch reads the texts once.
     """
-    context = docs.sparkSession.sparkContext
+    spark, context = docs.sparkSession, docs.sparkSession.sparkContext
     vocabulary, tail = build_vocabulary(count_tokens(docs), settings.head_words)
     reader = context.broadcast(_Reader(settings, vocabulary))
 
@@ -88,28 +97,34 @@ def train_language_model(docs: DataFrame, settings: MaxEntSettings = MaxEntSetti
         wanted = max(context.defaultParallelism, math.ceil(n_tokens / settings.tokens_per_trainer))
         return min(wanted, settings.max_trainers)
 
-    def head_examples(batch: pa.RecordBatch) -> _Examples:
-        return reader.value.read(batch["text"]).examples
+    def head_examples(batch: pa.RecordBatch) -> _Lesson:
+        tokens = reader.value.read(batch["text"])
+        return tokens.examples, [tokens.tail]
 
-    def tail_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (reader.value.read(batch["text"]).tail for batch in batches)
+    def tail_examples(batch: pa.RecordBatch) -> _Lesson:
+        return _tail_examples(batch), []
 
-    texts = docs.select("text")
-    shares = texts.coalesce(n_trainers(vocabulary.n_tokens))
+    shares = docs.select("text").coalesce(n_trainers(vocabulary.n_tokens))
     weights = np.zeros((2, len(settings.features) << settings.hash_bits, WIDTH), np.float32)
-    network = _Network(settings, vocabulary.head_tree, weights[0])
-    _fit(context, network, head_examples, lambda task: map_texts(shares, task, BLOCKS_SCHEMA))
-
-    if n_tail_tokens := vocabulary.n_tokens - int(vocabulary.counts.sum()):
-        # The join groups tokens by word, and a trainer has to see a fair mix of words.
-        tail_shares = (
-            map_texts(texts, tail_task, "word string, history binary")
-            .join(tail.hint("shuffle_hash"), "word")
-            .select("leaf", "history")
-            .repartition(n_trainers(n_tail_tokens))
-        )
-        network = _Network(settings, vocabulary.tail_tree, weights[1])
-        _fit(context, network, _tail_examples, lambda task: tail_shares.mapInArrow(task, BLOCKS_SCHEMA))
+    head_network = _Network(settings, vocabulary.head_tree, weights[0])
+    tail_network = _Network(settings, vocabulary.tail_tree, weights[1])
+    n_tail_tokens = vocabulary.n_tokens - int(vocabulary.counts.sum())
+    for _ in range(settings.epochs):
+        with Folder(spark, shared_folder(spark)).temporary("epoch") as scratch:
+            with _trainer(context, head_network, head_examples) as task:
+                writer = map_texts(shares, task, _TRAINED_SCHEMA).write
+                writer.option("parquet.enable.dictionary", False).parquet(scratch.path)
+            trained = spark.read.schema(_TRAINED_SCHEMA).parquet(scratch.path)
+            _mix_in(head_network, trained)
+            if n_tail_tokens:
+                # The join groups tokens by word, and a trainer has to see a fair mix of words.
+                tail_shares = (
+                    trained.join(tail.hint("shuffle_hash"), "word")
+                    .select("leaf", "history")
+                    .repartition(n_trainers(n_tail_tokens))
+                )
+                with _trainer(context, tail_network, tail_examples) as task:
+                    _mix_in(tail_network, tail_shares.mapInArrow(task, _TRAINED_SCHEMA))
     reader.unpersist()
     return MaxEntModel(settings, vocabulary, tail, weights)
 
@@ -125,23 +140,27 @@ def score_documents(docs: DataFrame, model: MaxEntModel) -> DataFrame:
     tail_network = context.broadcast(_Network(settings, vocabulary.tail_tree, model.weights[1]))
 
     def head_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = head_network.value.aligned_copy()
         log_counts = np.append(0.0, np.log10(reader.value.vocabulary.counts + SMOOTHING))
         for batch in batches:
             examples, tail, n_tokens = reader.value.read(batch["text"])
-            n_tail = group_sums(examples.leaves == 0, n_tokens).astype(np.int64)
+            # Every text has at least its end token, so no range is empty.
+            per_text = partial(np.add.reduceat, indices=bounds(n_tokens)[:-1])
+            n_tail = per_text(examples.leaves == 0, dtype=np.int64)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": n_tokens,
-                    "head_score": group_sums(head_network.value.log_chances(examples), n_tokens),
-                    "head_counts": group_sums(log_counts[examples.leaves], n_tokens),
+                    "head_score": per_text(network.log_chances(examples)),
+                    "head_counts": per_text(log_counts[examples.leaves]),
                     "tail": as_lists(tail.to_struct_array(), n_tail),
                 }
             )
 
     def tail_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = tail_network.value.aligned_copy()
         for batch in batches:
-            scores = tail_network.value.log_chances(_tail_examples(batch))
+            scores = network.log_chances(_tail_examples(batch))
             yield pa.record_batch({"row": batch["row"], "count": batch["count"], "score": scores})
 
     schema = (
@@ -200,9 +219,13 @@ class _Reader:
     def read(self, texts: pa.Array) -> _Tokens:
         words, codes, n_tokens = split_tokens(texts)
         ranks, hashes = self.vocabulary.look_up(words)
-        leaves, symbols, positions = (1 + ranks)[codes], hashes.astype(np.uint32)[codes], ranges(0, n_tokens)
-        reach = max(set().union(*self.settings.features), default=1)
-        histories = np.stack([np.roll(symbols, back) * (positions >= back) for back in range(1, reach + 1)], axis=1)
+        leaves, symbols = _at(1 + ranks, codes), _at(hashes.astype(np.uint32), codes)
+        reach, starts = max(set().union(*self.settings.features), default=1), bounds(n_tokens)[:-1]
+        histories = np.empty((len(codes), reach), np.uint32, order="F")
+        for before in histories.T:
+            before[1:] = symbols[:-1]
+            before[starts] = 0
+            symbols = before
 
         in_tail = np.flatnonzero(leaves == 0)
         packed = from_bytes(pa.binary(), histories[in_tail].ravel(), np.arange(len(in_tail) + 1) * histories[0].nbytes)
@@ -215,46 +238,62 @@ def _tail_examples(batch: pa.RecordBatch) -> _Examples:
     return _Examples(batch["leaf"].to_numpy(), packed.view(np.uint32).reshape(len(batch), -1))
 
 
-def _fit(
-    context: SparkContext,
-    network: "_Network",
-    examples_of: Callable[[pa.RecordBatch], _Examples],
-    on_shares: Callable[[Callable], DataFrame],
-) -> None:
-    """Train `network` in place. `on_shares` runs a task on the batches of each trainer."""
-    for _ in range(network.settings.epochs):
-        shared = context.broadcast(network)
-        sums = summed_table(on_shares(partial(_changes, shared, examples_of)), (len(network.weights), WIDTH + 1))
+# What a trainer makes of a batch: examples for its own tree, and tokens to hand on to the trainers of the tail.
+_Lesson = tuple[_Examples, list[pa.RecordBatch]]
+
+
+@contextmanager
+def _trainer(
+    context: SparkContext, network: "_Network", lesson_of: Callable[[pa.RecordBatch], _Lesson]
+) -> Iterator[Callable]:
+    """The task that trains a copy of `network` on the batches of one trainer."""
+    shared = context.broadcast(network)
+    try:
+        yield partial(_changes, shared, lesson_of)
+    finally:
         shared.unpersist()
-        network.weights += sums[:, :WIDTH] / np.maximum(sums[:, WIDTH:], 1)
 
 
 def _changes(
-    shared: Broadcast, examples_of: Callable[[pa.RecordBatch], _Examples], batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, lesson_of: Callable[[pa.RecordBatch], _Lesson], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One trainer's change to each row of weights times its uses of the row, and those uses."""
+    """The tokens that one trainer hands on, then its change to each row of weights times its uses, and those uses."""
     start = shared.value
-    own = _Network(start.settings, start.tree, start.weights.copy())
+    own = start.aligned_copy()
     uses = np.zeros(len(own.weights), np.int64)
     for batch in batches:
-        own.learn(examples_of(batch), uses)
+        examples, handed_on = lesson_of(batch)
+        own.learn(examples, uses)
+        yield from map(_as_trained, handed_on)
     weight = uses.astype(np.float32)[:, None]
     own.weights -= start.weights
     own.weights *= weight
-    yield as_blocks(np.hstack([own.weights, weight]))
+    yield _as_trained(as_blocks(np.hstack([own.weights, weight])))
+
+
+def _as_trained(batch: pa.RecordBatch) -> pa.RecordBatch:
+    given = batch.schema.names
+    columns = [batch[field.name] if field.name in given else pa.nulls(len(batch), field.type) for field in _TRAINED]
+    return pa.record_batch(columns, schema=_TRAINED)
+
+
+def _mix_in(network: "_Network", trained: DataFrame) -> None:
+    """Move `network` by the mean of its trainers' changes."""
+    sums = summed_table(trained.select("first", "cells").dropna(), (len(network.weights), WIDTH + 1))
+    network.weights += sums[:, :WIDTH] / np.maximum(sums[:, WIDTH:], 1)
 
 
 class _Step(NamedTuple):
     """A mini-batch as decisions, one for each class on the path of each token.
 
     `rows` are the active weight rows by feature and decision, `bias_rows` those of the tree, `outcomes` the cells
-    of the true choices in a flat table of `WIDTH` cells per decision, and `depths` the decisions per token.
+    of the true choices in their block's flat table of `WIDTH` cells per decision, and `tokens` their tokens.
     """
 
     rows: np.ndarray
     bias_rows: np.ndarray
     outcomes: np.ndarray
-    depths: np.ndarray
+    tokens: np.ndarray
 
 
 class _Network:
@@ -267,68 +306,139 @@ class _Network:
     def _tables(self) -> np.ndarray:
         return self.weights.reshape(len(self.settings.features), -1, WIDTH)
 
+    def aligned_copy(self) -> "_Network":
+        """A network with weights of its own, laid out for quick access."""
+        weights = _empty_rows(len(self.weights))
+        weights[:] = self.weights
+        return _Network(self.settings, self.tree, weights)
+
     def log_chances(self, examples: _Examples) -> np.ndarray:
         """Per token, log10 P(leaf | history)."""
         scores = []
-        for rows, bias_rows, outcomes, depths in self._steps(examples):
-            odds, totals = self._odds(rows, bias_rows)
-            scores.append(group_sums(np.log10(odds.ravel()[outcomes].astype(np.float64) / totals), depths))
+        for rows, bias_rows, outcomes, tokens in self._steps(examples):
+            chances = np.empty(len(outcomes))
+            for block in _blocks(len(outcomes)):
+                odds, totals = self._odds(rows[:, block], bias_rows[block])
+                np.divide(_at(odds.ravel(), outcomes[block]), totals, out=chances[block], dtype=np.float64)
+            scores.append(np.bincount(tokens, np.log10(chances, out=chances)))
         return np.concatenate(scores)
 
     def learn(self, examples: _Examples, uses: np.ndarray) -> None:
         """Take gradient steps on all `examples`, counting in `uses` how often each row takes part."""
         settings, uses_by_feature = self.settings, uses.reshape(len(self._tables), -1)
         for rows, bias_rows, outcomes, _ in self._steps(examples):
-            gradient, totals = self._odds(rows, bias_rows)
-            gradient *= (1 / totals)[:, None]
-            gradient.ravel()[outcomes] -= 1
+            gradient = _empty_rows(len(outcomes))
+            for block in _blocks(len(outcomes)):
+                odds, totals = self._odds(rows[:, block], bias_rows[block])
+                chances = np.multiply(odds, _per_cell(1 / totals), out=gradient[block])
+                chances.ravel()[outcomes[block]] -= 1
             for table, table_uses, table_rows in zip(self._tables, uses_by_feature, rows, strict=True):
                 active, counts, sums = _sums_by_row(table_rows, gradient)
-                table_uses[active] = so_far = table_uses[active] + counts
-                decayed = settings.learning_rate / (settings.prior_tokens + so_far)
-                sums *= np.minimum(decayed, settings.max_move / counts).astype(np.float32)[:, None]
-                moved = np.subtract(table.take(active, axis=0), sums, out=sums)
-                table.view(_WHOLE_ROW).put(active, moved.view(_WHOLE_ROW))
+                table_uses[active] = so_far = _at(table_uses, active) + counts
+                decayed = settings.learning_rate / (settings.prior_tokens + so_far.astype(np.float32))
+                self._descend(table, active, sums, np.minimum(decayed, settings.max_move / counts.astype(np.float32)))
 
     def _steps(self, examples: _Examples) -> Iterator[_Step]:
         features, bits = self.settings.features, self.settings.hash_bits
-        leaves = pa.array(examples.leaves).dictionary_encode()
-        paths, codes = self.tree.paths(leaves.dictionary.to_numpy()), leaves.indices.to_numpy()
-        starts = bounds(paths.depths)
-        # Numpy sorts numbers of up to 16 bits in linear time.
-        row_type = np.min_scalar_type((1 << bits) - 1)
+        paths, starts, codes = self.tree.shared_paths(examples.leaves)
         for first in range(0, len(codes), _STEP_TOKENS):
             tokens = slice(first, first + _STEP_TOKENS)
-            depths = paths.depths.take(codes[tokens])
-            decisions = ranges(starts.take(codes[tokens]), depths)
-            cells, token_of = paths.cells.take(decisions), owners(depths)
+            depths = _at(paths.depths, codes[tokens])
+            token_of = owners(depths)
+            numbers = np.arange(len(token_of))
+            decisions = _at(_at(starts, codes[tokens]) - bounds(depths)[:-1], token_of)
+            decisions += numbers
+            cells = _at(paths.cells, decisions)
             classes = cells // WIDTH
-            rows = np.empty((len(features), len(cells)), row_type)
-            for number, distances in enumerate(features):
+            outcomes = (numbers & (_BLOCK_ROWS - 1)) * WIDTH + (cells - classes * WIDTH)
+            class_hashes = classes.astype(np.uint64) * GOLDEN
+            rows = np.empty((len(features), len(cells)), np.uint64)
+            for hashes, distances in zip(rows, features, strict=True):
                 history = np.zeros(len(depths), np.uint64)
                 for back in distances:
                     history = (history + examples.histories[tokens, back - 1]) * GOLDEN
-                rows[number] = ((history.take(token_of) + classes.view(np.uint64)) * GOLDEN) >> np.uint64(64 - bits)
-            outcomes = cells + (np.arange(len(cells)) - classes) * WIDTH
-            yield _Step(rows, paths.bias_rows.take(decisions), outcomes, depths)
+                _at(history * GOLDEN, token_of, hashes)
+                hashes += class_hashes
+                hashes >>= np.uint64(64 - bits)
+            yield _Step(rows.view(np.int64), _at(paths.bias_rows, decisions), outcomes, token_of)
 
     def _odds(self, rows: np.ndarray, bias_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per decision, the exponentials of its `WIDTH` logits and their total."""
-        logits = self.tree.biases.take(bias_rows, axis=0)
+        """Per decision of a block, the exponentials of its `WIDTH` logits, in the workspace, and their total."""
+        logits, weights = self._workspace[:, : len(bias_rows)]
+        _at(self.tree.biases, bias_rows, logits)
         for table, table_rows in zip(self._tables, rows, strict=True):
-            logits += table.take(table_rows, axis=0)
-        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        return odds, odds @ np.ones(WIDTH, np.float32)
+            logits += _at(table, table_rows, weights)
+        if logits.max() > _MAX_LOGIT or logits.min() < -_MAX_LOGIT:
+            logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+        odds = np.exp(logits, out=logits)
+        return odds, odds @ _ONES
+
+    def _descend(self, table: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rates: np.ndarray) -> None:
+        """Move each of the distinct `rows` of `table` against its gradient, at its own rate."""
+        for block in _blocks(len(rows)):
+            moves, moved = self._workspace[:, : len(rows[block])]
+            np.multiply(gradient[block], _per_cell(rates[block]), out=moves)
+            _store(table, rows[block], np.subtract(_at(table, rows[block], moved), moves, out=moved))
+
+    @cached_property
+    def _workspace(self) -> np.ndarray:
+        return _empty_rows(2 * _BLOCK_ROWS).reshape(2, _BLOCK_ROWS, WIDTH)
+
+
+def _blocks(n_rows: int) -> Iterator[slice]:
+    return (slice(first, first + _BLOCK_ROWS) for first in range(0, n_rows, _BLOCK_ROWS))
+
+
+def _empty_rows(n_rows: int) -> np.ndarray:
+    """A table each row of which lies in one cache line instead of across two."""
+    memory = np.empty((n_rows + 1) * _WHOLE_ROW.itemsize, np.uint8)
+    return np.ndarray((n_rows, WIDTH), np.float32, memory, -memory.ctypes.data % _WHOLE_ROW.itemsize)
+
+
+def _at(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """`values[places]` for places known to exist. Numpy's check of them would double the time."""
+    return values.take(places, 0, out, "clip")
+
+
+def _store(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    table.view(_WHOLE_ROW).ravel()[rows] = values.view(_WHOLE_ROW).ravel()
+
+
+def _per_cell(factors: np.ndarray) -> np.ndarray:
+    """Each row's factor in all its cells. Numpy is slow to broadcast over rows this short."""
+    return factors.repeat(WIDTH).reshape(-1, WIDTH)
 
 
 def _sums_by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct `rows`, how often each occurs, and the sum of its gradients, from one running sum in row order."""
-    order = rows.argsort(kind="stable")
-    ordered = rows[order]
-    lasts = np.flatnonzero(np.append(ordered[1:] != ordered[:-1], True))
+    """The distinct `rows`, how often each occurs, and the sum of its gradients.
+
+    Most rows occur once or twice. Only further occurrences go through a running sum, which is slow and less exact.
+    """
+    ordered, order = _sorted_with_places(rows)
+    edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
+    firsts, counts = edges[:-1], edges[1:] - edges[:-1]
+    sums = _at(gradient, _at(order, firsts), _empty_rows(len(firsts)))
+
+    repeated = np.flatnonzero(counts > 1)
+    seconds, n_further = _at(firsts, repeated) + 1, _at(counts, repeated) - 2
+    totals = _at(sums, repeated)
+    totals += _at(gradient, _at(order, seconds))
+
+    often = np.flatnonzero(n_further > 0)
+    n_further = _at(n_further, often)
     # Taken as complex numbers, cells are added two at a time.
-    running = gradient.view(np.complex64).take(order, axis=0)
-    upto = running.cumsum(axis=0, out=running).view(np.float32).take(lasts, axis=0)
-    sums = upto.copy()
-    sums[1:] -= upto[:-1]
-    return ordered[lasts].astype(np.intp), np.diff(lasts, prepend=-1), sums
+    running = _at(gradient, _at(order, ranges(_at(seconds, often) + 1, n_further))).view(np.complex64)
+    upto = _at(running.cumsum(axis=0, out=running).view(np.float32), n_further.cumsum() - 1)
+    upto[1:] -= upto[:-1].copy()
+    _store(totals, often, _at(totals, often) + upto)
+    _store(sums, repeated, totals)
+    return _at(ordered, firsts).astype(np.intp), counts, sums
+
+
+def _sorted_with_places(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`rows` in order, and the place that each came from. Sorting both as one number is quicker than `argsort`."""
+    place_bits = len(rows).bit_length()
+    key_type = np.int32 if int(rows.max()).bit_length() + place_bits < 32 else np.int64
+    keys = rows.astype(key_type) << place_bits | np.arange(len(rows), dtype=key_type)
+    keys.sort()
+    return keys >> place_bits, keys & ((1 << place_bits) - 1)

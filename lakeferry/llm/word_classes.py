@@ -26,6 +26,8 @@ WIDTH = 16
 SMOOTHING = 0.1
 
 _MAX_HEAD_WORD_BYTES = 64
+# A worker keeps all paths of a tree with up to so many leaves, in about 13 MB. Others are computed for each batch.
+_MAX_KEPT_PATHS = 1 << 18
 # Spark's increasing ids hold the number of the partition above so many bits.
 _ROW_BITS = 33
 
@@ -70,6 +72,19 @@ class ClassTree:
         rows = self._uneven.searchsorted(classes)
         return Paths(cells, np.where(self._uneven.take(rows, mode="clip") == classes, rows, len(self._uneven)), depths)
 
+    def shared_paths(self, leaves: np.ndarray) -> tuple[Paths, np.ndarray, np.ndarray]:
+        """For leaves that repeat: distinct paths, where each of them starts, and the number of each leaf's path."""
+        if self.n_leaves <= _MAX_KEPT_PATHS:
+            return *self._all_paths, leaves
+        encoded = pa.array(leaves).dictionary_encode()
+        paths = self.paths(encoded.dictionary.to_numpy())
+        return paths, bounds(paths.depths), encoded.indices.to_numpy()
+
+    @cached_property
+    def _all_paths(self) -> tuple[Paths, np.ndarray]:
+        paths = Paths(*(values.astype(np.int32) for values in self.paths(np.arange(self.n_leaves))))
+        return paths, bounds(paths.depths)
+
     def _mass_before(self, leaves: np.ndarray | list[int]) -> np.ndarray:
         return np.interp(leaves, self._run_edges, self._mass_edges)
 
@@ -132,7 +147,9 @@ class Vocabulary:
         if not len(self.words):
             return np.full(len(words), -1)
         hashes, ranks = self._by_hash
-        guesses = ranks.take(hashes.searchsorted(word_hashes), mode="clip")
+        # Searches in ascending order find their part of the head in the processor's cache.
+        order, guesses = word_hashes.argsort(), np.empty(len(words), ranks.dtype)
+        guesses[order] = ranks.take(hashes.searchsorted(word_hashes.take(order)), mode="clip")
         return np.where(pc.equal(self.words.take(guesses), words).to_numpy(zero_copy_only=False), guesses, -1)
 
     @cached_property

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakeferry.llm import queries, word_classes
+from lakeferry.llm import maxent_lm, queries, word_classes
 from lakeferry.llm.arrays import group_sums
 from lakeferry.llm.maxent_lm import MaxEntSettings, _sums_by_row, score_documents, train_language_model
 from lakeferry.llm.word_classes import WIDTH, Vocabulary
@@ -135,6 +135,35 @@ def test_gradients_of_a_repeated_row_add_up():
     assert sums == pytest.approx(np.stack([gradient[rows == row].sum(axis=0) for row in active]), abs=1e-3)
 
 
+def test_rare_rows_stay_out_of_the_running_sum():
+    rows = np.array([0] * 1000 + [1, 2, 2], np.uint16)
+    gradient = np.outer(np.where(rows == 0, 1, 2.0**-20), np.ones(WIDTH)).astype(np.float32)
+
+    active, _, sums = _sums_by_row(rows, gradient)
+
+    assert dict(zip(active, sums[:, 0], strict=True)) == {0: 1000, 1: 2.0**-20, 2: 2.0**-19}
+
+
+def test_an_epoch_reads_the_texts_once_for_both_trees(spark, monkeypatch):
+    passes, map_texts = [], maxent_lm.map_texts
+    monkeypatch.setattr(maxent_lm, "map_texts", lambda *args: passes.append(args) or map_texts(*args))
+
+    model = train_language_model(documents(spark, [(1, prose(1, 200))]), MaxEntSettings(head_words=5))
+
+    assert len(passes) == 1
+    assert model.weights[0].any() and model.weights[1].any()
+
+
+@pytest.mark.parametrize("n_leaves", [1000, 1_000_000])
+def test_shared_paths_are_the_paths_of_their_leaves(n_leaves):
+    tree, leaves = word_classes.ClassTree(np.ones(1), np.array([n_leaves])), np.array([7, n_leaves - 1, 0, 7])
+
+    paths, starts, codes = tree.shared_paths(leaves)
+
+    cells = np.concatenate([paths.cells[starts[code] : starts[code + 1]] for code in codes])
+    assert cells.tolist() == tree.paths(leaves).cells.tolist()
+
+
 def test_only_the_very_words_of_the_head_have_a_rank():
     head = ["the", "", "é", "ab", "ba"]
     trees = (word_classes.ClassTree(np.ones(1), np.array([n_leaves])) for n_leaves in (6, 1))
