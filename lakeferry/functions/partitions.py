@@ -56,6 +56,16 @@ def row_folder_name(value: Column) -> Column:
     return F.when(value.rlike(rf"\A{_PLAIN_VALUE}\z"), value).otherwise(digest)
 
 
+def partition_folder_name(partition: Partition) -> str:
+    """One folder name for all the values of a partition."""
+    return folder_name(_key(partition))
+
+
+def row_partition_folder_name(columns: Sequence[str]) -> Column:
+    """The `partition_folder_name` of each row's partition."""
+    return row_folder_name(F.expr(_row_key(columns)))
+
+
 def _is_listed(expression: str, texts: Collection[str]) -> Column:
     return F.expr(f"{expression} in ({', '.join(map(text_literal, sorted(texts)))})") if texts else F.lit(False)
 

@@ -6,7 +6,8 @@ next round starts only when they are journalled, so no later batch is written ah
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -14,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.partitions import in_partitions
+from lakeferry.jobs.backlog_loader import BacklogLoader
 from lakeferry.jobs.deployment import Deployment
 from lakeferry.jobs.loader import Loader, LoadResult
 from lakeferry.jobs.replicate import RunReport, journal_run, plan_run
 from lakeferry.model import Load, SourceBatch
 from lakeferry.plans.shared_files import sharing_runs, waits_for
-from lakeferry.runtime import collect_bounded
+from lakeferry.runtime import collect_bounded, shared_folder
 from lakeferry.sources.control import ControlStore
+from lakeferry.sources.files import Folder
 
 BATCH_RUN_SCHEMA = """
     source_system string, round_no int, batch_id string, files bigint, files_left bigint, blocked boolean"""
@@ -42,8 +45,14 @@ def drain_backlog(deployment: Deployment, environment: str) -> tuple[list[BatchR
 
     Returns the turns taken, and a report for each time the journal was written.
     """
-    loader, backlog = deployment.loader(environment), _Backlog(deployment.control)
+    with Folder(deployment.spark, shared_folder(deployment.spark)).temporary("backlog") as scratch:
+        return _drain(deployment, partial(BacklogLoader, deployment, environment, scratch))
+
+
+def _drain(deployment: Deployment, new_loader: Callable[[], BacklogLoader]) -> tuple[list[BatchRun], list[RunReport]]:
+    loader, backlog = new_loader(), _Backlog(deployment.control)
     runs, reports = [], []
+    loader.expect(backlog.within_reach(runs, loader))
     for round_no in count(1):
         while turns := backlog.next_turns(runs, round_no):
             results = _load(loader, [backlog.loads[turn] for turn in turns])
@@ -51,7 +60,10 @@ def drain_backlog(deployment: Deployment, environment: str) -> tuple[list[BatchR
             reports.append(journal_run(deployment.control, pending, results))
             runs += _batch_runs(pending, results, round_no)
             if not backlog.sharing.isdisjoint(turns):
-                backlog = _Backlog(deployment.control)
+                earlier, backlog = backlog, _Backlog(deployment.control)
+                if backlog.has_files_beyond(earlier):
+                    loader = new_loader()
+                    loader.expect(backlog.within_reach(runs, loader))
         if not runs or runs[-1].round_no < round_no:
             return runs, reports
 
@@ -66,11 +78,28 @@ class _Backlog:
         for load in plan.loads:
             self.loads[SourceBatch(load.batch_id, load.source_system)].append(load)
 
+    def has_files_beyond(self, earlier: "_Backlog") -> bool:
+        """Whether files have become pending since `earlier`. What was read ahead may lack their rows."""
+        return not self.pending.join(earlier.pending, ["batch_id", "file_id"], "anti").isEmpty()
+
+    def within_reach(self, done: Sequence[BatchRun], loader: Loader) -> list[Load]:
+        """The loads still to come, up to each source's first batch that is bound to block it."""
+        unmarkable = self.pending.where(~F.col("markable")).select(*SourceBatch._fields).distinct()
+        faulty = loader.problems([load for loads in self.loads.values() for load in loads])
+        blocking = {SourceBatch(*row) for row in collect_bounded(unmarkable, "pending batches")}
+        blocking |= {SourceBatch(load.batch_id, load.source_system) for load in faulty}
+        loads, blocked = [], {run.source_system for run in done if run.blocked}
+        for turn in sorted(self._waiting(done)):
+            if turn.source_system not in blocked:
+                loads += self.loads[turn]
+            if turn in blocking and turn not in self.sharing:
+                blocked.add(turn.source_system)
+        return loads
+
     def next_turns(self, done: Sequence[BatchRun], round_no: int) -> list[SourceBatch]:
         """The round's next turns that cannot clear each other's files; normally all that are left."""
         resting = {run.source_system for run in done if run.blocked or run.round_no == round_no}
-        waiting = self.loads.keys() - {(run.batch_id, run.source_system) for run in done}
-        oldest = {turn.source_system: turn for turn in sorted(waiting, reverse=True)}
+        oldest = {turn.source_system: turn for turn in sorted(self._waiting(done), reverse=True)}
         turns, disturbed = [], set()
         for turn in map(oldest.get, sorted(oldest.keys() - resting)):
             if turn in self.sharing:
@@ -80,6 +109,9 @@ class _Backlog:
             turns.append(turn)
         return turns
 
+    def _waiting(self, done: Sequence[BatchRun]) -> set[SourceBatch]:
+        return self.loads.keys() - {(run.batch_id, run.source_system) for run in done}
+
 
 def _load(loader: Loader, turns: Sequence[Sequence[Load]]) -> list[LoadResult]:
     """Being blocked is final, so a source whose shared write was refused gets one try of its own."""

@@ -102,8 +102,8 @@ def raise_on_failure(results: Iterable[LoadResult]) -> None:
 
 
 # Per load, the rows of its published slice and those of them that it appends.
-_Sizes = Mapping[Load, tuple[int, int]]
-_Write = Callable[[_Sizes, Sequence[Load]], list[LoadResult]]
+Sizes = Mapping[Load, tuple[int, int]]
+_Write = Callable[[Sizes, Sequence[Load]], list[LoadResult]]
 
 
 class Loader:
@@ -185,7 +185,7 @@ class Loader:
             by_table(turn, lambda feed: self.warehouse.qualified_name(feed.target), partial(self._store, write, sizes))
         return [results[load] for load in loads]
 
-    def _store(self, write: _Write, sizes: _Sizes, loads: Sequence[Load]) -> list[LoadResult]:
+    def _store(self, write: _Write, sizes: Sizes, loads: Sequence[Load]) -> list[LoadResult]:
         """Write the loads of one target together, and again without those whose rows turn out to be at fault.
 
         Bad rows are looked for without writing. If there are none and the warehouse blames none, it is the
@@ -205,27 +205,33 @@ class Loader:
             return [result for half in _halves(loads) for result in self._store(write, sizes, half)]
         return [LoadResult(load, FAILED, message, failed_with_others=True) for load in loads]
 
+    def _lake_for(self, loads: Sequence[Load]) -> Tables:
+        return self.lake
+
     def _incoming(self, loads: Sequence[Load]) -> DataFrame:
-        return incoming_rows(self.lake, loads, self.warehouse.schema(loads[0].feed.target))
+        return incoming_rows(self._lake_for(loads), loads, self.warehouse.schema(loads[0].feed.target))
 
     def _evaluate(self, loads: Sequence[Load]) -> None:
         self._incoming(loads).write.format("noop").mode("append").save()
 
-    def _write(self, sizes: _Sizes, loads: Sequence[Load]) -> list[LoadResult]:
-        started = time.monotonic()
+    def _replace(self, loads: Sequence[Load]) -> None:
         self.warehouse.replace(loads[0].feed.target, loads, self._incoming(loads))
+
+    def _write(self, sizes: Sizes, loads: Sequence[Load]) -> list[LoadResult]:
+        started = time.monotonic()
+        self._replace(loads)
         # Even a load without rows takes its delete's time.
         per_row = (time.monotonic() - started) / sum(sizes[load][1] + 1 for load in loads)
         return [
             LoadResult(load, SUCCESS, SUCCESS_MESSAGE, *sizes[load], per_row * (sizes[load][1] + 1)) for load in loads
         ]
 
-    def _count_and_write(self, sizes: _Sizes, loads: Sequence[Load]) -> list[LoadResult]:
+    def _count_and_write(self, sizes: Sizes, loads: Sequence[Load]) -> list[LoadResult]:
         deleted = dict(collect_bounded(superseded_rows(self.warehouse, loads).groupBy(SLICE).count(), "slices"))
         results = self._write(sizes, loads)
         return [replace(result, deleted_rows=deleted.get(result.load.slice_name, 0)) for result in results]
 
-    def _published_sizes(self, loads: Sequence[Load]) -> _Sizes:
+    def _published_sizes(self, loads: Sequence[Load]) -> Sizes:
         """One scan of the loads' published table. Batches that none of them names are counted together."""
         slices = {load.slice_name for load in loads} - {None}
         cells = {load.cell for load in loads if load.mode != FULL and load.slice_name is not None}
@@ -240,13 +246,19 @@ class Loader:
         }
 
 
-def _find_faults(read: Callable[[Sequence[Load]], None], loads: Sequence[Load]) -> list[LoadResult]:
-    """The loads on which `read` fails. They are tried together, then in halves, down to those at fault."""
+def fault_of(read: Callable[[Sequence[Load]], None], loads: Sequence[Load]) -> str | None:
+    """Run `read` on `loads`. Returns the message with which it fails, or None."""
     try:
         read(loads)
-        return []
     except _LOAD_FAULTS as error:
-        message = _fault_text(error)
+        return _fault_text(error)
+    return None
+
+
+def _find_faults(read: Callable[[Sequence[Load]], None], loads: Sequence[Load]) -> list[LoadResult]:
+    """The loads on which `read` fails. They are tried together, then in halves, down to those at fault."""
+    if (message := fault_of(read, loads)) is None:
+        return []
     if len(loads) == 1:
         return [LoadResult(loads[0], FAILED, message)]
     return [result for half in _halves(loads) for result in _find_faults(read, half)]

@@ -58,6 +58,16 @@ def select_list_problem(
     return None
 
 
+def keeps_slice(spark: SparkSession, lake: Tables, source: TableRef, select_list: str) -> bool:
+    """Whether the select list hands on the very slice column of `source`, so that no row can change its slice."""
+    no_rows = local_frame(spark, [], lake.schema(source))
+    try:
+        _select(no_rows, source.name, select_list).select(no_rows[SLICE])
+    except PySparkException:
+        return False
+    return True
+
+
 def _aligned(published: DataFrame, target: StructType) -> DataFrame:
     given, wanted = _signature(published.schema, with_types=False), _signature(target, with_types=False)
     return published.select(*map(quoted, target.names)) if given != wanted and set(given) == set(wanted) else published

@@ -15,7 +15,7 @@ from typing import Self, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -35,7 +35,7 @@ Transform = Callable[[DataFrame], DataFrame]
 Scope = Collection[str | None] | None
 
 _DEFINITION = "_definition"
-_FOLDER, _FILE = "partition", "_file"
+_FOLDER, _FILE, _GROUP = "partition", "_file", "_group"
 
 
 @dataclass(frozen=True)
@@ -115,13 +115,21 @@ class ParquetTable:
         """Put `rows` in place of `partitions`, which are not read."""
         self.rewrite(lambda held: rows, (), discard=partitions)
 
-    def replace_where(self, condition: Column, rows: DataFrame, partitions: Scope = None, discard: Scope = ()) -> None:
+    def replace_where(
+        self,
+        condition: Column,
+        rows: DataFrame,
+        partitions: Scope = None,
+        discard: Scope = (),
+        apart_by: Column | None = None,
+    ) -> None:
         """Delete the rows of `partitions` for which `condition` is true and all those of `discard`; add `rows`."""
         self.rewrite(
             lambda held: replace_rows(held, condition, rows),
             partitions,
             affected=lambda held: held.where(condition),
             discard=discard,
+            apart_by=apart_by,
         )
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -134,12 +142,19 @@ class ParquetTable:
         )
 
     def rewrite(
-        self, change: Transform, partitions: Scope = None, *, affected: Transform | None = None, discard: Scope = ()
+        self,
+        change: Transform,
+        partitions: Scope = None,
+        *,
+        affected: Transform | None = None,
+        discard: Scope = (),
+        apart_by: Column | None = None,
     ) -> None:
         """Replace the rows of `partitions` by `change(those rows)`, in one step.
 
         `affected` selects the rows that `change` needs to see; files without any stay as they are.
         `discard` names partitions to drop unread in the same step.
+        Written rows that differ in the text `apart_by` never share a file.
 
         If another writer alters the files that `change` has to see, the work is redone on its result, so
         neither change is lost.
@@ -150,7 +165,7 @@ class ParquetTable:
 
         def attempt() -> bool:
             number, seen = self._switch.settle(), needed_files()
-            stage = self._stage(change(self._scan_files(seen)), self.schema, self.layout)
+            stage = self._stage(change(self._scan_files(seen)), self.schema, self.layout, apart_by)
             while not self._switch.swap(number, seen | self._files(self._folders(discard)), stage):
                 number = self._switch.settle()
                 if needed_files() != seen:
@@ -193,16 +208,32 @@ class ParquetTable:
     def _scan_files(self, files: Collection[str]) -> DataFrame:
         return self._scan(files).drop(_FILE)
 
-    def _stage(self, rows: DataFrame, schema: StructType, layout: Layout) -> str:
+    def _stage(self, rows: DataFrame, schema: StructType, layout: Layout, apart_by: Column | None = None) -> str:
         rows = rows.select(schema.names)
         given, wanted = rows.schema.simpleString(), schema.simpleString()
         if given.lower() != wanted.lower():
             raise TypeError(f"Cannot store {given} in {self._root.path}, which holds {wanted}")
 
         value = F.lit("all") if layout.partition_by is None else F.col(layout.partition_by)
-        rows = rows.withColumn(_FOLDER, row_folder_name(value))
-        rows = in_key_ranges(rows, _FOLDER, *layout.sort_by) if layout.ranged else rebalance(rows, _FOLDER)
+        folders = {_FOLDER: row_folder_name(value)} | ({} if apart_by is None else {_GROUP: row_folder_name(apart_by)})
+        rows = rows.withColumns(folders)
+        rows = in_key_ranges(rows, *folders, *layout.sort_by) if layout.ranged else rebalance(rows, *folders)
         stage = self._switch.new_stage()
-        writer = rows.sortWithinPartitions(_FOLDER, *layout.sort_by).write.partitionBy(_FOLDER)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{self._root.path}/{stage}")
+        writer = rows.sortWithinPartitions(*folders, *layout.sort_by).write.partitionBy(*folders)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        if apart_by is None:
+            writer.parquet(f"{self._root.path}/{stage}")
+        else:
+            _write_groups(writer, Folder(self.spark, f"{self._root.path}/{stage}"))
         return stage
+
+
+def _write_groups(writer: DataFrameWriter, stage: Folder) -> None:
+    """Spark gives each group a subfolder of its partition. Move its files up, with the group in their names."""
+    with stage.temporary("_groups") as written:
+        writer.parquet(written.path)
+        for path in written.glob(f"{_FOLDER}=*/{_GROUP}=*/*.parquet"):
+            partition, group, name = path.split("/")
+            stage.make_folder(partition)
+            if not written.rename(path, f"../{partition}/{group.removeprefix(f'{_GROUP}=')}.{name}"):
+                raise OSError(f"Could not move {path} to {stage.path}")

@@ -1,14 +1,16 @@
 """What a load needs from a warehouse, and a warehouse made of Parquet tables."""
 
 from collections.abc import Collection, Sequence
-from typing import Protocol
+from copy import copy
+from typing import Protocol, Self
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.predicates import in_parts
-from lakeferry.model import BATCH, FULL, SLICE, Cell, Load, TableRef
+from lakeferry.functions.predicates import in_cells, in_parts, is_marked_in
+from lakeferry.model import BATCH, FULL, INCR_PURGE, INCREMENTAL_MODES, SLICE, Cell, Load, TableRef
 from lakeferry.operators.replace import superseded
 from lakeferry.sinks.parquet_table import Layout, ParquetTable
 from lakeferry.sources.lake import Tables, is_plain_name
@@ -55,6 +57,16 @@ class ParquetWarehouse:
         self._folder = f"{root.rstrip('/')}/{quote(database, safe='')}"
         self._ignore_schemas = ignore_schemas
         self._tables: dict[str, ParquetTable] = {}
+        self._expected: Sequence[Load] = ()
+
+    def expecting(self, loads: Sequence[Load]) -> Self:
+        """This warehouse for a series of `loads`. Its writes keep what each of them will delete in files apart.
+
+        A slice is then rewritten once for the whole series, instead of once per load.
+        """
+        prepared = copy(self)
+        prepared._expected = [load for load in loads if load.mode in INCREMENTAL_MODES and load.slice_name is not None]
+        return prepared
 
     def create(self, name: str, content: DataFrame | StructType, schema: str | None = None) -> ParquetTable:
         """Create a target with the given rows or columns, unless it exists."""
@@ -100,7 +112,21 @@ class ParquetWarehouse:
             incoming,
             partitions={load.slice_name for load in partly},
             discard={load.slice_name for load in loads if load.mode == FULL},
+            apart_by=self._deleted_together(table, partly),
         )
 
+    def _deleted_together(self, table: TableRef, running: Sequence[Load]) -> Column | None:
+        """A name for each group of rows that an expected load deletes from the slices of the `running` ones."""
+        name, slices = self.qualified_name(table), {load.slice_name for load in running}
+        loads = [
+            load
+            for load in self._expected
+            if load.slice_name in slices and self.qualified_name(load.feed.target) == name
+        ]
+        if set(loads) <= set(running):
+            return None
+        is_purged = is_marked_in({load.slice_name for load in loads if load.mode == INCR_PURGE})
+        return F.when(is_purged, "marked").when(in_cells({load.cell for load in loads}), F.col(BATCH).cast("string"))
+
     def _name_parts(self, table: TableRef) -> Sequence[str | None]:
         return [table.name] if self._ignore_schemas or table.schema is None else table
