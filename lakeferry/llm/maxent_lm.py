@@ -31,6 +31,7 @@ from lakeferry.llm.word_classes import (
     SMOOTHING,
     WIDTH,
     ClassTree,
+    Paths,
     Vocabulary,
     build_vocabulary,
     count_tokens,
@@ -42,12 +43,13 @@ from lakeferry.sources.files import Folder
 
 _STEP_TOKENS = 4096
 # A step is worked through so many rows at a time, which keeps its working arrays in the processor's cache.
-_BLOCK_ROWS = 1 << 12
+_BLOCK_ROWS = 1 << 14
 # Keeps exp() within single precision.
 _MAX_LOGIT = np.float32(60)
 # A row of weights as one value, which numpy copies at once.
 _WHOLE_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
 _ONES = np.ones(WIDTH, np.float32)
+_ROW_STARTS = np.arange(_BLOCK_ROWS) * WIDTH
 # A trainer's row is either a block of its changes or a token of the tail.
 _TRAINED_SCHEMA = f"{BLOCKS_SCHEMA}, word string, history binary"
 _TRAINED = pa.schema({"first": pa.int64(), "cells": pa.binary(), "word": pa.string(), "history": pa.binary()})
@@ -260,12 +262,12 @@ def _changes(
     """The tokens that one trainer hands on, then its change to each row of weights times its uses, and those uses."""
     start = shared.value
     own = start.aligned_copy()
-    uses = np.zeros(len(own.weights), np.int64)
+    uses = np.zeros(len(own.weights), np.float32)
     for batch in batches:
         examples, handed_on = lesson_of(batch)
         own.learn(examples, uses)
         yield from map(_as_trained, handed_on)
-    weight = uses.astype(np.float32)[:, None]
+    weight = uses[:, None]
     own.weights -= start.weights
     own.weights *= weight
     yield _as_trained(as_blocks(np.hstack([own.weights, weight])))
@@ -286,14 +288,13 @@ def _mix_in(network: "_Network", trained: DataFrame) -> None:
 class _Step(NamedTuple):
     """A mini-batch as decisions, one for each class on the path of each token.
 
-    `rows` are the active weight rows by feature and decision, `bias_rows` those of the tree, `outcomes` the cells
-    of the true choices in their block's flat table of `WIDTH` cells per decision, and `tokens` their tokens.
+    `rows` are the active weight rows by feature and decision, `bias_rows` those of the tree, and `outcomes` the
+    true choices among the `WIDTH` cells of each decision.
     """
 
     rows: np.ndarray
     bias_rows: np.ndarray
     outcomes: np.ndarray
-    tokens: np.ndarray
 
 
 class _Network:
@@ -314,79 +315,94 @@ class _Network:
 
     def log_chances(self, examples: _Examples) -> np.ndarray:
         """Per token, log10 P(leaf | history)."""
-        scores = []
-        for rows, bias_rows, outcomes, tokens in self._steps(examples):
-            chances = np.empty(len(outcomes))
-            for block in _blocks(len(outcomes)):
-                odds, totals = self._odds(rows[:, block], bias_rows[block])
-                np.divide(_at(odds.ravel(), outcomes[block]), totals, out=chances[block], dtype=np.float64)
-            scores.append(np.bincount(tokens, np.log10(chances, out=chances)))
-        return np.concatenate(scores)
+        paths, starts, codes = self.tree.shared_paths(examples.leaves)
+        firsts, depths, scores = _at(starts, codes), _at(paths.depths, codes).astype(np.int8), np.empty(len(codes))
+        for tokens in _blocks(len(codes)):
+            # With the longest paths first, the tokens that reach a level are a slice.
+            order = np.argsort(-depths[tokens], kind="stable")
+            contexts = self._contexts(examples.histories[tokens]).take(order, 1, mode="clip")
+            roots, logs = _at(firsts[tokens], order), np.zeros(len(order))
+            for level in range(depths[tokens].max()):
+                deep = slice(np.count_nonzero(depths[tokens] > level))
+                rows, bias_rows, outcomes = self._step(contexts[:, deep], paths, roots[deep] + level)
+                odds = self._odds(rows, bias_rows, self._workspace[1, deep])
+                logs[deep] += np.log(np.divide(_at(odds.ravel(), _flat(outcomes)), odds @ _ONES, dtype=np.float64))
+            scores[tokens][order] = logs / math.log(10)
+        return scores
 
     def learn(self, examples: _Examples, uses: np.ndarray) -> None:
         """Take gradient steps on all `examples`, counting in `uses` how often each row takes part."""
         settings, uses_by_feature = self.settings, uses.reshape(len(self._tables), -1)
-        for rows, bias_rows, outcomes, _ in self._steps(examples):
+        for rows, bias_rows, outcomes in self._steps(examples):
             gradient = _empty_rows(len(outcomes))
             for block in _blocks(len(outcomes)):
-                odds, totals = self._odds(rows[:, block], bias_rows[block])
-                chances = np.multiply(odds, _per_cell(1 / totals), out=gradient[block])
-                chances.ravel()[outcomes[block]] -= 1
+                chances = self._odds(rows[:, block], bias_rows[block], gradient[block])
+                chances *= _per_cell(1 / (chances @ _ONES))
+                np.subtract.at(chances.ravel(), _flat(outcomes[block]), np.float32(1))
             for table, table_uses, table_rows in zip(self._tables, uses_by_feature, rows, strict=True):
                 active, counts, sums = _sums_by_row(table_rows, gradient)
                 table_uses[active] = so_far = _at(table_uses, active) + counts
-                decayed = settings.learning_rate / (settings.prior_tokens + so_far.astype(np.float32))
-                self._descend(table, active, sums, np.minimum(decayed, settings.max_move / counts.astype(np.float32)))
-
-    def _steps(self, examples: _Examples) -> Iterator[_Step]:
-        features, bits = self.settings.features, self.settings.hash_bits
-        paths, starts, codes = self.tree.shared_paths(examples.leaves)
-        for first in range(0, len(codes), _STEP_TOKENS):
-            tokens = slice(first, first + _STEP_TOKENS)
-            depths = _at(paths.depths, codes[tokens])
-            token_of = owners(depths)
-            numbers = np.arange(len(token_of))
-            decisions = _at(_at(starts, codes[tokens]) - bounds(depths)[:-1], token_of)
-            decisions += numbers
-            cells = _at(paths.cells, decisions)
-            classes = cells // WIDTH
-            outcomes = (numbers & (_BLOCK_ROWS - 1)) * WIDTH + (cells - classes * WIDTH)
-            class_hashes = classes.astype(np.uint64) * GOLDEN
-            rows = np.empty((len(features), len(cells)), np.uint64)
-            for hashes, distances in zip(rows, features, strict=True):
-                history = np.zeros(len(depths), np.uint64)
-                for back in distances:
-                    history = (history + examples.histories[tokens, back - 1]) * GOLDEN
-                _at(history * GOLDEN, token_of, hashes)
-                hashes += class_hashes
-                hashes >>= np.uint64(64 - bits)
-            yield _Step(rows.view(np.int64), _at(paths.bias_rows, decisions), outcomes, token_of)
-
-    def _odds(self, rows: np.ndarray, bias_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per decision of a block, the exponentials of its `WIDTH` logits, in the workspace, and their total."""
-        logits, weights = self._workspace[:, : len(bias_rows)]
-        _at(self.tree.biases, bias_rows, logits)
+                decayed = settings.learning_rate / (settings.prior_tokens + so_far)
+                self._descend(table, active, sums, np.minimum(decayed, settings.max_move / counts))
+
+    def _contexts(self, histories: np.ndarray) -> np.ndarray:
+        """By feature and token, the hash of the feature's words."""
+        contexts = np.zeros((len(self.settings.features), len(histories)), np.uint64)
+        for hashes, distances in zip(contexts, self.settings.features, strict=True):
+            for back in distances:
+                hashes += histories[:, back - 1]
+                hashes *= GOLDEN
+        contexts *= GOLDEN
+        return contexts
+
+    def _step(self, contexts: np.ndarray, paths: Paths, decisions: np.ndarray) -> _Step:
+        """The choices at the places `decisions` of `paths`, each made in its own contexts."""
+        cells = _at(paths.cells, decisions)
+        classes = cells // WIDTH
+        rows = contexts + classes.astype(np.uint64) * GOLDEN
+        rows >>= np.uint64(64 - self.settings.hash_bits)
+        return _Step(rows.view(np.int64), _at(paths.bias_rows, decisions), cells - classes * WIDTH)
+
+    def _odds(self, rows: np.ndarray, bias_rows: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Per decision of a block, the exponentials of its `WIDTH` logits."""
+        logits = _at(self.tree.biases, bias_rows, out)
         for table, table_rows in zip(self._tables, rows, strict=True):
-            logits += _at(table, table_rows, weights)
+            logits += _at(table, table_rows, self._workspace[0, : len(out)])
         if logits.max() > _MAX_LOGIT or logits.min() < -_MAX_LOGIT:
             logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
-        odds = np.exp(logits, out=logits)
-        return odds, odds @ _ONES
+        return np.exp(logits, out=logits)
+
+    def _steps(self, examples: _Examples) -> Iterator[_Step]:
+        paths, starts, codes = self.tree.shared_paths(examples.leaves)
+        firsts, depths = _at(starts, codes), _at(paths.depths, codes)
+        for tokens in _blocks(len(codes), _STEP_TOKENS):
+            token_of = owners(depths[tokens])
+            decisions = _at(firsts[tokens] - bounds(depths[tokens])[:-1], token_of)
+            decisions += np.arange(len(token_of))
+            contexts = self._contexts(examples.histories[tokens]).take(token_of, 1, mode="clip")
+            yield self._step(contexts, paths, decisions)
 
     def _descend(self, table: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rates: np.ndarray) -> None:
-        """Move each of the distinct `rows` of `table` against its gradient, at its own rate."""
+        """Move each of the distinct `rows` of `table` against its gradient, at its own rate. Uses up `gradient`."""
         for block in _blocks(len(rows)):
-            moves, moved = self._workspace[:, : len(rows[block])]
-            np.multiply(gradient[block], _per_cell(rates[block]), out=moves)
-            _store(table, rows[block], np.subtract(_at(table, rows[block], moved), moves, out=moved))
+            moves = gradient[block]
+            moves *= _per_cell(rates[block])
+            moved = _at(table, rows[block], self._workspace[0, : len(moves)])
+            moved -= moves
+            _store(table, rows[block], moved)
 
     @cached_property
     def _workspace(self) -> np.ndarray:
         return _empty_rows(2 * _BLOCK_ROWS).reshape(2, _BLOCK_ROWS, WIDTH)
 
 
-def _blocks(n_rows: int) -> Iterator[slice]:
-    return (slice(first, first + _BLOCK_ROWS) for first in range(0, n_rows, _BLOCK_ROWS))
+def _blocks(n_rows: int, size: int = _BLOCK_ROWS) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, n_rows, size))
+
+
+def _flat(outcomes: np.ndarray) -> np.ndarray:
+    """Where the chosen cells of a block's decisions lie in its flat table."""
+    return _ROW_STARTS[: len(outcomes)] + outcomes
 
 
 def _empty_rows(n_rows: int) -> np.ndarray:
@@ -401,7 +417,7 @@ def _at(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -
 
 
 def _store(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    table.view(_WHOLE_ROW).ravel()[rows] = values.view(_WHOLE_ROW).ravel()
+    table.view(_WHOLE_ROW).put(rows, values.view(_WHOLE_ROW), "clip")
 
 
 def _per_cell(factors: np.ndarray) -> np.ndarray:
@@ -413,25 +429,28 @@ def _sums_by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np
     """The distinct `rows`, how often each occurs, and the sum of its gradients.
 
     Most rows occur once or twice. Only further occurrences go through a running sum, which is slow and less exact.
+    Rows that have them come first and single ones last, so that every addition goes to a slice.
     """
     ordered, order = _sorted_with_places(rows)
-    edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
-    firsts, counts = edges[:-1], edges[1:] - edges[:-1]
-    sums = _at(gradient, _at(order, firsts), _empty_rows(len(firsts)))
-
-    repeated = np.flatnonzero(counts > 1)
-    seconds, n_further = _at(firsts, repeated) + 1, _at(counts, repeated) - 2
-    totals = _at(sums, repeated)
-    totals += _at(gradient, _at(order, seconds))
-
-    often = np.flatnonzero(n_further > 0)
-    n_further = _at(n_further, often)
+    repeats = np.zeros(len(rows) + 2, bool)
+    np.equal(ordered[1:], ordered[:-1], out=repeats[1:-2])
+    is_first, has_next, next_has_next = ~repeats[:-2], repeats[1:-1], repeats[2:]
+    kinds = (has_next & next_has_next, has_next & ~next_has_next, ~has_next)
+    often, twice, once = (np.flatnonzero(is_first & kind) for kind in kinds)
+    firsts, repeated = np.concatenate([often, twice, once]), slice(len(often) + len(twice))
+
+    sums, counts = _at(gradient, _at(order, firsts), _empty_rows(len(firsts))), np.ones(len(firsts), np.float32)
+    sums[repeated] += _at(gradient, _at(order, firsts[repeated] + 1))
+    counts[repeated] = 2
+
+    is_inner = has_next & ~is_first
+    n_further = np.flatnonzero(is_inner & ~next_has_next) - often
     # Taken as complex numbers, cells are added two at a time.
-    running = _at(gradient, _at(order, ranges(_at(seconds, often) + 1, n_further))).view(np.complex64)
+    running = _at(gradient, _at(order, np.flatnonzero(is_inner) + 1)).view(np.complex64)
     upto = _at(running.cumsum(axis=0, out=running).view(np.float32), n_further.cumsum() - 1)
     upto[1:] -= upto[:-1].copy()
-    _store(totals, often, _at(totals, often) + upto)
-    _store(sums, repeated, totals)
+    sums[: len(often)] += upto
+    counts[: len(often)] = n_further + 2
     return _at(ordered, firsts).astype(np.intp), counts, sums
 
 

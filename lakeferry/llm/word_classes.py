@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import Words, bounds, split_words, string_hashes
+from lakeferry.llm.arrays import Words, as_lists, bounds, split_words, string_hashes
 from lakeferry.llm.workers import BATCH_BYTES, map_texts
 from lakeferry.runtime import freeze
 
@@ -28,6 +28,8 @@ SMOOTHING = 0.1
 _MAX_HEAD_WORD_BYTES = 64
 # A worker keeps all paths of a tree with up to so many leaves, in about 13 MB. Others are computed for each batch.
 _MAX_KEPT_PATHS = 1 << 18
+# Counts are shuffled in so many buckets of words. A task adds up one bucket after another.
+_COUNT_BUCKETS = 1 << 12
 # Spark's increasing ids hold the number of the partition above so many bits.
 _ROW_BITS = 33
 
@@ -165,15 +167,48 @@ def split_tokens(texts: pa.Array) -> Words:
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """`word` and its `count` over all of `docs`. Each batch is counted before the shuffle."""
+    """`word` and its `count` over all of `docs`.
+
+    Each batch is counted before the shuffle and sends one row per bucket, which costs far less than one per word.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, codes, _ = split_tokens(batch["text"])
-            yield pa.record_batch({"word": words, "count": np.bincount(codes)})
-
-    partial = map_texts(docs.select("text"), task, "word string, count long", 4 * BATCH_BYTES)
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+            buckets = (string_hashes(words) % _COUNT_BUCKETS).astype(np.int16)
+            order = buckets.argsort(kind="stable")
+            filled, sizes = np.unique(buckets, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "bucket": filled,
+                    "words": pc.binary_join(as_lists(words.take(order), sizes), " "),
+                    "counts": as_lists(pa.array(np.bincount(codes)[order], pa.int32()), sizes),
+                }
+            )
+
+    partial = map_texts(docs.select("text"), task, "bucket short, words string, counts array<int>", 4 * BATCH_BYTES)
+    return partial.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_add_up, "word string, count long")
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's total, from rows in order of bucket. A batch's last bucket may go on, so its sums are held back."""
+    held = []
+    for batch in batches:
+        buckets, counts = batch["bucket"].to_numpy(), batch["counts"]
+        rows = pa.record_batch(
+            {
+                "word": pc.split_pattern(batch["words"], " ").flatten(),
+                "count": counts.flatten().cast(pa.int64()),
+                "bucket": buckets.repeat(counts.value_lengths().to_numpy()),
+            }
+        )
+        grouped = pa.Table.from_batches([*held, rows]).group_by("word", use_threads=False)
+        sums = grouped.aggregate([("count", "sum"), ("bucket", "one")])
+        sums = pa.table([sums["word"], sums["count_sum"], sums["bucket_one"]], schema=rows.schema)
+        is_open = pc.equal(sums["bucket"], buckets[-1])
+        held = sums.filter(is_open).to_batches()
+        yield from sums.drop_columns("bucket").filter(pc.invert(is_open)).to_batches()
+    yield from (sums.drop_columns("bucket") for sums in held)
 
 
 def build_vocabulary(counts: DataFrame, head_words: int) -> tuple[Vocabulary, DataFrame]:

@@ -179,3 +179,35 @@ def test_a_model_of_no_text_knows_no_word(spark):
     (row,) = score_documents(documents(spark, [(1, "a b")]), train_language_model(documents(spark, []))).collect()
     assert (row.n_tokens, row.n_known, row.unigram_score) == (3, 0, pytest.approx(0))
     assert -math.inf < row.score < 0
+
+
+def test_counts_stay_exact_with_far_fewer_shuffled_rows_than_words(spark, monkeypatch):
+    sent, map_texts = [], word_classes.map_texts
+    monkeypatch.setattr(word_classes, "map_texts", lambda *args: sent.append(map_texts(*args)) or sent[-1])
+    rows = [(n, " ".join(f"w{word}" for word in range(n * 20_000, 100_000))) for n in range(3)] + odd_rows()
+
+    # Batches this small end within buckets.
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        counted = word_classes.count_tokens(documents(spark, rows).repartition(3, "doc_id")).collect()
+
+    expected = Counter(token or b"" for _, text in rows for token in tokens(text))
+    assert sorted((word.encode(), count) for word, count in counted) == sorted(expected.items())
+    assert sent[0].count() < len(expected) / 4
+
+
+@pytest.mark.parametrize("largest_weight", [3, 50])
+def test_scoring_level_by_level_gives_each_token_the_softmaxes_of_its_path(largest_weight):
+    draw = np.random.default_rng(1)
+    tree = word_classes.ClassTree(np.array([500.0, 1.0]), np.array([5, 3000]))
+    weights = draw.uniform(-largest_weight, largest_weight, (3 << 8, WIDTH)).astype(np.float32)
+    network = maxent_lm._Network(MaxEntSettings(hash_bits=8), tree, weights)
+    leaves, histories = draw.zipf(1.2, 20_000) % 3005, draw.integers(0, 99, (20_000, 2), np.uint32)
+    paths = tree.paths(leaves)
+    step = network._step(network._contexts(histories.repeat(paths.depths, 0)), paths, np.arange(len(paths.cells)))
+    terms = [table[rows].astype(float) for table, rows in zip(network._tables, step.rows, strict=True)]
+    odds = np.exp(sum(terms, tree.biases[paths.bias_rows]).clip(-60, 60))
+    chances = odds[np.arange(len(odds)), paths.cells % WIDTH] / odds.sum(axis=1)
+
+    scores = network.log_chances(maxent_lm._Examples(leaves, histories))
+
+    np.testing.assert_allclose(scores, group_sums(np.log10(chances), paths.depths), rtol=1e-6, atol=1e-5)
