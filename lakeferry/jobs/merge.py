@@ -44,13 +44,18 @@ def merge_batch(published: DataFrame, target: ParquetTable, business_key: Sequen
     """Upsert one batch of all slices into `target`. Returns how many rows had a null in their key.
 
     Those rows are not loaded. Only the files that hold one of the batch's keys are rewritten, which are few
-    if the target has the `keyed_layout`.
+    if the target has the `keyed_layout`. Their rows with other keys bypass the merge and keep their ranges.
     """
     key = [SLICE, *business_key]
     batch = published.where(F.col(BATCH) == batch_id)
     versions = freeze(newest_versions(batch, key))
     keys = ChangedKeys(versions, business_key)
-    target.rewrite(lambda held: merge_versions(held, versions, key, batch_id), keys.slices, affected=keys.matching)
+    target.rewrite(
+        lambda held: merge_versions(held, versions, key, batch_id),
+        keys.slices,
+        affected=keys.matching,
+        only_affected=True,
+    )
 
     keyless = batch.where(F.greatest(*(F.col(name).isNull() for name in key))).count()
     log.log(logging.WARNING if keyless else logging.INFO, "%d rows of %s have a null key", keyless, batch_id)

@@ -23,7 +23,8 @@ from lakeferry.functions.partitions import folder_name, row_folder_name
 from lakeferry.operators.combine import join_null_safe
 from lakeferry.operators.layout import in_key_ranges, rebalance
 from lakeferry.operators.replace import replace_rows
-from lakeferry.runtime import local_frame
+from lakeferry.runtime import freeze, local_frame
+from lakeferry.sinks.file_split import CHOSEN, FILE, ROW, file_by_file, placed_rows
 from lakeferry.sinks.file_switch import ATOMIC_RENAME, FileSwitch, publish_once, published
 from lakeferry.sources.files import Folder, scheme_of
 
@@ -36,6 +37,8 @@ Scope = Collection[str | None] | None
 
 _DEFINITION = "_definition"
 _FOLDER, _FILE, _GROUP = "partition", "_file", "_group"
+# No value of a partition column gets this folder name.
+_SET_ASIDE = "set.aside"
 
 
 @dataclass(frozen=True)
@@ -149,10 +152,12 @@ class ParquetTable:
         affected: Transform | None = None,
         discard: Scope = (),
         apart_by: Column | None = None,
+        only_affected: bool = False,
     ) -> None:
         """Replace the rows of `partitions` by `change(those rows)`, in one step.
 
         `affected` selects the rows that `change` needs to see; files without any stay as they are.
+        With `only_affected` it sees no other rows: the rest of each file is copied into a file of its own.
         `discard` names partitions to drop unread in the same step.
         Written rows that differ in the text `apart_by` never share a file.
 
@@ -160,12 +165,22 @@ class ParquetTable:
         neither change is lost.
         """
 
+        def folders() -> set[str]:
+            return self._folders(partitions) - self._folders(discard)
+
         def needed_files() -> set[str]:
-            return self._files(self._folders(partitions) - self._folders(discard), affected)
+            return self._files(folders(), affected)
+
+        def stage_change(held: DataFrame) -> str:
+            return self._stage(change(held), self.schema, self.layout, apart_by)
 
         def attempt() -> bool:
-            number, seen = self._switch.settle(), needed_files()
-            stage = self._stage(change(self._scan_files(seen)), self.schema, self.layout, apart_by)
+            number = self._switch.settle()
+            if only_affected and affected is not None:
+                seen, stage = self._stage_affected(folders(), affected, stage_change)
+            else:
+                seen = needed_files()
+                stage = stage_change(self._scan_files(seen))
             while not self._switch.swap(number, seen | self._files(self._folders(discard)), stage):
                 number = self._switch.settle()
                 if needed_files() != seen:
@@ -208,14 +223,37 @@ class ParquetTable:
     def _scan_files(self, files: Collection[str]) -> DataFrame:
         return self._scan(files).drop(_FILE)
 
+    def _stage_affected(
+        self, folders: Collection[str], affected: Transform, stage_change: Callable[[DataFrame], str]
+    ) -> tuple[set[str], str]:
+        """Stage the change of the affected rows, and their files without them. Returns those files and the stage."""
+        counts = {}
+        if folders:
+            places = freeze(affected(placed_rows(self.spark, self._root.path, folders, self.schema)).select(FILE, ROW))
+            counts = dict(places.groupBy(FILE).count().collect())
+        if not counts:
+            return set(), stage_change(self._scan_files(()))
+
+        rows = file_by_file(self.spark, self._root.path, self.schema, places, counts)
+        folder = F.when(F.col(CHOSEN), _SET_ASIDE).otherwise(_row_folder(self.layout))
+        with self._root.temporary("_split") as split:
+            rows.withColumn(_FOLDER, folder).drop(CHOSEN).write.partitionBy(_FOLDER).parquet(split.path)
+            aside = f"{_FOLDER}={_SET_ASIDE}"
+            stage = stage_change(self.spark.read.schema(self.schema).parquet(f"{split.path}/{aside}"))
+            for partition in set(split.glob(f"{_FOLDER}=*")) - {aside}:
+                self._root.make_folder(f"{stage}/{partition}")
+                for path in split.glob(f"{partition}/*.parquet"):
+                    if not split.rename(path, f"../{stage}/{path}"):
+                        raise OSError(f"Could not move {path} to {self._root.path}/{stage}")
+        return set(counts), stage
+
     def _stage(self, rows: DataFrame, schema: StructType, layout: Layout, apart_by: Column | None = None) -> str:
         rows = rows.select(schema.names)
         given, wanted = rows.schema.simpleString(), schema.simpleString()
         if given.lower() != wanted.lower():
             raise TypeError(f"Cannot store {given} in {self._root.path}, which holds {wanted}")
 
-        value = F.lit("all") if layout.partition_by is None else F.col(layout.partition_by)
-        folders = {_FOLDER: row_folder_name(value)} | ({} if apart_by is None else {_GROUP: row_folder_name(apart_by)})
+        folders = {_FOLDER: _row_folder(layout)} | ({} if apart_by is None else {_GROUP: row_folder_name(apart_by)})
         rows = rows.withColumns(folders)
         rows = in_key_ranges(rows, *folders, *layout.sort_by) if layout.ranged else rebalance(rows, *folders)
         stage = self._switch.new_stage()
@@ -228,6 +266,10 @@ class ParquetTable:
         return stage
 
 
+def _row_folder(layout: Layout) -> Column:
+    return row_folder_name(F.lit("all") if layout.partition_by is None else F.col(layout.partition_by))
+
+
 def _write_groups(writer: DataFrameWriter, stage: Folder) -> None:
     """Spark gives each group a subfolder of its partition. Move its files up, with the group in their names."""
     with stage.temporary("_groups") as written:
