stream_upsert_current: pick and arrange versions in one shuffle

Symptom: Streaming 36 MB of shipments into the target wrote and read 448 MB of shuffle.
Evidence: Whole rows were shuffled three times: 158 MB to pick each key's newest row, 146 MB to pick again though nothing was stored, and the rest to cut the writes into key ranges.
Fix: Pick the newest rows inside key ranges and write those ranges as they are; pick again only when stored rows share a key. Hot or much repeated keys are still combined first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 835 -> 657 s, shuffle 4.89 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.48 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 3695 -> 2774 s, shuffle 30.09 -> 7.70 GB, spill 4.93 -> 0.00 GB, read 4.45 -> 8.80 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 906 -> 235 MB; with hot keys, at 1 GB of input CPU 721 -> 707 s, shuffle 4.11 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.79 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.aggregates import greatest_row, ids_first
 from lakeferry.functions.predicates import is_marked
 from lakeferry.model import BATCH, DELETE_FLAG
 from lakeferry.operators.combine import look_up
-from lakeferry.runtime import BROADCAST_ROW_LIMIT, broadcast_if_small
+from lakeferry.runtime import BROADCAST_ROW_LIMIT, broadcast_if_small, freeze
+
+# An ordinary bucket of keys is well below a task's share of the rows, so one with a hot key stands out.
+_BUCKETS_PER_TASK = 4
 
 
 def newest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -22,6 +25,35 @@ def newest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return newest.select(*key, "newest.*").select(rows.columns)
 
 
+def newest_in_key_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`newest_versions`, with a range of `key` in each partition. One shuffle serves to pick and to arrange them.
+
+    That shuffle cannot combine rows beforehand, so keys with many rows are first reduced on their own.
+    """
+    rows = rows.dropna(subset=key)
+    crowded = _is_crowded(rows, key)
+    thinned = rows.where(~crowded).unionByName(freeze(newest_versions(rows.where(crowded), key)))
+    return newest_versions(thinned.repartitionByRange(*key), key)
+
+
+def _is_crowded(rows: DataFrame, key: Sequence[str]) -> Column:
+    """The row's bucket of keys exceeds a task's share, or repeats them so often that combining moves fewer rows.
+
+    Combining moves a row per key and reading task, and then one per key.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.hash(*key), F.lit(tasks * _BUCKETS_PER_TASK))
+    keys, keys_by_task = (F.approx_count_distinct(F.xxhash64(*names), rsd=0.2) for names in (key, [*key, "_task"]))
+    sizes = (
+        rows.withColumn("_task", F.spark_partition_id())
+        .groupBy(bucket.alias("bucket"))
+        .agg(F.count("*").alias("rows"), (keys_by_task + keys).alias("combined"))
+        .collect()
+    )
+    share = sum(size.rows for size in sizes) / tasks
+    return bucket.isin([size.bucket for size in sizes if size.rows > min(share, size.combined)])
+
+
 def merge_versions(
     target: DataFrame,
     versions: DataFrame,

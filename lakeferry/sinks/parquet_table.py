@@ -153,6 +153,7 @@ class ParquetTable:
         discard: Scope = (),
         apart_by: Column | None = None,
         only_affected: bool = False,
+        arranged: bool = False,
     ) -> None:
         """Replace the rows of `partitions` by `change(those rows)`, in one step.
 
@@ -160,6 +161,7 @@ class ParquetTable:
         With `only_affected` it sees no other rows: the rest of each file is copied into a file of its own.
         `discard` names partitions to drop unread in the same step.
         Written rows that differ in the text `apart_by` never share a file.
+        With `arranged`, the partitions that `change` returns already suit the layout and are not shuffled again.
 
         If another writer alters the files that `change` has to see, the work is redone on its result, so
         neither change is lost.
@@ -172,7 +174,7 @@ class ParquetTable:
             return self._files(folders(), affected)
 
         def stage_change(held: DataFrame) -> str:
-            return self._stage(change(held), self.schema, self.layout, apart_by)
+            return self._stage(change(held), self.schema, self.layout, apart_by, arranged)
 
         def attempt() -> bool:
             number = self._switch.settle()
@@ -247,7 +249,14 @@ class ParquetTable:
                         raise OSError(f"Could not move {path} to {self._root.path}/{stage}")
         return set(counts), stage
 
-    def _stage(self, rows: DataFrame, schema: StructType, layout: Layout, apart_by: Column | None = None) -> str:
+    def _stage(
+        self,
+        rows: DataFrame,
+        schema: StructType,
+        layout: Layout,
+        apart_by: Column | None = None,
+        arranged: bool = False,
+    ) -> str:
         rows = rows.select(schema.names)
         given, wanted = rows.schema.simpleString(), schema.simpleString()
         if given.lower() != wanted.lower():
@@ -255,7 +264,8 @@ class ParquetTable:
 
         folders = {_FOLDER: _row_folder(layout)} | ({} if apart_by is None else {_GROUP: row_folder_name(apart_by)})
         rows = rows.withColumns(folders)
-        rows = in_key_ranges(rows, *folders, *layout.sort_by) if layout.ranged else rebalance(rows, *folders)
+        if not arranged:
+            rows = in_key_ranges(rows, *folders, *layout.sort_by) if layout.ranged else rebalance(rows, *folders)
         stage = self._switch.new_stage()
         writer = rows.sortWithinPartitions(*folders, *layout.sort_by).write.partitionBy(*folders)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)

@@ -11,7 +11,8 @@ from lakeferry.jobs.deployment import Deployment
 from lakeferry.jobs.loader import raise_on_failure
 from lakeferry.jobs.merge import ChangedKeys
 from lakeferry.model import BATCH, SLICE
-from lakeferry.operators.versions import newest_versions
+from lakeferry.operators.layout import in_key_ranges
+from lakeferry.operators.versions import newest_in_key_ranges
 from lakeferry.plans.loads import collect_loads
 from lakeferry.runtime import freeze
 from lakeferry.sinks.parquet_table import ParquetTable
@@ -43,13 +44,18 @@ def keep_current(
     deletions = ParquetTable(target.spark, f"{checkpoint}/deletions").create(published.schema, target.layout)
 
     def merge(arrived: DataFrame, _: int) -> None:
-        versions = freeze(newest_versions(arrived, key))
+        versions = freeze(newest_in_key_ranges(arrived, key))
         keys = ChangedKeys(versions, business_key)
-        known = keys.matching(target.read(keys.slices).unionByName(deletions.read(keys.slices)))
-        newest = freeze(newest_versions(known.unionByName(versions), key))
+        known = freeze(keys.matching(target.read(keys.slices).unionByName(deletions.read(keys.slices))))
+        newest = versions if known.isEmpty() else freeze(newest_in_key_ranges(known.unionByName(versions), key))
 
         def store(table: ParquetTable, rows: DataFrame) -> None:
-            table.rewrite(lambda held: keys.others(held).unionByName(rows), keys.slices, affected=keys.matching)
+            table.rewrite(
+                lambda held: in_key_ranges(keys.others(held), *key).unionByName(rows),
+                keys.slices,
+                affected=keys.matching,
+                arranged=True,
+            )
 
         # Deletions first: a stop between the two writes must not forget why a key left the target.
         store(deletions, newest.where(is_marked()))
