merge_by_primary_key: shuffle the incoming batch only once

Symptom: Upserting one batch of shipments wrote and read 150 MB of shuffle for 0.07 GB of tables.
Evidence: 113 MB lay out the starting target. The other 37 MB come from picking the batch's winners, joining them back to their own keys and then cutting them into key ranges.
Fix: Pick the winners inside key ranges and keep those ranges up to the write. Only keys held from a later batch are looked up, and they are broadcast only if counted to be few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1141 -> 901 s, shuffle 5.32 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.81 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 613 -> 478 MB; at 6 GB of input CPU 4743 -> 3535 s, shuffle 32.70 -> 18.63 GB, spill 0.00 -> 0.00 GB, read 9.89 -> 11.12 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 680 -> 512 MB; with hot keys, at 1 GB of input CPU 1012 -> 858 s, shuffle 5.12 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.96 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 646 -> 512 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.model import BATCH, SLICE
 from lakeferry.operators.combine import look_up
-from lakeferry.operators.versions import merge_versions, newest_versions
+from lakeferry.operators.versions import merge_versions, newest_in_key_ranges
 from lakeferry.runtime import broadcast_within, freeze
 from lakeferry.sinks.parquet_table import Layout, ParquetTable
 
@@ -48,13 +48,15 @@ def merge_batch(published: DataFrame, target: ParquetTable, business_key: Sequen
     """
     key = [SLICE, *business_key]
     batch = published.where(F.col(BATCH) == batch_id)
-    versions = freeze(newest_versions(batch, key))
+    versions = freeze(newest_in_key_ranges(batch, key))
     keys = ChangedKeys(versions, business_key)
+    is_keyed = target.layout == keyed_layout(list(business_key))
     target.rewrite(
-        lambda held: merge_versions(held, versions, key, batch_id),
+        lambda held: merge_versions(held, versions, key, batch_id, matched=True, ranged=is_keyed),
         keys.slices,
         affected=keys.matching,
         only_affected=True,
+        arranged=is_keyed,
     )
 
     keyless = batch.where(F.greatest(*(F.col(name).isNull() for name in key))).count()

@@ -9,6 +9,7 @@ from lakeferry.functions.aggregates import greatest_row, ids_first
 from lakeferry.functions.predicates import is_marked
 from lakeferry.model import BATCH, DELETE_FLAG
 from lakeferry.operators.combine import look_up
+from lakeferry.operators.layout import in_key_ranges
 from lakeferry.runtime import BROADCAST_ROW_LIMIT, broadcast_if_small, freeze
 
 # An ordinary bucket of keys is well below a task's share of the rows, so one with a hot key stands out.
@@ -60,17 +61,32 @@ def merge_versions(
     key: Sequence[str],
     batch_id: str,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    *,
+    matched: bool = False,
+    ranged: bool = False,
 ) -> DataFrame:
     """`target` with each key of `versions` replaced by its version, or removed if that one is marked.
 
     `versions` holds one row per key, from batch `batch_id`. A key that the target already holds from
     a later batch is left alone, so replaying an old batch cannot undo a correction. The target is
-    shuffled only if more than `broadcast_limit` keys change.
+    shuffled only if more than `broadcast_limit` keys change, and `versions` only if more are held later.
+
+    With `matched`, every row of `target` is known to have one of the keys, so they are not looked up again.
+    With `ranged`, each partition of `versions` holds a range of `key`, and the result is arranged likewise.
     """
-    held_later = target.where(F.col(BATCH) > batch_id).select(*key).distinct()
-    changing = broadcast_if_small(versions.select(*key).join(held_later, list(key), "anti"), broadcast_limit)
-    inserted = versions.where(~is_marked()).join(changing, list(key), "semi")
-    return look_up(target, changing, key, "anti").unionByName(inserted).select(target.columns)
+    held_later = broadcast_if_small(target.where(F.col(BATCH) > batch_id).select(*key).distinct(), broadcast_limit)
+    applied = versions.join(held_later, list(key), "anti")
+    inserted = applied.where(~is_marked())
+    if matched:
+        kept = look_up(target, held_later, key, "semi")
+    else:
+        kept = look_up(target, broadcast_if_small(applied.select(*key), broadcast_limit), key, "anti")
+    if ranged:
+        # Unless it is frozen, the search for the ranges' bounds runs the join a second time.
+        kept = in_key_ranges(freeze(kept), *key)
+        if held_later.count() > broadcast_limit:
+            inserted = in_key_ranges(inserted, *key)
+    return kept.unionByName(inserted).select(target.columns)
 
 
 def validity_periods(rows: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:

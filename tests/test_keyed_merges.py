@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from lakeferry.jobs.merge import keyed_layout
-from lakeferry.operators.versions import newest_in_key_ranges, newest_versions
-from lakeferry.sinks.parquet_table import ParquetTable
+from lakeferry.equivalent_sql import equivalent_sql
+from lakeferry.jobs.merge import keyed_layout, merge_batch
+from lakeferry.operators.versions import merge_versions, newest_in_key_ranges, newest_versions
+from lakeferry.runtime import freeze
+from lakeferry.scenario import BATCH_ID
+from lakeferry.sinks.parquet_table import Layout, ParquetTable
 from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.schemas import SHIPMENT_KEY
 from lakeferry.streaming.replication import keep_current
 from lakeferry.streaming.streams import catch_up, stream_table
-from tests.support import assert_same_rows, configured, executed_plan, frame, write_rows
+from tests.support import assert_same_rows, configured, connect, executed_plan, frame, write_rows
 
 KEY = ["data_src_nm", *SHIPMENT_KEY]
 EIGHT_TASKS = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -93,3 +96,42 @@ def test_null_keys_repeats_and_no_rows_give_the_same_versions_in_ranges(spark, o
     rows = Dataset(spark, odd_folder)["pub_shipments"].where(condition)
     for given in (rows, rows.unionByName(rows)):
         assert_same_rows(newest_in_key_ranges(given, KEY), newest_versions(rows, KEY))
+
+
+def test_a_merged_batch_is_shuffled_once_and_stored_in_key_ranges(spark, tmp_path, shuffles):
+    held = frame(spark, "tgt_shipments", lines(range(3000), "1"))
+    target = ParquetTable(spark, str(tmp_path)).create(held, keyed_layout(SHIPMENT_KEY))
+    shuffles.clear()
+    with configured(spark, EIGHT_TASKS):
+        merge_batch(frame(spark, "pub_shipments", lines(range(1000, 5000), "2")), target, SHIPMENT_KEY, "2")
+
+    assert shuffles == ["range"]
+    assert_in_eight_ranges(target.read().where("batch_id = '2'"), F.input_file_name())
+    assert dict(target.read().groupBy("batch_id").count().collect()) == {"1": 1000, "2": 4000}
+
+
+@pytest.mark.parametrize("matched", [False, True])
+@pytest.mark.parametrize("limit", [99, 100])
+def test_keys_held_later_keep_all_their_rows_whether_broadcast_or_not(spark, limit, matched):
+    kept = lines(range(100), "3") * 2 + lines(range(100), "1") + lines(range(100), None)
+    held = frame(spark, "tgt_shipments", kept + lines(range(100, 300), "1") * 2 + lines(range(100, 300), None))
+    inserted = lines(range(200, 4000), "2")
+    batch = frame(spark, "pub_shipments", lines(range(50), "2") + lines(range(50, 200), "2", del_flg="1") + inserted)
+    with configured(spark, EIGHT_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        versions = freeze(newest_in_key_ranges(batch, KEY))
+        merged = merge_versions(held, versions, KEY, "2", limit, matched=matched, ranged=True)
+
+        assert ("SortMergeJoin" in executed_plan(merged)) == (limit < 100)
+        assert_same_rows(merged, frame(spark, "tgt_shipments", kept + inserted))
+        assert_in_eight_ranges(merged.where("batch_id = '2'"), F.spark_partition_id())
+
+
+@pytest.mark.parametrize("layout", [keyed_layout(SHIPMENT_KEY), Layout("data_src_nm", ["batch_id"])])
+def test_null_keys_and_repeated_rows_are_merged_alike_in_any_layout(spark, odd_folder, tmp_path, layout):
+    published, held = Dataset(spark, odd_folder).pair("shipments")
+    target = ParquetTable(spark, str(tmp_path)).create(held, layout)
+
+    assert merge_batch(published, target, SHIPMENT_KEY, "no such batch") == 0
+    merge_batch(published.unionByName(published), target, SHIPMENT_KEY, BATCH_ID)
+
+    assert_same_rows(target.read(), connect(odd_folder).sql(equivalent_sql("merge_by_primary_key")).to_arrow_table())
