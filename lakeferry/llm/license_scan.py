op5_license_labels: split texts into words with less CPU

Symptom: Scanning 0.51 GB of documents for licences took 188 CPU seconds per GB.
Evidence: The one pass over the texts took 86 JVM seconds, nine tenths of the job. It lower-cased through a per-character lookup and matched words with a slow negated class.
Fix: Match the same characters with a positive class and use the built-in lower(), independent of locale. Texts and templates where that could change a match keep the ASCII-only lowering.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 338 -> 228 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 309 -> 212 MB; at 6 GB of input CPU 2662 -> 813 s, shuffle 0.23 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 20 s, peak JVM execution memory of a task 1361 -> 304 MB; with hot keys, at 0.6 GB of input CPU 217 -> 177 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 285 -> 213 MB.

@@ -5,7 +5,7 @@ whole and gets one result, so ids may be null or repeat. A null or empty text ha
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -17,7 +17,10 @@ from lakeferry.llm.columns import ascii_lower, bind, fields, text_or_empty
 from lakeferry.llm.license_templates import NAMING_PHRASES, STOP_WORDS, TEMPLATES, Template
 from lakeferry.runtime import broadcast_if_small, broadcast_within, freeze, local_frame
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java matches this class several times faster than the negated class of all separators.
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
+# The only characters beyond ASCII whose lower case has an ASCII letter.
+_KELVIN, _DOTTED_I = "\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 
 
 @dataclass(frozen=True)
@@ -72,11 +75,22 @@ def _spaced(phrase: str) -> str:
     return f" {' '.join(_words(phrase))} "
 
 
+def _lowered(text: Column, sought: Iterable[str]) -> Column:
+    """`text` with A-Z lower-cased, and other letters too where that cannot change which `sought` words it holds.
+
+    `lower` is far cheaper than `ascii_lower`. The collation keeps it independent of the JVM's locale.
+    """
+    if not all(map(str.isascii, sought)):
+        return ascii_lower(text)
+    all_lower = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.when(text.contains(_KELVIN) | text.contains(_DOTTED_I), ascii_lower(text)).otherwise(all_lower)
+
+
 def _digest(text: Column, templates: Sequence[Template], phrases: Mapping[str, str]) -> Column:
     """All that the scan needs of a text: its length, its licence words, and the phrases that it holds."""
     vocabulary = {word for one in templates for word in _words(one.text)} - STOP_WORDS
     vocabulary |= {_words(phrase)[0] for phrase in phrases}
-    key_phrases = F.lit(sorted({_spaced(phrase) for one in templates for phrase in one.key_phrases}))
+    key_phrases = sorted({_spaced(phrase) for one in templates for phrase in one.key_phrases})
 
     def of_words(words: Column) -> Column:
         def places_at(start: Column) -> Column:
@@ -88,7 +102,7 @@ def _digest(text: Column, templates: Sequence[Template], phrases: Mapping[str, s
             return F.array_compact(found.cast("array<struct<start: long, label: string>>"))
 
         def held_phrases(spaced: Column) -> Column:
-            return F.filter(key_phrases.cast("array<string>"), lambda phrase: spaced.contains(phrase))
+            return F.filter(F.lit(key_phrases).cast("array<string>"), lambda phrase: spaced.contains(phrase))
 
         def of_hits(positions: Column) -> Column:
             spaced = F.concat_ws(" ", F.lit(""), words, F.lit(""))
@@ -103,7 +117,8 @@ def _digest(text: Column, templates: Sequence[Template], phrases: Mapping[str, s
         marked = F.transform(words, lambda word, i: F.when(word.isin(sorted(vocabulary)), i))
         return bind(F.array_compact(marked), of_hits)
 
-    return bind(F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0), of_words)
+    lowered = _lowered(text, [*vocabulary, *phrases, *key_phrases])
+    return bind(F.regexp_extract_all(lowered, F.lit(_WORD), 0), of_words)
 
 
 def _postings(files: DataFrame, templates: Sequence[Template], rare_words: int) -> DataFrame:

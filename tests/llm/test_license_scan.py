@@ -2,7 +2,10 @@ import random
 import re
 from collections import Counter
 
-from lakeferry.llm import queries
+import pytest
+from pyspark.sql import functions as F
+
+from lakeferry.llm import license_scan, queries
 from lakeferry.llm.license_scan import scan_licenses
 from lakeferry.llm.license_templates import NAMING_PHRASES, TEMPLATES, Template
 from tests.llm.corpus import bag, documents, odd_rows, prose, write_documents
@@ -53,3 +56,45 @@ def test_words_must_stand_in_place_and_key_phrases_must_be_there(spark):
         scattered,
     ]
     assert labels_of(spark, texts, templates=[template], phrases={}) == [{"cakes"}, {"cakes"}, set(), set()]
+
+
+def test_ordinary_texts_are_not_lowered_character_by_character(spark, monkeypatch):
+    monkeypatch.setattr(license_scan, "ascii_lower", lambda text: F.raise_error("Lowered character by character"))
+    texts = ["All Rights Reserved", "ÉDITIONS Ü. ALL RIGHTS RESERVED", "", None]
+    assert labels_of(spark, texts) == [{"all-rights-reserved"}] * 2 + [set()] * 2
+
+
+@pytest.mark.parametrize("language", ["en", "tr"])
+def test_only_ascii_is_lowered_or_parts_words_in_any_locale(spark, tmp_path, language):
+    between = [*map(chr, range(0x250)), "\N{LINE SEPARATOR}", "\uffff", "\U0001f600", "\U0010ffff"]
+    rows = list(enumerate(f"É UNDER{character}THE MIT LICENSE" for character in between))
+    rows += [(0, "UNDER THE MİT LICENSE"), rows[32]]
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag(language))
+    try:
+        found = bag(queries.license_labels(spark, write_documents(tmp_path, rows)).drop("labels", "score"))
+    finally:
+        locale.setDefault(before)
+    assert found == Counter(named_places(*row) for row in rows)
+
+
+@pytest.mark.parametrize(
+    ("notice", "same", "other"),
+    [
+        ("bake cakes", "BAKE CAKES", "BA\N{KELVIN SIGN}E CA\N{KELVIN SIGN}ES"),
+        ("libre école", "LIBRE éCOLE", "LIBRE ÉCOLE"),
+        ("Libre École", "LIBRE ÉCOLE", "libre école"),
+    ],
+)
+def test_letters_beyond_ascii_keep_their_case(spark, notice, same, other):
+    templates = [Template("own", notice, (notice,))]
+    assert labels_of(spark, [same, other], templates=templates, phrases={}) == [{"own"}, set()]
+
+
+def test_broken_utf8_belongs_to_its_word(spark):
+    # Corrupted text, made up for the test.
+    broken = [b"\x80", b"\xc3", b"\xe2\x84", b"\xf0\x9f\x98", b"\xed\xa0\x80", b"\xc1\x8b", b"\xff"]
+    rows = [(n, b"A" + piece + b" CC BY-NC " + piece) for n, piece in enumerate(broken)]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    assert bag(scan_licenses(docs).select("n_words", F.array_min("places.start"))) == {(5, 1): len(broken)}
