op5_license_labels: rule out missing key phrases early

Symptom: Texts that merely share a few words with a licence were searched and aligned in full, at 126 CPU seconds per GB overall.
Evidence: One licence word made the text pass (55 JVM seconds) look for every key phrase, and 650,100 word hits were shuffled and aligned before key phrases rejected most of them.
Fix: Search for a key phrase only if the text has its indexed words, and drop templates whose phrases are missing before the alignment. Word rarity still counts every text.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 338 -> 228 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 309 -> 212 MB; at 6 GB of input CPU 2662 -> 813 s, shuffle 0.23 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 20 s, peak JVM execution memory of a task 1361 -> 304 MB; with hot keys, at 0.6 GB of input CPU 217 -> 177 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 285 -> 213 MB.

@@ -55,11 +55,12 @@ def scan_licenses(
     rows = [(number, one.label, list(map(_spaced, one.key_phrases))) for number, one in enumerate(templates)]
     rules = local_frame(docs.sparkSession, rows, "template int, label string, required array<string>")
     index = broadcast_if_small(_postings(files, templates, matching.rare_words))
-    aligned = _alignments(files.select("file", "key_phrases", F.inline("hits")).join(index, "word"), matching)
-    verified = aligned.join(broadcast_within(rules, len(rows)), "template").where(
+    hits = files.select("file", "key_phrases", F.inline("hits")).join(index, "word")
+    verified = hits.join(broadcast_within(rules, len(rows)), "template").where(
         F.size(F.array_except("required", "key_phrases")) == 0
     )
-    matches = verified.groupBy("file").agg(
+    aligned = _alignments(verified, matching)
+    matches = aligned.groupBy("file").agg(
         F.sort_array(F.collect_set(F.struct("label", "score", "start"))).alias("matches")
     )
     return files.join(matches, "file", "left").select(
@@ -101,21 +102,27 @@ def _digest(text: Column, templates: Sequence[Template], phrases: Mapping[str, s
             found = F.array(*(place(phrase, label) for phrase, label in phrases.items()))
             return F.array_compact(found.cast("array<struct<start: long, label: string>>"))
 
-        def held_phrases(spaced: Column) -> Column:
-            return F.filter(F.lit(key_phrases).cast("array<string>"), lambda phrase: spaced.contains(phrase))
+        def of_hits(hits: Column) -> Column:
+            def held_phrases(spaced: Column) -> Column:
+                def held(phrase: str) -> Column:
+                    # The few hits rule out most phrases before the whole text is searched.
+                    are_hit = [F.array_contains(hits["word"], word) for word in _words(phrase) if word in vocabulary]
+                    return F.when(reduce(and_, [*are_hit, spaced.contains(phrase)]), phrase)
+
+                return F.array_compact(F.array(*map(held, key_phrases)).cast("array<string>"))
 
-        def of_hits(positions: Column) -> Column:
             spaced = F.concat_ws(" ", F.lit(""), words, F.lit(""))
-            hits = F.transform(positions, lambda at: F.struct(words[at].alias("word"), at.alias("position")))
             return F.struct(
                 F.size(words).cast("long").alias("n_words"),
-                F.flatten(F.transform(positions, places_at)).alias("places"),
+                F.flatten(F.transform(hits["position"], places_at)).alias("places"),
                 hits.alias("hits"),
-                F.when(F.size(positions) > 0, bind(spaced, held_phrases)).alias("key_phrases"),
+                F.when(F.size(hits) > 0, bind(spaced, held_phrases)).alias("key_phrases"),
             )
 
-        marked = F.transform(words, lambda word, i: F.when(word.isin(sorted(vocabulary)), i))
-        return bind(F.array_compact(marked), of_hits)
+        def hit(word: Column, position: Column) -> Column:
+            return F.when(word.isin(sorted(vocabulary)), F.struct(word.alias("word"), position.alias("position")))
+
+        return bind(F.array_compact(F.transform(words, hit)), of_hits)
 
     lowered = _lowered(text, [*vocabulary, *phrases, *key_phrases])
     return bind(F.regexp_extract_all(lowered, F.lit(_WORD), 0), of_words)
@@ -146,7 +153,7 @@ def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
     Those starts are binned twice, the second time half a bin on, so that nearby ones always share a bin.
     One shuffle by file serves every step.
     """
-    pair = ("file", "key_phrases", "template")
+    pair = ("file", "template", "label")
     rank = F.dense_rank().over(Window.partitionBy("file", "template").orderBy(F.desc("idf"), "word"))
     rare = hits.repartition("file").withColumn("rank", rank).where(F.col("rank") <= matching.rare_words)
     half_bin = F.floor((F.col("position") - F.col("offset")) / matching.slack)

@@ -98,3 +98,19 @@ def test_broken_utf8_belongs_to_its_word(spark):
     rows = [(n, b"A" + piece + b" CC BY-NC " + piece) for n, piece in enumerate(broken)]
     docs = spark.createDataFrame(rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
     assert bag(scan_licenses(docs).select("n_words", F.array_min("places.start"))) == {(5, 1): len(broken)}
+
+
+def test_only_texts_with_the_key_phrases_are_aligned(spark, monkeypatch):
+    given, align = [], license_scan._alignments
+    monkeypatch.setattr(license_scan, "_alignments", lambda hits, matching: given.append(hits) or align(hits, matching))
+    texts = ["a general license for public software", "all rights reserved", None]
+    assert labels_of(spark, texts) == [set(), {"all-rights-reserved"}, set()]
+    assert sorted(row.word for row in given[0].collect()) == ["all", "reserved", "rights"]
+
+
+def test_key_phrases_may_be_absent_or_have_words_that_are_not_indexed(spark):
+    required = {"none": (), "function words": ("as is",), "other words": ("cakes daily",), "order": ("cakes bake",)}
+    templates = [Template(label, "bake cakes", key_phrases) for label, key_phrases in required.items()]
+    found = labels_of(spark, ["bake cakes", "bake cakes daily, as is", "as is"], templates=templates, phrases={})
+    assert found == [{"none"}, {"none", "function words", "other words"}, set()]
+    assert labels_of(spark, ["bake cakes"], templates=templates[:1], phrases={}) == [{"none"}]
